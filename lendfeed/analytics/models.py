@@ -143,14 +143,9 @@ def spend_segments(transactions: DataFrame, segments: int = 5, grid: float = 0.0
             F.log1p(F.sum(F.abs("amount")).cast("double") / F.count("*")).alias("log_ticket"),
         )
     )
-    if accounts.isEmpty():
+    centres = _cluster_centres(accounts, axes, segments, grid)
+    if not centres:
         return accounts.withColumn("segment", F.lit(1))
-    cells = accounts.groupBy(*[(F.round(F.col(axis) / grid) * grid).alias(axis) for axis in axes]).count()
-    # Logarithms of counts and amounts bound the grid. In a fixed order its cells give the same start on every run.
-    ordered = cells.repartition(1).sortWithinPartitions(*axes).select(_vector([F.col(a) for a in axes]), "count")
-    model = KMeans(k=segments, weightCol="count", seed=1, maxIter=100, tol=grid / 4).fit(materialize(ordered))
-    centres = sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
-
     while True:
         assigned = accounts.withColumn("nearest", _nearest(axes, centres))
         used, farthest = assigned.agg(F.collect_set("nearest.segment"), F.max(F.struct("nearest.distance", *axes))).first()
@@ -160,6 +155,17 @@ def spend_segments(transactions: DataFrame, segments: int = 5, grid: float = 0.0
         centres = sorted([*(centres[segment - 1] for segment in used), tuple(farthest[1:])])
 
 
+def _cluster_centres(points: DataFrame, axes: Sequence[str], count: int, grid: float) -> list[tuple[float, ...]]:
+    cells = points.groupBy(*[(F.round(F.col(axis) / grid) * grid).alias(axis) for axis in axes]).count()
+    # Logarithms of counts and amounts bound the grid. In a fixed order its cells give the same start on every run.
+    cells = materialize(cells.repartition(1).sortWithinPartitions(*axes))
+    centres = cells.select(*axes).take(count + 1)
+    if len(centres) > count:
+        weighted = cells.select(_vector([F.col(axis) for axis in axes]), "count")
+        centres = KMeans(k=count, weightCol="count", seed=1, maxIter=100, tol=grid / 4).fit(weighted).clusterCenters()
+    return sorted(tuple(map(float, centre)) for centre in centres)
+
+
 def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     def distance(centre: Sequence[float]) -> Column:
         return F.hypot(*[F.col(axis) - value for axis, value in zip(axes, centre)])

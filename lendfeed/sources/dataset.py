@@ -1,6 +1,8 @@
-"""A data set is a folder with one ``<name>.parquet`` for each feed and stored table."""
+"""Tables that the jobs only read. A data set is a folder with a ``<name>.parquet`` for each feed and stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendfeed import schemas
 
@@ -26,3 +28,9 @@ def table_location(sf_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of a data set, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_location(sf_dir, name))
+
+
+def read_external(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    """Somebody else's table in the declared types: a Parquet path or, if it has no slash, a name in the catalog."""
+    rows = spark.read.parquet(source) if "/" in source else spark.table(source)
+    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])

@@ -44,7 +44,12 @@ def maintain_final_funnel(
 
     The running values live in Spark's state store, so a micro-batch reads no table and writes only its own loans.
     """
-    return start_stream(condense(stage_rows), warehouse.final_funnel.upsert, checkpoint, interval)
+
+    def apply(loans: DataFrame, _: str) -> None:
+        # No label: a replay must be computed to the end for its state to be saved, and upserts the same values again.
+        warehouse.final_funnel.upsert(loans)
+
+    return start_stream(condense(stage_rows), apply, checkpoint, interval)
 
 
 def count_hourly_bookings(
