@@ -1,13 +1,14 @@
 """Booked loans: their totals, the sources that earned them, and the card spend that came before them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendfeed.analytics.funnel import journeys
+from lendfeed.analytics.spend import is_scored
 from lendfeed.functions.dates import hour_start, week_start
 from lendfeed.functions.numbers import finite, in_cents, or_zero
 from lendfeed.functions.text import strip
-from lendfeed.operators.gate import APPROVED, BOOKED, status
+from lendfeed.operators.gate import APPROVED, BOOKED, latest_report, status
 from lendfeed.operators.joins import join_lookup
 from lendfeed.operators.profiles import user_profiles
 from lendfeed.schemas import MONEY
@@ -95,6 +96,53 @@ def spend_at_application(stage: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def decile_booking_lift(stage: DataFrame, history: DataFrame) -> DataFrame:
+    """Per decile at application, the share of loans that booked, and how many times the overall share that is.
+
+    Loans whose customer had no card or no score are in a null decile.
+    """
+    decile = F.when(is_scored(F.col("decile")), F.col("decile")).alias("decile")
+    booked = F.col("booked").cast("int")
+    overall_rate = journeys(stage).agg(F.try_divide(F.count("bookings"), F.count("*"))).scalar()
+    return (
+        spend_at_application(stage, history)
+        .groupBy(decile)
+        .agg(F.count("*").alias("loans"), F.sum(booked).alias("booked_loans"), F.avg(booked).alias("booked_rate"))
+        .withColumn("lift", F.try_divide("booked_rate", overall_rate))
+    )
+
+
+def approval_turnaround(stage: DataFrame) -> DataFrame:
+    """Per source, what became of the loans reported as BOOKED: how long approval took, and how many still wait.
+
+    A loan counts as approved if its first APPROVED report is not before its first BOOKED one, and as waiting if
+    BOOKED is its latest status.
+    """
+
+    def first_reported(as_status: str) -> Column:
+        return F.min(F.when(status() == as_status, F.col("file_date")))
+
+    loans = journeys(
+        stage,
+        first_reported(BOOKED).alias("booked_on"),
+        F.datediff(first_reported(APPROVED), first_reported(BOOKED)).alias("days"),
+        latest_report().alias("latest"),
+    )
+    days_to_approval = F.when(F.col("days") >= 0, F.col("days"))
+    waiting_since = F.when(F.col("latest.status") == BOOKED, F.col("booked_on"))
+    return (
+        loans.where(F.col("booked_on").isNotNull())
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("booked_loans"),
+            F.count(days_to_approval).alias("approved_loans"),
+            F.avg(days_to_approval).alias("mean_days_to_approval"),
+            F.count(waiting_since).alias("waiting_loans"),
+            F.min(waiting_since).alias("waiting_since"),
+        )
+    )
+
+
 def reported_bookings(stage_rows: DataFrame) -> DataFrame:
     """The distinct bookings that rows report: a loan and a booking time, with the greatest amount given for them."""
     return (
@@ -102,6 +150,7 @@ def reported_bookings(stage_rows: DataFrame) -> DataFrame:
         .groupBy("loan_id", "booking_timestamp")
         .agg(F.max("booked_amount").cast(MONEY).alias("booked_amount"))
         .withColumn("booking_date", F.col("booking_timestamp").cast("date"))
+        .withColumn("booking_month", F.trunc("booking_date", "month"))
     )
 
 

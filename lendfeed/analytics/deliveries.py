@@ -34,12 +34,13 @@ def txn_cell_quality(cells: DataFrame) -> DataFrame:
 
 def resent_sheets(cells: DataFrame, min_percent: int = 90) -> DataFrame:
     """Each sheet with every earlier sheet that already had nearly all its lines, compared as written."""
-    return contained_sheets(cells.select("sheet_id", F.struct(*TXN_CELLS).alias("line")), min_percent)
+    return contained_sheets(cells, TXN_CELLS, min_percent)
 
 
 def delivery_calendar(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and calendar day, also where nothing came: sheets, rows and arrival. Undated rows have a null day."""
-    named = [rows.select(F.lit(name).alias("feed"), "file_date", "sheet_id", "received_at") for name, rows in feeds.items()]
+    delivery = ["file_date", "sheet_id", "received_at"]
+    named = [rows.select(F.lit(name).alias("feed"), *delivery) for name, rows in feeds.items()]
     delivered = (
         reduce(DataFrame.unionByName, named)
         .groupBy("feed", F.col("file_date").alias("delivery_date"))

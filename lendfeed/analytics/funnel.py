@@ -117,8 +117,8 @@ def order_violations(stage: DataFrame) -> DataFrame:
     """The stages that a loan skipped, or reported only after a higher one."""
     dates = [F.col(name) for name in STAGES]
     checks = [
-        F.struct(F.lit(number).alias("stage_no"), own.alias("stage_date"), _earliest(dates[number:]).alias("later_date"))
-        for number, own in enumerate(dates[:-1], 1)
+        F.struct(F.lit(no).alias("stage_no"), own.alias("stage_date"), _earliest(dates[no:]).alias("later_date"))
+        for no, own in enumerate(dates[:-1], 1)
     ]
     own, later = F.col("stage_date"), F.col("later_date")
     problem = F.when(own.isNull() & later.isNotNull(), "skipped").when(own > later, "out_of_order")

@@ -87,13 +87,14 @@ def _first_reports(stage: DataFrame, horizon_days: int) -> DataFrame:
     )
     loans = stage.groupBy("loan_id").agg(F.min(furthest_first).alias("first"), F.min("bookings").alias("bookings"))
     wait, age = F.datediff("bookings", "first.file_date"), F.col("age")
+    split = F.when(age >= 2 * horizon_days, "train").when(age >= horizon_days, "test").otherwise("score")
     return (
         loans.where(wait.isNull() | (wait > 0))
         .withColumn("age", F.datediff(last_date(stage), "first.file_date"))
         .select(
             "loan_id",
             F.col("first.file_date").alias("first_date"),
-            F.when(age >= 2 * horizon_days, "train").when(age >= horizon_days, "test").otherwise("score").alias("split"),
+            split.alias("split"),
             F.when(age >= horizon_days, wait.isNotNull() & (wait <= horizon_days)).alias("booked"),
             "first.source",
             (-F.col("first.lag")).alias("position"),
@@ -148,7 +149,8 @@ def spend_segments(transactions: DataFrame, segments: int = 5, grid: float = 0.0
         return accounts.withColumn("segment", F.lit(1))
     while True:
         assigned = accounts.withColumn("nearest", _nearest(axes, centres))
-        used, farthest = assigned.agg(F.collect_set("nearest.segment"), F.max(F.struct("nearest.distance", *axes))).first()
+        by_distance = F.struct("nearest.distance", *axes)
+        used, farthest = assigned.agg(F.collect_set("nearest.segment"), F.max(by_distance)).first()
         if len(used) == segments or farthest.distance == 0:
             return assigned.select(*accounts.columns, "nearest.segment")
         # With few distinct points a segment can stay empty. The account that is served worst then founds a new one.

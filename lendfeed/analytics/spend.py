@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendfeed.functions.dates import week_start
+from lendfeed.functions.dates import date_array, week_start
 from lendfeed.functions.numbers import finite, in_cents, or_zero
-from lendfeed.operators.dates import last_date
+from lendfeed.operators.dates import distinct_dates, last_date
+from lendfeed.sources.scratch import materialize
+
+DECILES = range(1, 11)
 
 
 def is_scored(decile: Column) -> Column:
     """Whether a value is one of the lender's ten deciles, rather than a default or a slip."""
-    return decile.between(1, 10)
+    return decile.between(DECILES[0], DECILES[-1])
 
 
 def account_days(history: DataFrame) -> DataFrame:
@@ -104,13 +107,18 @@ def decile_periods(history: DataFrame) -> DataFrame:
     return periods.select("account_num", "valid_from", "decile", "last_seen", valid_to.alias("valid_to"), "days_seen")
 
 
-def decile_migration(history: DataFrame) -> DataFrame:
-    """How many accounts ended one week in one decile and the next week in another, or in the same."""
-    weeks = (
+def _weekly_deciles(history: DataFrame) -> DataFrame:
+    """Per account and week, the decile of its last scored date."""
+    return (
         _scored_days(history)
         .groupBy("account_num", week_start("file_date").alias("week_start"))
-        .agg(F.max_by("decile", "file_date").alias("to_decile"))
+        .agg(F.max_by("decile", "file_date").alias("decile"))
     )
+
+
+def decile_migration(history: DataFrame) -> DataFrame:
+    """How many accounts ended one week in one decile and the next week in another, or in the same."""
+    weeks = _weekly_deciles(history).withColumnRenamed("decile", "to_decile")
     timeline = Window.partitionBy("account_num").orderBy("week_start")
     follows = F.datediff("week_start", F.lag("week_start").over(timeline)) == 7
     moves = (
@@ -121,3 +129,81 @@ def decile_migration(history: DataFrame) -> DataFrame:
     )
     from_there = F.sum("accounts").over(Window.partitionBy("week_start", "from_decile"))
     return moves.withColumn("share", F.col("accounts") / from_there)
+
+
+def decile_drift(history: DataFrame) -> DataFrame:
+    """Per week, how far the spread of accounts over the deciles has moved since the week before.
+
+    The measure is the population stability index; above about 0.1 the lender has probably changed its scoring. It is
+    null if the week before has no scores. Each decile is given half an account more, so that none is empty.
+    """
+    accounts = F.count("*")
+    shares = F.array(*[(F.count_if(F.col("decile") == no) + 0.5) / (accounts + 0.5 * len(DECILES)) for no in DECILES])
+    weeks = materialize(
+        _weekly_deciles(history)
+        .groupBy("week_start")
+        .agg(accounts.alias("accounts"), F.avg("decile").alias("mean_decile"), shares.alias("now"))
+    )
+    weeks_before = weeks.select(F.date_add("week_start", 7).alias("week_start"), F.col("now").alias("before"))
+    terms = F.zip_with("now", "before", lambda now, before: (now - before) * F.log(now / before))
+    index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return weeks.join(weeks_before, "week_start", "left").withColumn("stability_index", index).drop("now", "before")
+
+
+def spend_spikes(history: DataFrame, factor: int = 10, days: int = 28, min_spending_days: int = 5) -> DataFrame:
+    """The days on which an account spent over ``factor`` times its mean on the spending days of the ``days`` before.
+
+    One mistyped amount can make a user eligible for an offer, so these are worth a look before an export.
+    """
+    before = Window.partitionBy("account_num").orderBy(F.unix_date("file_date")).rangeBetween(-days, -1)
+    spend, earlier_spend, earlier_days = F.col("spend"), F.col("earlier_spend"), F.col("earlier_days")
+    return (
+        account_days(history.where(F.col("total_spends") > 0))
+        .withColumn("spend", in_cents("total_spends"))
+        .where(spend > 0)
+        .withColumns({"earlier_spend": F.sum(spend).over(before), "earlier_days": F.count(spend).over(before)})
+        .where((earlier_days >= min_spending_days) & (spend * earlier_days > earlier_spend * factor))
+        .select(
+            "account_num",
+            "file_date",
+            spend.cast("double").alias("day_spend"),
+            (earlier_spend.cast("double") / earlier_days).alias("usual_spend"),
+        )
+    )
+
+
+def population_changes(history: DataFrame) -> DataFrame:
+    """Per snapshot date, its accounts, and how many of them came and went since the snapshot before.
+
+    A broken account map shows as a jump here. The first snapshot has nothing to compare with, so it counts none.
+    """
+    present = history.select("account_num", "file_date").dropna()
+    dates = date_array(distinct_dates(present))
+    timeline = Window.partitionBy("account_num").orderBy("file_date")
+    patterns = (
+        present.distinct()
+        .withColumn("seen_before", F.lag("file_date").over(timeline))
+        .withColumn("seen_next", F.lead("file_date").over(timeline))
+        .groupBy("seen_before", "file_date", "seen_next")
+        .agg(F.count("*").alias("accounts"))
+    )
+    place = F.array_position(dates, F.col("file_date")).cast("int") - 1
+    date_before, date_after = F.get(dates, place - 1), F.get(dates, place + 1)
+
+    def event(day: Column, kind: str) -> Column:
+        return F.struct(day.alias("file_date"), F.lit(kind).alias("kind"))
+
+    def total(kind: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("accounts")).otherwise(0))
+
+    events = F.array(
+        event(F.col("file_date"), "present"),
+        event(F.when(~date_before.eqNullSafe(F.col("seen_before")), F.col("file_date")), "opened"),
+        event(F.when(~date_after.eqNullSafe(F.col("seen_next")), date_after), "closed"),
+    )
+    return (
+        patterns.select("accounts", F.inline(events))
+        .where(F.col("file_date").isNotNull())
+        .groupBy("file_date")
+        .agg(total("present").alias("accounts"), total("opened").alias("opened"), total("closed").alias("closed"))
+    )

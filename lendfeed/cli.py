@@ -9,14 +9,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendfeed import schemas
-from lendfeed.plans import loan_funnel, profile_export, spend_snapshot
-from lendfeed.queries import estimates, exports, loan_reports, loans, snapshots, spend_reports, streams, workbooks
+from lendfeed.analytics.catalog import REPORTS
+from lendfeed.operators.workbooks import MAX_TXN_WORKBOOK_BYTES
+from lendfeed.plans import loan_extracts, loan_funnel, profile_export, spend_snapshot
+from lendfeed.queries import (
+    audits,
+    estimates,
+    exports,
+    loan_reports,
+    loans,
+    snapshots,
+    spend_reports,
+    streams,
+    workbooks,
+)
 from lendfeed.session import build_session
 from lendfeed.sinks.delivery import RetryPolicy
 from lendfeed.sinks.receivers import HEADERS_VARIABLE, URL_VARIABLE, FolderReceiver, HttpReceiver, Receiver
 from lendfeed.sources.dataset import read_external
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.folder import Folder
+from lendfeed.sources.tables import Table
 from lendfeed.sources.warehouse import Warehouse
 from lendfeed.streaming.workbooks import watch_loan_workbooks, watch_txn_workbooks
 
@@ -24,7 +37,7 @@ logger = logging.getLogger(__name__)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (snapshots, exports, workbooks, loans, spend_reports, loan_reports, streams, estimates)
+    for module in (snapshots, exports, workbooks, loans, spend_reports, loan_reports, audits, streams, estimates)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -39,11 +52,15 @@ class Run:
 
     def spend_snapshot(self) -> None:
         """Make the newest transaction workbook the active snapshot, add it to the history and archive it."""
-        spend_snapshot.run_spend_snapshot(*self._spend_arguments())
+        spend_snapshot.run_spend_snapshot(*self._spend_arguments(), self.args.max_bytes).raise_if_refused()
 
     def spend_backlog(self) -> None:
         """Load every waiting transaction workbook into dated snapshots."""
-        spend_snapshot.run_spend_backlog(*self._spend_arguments())
+        spend_snapshot.run_spend_backlog(*self._spend_arguments(), self.args.max_bytes)
+
+    def repair_history(self) -> None:
+        """Rewrite the snapshot history with one row per date, account and user."""
+        spend_snapshot.repair_history(self._warehouse())
 
     def export_profiles(self) -> None:
         """Deliver the active snapshot as batches of profiles."""
@@ -51,12 +68,19 @@ class Run:
 
     def snapshot_and_export(self) -> None:
         """Run spend-snapshot and, if it made a snapshot, export-profiles."""
-        profile_export.run_snapshot_and_export(*self._spend_arguments(), self._receiver(), self._export_options())
+        export = self._receiver(), self._export_options()
+        load, _ = profile_export.run_snapshot_and_export(*self._spend_arguments(), *export, self.args.max_bytes)
+        load.raise_if_refused()
 
     def loan_funnel(self) -> None:
         """Load the new loan workbooks, rebuild the final funnel and advance the watermark."""
         loan_funnel.run_loan_funnel(self._drop_folder(), self._warehouse())
 
+    def loan_backfill(self) -> None:
+        """Bring in extracted customer rows that are dated at or before the watermark, and show what changed."""
+        cells = read_external(self.spark, self.args.rows, schemas.LOAN_ROWS)
+        self._output(loan_extracts.backfill_late_rows(cells, self._warehouse()))
+
     def watch_spend(self) -> None:
         """Keep the metrics per account and day current as transaction workbooks arrive."""
         self._watch(watch_txn_workbooks)
@@ -66,15 +90,26 @@ class Run:
         self._watch(watch_loan_workbooks)
 
     def adopt(self) -> None:
-        """Start a table of the warehouse from existing Parquet data, without copying it."""
-        table = self._warehouse().tables[self.args.name]
-        if missing := set(table.schema.names) - set(self.spark.read.parquet(self.args.parquet).columns):
-            raise ValueError(f"{self.args.parquet} lacks the columns {sorted(missing)}")
-        table.adopt(self.args.parquet)
+        """Start a table of the warehouse from a Parquet path or a catalog table, without copying it."""
+        table = self._table()
+        read_external(self.spark, self.args.source, table.schema)
+        table.adopt(self.args.source)
+
+    def compact(self) -> None:
+        """Write a table anew as one version, and print the folders that it then consists of."""
+        table = self._table()
+        table.compact()
+        print(*table.live_folders(), sep="\n")
 
     def show(self) -> None:
         """Show a table of the warehouse, or save it as plain Parquet."""
-        self._output(self._warehouse().tables[self.args.name].read())
+        self._output(self._table().read())
+
+    def report(self) -> None:
+        """Run a report on the tables of the warehouse."""
+        compute, *inputs = REPORTS[self.args.name]
+        tables = self._warehouse().tables
+        self._output(compute(*[tables[name].read() for name in inputs]))
 
     def query(self) -> None:
         """Run one of the queries on a data set."""
@@ -83,6 +118,12 @@ class Run:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse, **dict(entry.split("=", 1) for entry in self.args.table))
 
+    def _table(self) -> Table:
+        tables = self._warehouse().tables
+        if self.args.name not in tables:
+            raise SystemExit(f"no such table; choose from {', '.join(tables)}")
+        return tables[self.args.name]
+
     def _drop_folder(self) -> DropFolder:
         return DropFolder(self.spark, self.args.drop, self.args.processed)
 
@@ -99,7 +140,9 @@ class Run:
 
     def _export_options(self) -> profile_export.ExportOptions:
         retry = RetryPolicy(wait_seconds=self.args.retry_wait)
-        return profile_export.ExportOptions(self.args.prefix, retry=retry, max_senders=self.args.max_senders)
+        return profile_export.ExportOptions(
+            self.args.prefix, retry=retry, max_senders=self.args.max_senders, scope=self.args.scope
+        )
 
     def _watch(self, watch: Callable) -> None:
         watch(self._drop_folder(), self._warehouse(), self.args.checkpoint, self.args.interval).awaitTermination()
@@ -108,7 +151,7 @@ class Run:
         if self.args.output:
             rows.write.parquet(self.args.output)
         else:
-            rows.show()
+            rows.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -119,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     drop.add_argument("--processed", required=True, help="the folder that loaded workbooks move to")
     spend.add_argument("--account-map", required=True, help="a Parquet path or catalog table of account_num, user_id")
     spend.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="dates the file names")
+    spend.add_argument("--max-bytes", type=int, default=MAX_TXN_WORKBOOK_BYTES, help="refuse larger workbooks")
     export.add_argument("--to-folder", help=f"deliver to this folder instead of to {URL_VARIABLE}")
+    export.add_argument("--scope", choices=list(profile_export.Scope), default="rows", help="which profiles to send")
     export.add_argument("--prefix", default="", help="put before each property name")
     export.add_argument("--max-senders", type=int, help="how many tasks may call the receiver at once")
     export.add_argument("--retry-wait", type=float, default=RetryPolicy.wait_seconds, help="seconds between tries")
@@ -138,15 +183,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command(Run.spend_snapshot, drop, spend, tables)
     command(Run.spend_backlog, drop, spend, tables)
+    command(Run.repair_history, tables)
     command(Run.export_profiles, tables, export).add_argument("--resume", metavar="EXPORT_ID", help="send what is left")
     command(Run.snapshot_and_export, drop, spend, tables, export)
     command(Run.loan_funnel, drop, tables)
+    command(Run.loan_backfill, tables, output).add_argument("rows", help="a Parquet path or catalog table")
     command(Run.watch_spend, drop, tables, watch)
     command(Run.watch_loans, drop, tables, watch)
-    command(Run.show, tables, output).add_argument("name")
     adopt = command(Run.adopt, tables)
     adopt.add_argument("name")
-    adopt.add_argument("parquet")
+    adopt.add_argument("source", help="a Parquet path or catalog table")
+    command(Run.compact, tables).add_argument("name")
+    command(Run.show, tables, output).add_argument("name")
+    command(Run.report, tables, output).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     query = command(Run.query, output)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("data_set")
@@ -154,13 +203,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit code is 1 if an export has stopped at a batch that failed."""
+    """Run a command. The exit code is 1 if the day's workbook was refused or an export stopped at a failed batch."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lendfeed").setLevel(logging.INFO)
     try:
         args.action(Run(SparkSession.getActiveSession() or build_session("lendfeed"), args))
-    except profile_export.ExportFailed as failure:
+    except (spend_snapshot.WorkbookRefused, profile_export.ExportFailed) as failure:
         logger.error("%s", failure)
         return 1
     return 0

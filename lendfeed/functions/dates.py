@@ -1,11 +1,12 @@
 """Dates in file names and times in cells. No result depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendfeed.functions.text import strip
+from lendfeed.functions.text import strip, text_array
 
 # English month abbreviations, in lower case.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -35,13 +36,32 @@ def iso_date_in_name(path: Column | str) -> Column:
     return iso_date(F.regexp_extract(F.substring_index(path, "/", -1), ISO_DATE, 0))
 
 
-def day_and_month_in_name(path: Column | str, run_date: date) -> Column:
-    """The first ``5Mar``-style date in a file's name, in the year of the run; the run date if it is unusable."""
+def stated_day_and_month(path: Column | str, year: int) -> Column:
+    """The first ``5Mar``-style date in a file's name; null if there is none or that year does not have it."""
     name = F.replace(F.substring_index(path, "/", -1), F.lit(".xlsx"))
     day = F.regexp_extract(name, DAY_AND_MONTH, 1)
-    month = F.array_position(F.lit(list(MONTHS)), F.lower(F.regexp_extract(name, DAY_AND_MONTH, 2)))
-    named = F.concat_ws("-", F.lit(f"{run_date.year:04d}"), month.cast("string"), day).try_cast("date")
-    return F.coalesce(named, F.lit(run_date))
+    month = F.array_position(text_array(MONTHS), F.lower(F.regexp_extract(name, DAY_AND_MONTH, 2)))
+    return F.concat_ws("-", F.lit(f"{year:04d}"), month.cast("string"), day).try_cast("date")
+
+
+def day_and_month_in_name(path: Column | str, run_date: date) -> Column:
+    """The date of a transaction workbook: the one in its name, in the year of the run, or else the run date."""
+    return F.coalesce(stated_day_and_month(path, run_date.year), F.lit(run_date))
+
+
+def _literals(dates: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+
+
+def date_array(dates: Iterable[date]) -> Column:
+    """The dates as a constant array, in order."""
+    return F.expr(f"CAST(array({_literals(dates)}) AS ARRAY<DATE>)")
+
+
+def is_one_of(column: str, dates: Iterable[date]) -> Column:
+    """Whether a date column holds one of the dates, in a form that prunes partitions and row groups."""
+    literals = _literals(dates)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
 def week_start(day: Column | str) -> Column:

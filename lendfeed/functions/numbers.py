@@ -3,33 +3,38 @@
 A number is an optional sign, ASCII digits with an optional point, and an optional exponent, with any white
 space around it, and is below 10^15 in size. Spark's own casts are more lenient: they also take ``nan``,
 ``inf`` and ``12.5d``.
+
+Nearly all cells are plain digits. Each function casts those at once, and keeps the full check for the rest.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendfeed.functions.text import strip
+from lendfeed.functions.text import WHITE_SPACE
 from lendfeed.schemas import MONEY
 
-_LIMIT = 1e15
+_LIMIT = "1e15"
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
-_ORDINARY_NUMBER = r"\A-?+[0-9]{1,15}+(?:\.[0-9]++)?\z"
+_PLAIN_NUMBER = r"\A-?+[0-9]{1,15}+(?:\.[0-9]++)?\z"
 
 
-def _number_text(cell: str) -> Column:
+def _is_plain(cell: str) -> Column:
+    return F.col(cell).rlike(_PLAIN_NUMBER)
+
+
+def _checked_text(cell: str) -> Column:
     """The cell's number as text that every cast accepts, else null.
 
-    Nearly all cells leave at the first test. Values too small for a double become 0 here, because a decimal
-    cast would try to expand their exponent.
+    Values too small for a double become 0 here, because a decimal cast would try to expand their exponent.
     """
-    text = strip(cell)
-    size = F.abs(text.cast("double"))
-    return (
-        F.when(F.col(cell).rlike(_ORDINARY_NUMBER), F.col(cell))
-        .when(~text.rlike(_NUMBER), None)
-        .when(size == 0, "0")
-        .when(size < _LIMIT, text)
-    )
+    text = f"btrim({cell}, '{WHITE_SPACE}')"
+    size = f"abs(CAST({text} AS DOUBLE))"
+    in_range = f"CASE WHEN {size} = 0 THEN '0' WHEN {size} < {_LIMIT} THEN {text} END"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN {in_range} END")
+
+
+def _number_text(cell: str) -> Column:
+    return F.when(_is_plain(cell), F.col(cell)).otherwise(_checked_text(cell))
 
 
 def number(cell: str) -> Column:
@@ -44,7 +49,8 @@ def number_in_cents(cell: str) -> Column:
 
 def whole_number(cell: str) -> Column:
     """The cell's number cut toward zero, else null."""
-    return _number_text(cell).cast("decimal(38,22)").cast("long")
+    plain = F.substring_index(cell, ".", 1).cast("long")
+    return F.when(_is_plain(cell), plain).otherwise(_checked_text(cell).cast("decimal(38,22)").cast("long"))
 
 
 def finite(value: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """White space, flags, keys and header names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,9 +32,18 @@ def without_leading_zeros(text: Column) -> Column:
     return F.ltrim(text, F.lit("0"))
 
 
-def is_flag_set(cell: Column | str) -> Column:
+def _literals(words: Sequence[str]) -> str:
+    return ", ".join(f"'{word}'" for word in words)
+
+
+def text_array(names: Sequence[str]) -> Column:
+    """Plain words, such as column names, as a constant array."""
+    return F.expr(f"array({_literals(names)})")
+
+
+def is_flag_set(cell: str) -> Column:
     """Whether a stage cell is ticked; null for a null cell."""
-    return F.lower(F.trim(cell)).isin(*FLAG_SPELLINGS)
+    return F.expr(f"lower(trim({cell})) IN ({_literals(FLAG_SPELLINGS)})")
 
 
 def loan_key(source: Column | str, customer_id: Column | str) -> Column:

@@ -1,57 +1,74 @@
 """Which sheets are contained in an earlier one: an exact set join with prefix filtering (Chaudhuri et al., 2006)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendfeed.operators.joins import join_lookup
 from lendfeed.sources.scratch import materialize
 
+# Lines and bundles are known by 128-bit fingerprints. As two plain columns each, they sort and join quickly.
+_LINE = ["line_high", "line_low"]
+_BUNDLE = ["bundle_high", "bundle_low"]
+
+
+def contained_sheets(rows: DataFrame, cells: Sequence[str], min_percent: int) -> DataFrame:
+    """All pairs of sheets in which the earlier one has ``min_percent`` of the later one's lines.
 
-def contained_sheets(lines: DataFrame, min_percent: int) -> DataFrame:
-    """From (sheet_id, line) rows: all pairs in which an earlier sheet has ``min_percent`` of a sheet's distinct lines.
+    A sheet's lines are the distinct values of ``cells`` among the rows of its sheet_id. Returns sheet_id,
+    earlier_sheet_id, line_count and shared_lines.
 
     A footer that every sheet has would pair each sheet with all others. So a sheet looks for partners only through
     its rarest lines, just so many that a match cannot lack them all, and only those partners are compared in full.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
-    holdings = materialize(_bundle_lines(lines))
-    suspects = join_lookup(holdings, _probe_limits(holdings, min_percent), ["sheet_id"], "inner").where("seen_before")
-    earlier = holdings.select("bundle", F.col("sheet_id").alias("earlier_sheet_id"))
+    holdings = materialize(_bundle_lines(_distinct_lines(rows, cells)))
+    limits = _probe_limits(holdings, min_percent)
+    suspects = materialize(join_lookup(holdings.where("seen_before"), limits, ["sheet_id"], "inner"))
+    earlier = holdings.select(*_BUNDLE, F.col("sheet_id").alias("earlier_sheet_id"))
 
     candidates = (
         suspects.where(F.col("holders") <= F.col("max_holders"))
-        .join(earlier, "bundle")
+        .join(earlier, _BUNDLE)
         .where(F.col("earlier_sheet_id") < F.col("sheet_id"))
         .select("sheet_id", "earlier_sheet_id")
         .distinct()
     )
     return (
         suspects.join(candidates, "sheet_id")
-        .join(earlier, ["bundle", "earlier_sheet_id"], "left_semi")
+        .join(earlier, [*_BUNDLE, "earlier_sheet_id"], "left_semi")
         .groupBy("sheet_id", "earlier_sheet_id", "line_count")
         .agg(F.sum("lines").alias("shared_lines"))
         .where(F.col("shared_lines") * 100 >= F.col("line_count") * min_percent)
     )
 
 
+def _distinct_lines(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Each sheet's lines as fingerprints, so that long cells are not shuffled."""
+    # The hash skips nulls, so it is also told which cells they are.
+    content = [*cells, *[F.isnull(cell) for cell in cells]]
+    halves = [F.xxhash64(F.lit(seed), *content).alias(name) for seed, name in enumerate(_LINE)]
+    return rows.select("sheet_id", *halves).distinct()
+
+
 def _bundle_lines(lines: DataFrame) -> DataFrame:
-    """Per sheet, its bundles of lines: those that exactly the same sheets hold, known by a 128-bit hash of these.
+    """Per sheet, its bundles of lines: those that exactly the same sheets hold, known by a fingerprint of these.
 
     Sheets share a bundle wholly or not at all, so it can stand for its lines. All the lines that are a sheet's own
     become one row, and so do those of a sheet that was sent many times.
     """
-    distinct = lines.select("sheet_id", "line").distinct()
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "sheet_id")).alias(f"half{seed}") for seed in (1, 2)]
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "sheet_id")).alias(name) for seed, name in enumerate(_BUNDLE)]
     shared = (
-        distinct.groupBy("line")
-        .agg(F.struct(*halves).alias("bundle"), F.count("*").alias("holders"), F.min("sheet_id").alias("first_sheet"))
+        lines.groupBy(*_LINE)
+        .agg(*halves, F.count("*").alias("holders"), F.min("sheet_id").alias("first_sheet"))
         .where(F.col("holders") > 1)
     )
     seen_before = F.coalesce(F.col("first_sheet") < F.col("sheet_id"), F.lit(False))
     return (
-        join_lookup(distinct, shared, ["line"])
-        .groupBy("sheet_id", "bundle", "holders", seen_before.alias("seen_before"))
+        join_lookup(lines, shared, _LINE)
+        .groupBy("sheet_id", *_BUNDLE, "holders", seen_before.alias("seen_before"))
         .agg(F.count("*").alias("lines"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def distinct_dates(rows: DataFrame, column: str = "file_date") -> list[date]:
     """The dates that occur, in order. As literals they prune the partitions of a dated table."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
 def first_date(rows: DataFrame) -> Column:

@@ -17,8 +17,14 @@ from lendfeed.schemas import LOAN_STAGE
 BOOKED = "BOOKED"
 APPROVED = "APPROVED"
 
+# What can become of a row: it enters, its loan's status keeps it out, or its loan and date are already there.
+INSERTED = "inserted"
+GATED = "gated"
+DUPLICATE = "duplicate"
+
 
 def status() -> Column:
+    """A row's status as the gate compares it."""
     return F.upper("booked_status")
 
 
@@ -49,49 +55,46 @@ def _loan_days(rows: DataFrame, sheet: Column) -> DataFrame:
     """Per loan and date: its first sheet, the status which that sheet would leave, and its first approving sheet."""
     # One minimum has to find the first sheet's greatest row, so time and status are turned around. Text cannot be,
     # but all that matters of a status is on which side of BOOKED it sorts.
+    reported = status()
     time_reversed = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("booking_timestamp")
-    status_reversed = F.when(status() > BOOKED, 0).when(status() == BOOKED, 1).when(status() < BOOKED, 2).otherwise(3)
+    status_reversed = F.when(reported > BOOKED, 0).when(reported == BOOKED, 1).when(reported < BOOKED, 2).otherwise(3)
     leading_row = F.struct(
-        sheet.alias("sheet"), time_reversed.isNull(), time_reversed, status_reversed, status().alias("status")
+        sheet.alias("sheet"), time_reversed.isNull(), time_reversed, status_reversed, reported.alias("status")
     )
     days = rows.groupBy("loan_id", "file_date").agg(
-        F.min(leading_row).alias("leading"), F.min(F.when(status() == APPROVED, sheet)).alias("approving_sheet")
+        F.min(leading_row).alias("first"), F.min(F.when(reported == APPROVED, sheet)).alias("approving_sheet")
     )
-    return days.select(
-        "loan_id",
-        "file_date",
-        F.col("leading.sheet").alias("first_sheet"),
-        F.col("leading.status").alias("first_status"),
-        "approving_sheet",
+    return days.selectExpr(
+        "loan_id", "file_date", "first.sheet AS first_sheet", "first.status AS first_status", "approving_sheet"
     )
 
 
 def _decide_days(days: DataFrame, stage: DataFrame) -> DataFrame:
-    """Per loan and date: the one sheet that gets rows in, if any, and the loan's status before and after it."""
+    """Per loan and date: the one sheet that gets rows in, if any, and the loan's status before and after it.
+
+    A status changes at most twice. An open loan settles on the first status that it gets, and if that is BOOKED, its
+    first later approval makes it APPROVED. So two looks at a loan's earlier dates give its status on any date.
+    """
     stored = stage.groupBy("loan_id").agg(latest_report().alias("latest"), F.collect_set("file_date").alias("dates"))
-    taken = F.array_contains("dates", F.col("file_date"))
-    # A date before the loan's latest stored one can still get rows, but they do not change its status.
-    moves_status = F.col("latest").isNull() | (F.col("file_date") > F.col("latest.file_date"))
     earlier = Window.partitionBy("loan_id").orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
+    settled, before = F.col("settled"), F.col("before")
 
-    # An open loan keeps the first status that it gets. After that only an approval of a booking changes it.
-    first_new_status = F.first(F.when(moves_status, F.col("first_status")), ignorenulls=True).over(earlier)
-    approval = moves_status & (F.col("settled") == BOOKED) & F.col("approving_sheet").isNotNull()
-    before = F.col("before")
+    # A date before the loan's latest stored one can still get rows, but they do not change its status.
+    is_newest = F.col("latest").isNull() | (F.col("file_date") > F.col("latest.file_date"))
+    first_new_status = F.first(F.when(is_newest, F.col("first_status")), ignorenulls=True).over(earlier)
+    was_approved = F.max(is_newest & (settled == BOOKED) & F.col("approving_sheet").isNotNull()).over(earlier)
+
+    entering_sheet = (
+        F.when(F.array_contains("dates", F.col("file_date")), None)
+        .when(before.isNull(), F.col("first_sheet"))
+        .when(before == BOOKED, F.col("approving_sheet"))
+    )
+    after = F.when(~is_newest, before).when(before.isNull(), F.col("first_status")).otherwise(APPROVED)
     return (
         days.join(stored, "loan_id", "left")
         .withColumn("settled", F.coalesce("latest.status", first_new_status))
-        .withColumn("before", F.when(F.max(approval).over(earlier), APPROVED).otherwise(F.col("settled")))
-        .select(
-            "loan_id",
-            "file_date",
-            F.when(taken, None)
-            .when(before.isNull(), F.col("first_sheet"))
-            .when(before == BOOKED, F.col("approving_sheet"))
-            .alias("entering_sheet"),
-            "before",
-            F.when(~moves_status, before).when(before.isNull(), F.col("first_status")).otherwise(APPROVED).alias("after"),
-        )
+        .withColumn("before", F.when(was_approved, APPROVED).otherwise(settled))
+        .select("loan_id", "file_date", entering_sheet.alias("entering_sheet"), "before", after.alias("after"))
     )
 
 
@@ -103,14 +106,14 @@ def replay_gate(rows: DataFrame, stage: DataFrame, sheet: Column) -> DataFrame:
     """
     decisions = _decide_days(_loan_days(rows, sheet), stage)
     status_seen = F.when(sheet > F.col("entering_sheet"), F.col("after")).otherwise(F.col("before"))
-    outcome = F.when(~_admits(status_seen), "gated").when(sheet == F.col("entering_sheet"), "inserted")
+    outcome = F.when(~_admits(status_seen), GATED).when(sheet == F.col("entering_sheet"), INSERTED)
     decided = join_lookup(rows, decisions, ["loan_id", "file_date"])
-    return decided.select(*rows.columns, outcome.otherwise("duplicate").alias("outcome"))
+    return decided.select(*rows.columns, outcome.otherwise(DUPLICATE).alias("outcome"))
 
 
 def admitted_rows(rows: DataFrame, stage: DataFrame, sheet: Column) -> DataFrame:
     """The rows that enter the stage table."""
-    return replay_gate(rows, stage, sheet).where(F.col("outcome") == "inserted").drop("outcome")
+    return replay_gate(rows, stage, sheet).where(F.col("outcome") == INSERTED).drop("outcome")
 
 
 def replay_with_late_rows(stage: DataFrame, late_rows: DataFrame, sheet: Column) -> DataFrame:

@@ -1,19 +1,34 @@
-"""A lookup join that holds up when one key has a large part of the rows."""
+"""Joins against tables that grow with the data, where one key may have a large part of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys are broadcast as 8-byte hashes, so this bounds the broadcast to about 50 MB whatever their length.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a lookup with one row per key. Keys with a null part never match.
+    """An equi-join in which Spark is able to split a hot key over several tasks. Null keys never match.
+
+    The lookup is never hinted: Spark broadcasts it if it measures small, and otherwise splits skewed partitions. It
+    only splits when both sides come straight from a shuffle and nothing relies on the join's partitioning, which
+    fails in the usual case of a lookup that was just grouped by the same keys. A hash of the keys as one more join
+    key restores both conditions. It also speeds up the sort, since account numbers and loan ids share long prefixes.
+    """
+    hashed = F.xxhash64(*keys).alias("_hash")
+    joined = rows.select("*", hashed).join(lookup.select("*", hashed), ["_hash", *keys], how)
+    return joined.select(*rows.columns, *[name for name in joined.columns[1:] if name not in rows.columns])
+
+
+def narrow_to_keys(table: DataFrame, rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Leave out, in the scan, the rows of a large table whose key does not occur in a batch of ``row_count`` rows.
 
-    The lookup grows with the data, so it is never hinted: Spark broadcasts it if it measures small, and otherwise
-    splits a hot key's partition over several tasks. It can only split when both sides come straight from a shuffle
-    and nothing relies on the join's partitioning, which fails in the usual case of a lookup that was just grouped
-    by the same keys. Joining on a packed copy of the keys restores both conditions.
+    This only saves work for a join that follows: it keeps all matching rows, and may keep others. For a batch that
+    is too large to broadcast it keeps the whole table.
     """
-    key = F.struct(*keys).alias("_key")
-    keyed_lookup = lookup.dropna(subset=list(keys)).select(key, *[c for c in lookup.columns if c not in keys])
-    return rows.select("*", key).join(keyed_lookup, "_key", how).drop("_key")
+    if row_count > MAX_BROADCAST_KEYS:
+        return table
+    wanted = rows.select(F.xxhash64(key).alias("_hash"))
+    return table.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_hash"), "left_semi")

@@ -1,6 +1,8 @@
 """The loan feed's rows: typing their cells, and telling which of them cannot be loaded at all."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,56 +12,69 @@ from lendfeed.functions.numbers import number, whole_number
 from lendfeed.functions.text import is_flag_set, loan_key, strip
 from lendfeed.schemas import STAGES
 
+# Why a row cannot be loaded, by the name of the reason. The first that applies is the one reported.
+Faults = dict[str, Column]
+
 
 def is_late(watermark: date | None) -> Column:
     """Whether file_date is at or before the watermark. Nothing is late while there is none."""
-    return F.lit(False) if watermark is None else F.col("file_date") <= F.lit(watermark)
+    return F.lit(False) if watermark is None else F.expr(f"file_date <= DATE '{watermark.isoformat()}'")
+
+
+def _customer_faults(watermark: date | None) -> Faults:
+    return {
+        "undated": F.col("file_date").isNull(),
+        "no_key": F.col("source").isNull() | F.col("customer_id").isNull(),
+        "late": is_late(watermark),
+    }
+
+
+def _funnel_faults() -> Faults:
+    return {"undated": F.col("file_date").isNull(), "no_source": F.col("source").isNull()}
 
 
-def _split(rows: DataFrame, faults: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The rows without a fault, and the others with the first fault that applies as their reason."""
-    usable = rows
-    for fault in faults.values():
-        usable = usable.where(~fault)
+def _without(rows: DataFrame, faults: Faults) -> DataFrame:
+    return rows.where(~reduce(or_, faults.values()))
+
+
+def _rejected(rows: DataFrame, faults: Faults) -> DataFrame:
     reason = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
-    return usable, rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return rows.where(reduce(or_, faults.values())).withColumn("reason", reason)
 
 
-def screen_customer_rows(cells: DataFrame, watermark: date | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split customer rows into the usable ones and the rejects, whose reason is undated, no_key or late."""
-    return _split(
-        cells,
-        {
-            "undated": F.col("file_date").isNull(),
-            "no_key": F.col("source").isNull() | F.col("customer_id").isNull(),
-            "late": is_late(watermark),
-        },
-    )
+def usable_stage_rows(cells: DataFrame, watermark: date | None = None) -> DataFrame:
+    """The customer rows that have a key and a date after the watermark, as typed stage rows."""
+    return to_stage_rows(_without(cells, _customer_faults(watermark)))
+
+
+def rejected_customer_rows(cells: DataFrame, watermark: date | None = None) -> DataFrame:
+    """The other customer rows as delivered, with the reason: undated, no_key or late."""
+    return _rejected(cells, _customer_faults(watermark))
+
 
+def usable_funnel_rows(rows: DataFrame) -> DataFrame:
+    """The funnel rows that have a source and a date, with the source stripped."""
+    return _without(rows, _funnel_faults()).withColumn("source", strip("source"))
 
-def screen_funnel_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split funnel rows into the usable ones, with their source stripped, and the rejects: undated or no_source."""
-    usable, rejects = _split(rows, {"undated": F.col("file_date").isNull(), "no_source": F.col("source").isNull()})
-    return usable.withColumn("source", strip("source")), rejects
+
+def rejected_funnel_rows(rows: DataFrame) -> DataFrame:
+    """The other funnel rows as delivered, with the reason: undated or no_source."""
+    return _rejected(rows, _funnel_faults())
 
 
 def to_stage_rows(cells: DataFrame) -> DataFrame:
     """Type customer cells: add loan_id, turn each ticked stage into the row's date, and read amount and time."""
+    file_date = F.col("file_date")
     return cells.withColumns(
         {
             "loan_id": loan_key("source", "customer_id"),
-            **{stage: F.when(is_flag_set(stage), F.col("file_date")) for stage in STAGES},
+            **{stage: F.when(is_flag_set(stage), file_date) for stage in STAGES},
             "booked_amount": number("booked_amount"),
             "booking_timestamp": cell_time("booking_timestamp"),
         }
     )
 
 
-def usable_stage_rows(cells: DataFrame, watermark: date | None = None) -> DataFrame:
-    """The typed customer rows that have a key and a date after the watermark."""
-    return to_stage_rows(screen_customer_rows(cells, watermark)[0])
-
-
 def to_funnel_figures(cells: DataFrame) -> DataFrame:
     """Type the cells of a funnel sheet. Counts are cut toward zero, and what is no number is null."""
     counts = {name: whole_number(name) for name in ("visits", "get_otp", "bookings")}

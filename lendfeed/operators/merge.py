@@ -3,23 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendfeed.operators.dates import first_date
 from lendfeed.operators.joins import join_lookup
 
 
 def rows_to_insert(rows: DataFrame, stored: DataFrame, key: str, sheet: Column) -> DataFrame:
     """For each key and file_date that is not stored, all its rows in the first sheet that has it, repeats included.
 
-    Of the stored table only the keys are read, and only from the first date of the new rows on.
+    ``sheet`` orders the sheets of a date. Of ``stored`` only the keys are read, and only the dates of the new rows
+    matter, so the caller can leave the other partitions out. One aggregation over both sides decides every key.
     """
     delivered = rows.withColumn("_sheet", sheet)
-    claims = delivered.select(key, "file_date", "_sheet").unionByName(
-        stored.where(F.col("file_date") >= first_date(rows)).select(key, "file_date", F.lit(True).alias("stored")),
-        allowMissingColumns=True,
+    claims = delivered.select(key, "file_date", "_sheet", F.lit(False).alias("stored")).unionByName(
+        stored.select(key, "file_date", F.lit(True).alias("stored")), allowMissingColumns=True
     )
     first_sheets = (
         claims.groupBy(key, "file_date")
-        .agg(F.min("_sheet").alias("_sheet"), F.max("stored").alias("stored"))
-        .where(F.col("stored").isNull())
+        .agg(F.min("_sheet").alias("_sheet"), F.bool_or("stored").alias("stored"))
+        .where(~F.col("stored"))
     )
     return join_lookup(delivered, first_sheets, [key, "file_date", "_sheet"], "left_semi").drop("_sheet")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendfeed.functions.numbers import finite, in_cents, or_zero
+from lendfeed.operators.dates import last_date
 from lendfeed.operators.snapshots import NOT_DELIVERED
 
 METRICS = ("eligible_spend", "eligible_txns", "prop_decile")
@@ -35,10 +36,11 @@ def user_profiles(snapshot: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def changed_profiles(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """The user profiles that are new, changed or removed. A removed user is reset to the defaults."""
-    now = current.select("identity", F.struct(*METRICS).alias("now"))
-    then = previous.select("identity", F.struct(*METRICS).alias("then"))
+def changed_profiles(snapshot: DataFrame, history: DataFrame) -> DataFrame:
+    """The user profiles that are new, changed or removed since the history's last date. Removed ones get defaults."""
+    previous = history.where(F.col("file_date") == last_date(history))
+    now = user_profiles(snapshot).select("identity", F.struct(*METRICS).alias("now"))
+    then = user_profiles(previous).select("identity", F.struct(*METRICS).alias("then"))
     change = F.when(F.col("then").isNull(), "new").when(F.col("now").isNull(), "removed").otherwise("changed")
     return (
         now.join(then, "identity", "full")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendfeed.functions.dates import date_array
 from lendfeed.functions.numbers import in_cents, or_zero
 from lendfeed.operators.joins import join_lookup
 from lendfeed.operators.transactions import newest_rollup
@@ -20,8 +21,7 @@ def _typed(name: str, value: Column) -> Column:
 
 def build_snapshots(account_map: DataFrame, rollups: DataFrame, dates: Sequence[date]) -> DataFrame:
     """One row per date and mapping row, repeats and nulls included. Accounts that nobody holds are left out."""
-    days = F.array(*[F.lit(day) for day in dates]).cast("array<date>")
-    population = account_map.select("account_num", "user_id", F.explode(days).alias("file_date"))
+    population = account_map.select("account_num", "user_id", F.explode(date_array(dates)).alias("file_date"))
     return join_lookup(population, rollups, ["account_num", "file_date"]).select(
         "account_num",
         "user_id",

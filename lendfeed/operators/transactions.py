@@ -14,7 +14,10 @@ def cleaned_account() -> Column:
 
 def cleaned_decile() -> Column:
     """A decile is cut toward zero, and is 0 if it is no number or does not fit 32 bits."""
-    return or_zero(whole_number("emi_prop_decile").try_cast("int"))
+    # Most cells are one of the ten proper deciles, and telling those needs no regular expression.
+    cell = F.col("emi_prop_decile")
+    proper = ((F.octet_length(cell) == 1) & cell.between("1", "9")) | (cell == "10")
+    return or_zero(F.when(proper, cell.cast("int")).otherwise(whole_number("emi_prop_decile").try_cast("int")))
 
 
 def clean_transactions(cells: DataFrame) -> DataFrame:

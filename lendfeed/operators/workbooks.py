@@ -1,7 +1,7 @@
 """Rules for the workbooks of both feeds: which files are sound, and which cells they give.
 
-They apply to the blocks of ``DropFolder.read_blocks``. A block carries its sheet's header, so columns are found
-by name once per block, without a join.
+They apply to the blocks of ``DropFolder.read_blocks``. A block carries its sheet's header, so columns are found by
+name once per block, without a join. ``FeedRules.describe`` adds the sheet's ``route`` and its column ``names``.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendfeed.functions.dates import day_and_month_in_name, iso_date_in_name
-from lendfeed.functions.text import column_name, strip
+from lendfeed.functions.text import column_name, strip, text_array
 from lendfeed.operators.loan_rows import is_late
 from lendfeed.schemas import CUSTOMER_CELLS, FUNNEL_CELLS, POSITION, TXN_CELLS
 
@@ -34,15 +34,27 @@ ROUTES = {
     "customer": Route("customer level", ("source", "customer_id", "booked_status"), CUSTOMER_CELLS),
     "funnel": Route("funnel", ("source",), FUNNEL_CELLS),
 }
+IGNORED = "ignored"
 
 
 class FeedRules(NamedTuple):
-    """How a feed dates a listed file, when it refuses it unopened, and when a sheet's header spoils it."""
+    """How a feed treats a file: the first two rules look at its listing, and the others at each of its sheets."""
 
     file_date: Column
     refusal: Column
+    route: Column
+    names: Column
     bad_header: Column
 
+    def screen(self, files: DataFrame) -> DataFrame:
+        """Add file_date, and the verdict of each file that is refused without being opened."""
+        return files.withColumn("file_date", self.file_date).withColumn("verdict", self.refusal)
+
+    def describe(self, blocks: DataFrame) -> DataFrame:
+        """Add the sheet's route and column names, and whether its header spoils the file."""
+        named = blocks.withColumns({"route": self.route, "names": self.names})
+        return named.withColumn("bad_header", F.col("sheet_no").isNotNull() & self.bad_header)
+
 
 def is_xlsx() -> Column:
     return F.col("path").endswith(".xlsx")
@@ -53,102 +65,108 @@ def newest_workbook(files: DataFrame) -> DataFrame:
     return files.where(is_xlsx()).orderBy(F.desc("modification_time"), "path").limit(1)
 
 
-def _lacks(names: Column, required: Sequence[str]) -> Column:
-    return F.size(F.array_except(F.lit(list(required)), names)) > 0
-
-
-def _column_names() -> Column:
-    return F.transform("header", column_name)
-
-
-def _route() -> Column:
-    tab = F.lower(strip("sheet_name"))
-    return F.coalesce(*[F.when(tab == route.sheet_name, name) for name, route in ROUTES.items()], F.lit("ignored"))
-
-
 def txn_rules(run_date: date, max_bytes: int = MAX_TXN_WORKBOOK_BYTES) -> FeedRules:
     """A transaction workbook has a size limit, and every one of its sheets has the three headers."""
     return FeedRules(
         file_date=day_and_month_in_name("path", run_date),
         refusal=F.when(~is_xlsx(), "not_xlsx").when(F.col("length") > max_bytes, "too_large"),
-        bad_header=_lacks(F.col("header"), TXN_HEADERS),
+        route=F.lit("transactions"),
+        names=F.col("header"),
+        bad_header=F.size(F.array_except(text_array(TXN_HEADERS), "names")) > 0,
     )
 
 
-def loan_rules(watermark: date | None) -> FeedRules:
-    """A loan workbook is dated after the watermark, and its routed sheets have their columns, each just once."""
-    names = F.array_compact(_column_names())
-    required = F.coalesce(*[F.when(_route() == name, F.lit(list(route.required))) for name, route in ROUTES.items()])
-    # Adding the required names changes nothing only if all are there already and no name is there twice.
-    sound = F.array_union(names, required) == names
+def readable_loan_rules() -> FeedRules:
+    """Every .xlsx file that can be read, for looking into deliveries that the loan job would refuse."""
+    tab = F.lower(strip("sheet_name"))
     return FeedRules(
         file_date=iso_date_in_name("path"),
-        refusal=F.when(~is_xlsx(), "not_xlsx")
-        .when(F.col("file_date").isNull(), "undated")
-        .when(is_late(watermark), "late"),
-        bad_header=required.isNotNull() & ~sound,
+        refusal=F.when(~is_xlsx(), "not_xlsx"),
+        route=F.coalesce(*[F.when(tab == route.sheet_name, name) for name, route in ROUTES.items()], F.lit(IGNORED)),
+        names=F.transform("header", column_name),
+        bad_header=F.lit(False),
+    )
+
+
+def loan_rules(watermark: date | None) -> FeedRules:
+    """A loan workbook is dated after the watermark, and its routed sheets have their columns, each just once."""
+    rules = readable_loan_rules()
+    names = F.array_compact("names")
+    required = _by_route({name: route.required for name, route in ROUTES.items()})
+    incomplete, ambiguous = F.size(F.array_except(required, names)) > 0, F.array_distinct(names) != names
+    return rules._replace(
+        refusal=rules.refusal.when(F.col("file_date").isNull(), "undated").when(is_late(watermark), "late"),
+        bad_header=(F.col("route") != IGNORED) & (incomplete | ambiguous),
     )
 
 
-def any_workbook_rules() -> FeedRules:
-    """Every .xlsx file that can be read, for looking into deliveries that a job would refuse."""
-    return FeedRules(iso_date_in_name("path"), F.when(~is_xlsx(), "not_xlsx"), F.lit(False))
+def _by_route(names: dict[str, Sequence[str]]) -> Column:
+    return F.coalesce(*[F.when(F.col("route") == route, text_array(names[route])) for route in names])
+
+
+def known_columns() -> Column:
+    """The names of the columns that the stage table of a sheet's route takes."""
+    return _by_route({name: route.known for name, route in ROUTES.items()})
 
 
-def _named_cells(blocks: DataFrame, names: Column, wanted: Sequence[str]) -> DataFrame:
+def _named_cells(blocks: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """One row per data row, with the leftmost cell of each wanted name; null where the sheet has no such column."""
     sheet = ["path", "file_date", "sheet_no", "sheet_name"]
-    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in wanted])
+    places = ", ".join(f"CAST(array_position(names, '{name}') AS INT) - 1" for name in wanted)
     return (
-        blocks.select(*sheet, "rows", names.alias("names"))
-        .select(*sheet, "rows", places.alias("places"))
-        .select(*sheet, "places", F.inline("rows"))
-        .select(*sheet, "row_no", *[F.get("cells", F.col("places")[i]).alias(name) for i, name in enumerate(wanted)])
+        blocks.selectExpr(*sheet, "rows", f"array({places}) AS places")
+        .selectExpr(*sheet, "places", "inline(rows)")
+        .selectExpr(*sheet, "row_no", *[f"get(cells, places[{no}]) AS {name}" for no, name in enumerate(wanted)])
     )
 
 
 def txn_cells(blocks: DataFrame) -> DataFrame:
     """The rows of all sheets of transaction workbooks, stacked by header name."""
-    return _named_cells(blocks, F.col("header"), TXN_HEADERS).withColumnsRenamed(dict(zip(TXN_HEADERS, TXN_CELLS)))
+    return _named_cells(blocks, TXN_HEADERS).withColumnsRenamed(dict(zip(TXN_HEADERS, TXN_CELLS)))
 
 
 def customer_cells(blocks: DataFrame) -> DataFrame:
     """The rows of the customer-level sheets of loan workbooks."""
-    return _named_cells(blocks.where(_route() == "customer"), _column_names(), [*CUSTOMER_CELLS, "remarks"])
+    return _named_cells(blocks.where(F.col("route") == "customer"), [*CUSTOMER_CELLS, "remarks"])
 
 
 def funnel_cells(blocks: DataFrame) -> DataFrame:
     """The rows of the funnel sheets of loan workbooks."""
-    return _named_cells(blocks.where(_route() == "funnel"), _column_names(), FUNNEL_CELLS)
+    return _named_cells(blocks.where(F.col("route") == "funnel"), FUNNEL_CELLS)
 
 
 def extra_cells(blocks: DataFrame) -> DataFrame:
     """One row per filled cell of a routed sheet that lies under a header which the stage tables do not know."""
-    known = F.coalesce(*[F.when(_route() == name, F.lit(list(route.known))) for name, route in ROUTES.items()])
-    columns = F.transform(_column_names(), lambda name, place: F.struct(name.alias("column_name"), place.alias("place")))
-    extras = F.filter(columns, lambda column: ~F.array_contains(known, column["column_name"]))
+    sheet = ["path", "sheet_no", "file_date"]
+    columns = F.transform("names", lambda name, place: F.struct(name.alias("column_name"), place.alias("place")))
+    extras = F.filter(columns, lambda column: ~F.array_contains(known_columns(), column["column_name"]))
     return (
-        blocks.where(known.isNotNull())
-        .select("path", "sheet_no", "rows", extras.alias("extras"))
-        .select("path", "sheet_no", "extras", F.inline("rows"))
-        .select(*POSITION, "cells", F.inline("extras"))
-        .select(*POSITION, "column_name", F.get("cells", F.col("place")).alias("cell_text"))
+        blocks.where(F.col("route") != IGNORED)
+        .select(*sheet, "rows", extras.alias("extras"))
+        .selectExpr(*sheet, "extras", "inline(rows)")
+        .selectExpr(*sheet, "row_no", "cells", "inline(extras)")
+        .selectExpr(*POSITION, "file_date", "column_name", "get(cells, place) AS cell_text")
         .where(F.col("cell_text").isNotNull())
     )
 
 
 def sheet_routes(blocks: DataFrame) -> DataFrame:
     """One row per sheet, with the branch it goes to and its number of data rows."""
-    sheets = blocks.groupBy("path", "sheet_no", "sheet_name").agg(F.sum(F.size("rows.row_no")).alias("data_rows"))
-    return sheets.select("path", "sheet_no", "sheet_name", _route().alias("route"), "data_rows")
+    data_rows = F.sum(F.array_size("rows.row_no"))
+    return blocks.groupBy("path", "sheet_no", "sheet_name", "route").agg(data_rows.alias("data_rows"))
+
+
+def routed_sheets(blocks: DataFrame) -> DataFrame:
+    """One row per sheet that is not ignored, with its header and column names."""
+    sheet = ["path", "file_date", "sheet_no", "route", "header", "names"]
+    return blocks.where(F.col("route") != IGNORED).select(*sheet).distinct()
 
 
 def mapped_headers(blocks: DataFrame) -> DataFrame:
     """One row per header of a routed sheet, with its column name and whether another header gets the same."""
-    sheets = blocks.where(_route() != "ignored").select("path", "sheet_no", "header").distinct()
     name = F.col("names")[F.col("place")]
     return (
-        sheets.withColumn("names", _column_names())
+        routed_sheets(blocks)
         .select("path", "sheet_no", "names", F.posexplode("header").alias("place", "header"))
         .where(F.col("header").isNotNull())
         .select(

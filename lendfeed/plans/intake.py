@@ -1,50 +1,93 @@
 """The first step of every workbook job: date and check the files, and read the sound ones."""
 
-from typing import NamedTuple
+import logging
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendfeed.functions.dates import in_utc
 from lendfeed.operators.workbooks import FeedRules
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.scratch import Scratch
-from lendfeed.sources.tables import LogTable
+from lendfeed.sources.tables import Table
+
+logger = logging.getLogger(__name__)
 
 OK = "ok"
+UNREADABLE = "unreadable"
+BAD_HEADERS = "bad_headers"
+
+# Paths have at most about 1 KB, so this many of them can be broadcast.
+MAX_BROADCAST_PATHS = 200_000
+
+
+class Intake:
+    """The outcome of checking files. ``verdicts`` has one row for each of them, as stored in the file log."""
+
+    def __init__(self, verdicts: DataFrame, parsed: DataFrame):
+        self.verdicts = verdicts
+        self._parsed = parsed
 
+    @property
+    def accepted(self) -> DataFrame:
+        """The sound files."""
+        return self.verdicts.where(F.col("verdict") == OK)
 
-class Intake(NamedTuple):
-    """The sound and the refused files, as rows of a file log, and the blocks of the sound ones."""
+    @property
+    def dates(self) -> list[date]:
+        """The dates of the sound files, in order."""
+        return sorted(day for row in self._totals if row.verdict == OK for day in row.dates)
 
-    accepted: DataFrame
-    refused: DataFrame
-    blocks: DataFrame
+    @property
+    def data_rows(self) -> int:
+        """How many data rows the sound files have."""
+        return sum(row.data_rows or 0 for row in self._totals if row.verdict == OK)
 
     @property
-    def verdicts(self) -> DataFrame:
-        return self.accepted.unionByName(self.refused)
+    def refusals(self) -> dict[str, int]:
+        """How many files were refused, by verdict."""
+        return {row.verdict: row.files for row in self._totals if row.verdict != OK}
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """The blocks of the sound files. A file counts whole or not at all, even if only its last sheet is broken."""
+        sheets = self._parsed.where(F.col("sheet_no").isNotNull())
+        spoiled_files = self.refusals.get(UNREADABLE, 0) + self.refusals.get(BAD_HEADERS, 0)
+        if spoiled_files == 0:
+            return sheets
+        spoiled = self.verdicts.where(F.col("verdict").isin(UNREADABLE, BAD_HEADERS)).select("path")
+        if spoiled_files <= MAX_BROADCAST_PATHS:
+            spoiled = F.broadcast(spoiled)
+        return sheets.join(spoiled, "path", "left_anti")
+
+    @cached_property
+    def _totals(self) -> list[Row]:
+        """One row for each of the few verdicts."""
+        by_verdict = self.verdicts.groupBy("verdict").agg(
+            F.count("*").alias("files"),
+            F.sum("data_rows").alias("data_rows"),
+            F.collect_set("file_date").alias("dates"),
+        )
+        totals = by_verdict.collect()
+        logger.info("files by verdict: %s", {row.verdict: row.files for row in totals})
+        return totals
 
 
 def take_in(
-    drop: DropFolder, files: DataFrame, rules: FeedRules, log: LogTable, scratch: Scratch, label: str | None = None
+    drop: DropFolder, files: DataFrame, rules: FeedRules, log: Table, scratch: Scratch, label: str | None = None
 ) -> Intake:
-    """Give each listed file a verdict and log the refused ones. A file counts whole or not at all.
-
-    Workbooks are parsed once, into ``scratch``. Their blocks are then matched against the logged refusals, whose
-    size the planner knows, so they are not shuffled as long as refusals are the exception.
-    """
-    listed = files.withColumn("file_date", rules.file_date)
-    screened = listed.withColumn("verdict", rules.refusal)
-    blocks = scratch.keep(drop.read_blocks(screened.where(F.col("verdict").isNull()).drop("verdict")))
-
-    is_sheet = F.col("sheet_no").isNotNull()
-    verdict = F.when(F.count("problem") > 0, "unreadable").when(F.bool_or(is_sheet & rules.bad_header), "bad_headers")
-    opened = blocks.groupBy(*listed.columns).agg(verdict.otherwise(OK).alias("verdict"), F.min("problem").alias("problem"))
-    unsound = screened.unionByName(opened, allowMissingColumns=True).where(F.col("verdict") != OK)
-
-    now = in_utc(F.current_timestamp())
-    refused = log.append(unsound.withColumn("logged_at", now), label)
-    sound = blocks.join(refused, "path", "left_anti")
-    accepted = sound.where(~is_sheet).select(*listed.columns, "problem").distinct()
-    return Intake(accepted.withColumns({"verdict": F.lit(OK), "logged_at": now}), refused, sound.where(is_sheet))
+    """Give each listed file a verdict and write it to ``log``. Workbooks are parsed once, into ``scratch``."""
+    screened = rules.screen(files)
+    parsed = scratch.keep(rules.describe(drop.read_blocks(screened, wanted=F.col("verdict").isNull())))
+    per_file = parsed.groupBy(*screened.columns).agg(
+        F.min("problem").alias("problem"),
+        F.bool_or("bad_header").alias("bad_header"),
+        F.sum(F.array_size("rows.row_no")).alias("data_rows"),
+    )
+    on_opening = F.when(F.col("problem").isNotNull(), UNREADABLE).when(F.col("bad_header"), BAD_HEADERS).otherwise(OK)
+    verdicts = per_file.withColumns(
+        {"verdict": F.coalesce("verdict", on_opening), "checked_at": in_utc(F.current_timestamp())}
+    )
+    return Intake(log.append(verdicts.drop("bad_header"), label), parsed)

@@ -5,55 +5,61 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendfeed.functions.dates import is_one_of
 from lendfeed.operators import gate, loan_rows
-from lendfeed.operators.dates import distinct_dates
+from lendfeed.operators.dates import distinct_dates, first_date
 from lendfeed.operators.final_funnel import condense
-from lendfeed.operators.joins import join_lookup
+from lendfeed.operators.joins import join_lookup, narrow_to_keys
 from lendfeed.operators.merge import rows_to_insert
 from lendfeed.plans.loan_funnel import ensure_final_funnel
 from lendfeed.schemas import LOAN_STAGE
-from lendfeed.sources.control import read_watermark
+from lendfeed.session import in_parallel
 from lendfeed.sources.scratch import materialize
+from lendfeed.sources.tables import Table
 from lendfeed.sources.warehouse import Warehouse
 
 
 def ingest_customer_rows(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Log the customer rows without a date or key, and return the others as stage rows."""
-    usable, rejects = loan_rows.screen_customer_rows(cells)
-    warehouse.rejected_loan_rows.append(rejects)
-    return loan_rows.to_stage_rows(usable)
+    warehouse.rejected_loan_rows.append(loan_rows.rejected_customer_rows(cells))
+    return loan_rows.usable_stage_rows(cells)
 
 
 def gate_customer_rows(
     cells: DataFrame, warehouse: Warehouse, watermark: date | None, label: str | None = None
 ) -> DataFrame:
     """Pass the customer rows after the watermark through the gate into the stage, and return those that entered."""
-    stage = warehouse.loan_stage
     rows = loan_rows.usable_stage_rows(cells, watermark)
-    return stage.append(gate.admitted_rows(rows, stage.read(), F.col("sheet_id")), label)
+    stored = narrow_to_keys(warehouse.loan_stage.read(), rows, "loan_id", cells.count())
+    return warehouse.loan_stage.append(gate.admitted_rows(rows, stored, F.col("sheet_id")), label)
 
 
 def log_dropped_rows(cells: DataFrame, warehouse: Warehouse, watermark: date | None) -> DataFrame:
     """Log and return, as delivered and with the reason, each row that ``gate_customer_rows`` is going to drop."""
-    usable, rejects = loan_rows.screen_customer_rows(cells, watermark)
-    rows = loan_rows.to_stage_rows(usable.withColumn("delivered", F.struct(*cells.columns)))
+    rows = loan_rows.usable_stage_rows(cells.selectExpr("*", "struct(*) AS delivered"), watermark)
     outcomes = gate.replay_gate(rows, warehouse.loan_stage.read(), F.col("sheet_id"))
-    refused = outcomes.where(F.col("outcome") != "inserted").select("delivered.*", F.col("outcome").alias("reason"))
-    return warehouse.rejected_loan_rows.append(rejects.unionByName(refused))
+    refused = outcomes.where(F.col("outcome") != gate.INSERTED).selectExpr("delivered.*", "outcome AS reason")
+    return warehouse.rejected_loan_rows.append(loan_rows.rejected_customer_rows(cells, watermark).unionByName(refused))
 
 
 def merge_customer_rows(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge customer rows into the stage, insert-only and without the gate, and return those that entered."""
-    stage = warehouse.loan_stage
-    return stage.append(rows_to_insert(loan_rows.usable_stage_rows(cells), stage.read(), "loan_id", F.col("sheet_id")))
+    return _merge(loan_rows.usable_stage_rows(cells), warehouse.loan_stage, "loan_id")
 
 
 def merge_funnel_rows(rows: DataFrame, warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Merge the lender's figures into the funnel stage, insert-only, and return those that entered."""
-    usable, rejects = loan_rows.screen_funnel_rows(rows)
-    warehouse.rejected_funnel_rows.append(rejects, label)
-    stage = warehouse.funnel_stage
-    return stage.append(rows_to_insert(usable, stage.read(), "source", F.col("sheet_id")), label)
+    inserted, _ = in_parallel(
+        warehouse.spark,
+        lambda: _merge(loan_rows.usable_funnel_rows(rows), warehouse.funnel_stage, "source", label),
+        lambda: warehouse.rejected_funnel_rows.append(loan_rows.rejected_funnel_rows(rows), label),
+    )
+    return inserted
+
+
+def _merge(rows: DataFrame, stage: Table, key: str, label: str | None = None) -> DataFrame:
+    stored = stage.read().where(F.col("file_date") >= first_date(rows))
+    return stage.append(rows_to_insert(rows, stored, key, F.col("sheet_id")), label)
 
 
 def backfill_late_rows(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -63,18 +69,21 @@ def backfill_late_rows(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
     change are rewritten. Returns the loans and dates whose number of rows changed.
     """
     stage = warehouse.loan_stage
-    watermark = read_watermark(warehouse.loan_control.read())
-    late_rows = loan_rows.usable_stage_rows(cells).where(loan_rows.is_late(watermark))
-    replayed = materialize(gate.replay_with_late_rows(stage.read(), late_rows, F.col("sheet_id")))
-    was_stored, stays = ~F.col("late"), F.col("outcome") == "inserted"
-    rebuilt = replayed.where(stays).select(LOAN_STAGE.names)
-
-    ensure_final_funnel(warehouse)
-    if dates := distinct_dates(replayed.where(was_stored != stays)):
-        untouched = join_lookup(stage.read(), replayed.select("loan_id").distinct(), ["loan_id"], "left_anti")
-        stage.replace_dates(untouched.unionByName(rebuilt).where(F.col("file_date").isin(dates)), dates)
-    warehouse.final_funnel.upsert(condense(rebuilt))
+    late_rows = loan_rows.usable_stage_rows(cells).where(loan_rows.is_late(warehouse.loan_control.watermark()))
+    replayed, _ = in_parallel(
+        warehouse.spark,
+        lambda: materialize(gate.replay_with_late_rows(stage.read(), late_rows, F.col("sheet_id"))),
+        lambda: ensure_final_funnel(warehouse),
+    )
+    was_stored, stays = ~F.col("late"), F.col("outcome") == gate.INSERTED
+    rebuilt = replayed.where(stays).selectExpr(LOAN_STAGE.names)
+
+    def correct_stage() -> None:
+        if dates := distinct_dates(replayed.where(was_stored != stays)):
+            untouched = join_lookup(stage.read(), replayed.select("loan_id").distinct(), ["loan_id"], "left_anti")
+            stage.replace_dates(untouched.unionByName(rebuilt).where(is_one_of("file_date", dates)), dates)
 
+    in_parallel(warehouse.spark, correct_stage, lambda: warehouse.final_funnel.upsert(condense(rebuilt)))
     counts = replayed.groupBy("loan_id", "file_date").agg(
         F.count_if(was_stored).alias("stored_rows"), F.count_if(stays).alias("rebuilt_rows")
     )

@@ -5,103 +5,149 @@ files move only after their rows are stored; and the watermark, written last, co
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendfeed.functions.dates import is_one_of
 from lendfeed.operators import loan_rows, workbooks
 from lendfeed.operators.final_funnel import changed_loans, condense
 from lendfeed.operators.gate import admitted_rows
+from lendfeed.operators.joins import narrow_to_keys
 from lendfeed.operators.merge import rows_to_insert
-from lendfeed.plans.intake import take_in
+from lendfeed.plans.intake import Intake, take_in
 from lendfeed.plans.steps import Step, StepListener, log_step
 from lendfeed.schemas import CUSTOMER_CELLS, FUNNEL_CELLS, POSITION
-from lendfeed.sources.control import read_watermark, write_watermark
+from lendfeed.session import in_parallel
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.scratch import Scratch
-from lendfeed.sources.tables import LogTable
+from lendfeed.sources.tables import Table
 from lendfeed.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 JOB_NAME = "loan_funnel"
 
+# Within a date, sheets are applied by path and then by tab.
+_SHEET = ("path", "sheet_no")
+
 
 def run_loan_funnel(drop: DropFolder, warehouse: Warehouse, on_step: StepListener = log_step) -> date | None:
     """Load every sound workbook dated after the watermark, rebuild the final funnel, and return the new watermark."""
-    watermark = read_watermark(warehouse.loan_control.read())
+    watermark = warehouse.loan_control.watermark()
+    logs = warehouse.loan_files
+
+    def rebuild(_: DataFrame | None = None) -> None:
+        rebuild_final_funnel(warehouse)
+        on_step(Step.FINAL_FUNNEL_WRITTEN)
+
     with Scratch(drop.spark) as scratch:
-        intake = take_in(drop, drop.files(), workbooks.loan_rules(watermark), warehouse.refused_loan_files, scratch)
-        load_sheets(intake.blocks, warehouse, on_step=on_step)
-        loaded = warehouse.loaded_loan_files.append(intake.accepted)
-        on_step(Step.LOAD_RECORDED)
-    drop.archive(loaded)
-    on_step(Step.FILES_ARCHIVED)
-    rebuild_final_funnel(warehouse)
-    on_step(Step.FINAL_FUNNEL_WRITTEN)
-
-    last_loaded = warehouse.loaded_loan_files.read().agg(F.max("file_date")).first()[0]
+        intake = take_in(drop, drop.files(), workbooks.loan_rules(watermark), logs.checked, scratch)
+        # On a first run even an empty load goes ahead, because it creates the tables.
+        if intake.dates or not (warehouse.loan_stage.exists() and warehouse.funnel_stage.exists()):
+            load_workbooks(intake, warehouse, rebuild, on_step=on_step)
+            loaded = logs.loaded.append(intake.accepted)
+            on_step(Step.LOAD_RECORDED)
+            drop.archive(loaded)
+            on_step(Step.FILES_ARCHIVED)
+        else:
+            rebuild()
+
+    last_loaded = logs.loaded.read().agg(F.max("file_date")).first()[0]
     if last_loaded and (watermark is None or last_loaded > watermark):
         watermark = last_loaded
-        write_watermark(warehouse.loan_control, watermark, JOB_NAME)
+        warehouse.loan_control.write(watermark, JOB_NAME)
     logger.info("loans are loaded up to %s", watermark)
     return watermark
 
 
-def rebuild_final_funnel(warehouse: Warehouse) -> DataFrame:
-    """Replace the final funnel with the whole customer stage, condensed, and return it."""
-    return warehouse.final_funnel.replace(condense(warehouse.loan_stage.read()))
+def load_workbooks(
+    intake: Intake,
+    warehouse: Warehouse,
+    refresh_final_funnel: Callable[[DataFrame], object],
+    label: str | None = None,
+    on_step: StepListener = log_step,
+) -> None:
+    """Store all that the sound workbooks hold. ``refresh_final_funnel`` is given the new customer stage rows.
 
+    Customer sheets, funnel sheets and unknown columns go to different tables, so they load side by side.
+    """
 
-def ensure_final_funnel(warehouse: Warehouse) -> None:
-    """Build the final funnel if there is none yet, so that upserts have all stored loans to start from."""
-    if not warehouse.final_funnel.exists():
-        rebuild_final_funnel(warehouse)
+    def customers() -> None:
+        inserted = load_customer_sheets(intake, warehouse, label)
+        on_step(Step.LOAN_STAGE_WRITTEN)
+        refresh_final_funnel(inserted)
 
+    def figures() -> None:
+        load_funnel_sheets(intake, warehouse, label)
+        on_step(Step.FUNNEL_STAGE_WRITTEN)
 
-def upsert_final_funnel(new_stage_rows: DataFrame, warehouse: Warehouse, label: str | None = None) -> DataFrame:
-    """Fold new stage rows into the final funnel without reading the stage, and return the loans that were written."""
-    final = warehouse.final_funnel
-    return final.upsert(changed_loans(final.read(), new_stage_rows), label)
+    def unknown_columns() -> None:
+        _log_once(warehouse.extra_cells, workbooks.extra_cells(intake.blocks), intake.dates)
+
+    logger.info("loading %d rows of %d dates", intake.data_rows, len(intake.dates))
+    in_parallel(warehouse.spark, customers, figures, unknown_columns)
+
+
+def load_customer_sheets(intake: Intake, warehouse: Warehouse, label: str | None = None) -> DataFrame:
+    """Gate customer sheets into the customer stage, and return the rows that entered. Rows without a key are logged."""
+    cells, stage = workbooks.customer_cells(intake.blocks), warehouse.loan_stage
+
+    def insert() -> DataFrame:
+        rows = loan_rows.usable_stage_rows(cells)
+        stored = narrow_to_keys(stage.read(), rows, "loan_id", intake.data_rows)
+        return stage.append(admitted_rows(rows, stored, F.struct(*_SHEET)), label)
 
+    def reject() -> None:
+        rejects = _with_cells_as_json(loan_rows.rejected_customer_rows(cells), CUSTOMER_CELLS)
+        _log_once(warehouse.rejected_customer_lines, rejects, intake.dates)
 
-def load_sheets(
-    blocks: DataFrame, warehouse: Warehouse, label: str | None = None, on_step: StepListener = log_step
-) -> DataFrame:
-    """Load both kinds of sheet, keep the cells of unknown columns, and return the new customer stage rows."""
-    inserted = load_customer_sheets(blocks, warehouse, label)
-    on_step(Step.LOAN_STAGE_WRITTEN)
-    load_funnel_sheets(blocks, warehouse, label)
-    on_step(Step.FUNNEL_STAGE_WRITTEN)
-    _log_once(warehouse.extra_cells, workbooks.extra_cells(blocks))
-    return inserted
+    return in_parallel(warehouse.spark, insert, reject)[0]
 
 
-def load_customer_sheets(blocks: DataFrame, warehouse: Warehouse, label: str | None = None) -> DataFrame:
-    """Gate customer sheets by date, path and tab into the customer stage, and return the rows that entered."""
-    usable, rejects = loan_rows.screen_customer_rows(workbooks.customer_cells(blocks))
-    _log_rejects(warehouse, rejects, CUSTOMER_CELLS)
-    stage = warehouse.loan_stage
-    rows = loan_rows.to_stage_rows(usable)
-    return stage.append(admitted_rows(rows, stage.read(), F.struct("path", "sheet_no")), label)
+def load_funnel_sheets(intake: Intake, warehouse: Warehouse, label: str | None = None) -> DataFrame:
+    """Merge funnel sheets into the funnel stage, and return the rows that entered. Rows without a source are logged."""
+    cells, stage = workbooks.funnel_cells(intake.blocks), warehouse.funnel_stage
 
+    def insert() -> DataFrame:
+        rows = loan_rows.to_funnel_figures(loan_rows.usable_funnel_rows(cells))
+        stored = stage.read().where(is_one_of("file_date", intake.dates))
+        return stage.append(rows_to_insert(rows, stored, "source", F.struct(*_SHEET)), label)
 
-def load_funnel_sheets(blocks: DataFrame, warehouse: Warehouse, label: str | None = None) -> DataFrame:
-    """Merge funnel sheets into the funnel stage, insert-only, and return the rows that entered."""
-    usable, rejects = loan_rows.screen_funnel_rows(workbooks.funnel_cells(blocks))
-    _log_rejects(warehouse, rejects, FUNNEL_CELLS)
-    stage = warehouse.funnel_stage
-    rows = loan_rows.to_funnel_figures(usable)
-    return stage.append(rows_to_insert(rows, stage.read(), "source", F.struct("path", "sheet_no")), label)
+    def reject() -> None:
+        rejects = _with_cells_as_json(loan_rows.rejected_funnel_rows(cells), FUNNEL_CELLS)
+        _log_once(warehouse.rejected_funnel_lines, rejects, intake.dates)
 
+    return in_parallel(warehouse.spark, insert, reject)[0]
 
-def _log_rejects(warehouse: Warehouse, rejects: DataFrame, cells: tuple[str, ...]) -> None:
-    as_json = F.to_json(F.struct(*cells)).alias("cells")
-    _log_once(warehouse.rejected_sheet_rows, rejects.select(*POSITION, "file_date", "reason", as_json))
 
+def _with_cells_as_json(rejects: DataFrame, cells: Sequence[str]) -> DataFrame:
+    return rejects.selectExpr(*POSITION, "file_date", "reason", f"to_json(struct({', '.join(cells)})) AS cells")
 
-def _log_once(log: LogTable, rows: DataFrame) -> None:
+
+def _log_once(log: Table, rows: DataFrame, dates: Sequence[date]) -> None:
     """Add rows to a log, except those of sheets that a stopped run has logged already."""
-    logged_sheets = log.read().select("path", "sheet_no").distinct()
-    log.append(rows.join(logged_sheets, ["path", "sheet_no"], "left_anti"))
+    logged_sheets = log.read().where(is_one_of("file_date", dates)).select(*_SHEET).distinct()
+    log.append(rows.join(logged_sheets, list(_SHEET), "left_anti"))
+
+
+def rebuild_final_funnel(warehouse: Warehouse) -> DataFrame:
+    """Replace the final funnel with the whole customer stage, condensed, and return it."""
+    return warehouse.final_funnel.replace(condense(warehouse.loan_stage.read()))
+
+
+def ensure_final_funnel(warehouse: Warehouse) -> None:
+    """Build the final funnel if there is none yet, so that upserts have all stored loans to start from."""
+    if not warehouse.final_funnel.exists():
+        rebuild_final_funnel(warehouse)
+
+
+def upsert_final_funnel(new_stage_rows: DataFrame, warehouse: Warehouse, label: str | None = None) -> DataFrame:
+    """Fold stage rows that were just stored into the final funnel, without reading the rest of the stage.
+
+    Returns the loans that were written, with ``change``: inserted or updated.
+    """
+    stored = narrow_to_keys(warehouse.final_funnel.read(), new_stage_rows, "loan_id", new_stage_rows.count())
+    return warehouse.final_funnel.upsert(changed_loans(stored, new_stage_rows), label)

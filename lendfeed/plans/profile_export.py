@@ -5,19 +5,22 @@ import math
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendfeed.operators.batches import BATCH_SIZE, json_batches, number_rows
-from lendfeed.operators.profiles import row_profiles
-from lendfeed.plans.spend_snapshot import run_spend_snapshot
-from lendfeed.sinks.delivery import FAILED, SENT, RetryPolicy, send_batches
+from lendfeed.operators.dates import last_date
+from lendfeed.operators.profiles import changed_profiles, row_profiles, user_profiles
+from lendfeed.operators.workbooks import MAX_TXN_WORKBOOK_BYTES
+from lendfeed.plans.spend_snapshot import SnapshotLoad, run_spend_snapshot
+from lendfeed.sinks.delivery import SENT, Failures, RetryPolicy, send_batches
 from lendfeed.sinks.receivers import Receiver
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.scratch import Scratch
-from lendfeed.sources.tables import LogTable
+from lendfeed.sources.tables import Table
 from lendfeed.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,6 +29,14 @@ logger = logging.getLogger(__name__)
 _MAX_BATCHES_PER_TASK = 1000
 
 
+class Scope(StrEnum):
+    """Which profiles the daily export sends: one per snapshot row, one per user, or only those users' that changed."""
+
+    ROWS = "rows"
+    USERS = "users"
+    CHANGES = "changes"
+
+
 @dataclass(frozen=True)
 class ExportOptions:
     """``prefix`` goes before each property name. ``max_senders`` limits how many tasks call the receiver at once."""
@@ -34,6 +45,7 @@ class ExportOptions:
     batch_size: int = BATCH_SIZE
     retry: RetryPolicy = RetryPolicy()
     max_senders: int | None = None
+    scope: Scope = Scope.ROWS
 
 
 class ExportReport(NamedTuple):
@@ -69,7 +81,7 @@ def plan_batches(profiles: DataFrame, options: ExportOptions, scratch: Scratch)
 def export_profiles(
     profiles: DataFrame,
     receiver: Receiver,
-    log: LogTable,
+    log: Table,
     options: ExportOptions = ExportOptions(),
     export_id: str | None = None,
 ) -> ExportReport:
@@ -87,10 +99,11 @@ def export_profiles(
         if options.max_senders:
             batches = batches.coalesce(options.max_senders)
         addressed = batches.withColumns({"export_id": F.lit(export_id), "run_id": F.lit(run_id)})
-        tried = log.append(send_batches(addressed, receiver, options.retry, scratch.folder))
+        failures = Failures(scratch.folder / "failures")
+        tried = log.append(send_batches(addressed, receiver, options.retry, failures))
+        first_failure = failures.first()
 
-    failure = F.when(F.col("status") == FAILED, F.struct("batch_no", "last_answer"))
-    sent, first_failure = tried.agg(F.count_if(F.col("status") == SENT), F.min(failure)).first()
+    sent = tried.where(F.col("status") == SENT).count()
     report = ExportReport(export_id, run_id, total, math.ceil(total / options.batch_size), sent)
     if first_failure:
         raise ExportFailed(report, *first_failure)
@@ -101,9 +114,19 @@ def export_profiles(
 def run_profile_export(
     warehouse: Warehouse, receiver: Receiver, options: ExportOptions = ExportOptions(), export_id: str | None = None
 ) -> ExportReport:
-    """The daily export: one profile for each row of the active snapshot."""
-    profiles = row_profiles(warehouse.active_snapshot.read())
-    return export_profiles(profiles, receiver, warehouse.export_log, options, export_id)
+    """The daily export of the active snapshot."""
+    return export_profiles(_profiles(warehouse, options.scope), receiver, warehouse.export_log, options, export_id)
+
+
+def _profiles(warehouse: Warehouse, scope: Scope) -> DataFrame:
+    active = warehouse.active_snapshot.read()
+    if scope == Scope.ROWS:
+        return row_profiles(active)
+    if scope == Scope.USERS:
+        return user_profiles(active)
+    # The snapshot job has already put the active date into the history, so changes are those since the date before.
+    earlier = warehouse.snapshot_history.read().where(F.col("file_date") < last_date(active))
+    return changed_profiles(active, earlier)
 
 
 def run_snapshot_and_export(
@@ -113,8 +136,8 @@ def run_snapshot_and_export(
     run_date: date,
     receiver: Receiver,
     options: ExportOptions = ExportOptions(),
-) -> ExportReport | None:
+    max_bytes: int = MAX_TXN_WORKBOOK_BYTES,
+) -> tuple[SnapshotLoad, ExportReport | None]:
     """The daily snapshot, then its export. Without a new snapshot nothing is sent, so stale profiles never go out."""
-    if not run_spend_snapshot(drop, account_map, warehouse, run_date):
-        return None
-    return run_profile_export(warehouse, receiver, options)
+    load = run_spend_snapshot(drop, account_map, warehouse, run_date, max_bytes)
+    return load, run_profile_export(warehouse, receiver, options) if load.days else None

@@ -1,4 +1,7 @@
-"""The card spend jobs: from transactions to the active snapshot and its history."""
+"""The card spend jobs: from transactions to the active snapshot and its history.
+
+They can be stopped anywhere and run again: a snapshot replaces its own date, and files move only after all writes.
+"""
 
 import logging
 from datetime import date
@@ -7,11 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendfeed.functions.dates import is_one_of
 from lendfeed.operators import snapshots, workbooks
 from lendfeed.operators.dates import distinct_dates
 from lendfeed.operators.transactions import roll_up_dated_cells
 from lendfeed.plans.intake import take_in
 from lendfeed.plans.steps import Step, StepListener, log_step
+from lendfeed.session import in_parallel
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.scratch import Scratch
 from lendfeed.sources.warehouse import Warehouse
@@ -28,6 +33,22 @@ class Coverage(NamedTuple):
     users_not_in_excel: int = 0
 
 
+class WorkbookRefused(Exception):
+    """A workbook came but could not be loaded, so the snapshot is out of date."""
+
+
+class SnapshotLoad(NamedTuple):
+    """What a run did: the coverage of each date that it loaded, and how many files it refused, by verdict."""
+
+    days: list[Coverage]
+    refusals: dict[str, int]
+
+    def raise_if_refused(self) -> None:
+        """For a scheduler, which should tell a refused workbook from a day without one."""
+        if self.refusals:
+            raise WorkbookRefused(f"workbook refused as {', '.join(self.refusals)}; see the table checked_txn_files")
+
+
 def run_spend_snapshot(
     drop: DropFolder,
     account_map: DataFrame,
@@ -35,12 +56,14 @@ def run_spend_snapshot(
     run_date: date,
     max_bytes: int = workbooks.MAX_TXN_WORKBOOK_BYTES,
     on_step: StepListener = log_step,
-) -> list[Coverage]:
+) -> SnapshotLoad:
     """The daily job: make the newest workbook the active snapshot, put it in the history and archive the file.
 
-    If there is no workbook, or the newest is refused, neither table changes and the result is empty.
+    If there is no workbook, or the newest is refused, neither table changes and no date is reported.
     """
-    newest = workbooks.newest_workbook(drop.files())
+    files = drop.files()
+    # The one row is fetched, so that the rest of the job need not search the listing again.
+    newest = drop.spark.createDataFrame(workbooks.newest_workbook(files).toArrow(), files.schema)
     return _load(drop, newest, workbooks.txn_rules(run_date, max_bytes), account_map, warehouse, on_step)
 
 
@@ -51,16 +74,21 @@ def run_spend_backlog(
     run_date: date,
     max_bytes: int = workbooks.MAX_TXN_WORKBOOK_BYTES,
     on_step: StepListener = log_step,
-) -> list[Coverage]:
+) -> SnapshotLoad:
     """Catch up: load every sound workbook, pooling those of one date. The last date becomes the active snapshot."""
-    if warehouse.loaded_txn_files.exists():
-        # If an earlier run stopped while archiving, the files it left would replace their dates with only a part.
-        identity = ["path", "modification_time", "length"]
-        with Scratch(drop.spark) as scratch:
-            drop.archive(scratch.keep(drop.files().join(warehouse.loaded_txn_files.read(), identity, "left_semi")))
+    _finish_archiving(drop, warehouse)
     return _load(drop, drop.files(), workbooks.txn_rules(run_date, max_bytes), account_map, warehouse, on_step)
 
 
+def _finish_archiving(drop: DropFolder, warehouse: Warehouse) -> None:
+    """Move the files that a stopped run had loaded. Loaded again, they would replace their dates with only a part."""
+    log = warehouse.txn_files.loaded
+    if log.exists():
+        left_over = drop.files().join(log.read(), ["path", "modification_time", "length"], "left_semi")
+        with Scratch(drop.spark) as scratch:
+            drop.archive(scratch.keep(left_over))
+
+
 def _load(
     drop: DropFolder,
     files: DataFrame,
@@ -68,37 +96,51 @@ def _load(
     account_map: DataFrame,
     warehouse: Warehouse,
     on_step: StepListener,
-) -> list[Coverage]:
+) -> SnapshotLoad:
     with Scratch(drop.spark) as scratch:
-        intake = take_in(drop, files, rules, warehouse.refused_txn_files, scratch)
-        dates = distinct_dates(intake.accepted)
+        intake = take_in(drop, files, rules, warehouse.txn_files.checked, scratch)
+        dates = intake.dates
         if not dates:
             logger.warning("no sound workbook to load in %s", drop.folder.uri)
-            return []
+            return SnapshotLoad([], intake.refusals)
         rollups = roll_up_dated_cells(workbooks.txn_cells(intake.blocks))
         days = warehouse.snapshot_history.replace_dates(snapshots.build_snapshots(account_map, rollups, dates), dates)
-        on_step(Step.HISTORY_WRITTEN)
-        warehouse.active_snapshot.replace(days.where(F.col("file_date") == F.lit(dates[-1])))
+    on_step(Step.HISTORY_WRITTEN)
+
+    def finish() -> None:
+        warehouse.active_snapshot.replace(days.where(is_one_of("file_date", dates[-1:])))
         on_step(Step.SNAPSHOT_WRITTEN)
-        loaded = warehouse.loaded_txn_files.append(intake.accepted)
+        loaded = warehouse.txn_files.loaded.append(intake.accepted)
         on_step(Step.LOAD_RECORDED)
+        drop.archive(loaded)
+        on_step(Step.FILES_ARCHIVED)
+
+    _, coverage = in_parallel(drop.spark, finish, lambda: _report_coverage(days, dates))
+    return SnapshotLoad(coverage, intake.refusals)
+
 
+def _report_coverage(days: DataFrame, dates: list[date]) -> list[Coverage]:
     counted = {row.file_date: Coverage(**row.asDict()) for row in snapshots.coverage(days).collect()}
     report = [counted.get(day, Coverage(day)) for day in dates]
     for day in report:
         logger.info("%s: %d users, %d in the workbook, %d not", *day)
-    drop.archive(loaded)
-    on_step(Step.FILES_ARCHIVED)
     return report
 
 
 def load_daily_snapshots(txn_rows: DataFrame, account_map: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Put a snapshot for every date of the extracted transactions into the history, and return these snapshots."""
-    undated = txn_rows.where(F.col("file_date").isNull())
-    warehouse.rejected_txn_rows.append(undated.withColumn("reason", F.lit("undated")))
-    dates = distinct_dates(txn_rows)
-    days = snapshots.build_snapshots(account_map, roll_up_dated_cells(txn_rows), dates)
-    return warehouse.snapshot_history.replace_dates(days, dates)
+    """Put a snapshot for every date of the extracted transactions into the history, and return these snapshots.
+
+    Rows without a date belong to no snapshot, and go to the rejects.
+    """
+
+    def load() -> DataFrame:
+        dates = distinct_dates(txn_rows)
+        days = snapshots.build_snapshots(account_map, roll_up_dated_cells(txn_rows), dates)
+        return warehouse.snapshot_history.replace_dates(days, dates)
+
+    undated = txn_rows.where(F.col("file_date").isNull()).withColumn("reason", F.lit("undated"))
+    days, _ = in_parallel(warehouse.spark, load, lambda: warehouse.rejected_txn_rows.append(undated))
+    return days
 
 
 def refresh_active_metrics(txn_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -115,4 +157,4 @@ def add_active_to_history(warehouse: Warehouse) -> None:
 def repair_history(warehouse: Warehouse) -> DataFrame:
     """Rewrite the history with one row per date, account and user, and return it with what was found."""
     history = warehouse.snapshot_history
-    return history.replace_dates(snapshots.collapse_copies(history.read()))
+    return history.replace(snapshots.collapse_copies(history.read()))

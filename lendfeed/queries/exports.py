@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendfeed.operators.dates import last_date
 from lendfeed.operators.profiles import METRICS, changed_profiles, row_profiles, user_profiles
 from lendfeed.plans import profile_export as jobs
 from lendfeed.queries.sandbox import RUN_DATE, Sandbox
@@ -110,6 +109,4 @@ def user_profile_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def changed_profile_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver and return only the user profiles that differ from the history's last date."""
     box = Sandbox(spark, sf_dir)
-    history = box.read("snapshot_history")
-    previous = user_profiles(history.where(F.col("file_date") == last_date(history)))
-    return _deliver(box, changed_profiles(user_profiles(box.read("active_snapshot")), previous))
+    return _deliver(box, changed_profiles(box.read("active_snapshot"), box.read("snapshot_history")))

@@ -61,6 +61,16 @@ def spend_at_application(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bookings.spend_at_application(_stage(spark, sf_dir), read_table(spark, sf_dir, "snapshot_history"))
 
 
+def decile_booking_lift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much more or less often loans book than on the whole, by their customer's decile at application."""
+    return bookings.decile_booking_lift(_stage(spark, sf_dir), read_table(spark, sf_dir, "snapshot_history"))
+
+
+def approval_turnaround(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, how long booked loans wait for approval, and how many are still waiting."""
+    return bookings.approval_turnaround(_stage(spark, sf_dir))
+
+
 def funnel_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lender's own daily figures against its customer rows, per source and day."""
     return loan_audits.funnel_reconciliation(read_table(spark, sf_dir, "funnel_stage"), _stage(spark, sf_dir))

@@ -117,6 +117,23 @@ metrics AS (
 SELECT loan_id, first_date, bookings IS NOT NULL AS booked, file_date AS snapshot_date, total_spends, decile
 FROM loans l ASOF LEFT JOIN metrics m ON l.customer = m.customer AND l.first_date > m.file_date"""
 
+DECILE_BOOKING_LIFT = f"""
+SELECT if(decile BETWEEN 1 AND 10, decile, NULL) AS decile, count(*) AS loans, count(*) FILTER (booked) AS booked_loans,
+       booked_loans / count(*) AS booked_rate,
+       booked_rate / nullif(sum(count(*) FILTER (booked)) OVER () / sum(count(*)) OVER (), 0) AS lift
+FROM ({SPEND_AT_APPLICATION}) GROUP BY 1"""
+
+APPROVAL_TURNAROUND = f"""
+WITH {_LOANS}, {LATEST_STATUSES},
+reported AS (SELECT loan_id, upper(booked_status) AS status, min(file_date) AS day FROM loan_stage GROUP BY ALL)
+SELECT source, count(*) AS booked_loans, count(a.day) AS approved_loans,
+       sum(a.day - b.day)::DOUBLE / count(a.day) AS mean_days_to_approval,
+       count(*) FILTER (latest_status = 'BOOKED') AS waiting_loans,
+       min(b.day) FILTER (latest_status = 'BOOKED') AS waiting_since
+FROM reported b JOIN loans USING (loan_id) JOIN latest USING (loan_id)
+LEFT JOIN reported a ON a.loan_id = b.loan_id AND a.status = 'APPROVED' AND a.day >= b.day
+WHERE b.status = 'BOOKED' GROUP BY source"""
+
 FUNNEL_RECONCILIATION = f"""
 WITH r AS (
     SELECT {stripped("source")} AS source, file_date, max(get_otp) AS otp, max(bookings) AS booked, true AS present

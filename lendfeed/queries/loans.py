@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from lendfeed.functions.text import loan_key
 from lendfeed.operators import gate
+from lendfeed.operators.final_funnel import condense
 from lendfeed.operators.loan_rows import usable_stage_rows
-from lendfeed.operators.workbooks import loan_rules
 from lendfeed.plans import loan_extracts, loan_funnel
-from lendfeed.plans.intake import take_in
 from lendfeed.plans.steps import Step
 from lendfeed.queries.sandbox import Sandbox, stopping_after
 from lendfeed.schemas import FINAL_FUNNEL
-from lendfeed.sources.control import read_watermark
+from lendfeed.session import in_parallel
 from lendfeed.sources.dataset import read_table
 
 STORED_TABLES = ("loan_stage", "funnel_stage", "loan_control")
@@ -53,23 +52,22 @@ def loan_funnel_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.count_distinct("loan_id").alias("loans"),
             F.count("source").alias("funnel_stage_rows"),
         )
-        .withColumn("last_processed_date", F.lit(read_watermark(warehouse.loan_control.read())).cast("date"))
+        .withColumn("last_processed_date", F.lit(warehouse.loan_control.watermark()).cast("date"))
     )
 
 
 def funnel_sheet_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load only the funnel sheets of the waiting workbooks, and return the whole funnel stage."""
     box = Sandbox(spark, sf_dir, "funnel_stage")
-    drop = box.drop_folder("loan_workbooks")
-    intake = take_in(drop, drop.files(), loan_rules(box.watermark()), box.warehouse.refused_loan_files, box.scratch)
-    loan_funnel.load_funnel_sheets(intake.blocks, box.warehouse)
+    loan_funnel.load_funnel_sheets(box.loan_intake(), box.warehouse)
     return box.warehouse.funnel_stage.read()
 
 
 def customer_row_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The extracted customer rows as stage rows. Those without a date or key go to the rejects."""
     box = Sandbox(spark, sf_dir)
-    return loan_extracts.ingest_customer_rows(box.read("loan_rows"), box.warehouse).select("row_id", *FINAL_FUNNEL.names)
+    rows = loan_extracts.ingest_customer_rows(box.read("loan_rows"), box.warehouse)
+    return rows.select("row_id", *FINAL_FUNNEL.names)
 
 
 def latest_loan_status(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,8 +116,12 @@ def final_funnel_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
 def final_funnel_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the newly admitted rows into the final funnel. Returns it, each loan marked inserted, updated or kept."""
     box = Sandbox(spark, sf_dir, "loan_stage")
-    loan_funnel.ensure_final_funnel(box.warehouse)
-    admitted = loan_extracts.gate_customer_rows(box.read("loan_rows"), box.warehouse, box.watermark())
+    before_the_load = condense(box.warehouse.loan_stage.read())
+    _, admitted = in_parallel(
+        spark,
+        lambda: box.warehouse.final_funnel.replace(before_the_load),
+        lambda: loan_extracts.gate_customer_rows(box.read("loan_rows"), box.warehouse, box.watermark()),
+    )
     changes = loan_funnel.upsert_final_funnel(admitted, box.warehouse).select("loan_id", "change")
     return box.warehouse.final_funnel.read().join(changes, "loan_id", "left").fillna({"change": "kept"})
 

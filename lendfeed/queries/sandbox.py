@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lendfeed.operators.workbooks import FeedRules, loan_rules, txn_rules
+from lendfeed.plans.intake import Intake, take_in
 from lendfeed.plans.steps import Step, StepListener
 from lendfeed.sinks.receivers import FolderReceiver
 from lendfeed.sources.control import read_watermark
@@ -61,7 +63,10 @@ class Sandbox:
         self.warehouse = Warehouse(spark, self._location("warehouse"))
         self.checkpoint = self._location("checkpoint")
         for name in stored:
-            self.warehouse.tables[name].adopt(table_location(sf_dir, name))
+            if name != "loan_control":
+                self.warehouse.tables[name].adopt(table_location(sf_dir, name))
+            elif watermark := self.watermark():
+                self.warehouse.loan_control.write(watermark, "sandbox")
 
     def _location(self, name: str) -> str:
         return (self.scratch.folder / name).uri
@@ -84,6 +89,16 @@ class Sandbox:
         drop.deliver()
         return drop
 
+    def txn_intake(self, run_date: date) -> Intake:
+        """Check and read all the transaction workbooks, without loading them."""
+        drop = self.drop_folder("txn_workbooks")
+        return take_in(drop, drop.files(), txn_rules(run_date), self.warehouse.txn_files.checked, self.scratch)
+
+    def loan_intake(self, rules: FeedRules | None = None) -> Intake:
+        """Check and read all the loan workbooks, without loading them. By default the loan job's rules apply."""
+        drop, rules = self.drop_folder("loan_workbooks"), rules or loan_rules(self.watermark())
+        return take_in(drop, drop.files(), rules, self.warehouse.loan_files.checked, self.scratch)
+
     def stream(self, name: str, order: Column, start: Callable[[DataFrame], StreamingQuery], portions: int = 3) -> None:
         """Feed a whole table to a stream in portions by rising ``order``, restarting the stream for each of them."""
         rows = self.read(name)

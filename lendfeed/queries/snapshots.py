@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendfeed.functions.dates import is_one_of
 from lendfeed.operators import snapshots
 from lendfeed.operators.transactions import clean_transactions, roll_up_accounts
 from lendfeed.plans import spend_snapshot as jobs
@@ -16,12 +17,12 @@ from lendfeed.sources.dataset import read_table
 def spend_snapshot_job(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the daily job on the newest transaction workbook. Returns the new snapshot, or no rows if there is none."""
     box = Sandbox(spark, sf_dir, "active_snapshot", "snapshot_history")
-    loaded = jobs.run_spend_snapshot(box.drop_folder("txn_workbooks"), box.read("account_map"), box.warehouse, run_date)
-    return box.warehouse.active_snapshot.read().where(F.lit(bool(loaded)))
+    load = jobs.run_spend_snapshot(box.drop_folder("txn_workbooks"), box.read("account_map"), box.warehouse, run_date)
+    return box.warehouse.active_snapshot.read().where(F.lit(bool(load.days)))
 
 
 def spend_snapshot_restart(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Drill: stop the daily job before it moves its workbook, and run it again. Returns the history's totals by date."""
+    """Drill: stop the daily job before it moves its workbook, and run it again. Returns history totals by date."""
     box = Sandbox(spark, sf_dir, "active_snapshot", "snapshot_history")
     arguments = box.drop_folder("txn_workbooks"), box.read("account_map"), box.warehouse, run_date
     with stopping_after(Step.HISTORY_WRITTEN) as stop:
@@ -33,8 +34,8 @@ def spend_snapshot_restart(spark: SparkSession, sf_dir: str, run_date: date = RU
 def spend_backlog_job(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load all waiting transaction workbooks in one run. Returns the snapshots of the loaded dates."""
     box = Sandbox(spark, sf_dir, "snapshot_history")
-    loaded = jobs.run_spend_backlog(box.drop_folder("txn_workbooks"), box.read("account_map"), box.warehouse, run_date)
-    return box.warehouse.snapshot_history.read().where(F.col("file_date").isin([day.file_date for day in loaded]))
+    load = jobs.run_spend_backlog(box.drop_folder("txn_workbooks"), box.read("account_map"), box.warehouse, run_date)
+    return box.warehouse.snapshot_history.read().where(is_one_of("file_date", [day.file_date for day in load.days]))
 
 
 def txn_cell_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:

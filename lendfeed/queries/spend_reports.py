@@ -68,3 +68,18 @@ def decile_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decile_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How accounts move between deciles from one week to the next."""
     return spend.decile_migration(read_table(spark, sf_dir, "snapshot_history"))
+
+
+def decile_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much the spread of accounts over the deciles shifts from week to week, to notice a change in scoring."""
+    return spend.decile_drift(read_table(spark, sf_dir, "snapshot_history"))
+
+
+def spend_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days on which an account spent more than ten times what it usually does."""
+    return spend.spend_spikes(read_table(spark, sf_dir, "snapshot_history"))
+
+
+def snapshot_population_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many accounts joined and left the snapshot on each date."""
+    return spend.population_changes(read_table(spark, sf_dir, "snapshot_history"))

@@ -9,6 +9,11 @@ days AS (
     FROM snapshot_history WHERE account_num IS NOT NULL GROUP BY account_num, file_date),
 scored AS (SELECT * FROM days WHERE decile BETWEEN 1 AND 10)"""
 
+_WEEKS = """
+weeks AS (
+    SELECT account_num, date_trunc('week', file_date)::DATE AS week_start, arg_max(decile, file_date) AS decile
+    FROM scored GROUP BY ALL)"""
+
 UNMAPPED_ACCOUNTS = f"""
 WITH {TRANSACTIONS},
 unmapped AS (
@@ -122,11 +127,40 @@ SELECT account_num, min(file_date) AS valid_from, decile, max(file_date) AS last
 FROM runs GROUP BY account_num, decile, run"""
 
 DECILE_MIGRATION = f"""
-WITH {_ACCOUNT_DAYS},
-weeks AS (
-    SELECT account_num, date_trunc('week', file_date)::DATE AS week_start, arg_max(decile, file_date) AS decile
-    FROM scored GROUP BY ALL)
+WITH {_ACCOUNT_DAYS}, {_WEEKS}
 SELECT b.week_start, a.decile AS from_decile, b.decile AS to_decile, count(*) AS accounts,
        count(*) / sum(count(*)) OVER (PARTITION BY b.week_start, a.decile) AS share
 FROM weeks a JOIN weeks b ON a.account_num = b.account_num AND b.week_start = a.week_start + 7
 GROUP BY 1, 2, 3"""
+
+DECILE_DRIFT = f"""
+WITH {_ACCOUNT_DAYS}, {_WEEKS},
+shares AS (
+    SELECT week_start, band, (count(*) FILTER (decile = band) + 0.5::DOUBLE) / (count(*) + 5) AS share
+    FROM (SELECT *, unnest(range(1, 11)) AS band FROM weeks) GROUP BY ALL),
+drift AS (
+    SELECT b.week_start, sum((b.share - a.share) * ln(b.share / a.share)) AS stability_index
+    FROM shares a JOIN shares b ON a.band = b.band AND b.week_start = a.week_start + 7 GROUP BY 1)
+SELECT week_start, count(*) AS accounts, sum(decile)::DOUBLE / count(*) AS mean_decile, stability_index
+FROM weeks LEFT JOIN drift USING (week_start) GROUP BY week_start, stability_index"""
+
+SPEND_SPIKES = f"""
+WITH {_ACCOUNT_DAYS}
+SELECT d.account_num, d.file_date, d.spend::DOUBLE AS day_spend, sum(e.spend)::DOUBLE / count(*) AS usual_spend
+FROM days d JOIN days e ON d.account_num = e.account_num AND d.file_date - e.file_date BETWEEN 1 AND 28
+WHERE e.spend > 0
+GROUP BY d.account_num, d.file_date, d.spend HAVING count(*) >= 5 AND d.spend * count(*) > 10 * sum(e.spend)"""
+
+SNAPSHOT_POPULATION_CHANGES = f"""
+WITH {_ACCOUNT_DAYS},
+dates AS (
+    SELECT file_date, count(*) AS accounts, lag(file_date) OVER (ORDER BY file_date) AS date_before,
+           lag(count(*)) OVER (ORDER BY file_date) AS accounts_before
+    FROM days GROUP BY file_date),
+compared AS (
+    SELECT *, (SELECT count(*) FROM days a JOIN days b USING (account_num)
+               WHERE a.file_date = d.date_before AND b.file_date = d.file_date) AS stayed
+    FROM dates d)
+SELECT file_date, accounts, if(date_before IS NULL, 0, accounts - stayed) AS opened,
+       coalesce(accounts_before - stayed, 0) AS closed
+FROM compared"""

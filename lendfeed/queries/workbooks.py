@@ -8,59 +8,45 @@ from pyspark.sql import functions as F
 from lendfeed.operators import workbooks
 from lendfeed.operators.loan_rows import to_stage_rows
 from lendfeed.operators.transactions import clean_transactions
-from lendfeed.plans.intake import Intake, take_in
 from lendfeed.queries.sandbox import RUN_DATE, Sandbox
 from lendfeed.schemas import FINAL_FUNNEL, POSITION
 
 
-def _txn_intake(spark: SparkSession, sf_dir: str, run_date: date) -> Intake:
-    box = Sandbox(spark, sf_dir)
-    drop = box.drop_folder("txn_workbooks")
-    return take_in(drop, drop.files(), workbooks.txn_rules(run_date), box.warehouse.refused_txn_files, box.scratch)
-
-
-def _loan_intake(spark: SparkSession, sf_dir: str, rules: workbooks.FeedRules | None = None) -> Intake:
-    box = Sandbox(spark, sf_dir)
-    drop = box.drop_folder("loan_workbooks")
-    rules = rules or workbooks.loan_rules(box.watermark())
-    return take_in(drop, drop.files(), rules, box.warehouse.refused_loan_files, box.scratch)
-
-
 def txn_workbook_validation(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each file of the transaction folder with its date and verdict, and whether the daily job would pick it."""
-    verdicts = _txn_intake(spark, sf_dir, run_date).verdicts
+    verdicts = Sandbox(spark, sf_dir).txn_intake(run_date).verdicts
     newest = workbooks.newest_workbook(verdicts).select("path").scalar()
     return verdicts.select("path", "file_date", "verdict", F.col("path").eqNullSafe(newest).alias("is_newest"))
 
 
 def txn_workbook_scan(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The typed rows of all sound transaction workbooks, each with the file, sheet and row that it came from."""
-    rows = clean_transactions(workbooks.txn_cells(_txn_intake(spark, sf_dir, run_date).blocks))
+    rows = clean_transactions(workbooks.txn_cells(Sandbox(spark, sf_dir).txn_intake(run_date).blocks))
     amount = F.col("amount").cast("double")
     return rows.select("path", "sheet_no", "sheet_name", "row_no", "account_num", amount, "decile")
 
 
 def loan_workbook_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each file of the loan folder with its date and verdict."""
-    return _loan_intake(spark, sf_dir).verdicts.select("path", "file_date", "verdict")
+    return Sandbox(spark, sf_dir).loan_intake().verdicts.select("path", "file_date", "verdict")
 
 
 def customer_sheet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed customer rows of all new, sound loan workbooks, before any gate, with where they came from."""
-    rows = to_stage_rows(workbooks.customer_cells(_loan_intake(spark, sf_dir).blocks))
+    rows = to_stage_rows(workbooks.customer_cells(Sandbox(spark, sf_dir).loan_intake().blocks))
     return rows.select(*POSITION, *FINAL_FUNNEL.names)
 
 
 def sheet_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each sheet of each readable loan workbook goes, which shows the ones that the job ignores."""
-    return workbooks.sheet_routes(_loan_intake(spark, sf_dir, workbooks.any_workbook_rules()).blocks)
+    return workbooks.sheet_routes(Sandbox(spark, sf_dir).loan_intake(workbooks.readable_loan_rules()).blocks)
 
 
 def header_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The column that each header of each readable loan workbook stands for, and whether two of them clash."""
-    return workbooks.mapped_headers(_loan_intake(spark, sf_dir, workbooks.any_workbook_rules()).blocks)
+    return workbooks.mapped_headers(Sandbox(spark, sf_dir).loan_intake(workbooks.readable_loan_rules()).blocks)
 
 
 def passthrough_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cells of the columns that the lender added to new loan workbooks, one row each."""
-    return workbooks.extra_cells(_loan_intake(spark, sf_dir).blocks)
+    return workbooks.extra_cells(Sandbox(spark, sf_dir).loan_intake().blocks).drop("file_date")

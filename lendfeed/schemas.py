@@ -40,6 +40,7 @@ _STAGE_DATES = dict.fromkeys(STAGES, _DATE)
 
 POSITION = tuple(_POSITION)
 BOOKING = tuple(_BOOKING)
+FIGURES = tuple(_FIGURES)
 
 # The cells that the jobs take from each kind of sheet.
 TXN_CELLS = ("mt_acct", "txn_amount", "emi_prop_decile")
@@ -79,13 +80,15 @@ LOAN_STAGE = _schema(
 FUNNEL_STAGE = _schema(source=_TEXT, file_date=_DATE, **_FIGURES)
 FINAL_FUNNEL = _schema(loan_id=_TEXT, file_date=_DATE, **_STAGE_DATES, **_BOOKING)
 LOAN_CONTROL = _schema(last_processed_date=_TEXT, last_updated=_TEXT, job=_TEXT)
-BOOKINGS = _schema(loan_id=_TEXT, booking_timestamp=_TIME, booked_amount=MONEY, booking_date=_DATE)
+BOOKINGS = _schema(loan_id=_TEXT, booking_timestamp=_TIME, booked_amount=MONEY, booking_date=_DATE, booking_month=_DATE)
 BOOKING_HOURS = _schema(window_start=_TIME, bookings=_LONG, booked_amount=_DOUBLE)
 
 # Logs of what the jobs took in, set aside and sent.
-FILE_LOG = _schema(**_LISTING, stored_as=_TEXT, file_date=_DATE, verdict=_TEXT, problem=_TEXT, logged_at=_TIME)
-REJECTED_SHEET_ROWS = _schema(**_POSITION, file_date=_DATE, reason=_TEXT, cells=_TEXT)
-EXTRA_CELLS = _schema(**_POSITION, column_name=_TEXT, cell_text=_TEXT)
+FILE_LOG = _schema(
+    **_LISTING, stored_as=_TEXT, file_date=_DATE, verdict=_TEXT, problem=_TEXT, data_rows=_LONG, checked_at=_TIME
+)
+REJECTED_LINES = _schema(**_POSITION, file_date=_DATE, reason=_TEXT, cells=_TEXT)
+EXTRA_CELLS = _schema(**_POSITION, file_date=_DATE, column_name=_TEXT, cell_text=_TEXT)
 EXPORT_LOG = _schema(
     export_id=_TEXT,
     run_id=_TEXT,

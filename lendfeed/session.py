@@ -1,14 +1,21 @@
-"""Spark session settings that the jobs are tuned for."""
+"""The Spark session: the settings that the jobs are tuned for, and running several actions in it at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     # Joins leave the choice of a broadcast, and the splitting of hot keys, to measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A lookup whose partitions all measure below this is hashed, which saves sorting both sides of the join.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One load of the loan job generates more classes than the default 100, so a stream would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,3 +41,14 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run actions that do not depend on each other at the same time, and return their results in order.
+
+    The short stages of one then fill the cores that another leaves idle. A failure is raised only when all actions
+    have ended, so nothing is still writing when the caller cleans up or tries again.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -15,8 +15,6 @@ from lendfeed.sources.folder import Folder
 SENT = "sent"
 FAILED = "failed"
 
-_STOP = "stop-sending"
-
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -28,6 +26,24 @@ class RetryPolicy:
             raise ValueError("a batch needs at least one try")
 
 
+class Failures:
+    """The batches of one run that failed for good, as files in a shared folder, so that all tasks see them at once.
+
+    They decide whether the run failed. The log could not: a task may be lost after it has stopped the others.
+    """
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def add(self, batch_no: int, last_answer: str) -> None:
+        self.folder.write(str(batch_no), last_answer.encode())
+
+    def first(self) -> tuple[int, str] | None:
+        """The number and last answer of the first failed batch, if there is one."""
+        numbers = [int(name) for name in self.folder.names() if name.isdigit()]
+        return (min(numbers), self.folder.read(str(min(numbers))).decode()) if numbers else None
+
+
 def _send(receiver: Receiver, batch: Batch, policy: RetryPolicy) -> dict:
     """Try one batch until it is accepted or out of tries. An error counts like any answer but 200."""
     answers = []
@@ -42,24 +58,23 @@ def _send(receiver: Receiver, batch: Batch, policy: RetryPolicy) -> dict:
     return {"tries": len(answers), "status": SENT if ACCEPTED in answers else FAILED, "last_answer": str(answers[-1])}
 
 
-def send_batches(batches: DataFrame, receiver: Receiver, policy: RetryPolicy, signals: Folder) -> DataFrame:
+def send_batches(batches: DataFrame, receiver: Receiver, policy: RetryPolicy, failures: Failures) -> DataFrame:
     """The export log row of each batch that was tried. Computing this DataFrame sends them, so write it only once.
 
-    A batch that fails for good leaves a flag in ``signals``, at which all tasks stop before their next batch.
+    Once a batch has failed for good, every task stops before its next one.
     """
     arrow_schema = to_arrow_schema(EXPORT_LOG)
 
     def send(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stopped = False
         for chunk in chunks:
             log = []
             for row in chunk.to_pylist():
-                if stopped := stopped or signals.has(_STOP):
+                if failures.first():
                     break
                 result = _send(receiver, Batch(row["run_id"], row["batch_no"], row.pop("body")), policy)
                 log.append(row | result)
                 if result["status"] == FAILED:
-                    signals.create(_STOP)
+                    failures.add(row["batch_no"], result["last_answer"])
             yield pa.RecordBatch.from_pylist(log, arrow_schema)
 
     return batches.sortWithinPartitions("batch_no").mapInArrow(send, EXPORT_LOG)

@@ -1,13 +1,16 @@
 """The loan job's control record, which holds the watermark: the last date that is known to be loaded."""
 
+import json
 import logging
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendfeed.functions.dates import iso_date
-from lendfeed.sources.tables import CurrentTable
+from lendfeed.schemas import LOAN_CONTROL
+from lendfeed.sources.dataset import no_rows
+from lendfeed.sources.folder import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -16,22 +19,39 @@ class DamagedControlRecord(Exception):
     """The control record is there but cannot be used. Going on without it would load old files again."""
 
 
-def read_watermark(control: DataFrame) -> date | None:
-    """The greatest valid date in the control record. Without one, every date counts as new."""
-    stated = F.col("last_processed_date")
-    found = control.agg(
-        F.max(iso_date(stated)).alias("watermark"),
-        F.count_if(stated.isNull()).alias("missing"),
-        F.count_if(iso_date(stated).isNull()).alias("invalid"),
-    ).first()
-    if found.missing:
-        raise DamagedControlRecord("the control record has no last_processed_date")
-    if found.invalid:
-        logger.warning("ignoring %d control records whose last_processed_date is no date", found.invalid)
-    return found.watermark
+class ControlRecord:
+    """A folder of JSON records, one for each run that advanced the watermark. The greatest date counts."""
+
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self.spark = spark
+        self.folder = folder
+
+    def exists(self) -> bool:
+        return any(not name.startswith(("_", ".")) for name in self.folder.names())
+
+    def read(self) -> DataFrame:
+        """All records. One that is no JSON reads as a row of nulls."""
+        if not self.exists():
+            return no_rows(self.spark, LOAN_CONTROL)
+        return self.spark.read.json(self.folder.uri, LOAN_CONTROL, mode="PERMISSIVE")
 
+    def watermark(self) -> date | None:
+        """None before the first run. A record that is there but damaged raises, instead of passing for a first run."""
+        return read_watermark(self.read(), required=True) if self.exists() else None
 
-def write_watermark(control: CurrentTable, watermark: date, job: str) -> None:
-    now = datetime.now(UTC).replace(tzinfo=None)
-    record = {"last_processed_date": watermark.isoformat(), "last_updated": now.isoformat(), "job": job}
-    control.replace(control.spark.range(1, numPartitions=1).select([F.lit(v).alias(k) for k, v in record.items()]))
+    def write(self, watermark: date, job: str) -> None:
+        now = datetime.now(UTC).replace(tzinfo=None)
+        record = {"last_processed_date": watermark.isoformat(), "last_updated": now.isoformat(), "job": job}
+        self.folder.write(f"{watermark}_written_{now:%Y%m%dT%H%M%S%f}.json", json.dumps(record).encode())
+
+
+def read_watermark(records: DataFrame, required: bool = False) -> date | None:
+    """The greatest valid date in control records. Without one, every date counts as new."""
+    stated = F.col("last_processed_date")
+    valid = iso_date(stated)
+    watermark, total, filled, dated = records.agg(F.max(valid), F.count("*"), F.count(stated), F.count(valid)).first()
+    if filled < total or (required and total == 0):
+        raise DamagedControlRecord("the control record has no last_processed_date")
+    if dated < total:
+        logger.warning("ignoring %d control records whose last_processed_date is no date", total - dated)
+    return watermark

@@ -31,6 +31,19 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def read_external(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    """Somebody else's table in the declared types: a Parquet path or, if it has no slash, a name in the catalog."""
+    """Somebody else's table in the declared types: a Parquet path or, if it has no slash, a name in the catalog.
+
+    Only the free-text remarks may be missing, since older loan sheets had none.
+    """
     rows = spark.read.parquet(source) if "/" in source else spark.table(source)
+    if "remarks" not in rows.columns:
+        rows = rows.withColumn("remarks", F.lit(None))
+    if missing := sorted(set(schema.names) - {name.lower() for name in rows.columns}):
+        raise ValueError(f"{source} lacks the columns {missing}")
     return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that it drops the joins and unions with it."""
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,10 +16,13 @@ from lendfeed.sources.folder import Folder
 from lendfeed.sources.xlsx import Workbook
 
 # Compressed bytes that one task reads. A workbook unpacks to about ten times its size.
-MIN_TASK_BYTES = 128 * 1024
-MAX_TASK_BYTES = 64 * 1024 * 1024
+MIN_TASK_BYTES = 64 * 1024
+MAX_TASK_BYTES = 32 * 1024 * 1024
 MAX_TASKS_PER_FILE = 32
 
+# Opening a workbook takes about as long as parsing this many more bytes of it.
+_OPEN_COST_BYTES = 1024
+
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _BLOCK = (
     "sheet_no int, sheet_name string, header array<string>, "
@@ -59,25 +62,32 @@ class DropFolder:
 
     def _describe(self, scanned: DataFrame) -> DataFrame:
         relative = F.substr("path", F.lit(len(self.folder.uri) + 2))
-        return scanned.select(
+        listing = scanned.select(
             relative.alias("path"),
             in_utc(F.col("modificationTime")).alias("modification_time"),
             "length",
             relative.alias("stored_as"),
         )
+        # Spark sizes the scan's tasks for reading the content, which a listing leaves out.
+        return listing.coalesce(self.spark.sparkContext.defaultParallelism)
 
-    def read_blocks(self, files: DataFrame) -> DataFrame:
+    def read_blocks(self, files: DataFrame, wanted: Column | None = None) -> DataFrame:
         """Read workbooks into blocks of rows: the columns of ``files`` plus sheet_no, sheet_name, header and rows.
 
-        Each file also gives at least one closing record without a sheet, whose ``problem`` says why it could not be
-        read to its end, if so. Only the listing is shuffled; tasks open the files themselves. A file that is larger
-        than a task's fair part of the load is read by several tasks, which take its blocks in turn.
+        Only the ``wanted`` files are opened. Every file, opened or not, also gives at least one closing record
+        without a sheet, whose ``problem`` says why it could not be read to its end, if so.
+
+        Only the listing is shuffled; tasks open the files themselves. A file that is larger than a task's fair part
+        of the load is read by several tasks, which take its blocks in turn.
         """
-        total_bytes = files.agg(F.sum("length")).first()[0] or 0
+        cost = F.col("length") + _OPEN_COST_BYTES
+        if wanted is not None:
+            cost = F.when(wanted, cost).otherwise(0)
+        total_bytes = files.agg(F.sum(cost)).first()[0] or 0
         fair_part = total_bytes / self.spark.sparkContext.defaultParallelism
         task_bytes = min(max(fair_part, MIN_TASK_BYTES), MAX_TASK_BYTES)
-        shares = F.least(F.greatest(F.ceil(F.col("length") / task_bytes), F.lit(1)), F.lit(MAX_TASKS_PER_FILE))
-        work = files.select("*", shares.alias("shares"), F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+        work = files.withColumn("shares", F.least(F.ceil(cost / task_bytes), F.lit(MAX_TASKS_PER_FILE)))
+        work = work.withColumn("share", F.expr("explode(sequence(0, greatest(shares - 1, 0)))"))
 
         schema = StructType([*files.schema.toNullable(), *StructType.fromDDL(_BLOCK)])
         folder, arrow_schema = self.folder, to_arrow_schema(schema)
@@ -101,6 +111,10 @@ class DropFolder:
 
 
 def _records(folder: Folder, file: dict) -> Iterator[dict]:
+    """The blocks of one share of a file, and its closing record. A file without shares is not opened."""
+    if not file["shares"]:
+        yield file
+        return
     # Fetching comes first: a storage error fails the task and is retried, it says nothing about the file.
     content = folder.read(file["stored_as"])
     try:

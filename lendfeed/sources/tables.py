@@ -1,43 +1,45 @@
 """Parquet tables that a failed or repeated job cannot damage.
 
-Overwriting a Parquet folder deletes it first, and cannot be done while reading it. So every write here goes
-to a new numbered folder, and counts only once its marker file is there::
+Overwriting a Parquet folder deletes it first, and cannot be done while the job reads it. So each write is a plain
+``DataFrame.write`` to a new numbered folder, which counts once its marker file is there::
 
-    snapshot_history/write=000001-replace/file_date=2025-03-30/...
-    snapshot_history/write=000001-replace/_DONE
+    snapshot_history/write=000001-dates/file_date=2025-03-30/part-....parquet
+    snapshot_history/write=000001-dates/_DONE
 
-Nothing is ever deleted, so a DataFrame that was read before a write can still be recomputed after it.
-A table takes one writer at a time.
+A table is its last whole version together with the writes since. Nothing is deleted, so a DataFrame that was read
+before a write can still be recomputed after it, for instance when an executor is lost. A table takes one writer at a
+time.
 """
 
 from __future__ import annotations
 
 import re
-from abc import ABC, abstractmethod
 from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lendfeed.functions.dates import is_one_of
+from lendfeed.sources.dataset import no_rows, read_external
 from lendfeed.sources.folder import Folder
 
 _DONE = "_DONE"
 _ADOPTED = "_ADOPTED"
-_WRITE_NAME = re.compile(r"write=(\d+)-(append|replace|upsert)(?:-(.+))?")
+_WRITE_FOLDER = re.compile(r"write=(\d+)-(whole|append|dates|upsert)(?:-(.+))?")
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
     label: str | None
-    name: str
+    folder: str
 
 
-class Table(ABC):
-    """What all tables share.
+class Table:
+    """A table that rows are added to, or that is replaced as a whole. Until its first write it reads as empty.
 
     Writes match columns by name and return the rows that they stored. Columns beyond the declared ones, such as
     row ids, stay in the files as an audit trail, but are not part of ``read``. A write with a ``label`` happens
@@ -51,176 +53,164 @@ class Table(ABC):
         self.folder = folder
         self.schema = schema
 
-    def adopt(self, parquet_location: str) -> None:
-        """Start the table from existing Parquet data, which is read where it lies and never changed."""
+    def exists(self) -> bool:
+        return self.folder.has(_ADOPTED) or bool(self._live_writes())
+
+    def adopt(self, source: str) -> None:
+        """Start the table from a Parquet path or a catalog table, which is read where it lies and never changed."""
         if self.exists():
             raise ValueError(f"{self.folder.uri} already holds a table")
-        self.folder.write(_ADOPTED, Folder.at(self.spark, parquet_location).uri.encode())
-
-    def exists(self) -> bool:
-        return self.folder.has(_ADOPTED) or bool(self._writes())
+        self.folder.write(_ADOPTED, (Folder.at(self.spark, source).uri if "/" in source else source).encode())
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
+        writes = self._live_writes()
+        return self._combine(self._adopted_rows(writes), writes)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        return self._write(rows, "append", label)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return self._write(rows, "whole")
+
+    def compact(self) -> None:
+        """Write the table anew as one version. After that its earlier folders and adopted data are not needed."""
+        self.replace(self.read())
+
+    def written(self, label: str | None) -> DataFrame | None:
+        """The rows of the write with this label, if it has happened."""
+        write = self._labelled(label)
+        return self._scan([write.folder]) if write else None
 
-    @abstractmethod
     def live_folders(self) -> list[str]:
         """The folders that ``read`` uses. The others are old versions and failed writes, which may be expired."""
+        return self._folders(self._live_writes())
 
     def audit_trail(self, extra_columns: str) -> DataFrame:
-        """The rows of the live writes, with undeclared columns that were stored with them, such as ``row_id bigint``."""
+        """The written rows, with undeclared columns that were stored with them, such as ``row_id bigint``."""
         return self._scan(self.live_folders(), StructType([*self.schema, *StructType.fromDDL(extra_columns)]))
 
-    def written(self, label: str) -> DataFrame | None:
-        """The rows of the write with this label, if it has happened."""
-        write = self._labelled(label)
-        return self._scan([write.name]) if write else None
+    def _combine(self, adopted: DataFrame | None, writes: list[_Write]) -> DataFrame:
+        if adopted is None:
+            return self._scan(self._folders(writes))
+        return self._scan(self._folders(writes)).union(adopted) if writes else adopted
+
+    def _folders(self, writes: list[_Write]) -> list[str]:
+        return [write.folder for write in writes]
 
-    def _started(self) -> list[_Write]:
+    def _started_writes(self) -> list[_Write]:
         writes = []
         for name in self.folder.names():
-            if parts := _WRITE_NAME.fullmatch(name):
+            if parts := _WRITE_FOLDER.fullmatch(name):
                 writes.append(_Write(int(parts[1]), parts[2], parts[3], name))
             elif not name.startswith(("_", ".")):
                 raise ValueError(f"{self.folder.uri} holds other data ({name}); adopt it into a new location")
         return sorted(writes, key=lambda write: write.number)
 
-    def _writes(self) -> list[_Write]:
-        return [write for write in self._started() if self.folder.has(f"{write.name}/{_DONE}")]
+    def _is_done(self, write: _Write) -> bool:
+        return self.folder.has(f"{write.folder}/{_DONE}")
 
-    def _labelled(self, label: str | None) -> _Write | None:
-        return next((write for write in self._writes() if write.label == label), None) if label else None
+    def _live_writes(self) -> list[_Write]:
+        """The finished writes from the last whole version on, oldest first."""
+        writes = []
+        for write in filter(self._is_done, reversed(self._started_writes())):
+            writes.append(write)
+            if write.kind == "whole":
+                break
+        return writes[::-1]
 
-    def _scan(self, names: Collection[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or self.schema
-        if not names:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        reader = self.spark.read.schema(schema).options(basePath=self.folder.uri, ignoreCorruptFiles=False)
-        return reader.parquet(*[(self.folder / name).uri for name in names]).select(schema.names)
+    def _labelled(self, label: str | None) -> _Write | None:
+        attempts = [write for write in self._started_writes() if write.label == label] if label else []
+        return next(filter(self._is_done, attempts), None)
 
-    def _adopted(self) -> DataFrame | None:
-        if not self.folder.has(_ADOPTED):
+    def _adopted_rows(self, writes: list[_Write]) -> DataFrame | None:
+        if (writes and writes[0].kind == "whole") or not self.folder.has(_ADOPTED):
             return None
-        reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", False)
-        return reader.parquet(self.folder.read(_ADOPTED).decode()).select(self.schema.names)
+        source = self.folder.read(_ADOPTED).decode()
+        if "/" not in source:
+            return read_external(self.spark, source, self.schema)
+        return self.spark.read.schema(self.schema).parquet(source).selectExpr(self.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, subfolders: Collection[str] = ()) -> DataFrame:
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows = rows.select(*declared, *[name for name in rows.columns if name not in self.schema.names])
+    def _scan(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
+        return reader.parquet(*[(self.folder / name).uri for name in folders]).selectExpr(schema.names)
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None, replaced: Collection[str] = ()) -> DataFrame:
+        declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema]
+        rows = rows.selectExpr(*declared, *[name for name in rows.columns if name not in self.schema.names])
         if earlier := self._labelled(label):
-            return self._scan([earlier.name], rows.schema)
+            return self._scan([earlier.folder], rows.schema)
 
-        number = max((write.number for write in self._started()), default=0) + 1
-        name = f"write={number:06d}-{kind}" + (f"-{label}" if label else "")
-        # A rebalance gives each date files of an even size: small dates share a task and large ones are split.
-        spread = rows.hint("rebalance", *self.partition_columns) if self.partition_columns else rows
-        spread.write.partitionBy(*self.partition_columns).parquet((self.folder / name).uri)
-        for subfolder in subfolders:
-            self.folder.create(f"{name}/{subfolder}")
-        self.folder.write(f"{name}/{_DONE}", b"")
-        return self._scan([name], rows.schema)
-
-
-class LogTable(Table):
-    """Rows are only ever added."""
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        return self._write(rows, "append", label)
-
-    def live_folders(self) -> list[str]:
-        return [write.name for write in self._writes()]
-
-    def read(self) -> DataFrame:
-        own, adopted = self._scan(self.live_folders()), self._adopted()
-        return own if adopted is None else own.unionByName(adopted)
+        number = max((write.number for write in self._started_writes()), default=0) + 1
+        folder = f"write={number:06d}-{kind}" + (f"-{label}" if label else "")
+        if self.partition_columns and len(replaced) != 1:
+            # Otherwise every task would write a file for every date. Small dates share a task, large ones are split.
+            rows = rows.hint("rebalance", *self.partition_columns)
+        rows.write.partitionBy(*self.partition_columns).parquet((self.folder / folder).uri)
+        for partition in replaced:
+            self.folder.create(f"{folder}/{partition}")
+        self.folder.write(f"{folder}/{_DONE}", b"")
+        return self._scan([folder], rows.schema)
 
 
 class DatedTable(Table):
-    """Partitioned by a date that is never null. Rows are added, or whole dates are replaced."""
+    """A table that is partitioned by a date which is never null, so that single dates can be replaced."""
 
     def __init__(self, spark: SparkSession, folder: Folder, schema: StructType, date_column: str = "file_date"):
         super().__init__(spark, folder, schema)
         self.date_column = date_column
         self.partition_columns = (date_column,)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        return self._write(rows, "append", label)
-
     def replace_dates(self, rows: DataFrame, dates: Collection[date] = (), label: str | None = None) -> DataFrame:
         """Replace the dates that occur in ``rows``, and also ``dates`` even if no row is left for them."""
-        return self._write(rows, "replace", label, [f"{self.date_column}={day.isoformat()}" for day in dates])
+        return self._write(rows, "dates", label, [f"{self.date_column}={day}" for day in dates])
 
-    def _layout(self) -> tuple[list[str], set[str]]:
-        """The date folders that make up the table now, and the dates whose adopted rows no longer count."""
+    def _dates(self, write: _Write) -> list[str]:
         prefix = f"{self.date_column}="
-        folders: dict[str, list[str]] = {}
-        replaced = set()
-        for write in self._writes():
-            for entry in self.folder.names(write.name):
-                if not entry.startswith(prefix):
-                    continue
-                if write.kind == "replace":
-                    folders[entry] = []
-                    replaced.add(entry.removeprefix(prefix))
-                folders.setdefault(entry, []).append(f"{write.name}/{entry}")
-        return [name for names in folders.values() for name in names], replaced
+        return [name.removeprefix(prefix) for name in self.folder.names(write.folder) if name.startswith(prefix)]
 
-    def live_folders(self) -> list[str]:
-        return self._layout()[0]
+    def _folders(self, writes: list[_Write]) -> list[str]:
+        folders, replaced = [], set()
+        for write in reversed(writes):
+            dates = self._dates(write)
+            folders += [f"{write.folder}/{self.date_column}={day}" for day in dates if day not in replaced]
+            if write.kind == "dates":
+                replaced.update(dates)
+        return folders
 
-    def read(self) -> DataFrame:
-        folders, replaced = self._layout()
-        own, adopted = self._scan(folders), self._adopted()
-        if adopted is None:
-            return own
-        if replaced:
-            adopted = adopted.where(~F.col(self.date_column).isin([date.fromisoformat(day) for day in replaced]))
-        return own.unionByName(adopted)
+    def _combine(self, adopted: DataFrame | None, writes: list[_Write]) -> DataFrame:
+        replaced = {day for write in writes if write.kind == "dates" for day in self._dates(write)}
+        if adopted is not None and replaced:
+            adopted = adopted.where(~is_one_of(self.date_column, map(date.fromisoformat, replaced)))
+        return super()._combine(adopted, writes)
 
 
-class CurrentTable(Table):
-    """Replaced as a whole. With a key that is never null, single rows can also be upserted."""
+class KeyedTable(Table):
+    """A table with one row per key, which is never null, so that single rows can be upserted."""
 
     MAX_PENDING_UPSERTS = 8
 
-    def __init__(self, spark: SparkSession, folder: Folder, schema: StructType, key: str | None = None):
+    def __init__(self, spark: SparkSession, folder: Folder, schema: StructType, key: str):
         super().__init__(spark, folder, schema)
         self.key = key
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return self._write(rows, "replace", None)
-
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert or replace rows, one per key. Only they are written; now and then the table is written anew."""
-        if self.key is None:
-            raise ValueError(f"{self.folder.uri} has no key to upsert on")
-        if len(self._layout()[1]) >= self.MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        """Insert or replace rows, one per key. Only they are written; now and then the table is compacted."""
+        if len(self._live_writes()) >= self.MAX_PENDING_UPSERTS:
+            self.compact()
         return self._write(rows, "upsert", label)
 
-    def _layout(self) -> tuple[list[str], list[str]]:
-        """The folder of the last whole version, if any, and those of the upserts since."""
-        version, upserts = [], []
-        for write in self._writes():
-            if write.kind == "replace":
-                version, upserts = [write.name], []
-            else:
-                upserts.append(write.name)
-        return version, upserts
-
-    def live_folders(self) -> list[str]:
-        version, upserts = self._layout()
-        return version + upserts
-
-    def read(self) -> DataFrame:
-        version, upserts = self._layout()
-        adopted = None if version else self._adopted()
-        layers = [self._scan(version) if adopted is None else adopted, *[self._scan([name]) for name in upserts]]
-        # Newest first, so that the large oldest layer passes through one join only.
-        rows = layers.pop()
-        newer_keys = rows.select(self.key) if layers else None
-        for layer in reversed(layers):
-            rows = rows.unionByName(layer.join(newer_keys, self.key, "left_anti"))
-            newer_keys = newer_keys.union(layer.select(self.key))
-        return rows
+    def _combine(self, adopted: DataFrame | None, writes: list[_Write]) -> DataFrame:
+        base = super()._combine(adopted, [write for write in writes if write.kind != "upsert"])
+        upserts = [write.folder for write in writes if write.kind == "upsert"]
+        if not upserts:
+            return base
+        changes = self._scan(upserts, StructType([*self.schema, StructField("write", StringType())]))
+        unchanged = base.join(changes, self.key, "left_anti")
+        if len(upserts) > 1:
+            newest_first = Window.partitionBy(self.key).orderBy(F.substring_index("write", "-", 1).cast("long").desc())
+            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return changes.selectExpr(self.schema.names).unionByName(unchanged)

@@ -1,10 +1,20 @@
 """The tables that the jobs maintain."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 from lendfeed import schemas
+from lendfeed.sources.control import ControlRecord
 from lendfeed.sources.folder import Folder
-from lendfeed.sources.tables import CurrentTable, DatedTable, LogTable, Table
+from lendfeed.sources.tables import DatedTable, KeyedTable, Table
+
+
+class FileLogs(NamedTuple):
+    """A feed's files: each one that a run looked at, with its verdict, and those whose rows are all stored."""
+
+    checked: Table
+    loaded: Table
 
 
 class Warehouse:
@@ -18,34 +28,42 @@ class Warehouse:
         self.tables: dict[str, Table] = {}
         base = Folder.at(spark, root)
 
+        def folder(name: str) -> Folder:
+            return Folder.at(spark, locations.pop(name)) if name in locations else base / name
+
         def table(kind, name, schema, **options):
-            folder = Folder.at(spark, locations[name]) if name in locations else base / name
-            self.tables[name] = kind(spark, folder, schema, **options)
+            self.tables[name] = kind(spark, folder(name), schema, **options)
             return self.tables[name]
 
-        self.active_snapshot = table(CurrentTable, "active_snapshot", schemas.SNAPSHOT)
+        # Card spend.
+        self.active_snapshot = table(Table, "active_snapshot", schemas.SNAPSHOT)
         self.snapshot_history = table(DatedTable, "snapshot_history", schemas.SNAPSHOT)
         self.account_days = table(DatedTable, "account_days", schemas.ACCOUNT_DAYS)
-        self.account_sketches = table(CurrentTable, "account_sketches", schemas.ACCOUNT_SKETCHES, key="file_date")
-        self.live_profiles = table(CurrentTable, "live_profiles", schemas.LIVE_PROFILES, key="identity")
+        self.account_sketches = table(KeyedTable, "account_sketches", schemas.ACCOUNT_SKETCHES, key="file_date")
+        self.live_profiles = table(KeyedTable, "live_profiles", schemas.LIVE_PROFILES, key="identity")
 
+        # Loans.
         self.loan_stage = table(DatedTable, "loan_stage", schemas.LOAN_STAGE)
         self.funnel_stage = table(DatedTable, "funnel_stage", schemas.FUNNEL_STAGE)
-        self.final_funnel = table(CurrentTable, "final_funnel", schemas.FINAL_FUNNEL, key="loan_id")
-        self.loan_control = table(CurrentTable, "loan_control", schemas.LOAN_CONTROL)
-        self.extra_cells = table(LogTable, "extra_cells", schemas.EXTRA_CELLS)
-        self.bookings = table(DatedTable, "bookings", schemas.BOOKINGS, date_column="booking_date")
-        self.booking_hours = table(CurrentTable, "booking_hours", schemas.BOOKING_HOURS, key="window_start")
-
-        self.loaded_txn_files = table(LogTable, "loaded_txn_files", schemas.FILE_LOG)
-        self.loaded_loan_files = table(LogTable, "loaded_loan_files", schemas.FILE_LOG)
-        self.refused_txn_files = table(LogTable, "refused_txn_files", schemas.FILE_LOG)
-        self.refused_loan_files = table(LogTable, "refused_loan_files", schemas.FILE_LOG)
-        self.rejected_sheet_rows = table(LogTable, "rejected_sheet_rows", schemas.REJECTED_SHEET_ROWS)
-        self.rejected_txn_rows = table(LogTable, "rejected_txn_rows", schemas.with_reason(schemas.TXN_ROWS))
-        self.rejected_loan_rows = table(LogTable, "rejected_loan_rows", schemas.with_reason(schemas.LOAN_ROWS))
-        self.rejected_funnel_rows = table(LogTable, "rejected_funnel_rows", schemas.with_reason(schemas.FUNNEL_ROWS))
-        self.export_log = table(LogTable, "export_log", schemas.EXPORT_LOG)
-
-        if unknown := sorted(locations.keys() - self.tables.keys()):
-            raise ValueError(f"no such table: {', '.join(unknown)}")
+        self.final_funnel = table(KeyedTable, "final_funnel", schemas.FINAL_FUNNEL, key="loan_id")
+        self.loan_control = ControlRecord(spark, folder("loan_control"))
+        self.extra_cells = table(Table, "extra_cells", schemas.EXTRA_CELLS)
+        self.bookings = table(DatedTable, "bookings", schemas.BOOKINGS, date_column="booking_month")
+        self.booking_hours = table(KeyedTable, "booking_hours", schemas.BOOKING_HOURS, key="window_start")
+
+        # What the jobs took in, set aside and sent.
+        self.txn_files = FileLogs(
+            table(Table, "checked_txn_files", schemas.FILE_LOG), table(Table, "loaded_txn_files", schemas.FILE_LOG)
+        )
+        self.loan_files = FileLogs(
+            table(Table, "checked_loan_files", schemas.FILE_LOG), table(Table, "loaded_loan_files", schemas.FILE_LOG)
+        )
+        self.rejected_customer_lines = table(Table, "rejected_customer_lines", schemas.REJECTED_LINES)
+        self.rejected_funnel_lines = table(Table, "rejected_funnel_lines", schemas.REJECTED_LINES)
+        self.rejected_txn_rows = table(Table, "rejected_txn_rows", schemas.with_reason(schemas.TXN_ROWS))
+        self.rejected_loan_rows = table(Table, "rejected_loan_rows", schemas.with_reason(schemas.LOAN_ROWS))
+        self.rejected_funnel_rows = table(Table, "rejected_funnel_rows", schemas.with_reason(schemas.FUNNEL_ROWS))
+        self.export_log = table(Table, "export_log", schemas.EXPORT_LOG)
+
+        if locations:
+            raise ValueError(f"no such table: {', '.join(sorted(locations))}")

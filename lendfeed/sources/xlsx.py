@@ -36,7 +36,7 @@ def _pieces(sheet: IO[bytes], size: int) -> Iterator[bytes]:
 
 
 class Workbook:
-    """The sheets of a workbook in tab order. Anything that is not a sound workbook raises."""
+    """The sheets of a workbook in tab order, without chart tabs. Anything that is not a sound workbook raises."""
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -49,9 +49,10 @@ class Workbook:
         self._c, self._v, self._is, self._t, self._r = (namespace + tag for tag in ("c", "v", "is", "t", "r"))
 
         self._sheets = []
-        for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            link = next(value for name, value in sheet.items() if name.endswith("}id"))
-            self._sheets.append((sheet.get("name"), links[link][1]))
+        for sheet_no, tab in enumerate(book.iterfind("{*}sheets/{*}sheet"), 1):
+            kind, part = links[next(value for name, value in tab.items() if name.endswith("}id"))]
+            if kind != "chartsheet":
+                self._sheets.append((sheet_no, tab.get("name"), part))
         shared = self._xml(parts["sharedStrings"]).iterfind("{*}si") if "sharedStrings" in parts else ()
         self._strings = [self._joined_runs(item) for item in shared]
         self._date_styles = self._find_date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
@@ -64,7 +65,7 @@ class Workbook:
 
         Cells line up with the header; a cell to the right of it makes its row a data row but is not returned.
         """
-        for sheet_no, (sheet_name, part) in enumerate(self._sheets, 1):
+        for sheet_no, sheet_name, part in self._sheets:
             header, row_no = [], 0
             with self._archive.open(part) as sheet:
                 for turn, piece in enumerate(_pieces(sheet, block_bytes), sheet_no):

@@ -1,15 +1,14 @@
 """Streams of extracted loan rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendfeed.analytics.bookings import hourly_bookings, reported_bookings
+from lendfeed.functions.dates import is_one_of
 from lendfeed.operators.dates import distinct_dates
 from lendfeed.operators.final_funnel import condense
 from lendfeed.operators.loan_rows import usable_stage_rows
 from lendfeed.plans.loan_extracts import gate_customer_rows, merge_funnel_rows
-from lendfeed.sources.control import read_watermark
 from lendfeed.sources.warehouse import Warehouse
 from lendfeed.streaming.runner import start_stream
 
@@ -22,7 +21,7 @@ def gate_arriving_rows(
     The stage table itself is the gate's memory. State kept per loan by the stream would send all rows of a loan
     through one task, and would not see what the batch jobs write.
     """
-    watermark = read_watermark(warehouse.loan_control.read())
+    watermark = warehouse.loan_control.watermark()
 
     def apply(rows: DataFrame, label: str) -> None:
         gate_customer_rows(rows, warehouse, watermark, label)
@@ -57,12 +56,13 @@ def count_hourly_bookings(
 ) -> StreamingQuery:
     """Keep count and amount per hour of booking current from customer rows, which repeat bookings and come late.
 
-    Bookings are filed under their own date, and only the dates that a micro-batch touches are counted again.
+    Bookings are filed under their own month, and only the dates that a micro-batch touches are counted again.
     """
 
     def apply(rows: DataFrame, label: str) -> None:
         reported = warehouse.bookings.append(reported_bookings(usable_stage_rows(rows)), label)
-        touched = F.col("booking_date").isin(distinct_dates(reported, "booking_date"))
+        dates = distinct_dates(reported, "booking_date")
+        touched = is_one_of("booking_month", {day.replace(day=1) for day in dates}) & is_one_of("booking_date", dates)
         warehouse.booking_hours.upsert(hourly_bookings(warehouse.bookings.read().where(touched)), label)
 
     return start_stream(cells, apply, checkpoint, interval)

@@ -1,6 +1,7 @@
 """Running a function on each micro-batch so that a replayed one has no second effect."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,12 +16,15 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 def start_stream(
     stream: DataFrame, apply: Callable[[DataFrame, str], object], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch and its label, which is the same on a replay and differs between queries."""
-    context = stream.sparkSession.sparkContext
+    """Call ``apply`` with each micro-batch and a label that is its own, and the same on a replay."""
+    spark = stream.sparkSession
+    context = spark.sparkContext
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         apply(rows, f"{context.getLocalProperty('sql.streaming.queryId')}.{batch_id}")
@@ -29,5 +33,8 @@ def start_stream(
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     # By default a micro-batch looks up each of its files in a task of its own.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(context.defaultParallelism)}
-    with overriding(stream.sparkSession, _STATE_ON_DISK | listing):
-        return writer.option("checkpointLocation", checkpoint).start()
+    # A query copies the session's settings when it starts. Those that the user has made are left alone.
+    with _STARTING:
+        unset = {name: value for name, value in (_STATE_ON_DISK | listing).items() if not spark.conf.get(name, None)}
+        with overriding(spark, unset):
+            return writer.option("checkpointLocation", checkpoint).start()

@@ -4,19 +4,16 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendfeed.operators.dates import distinct_dates
+from lendfeed.functions.dates import is_one_of
 from lendfeed.operators.transactions import combine_rollups, roll_up_dated_cells
 from lendfeed.operators.workbooks import FeedRules, loan_rules, txn_cells, txn_rules
 from lendfeed.plans.intake import Intake, take_in
-from lendfeed.plans.loan_funnel import ensure_final_funnel, load_sheets, upsert_final_funnel
-from lendfeed.sources.control import read_watermark
+from lendfeed.plans.loan_funnel import load_workbooks, rebuild_final_funnel, upsert_final_funnel
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.scratch import Scratch
-from lendfeed.sources.tables import LogTable
-from lendfeed.sources.warehouse import Warehouse
+from lendfeed.sources.warehouse import FileLogs, Warehouse
 from lendfeed.streaming.runner import start_stream
 
 
@@ -30,13 +27,12 @@ def watch_txn_workbooks(
     metrics = warehouse.account_days
 
     def load(intake: Intake, label: str) -> None:
-        stored = metrics.read().where(F.col("file_date").isin(distinct_dates(intake.accepted)))
+        stored = metrics.read().where(is_one_of("file_date", intake.dates))
         both = stored.unionByName(roll_up_dated_cells(txn_cells(intake.blocks)))
-        metrics.replace_dates(combine_rollups(both, "file_date", "account_num"), label=label)
+        metrics.replace_dates(combine_rollups(both, "file_date", "account_num"), intake.dates, label)
 
     def apply(files: DataFrame, label: str) -> None:
-        rules = txn_rules(run_date or date.today())
-        _load_wave(drop, files, rules, load, warehouse.refused_txn_files, warehouse.loaded_txn_files, label)
+        _load_wave(drop, files, txn_rules(run_date or date.today()), load, warehouse.txn_files, label)
 
     return start_stream(drop.arriving_files(), apply, checkpoint, interval)
 
@@ -48,32 +44,31 @@ def watch_loan_workbooks(
 
     The checkpoint says which files are done, so the watermark is not advanced and a date may span several waves.
     """
-    rules = loan_rules(read_watermark(warehouse.loan_control.read()))
-    ensure_final_funnel(warehouse)
+    rules = loan_rules(warehouse.loan_control.watermark())
 
     def load(intake: Intake, label: str) -> None:
-        upsert_final_funnel(load_sheets(intake.blocks, warehouse, label), warehouse, label)
+        def refresh(inserted: DataFrame) -> None:
+            if warehouse.final_funnel.exists():
+                upsert_final_funnel(inserted, warehouse, label)
+            else:
+                rebuild_final_funnel(warehouse)
+
+        load_workbooks(intake, warehouse, refresh, label)
 
     def apply(files: DataFrame, label: str) -> None:
-        _load_wave(drop, files, rules, load, warehouse.refused_loan_files, warehouse.loaded_loan_files, label)
+        _load_wave(drop, files, rules, load, warehouse.loan_files, label)
 
     return start_stream(drop.arriving_files(), apply, checkpoint, interval)
 
 
 def _load_wave(
-    drop: DropFolder,
-    files: DataFrame,
-    rules: FeedRules,
-    load: Callable[[Intake, str], None],
-    refused_log: LogTable,
-    loaded_log: LogTable,
-    label: str,
+    drop: DropFolder, wave: DataFrame, rules: FeedRules, load: Callable[[Intake, str], None], logs: FileLogs, label: str
 ) -> None:
     """Load a wave, then archive it. A replay of a wave that was recorded as loaded only finishes moving its files."""
-    loaded = loaded_log.written(label)
+    loaded = logs.loaded.written(label)
     if loaded is None:
         with Scratch(drop.spark) as scratch:
-            intake = take_in(drop, files, rules, refused_log, scratch, label)
+            intake = take_in(drop, wave, rules, logs.checked, scratch, label)
             load(intake, label)
-            loaded = loaded_log.append(intake.accepted, label)
+        loaded = logs.loaded.append(intake.accepted, label)
     drop.archive(loaded)

@@ -1,18 +1,26 @@
 import os
+from functools import cache, partial
 
 import pytest
 
-from lendfeed.session import build_session
+from lendfeed.session import build_session, in_parallel
 from lendfeed.sources.warehouse import Warehouse
 from tests.support.datasets import write_awkward_data_set, write_data_set
 from tests.support.frames import Inbox
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the data set in TEST_DATA_DIR that every query is checked on")
+    parser.addoption("--seed", type=int, default=1, help="chooses the made-up odd rows that every query is checked on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # On data this small, optimizing the JVM's code takes longer than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -28,11 +36,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_sets(tmp_path_factory):
+def data_sets(tmp_path_factory, pytestconfig):
     """Data sets by name: the sample data, small made-up tables full of odd rows, and tables without any row."""
     return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_awkward_data_set(tmp_path_factory.mktemp("awkward")),
+        "sample": os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("sample")),
+        "awkward": write_awkward_data_set(tmp_path_factory.mktemp("awkward"), pytestconfig.getoption("seed")),
         "empty": write_data_set(tmp_path_factory.mktemp("empty")),
     }
 
@@ -42,6 +50,22 @@ def sf_dir(request, data_sets):
     return data_sets[request.param]
 
 
+@pytest.fixture(scope="session")
+def results(spark, data_sets):
+    """A query's results by data set, as Arrow tables. They are computed side by side, since each is mostly waiting."""
+
+    def run(query, folder):
+        return folder, query(spark, folder).toArrow()
+
+    return cache(lambda query: dict(in_parallel(spark, *[partial(run, query, f) for f in data_sets.values()])))
+
+
+@pytest.fixture
+def rows_from(results, sf_dir):
+    """The rows that a query gives on the test's data set, if wanted without some of its columns."""
+    return lambda query, without=(): results(query)[sf_dir].drop_columns(without).to_pylist()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

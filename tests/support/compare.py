@@ -9,7 +9,7 @@ import pyarrow as pa
 from lendfeed.sources.dataset import TABLES, table_location
 
 # Ratios may differ in their last bits between engines. Everything else, money included, must be equal.
-RATIOS = {"chance", "equal_credit", "mean_days"}
+RATIOS = {"chance", "equal_credit", "mean_days", "stability_index"}
 
 
 def run_sql(sql: str, sf_dir: str) -> pa.Table:
@@ -45,4 +45,5 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     by_key = {key(row): row for row in expected}
     for name in RATIOS & actual[0].keys():
         for row in actual:
-            assert math.isclose(row[name], by_key[key(row)][name], rel_tol=1e-11, abs_tol=1e-13), row
+            ours, theirs = row[name], by_key[key(row)][name]
+            assert ours == theirs or math.isclose(ours, theirs, rel_tol=1e-11, abs_tol=1e-13), row

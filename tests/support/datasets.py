@@ -22,7 +22,7 @@ AMOUNTS += ["nan", "inf", "1,200", "12.5d", "0x1A", "1e15", "1e-400", f"{WIDE_SP
 DECILES = [None, "", "1", "2", "3", "7.9", "10", "10.9", "11", "-2", "-0.5", "0", "3e9", "nan", " 4 ", "D3"]
 SPENDS = [None, math.nan, math.inf, -math.inf, 0.0, 0.0, -12.5, 0.1, 0.2, 19.99, 250.0, 250.0, 1e9]
 USERS = [None, 7, 2**40, *range(20, 50)]
-SOURCES = [None, "", "app", "app", "app", "APP", " app", f"web{NO_BREAK}", "web", "caf\N{LATIN SMALL LETTER E WITH ACUTE}"]
+SOURCES = [None, "", "app", "app", "app", "APP", " app", f"web{NO_BREAK}", "web", "café"]
 CUSTOMERS = [None, "", "7", "007", "7.0", " 7", "0", ".0", str(2**40), *map(str, range(20, 36))]
 FLAGS = [None, None, "1", "1.0", " TRUE ", "Yes", "0", "y", "1.00", "\t1", ""]
 STATUSES = [None] * 9 + ["BOOKED", "Booked", "booked", "APPROVED", "approved", "Approved", "REJECTED", "", "BOOKED "]
@@ -99,6 +99,10 @@ def write_awkward_data_set(folder: Path, seed: int = 1) -> str:
         counts = {name: pick([None, 0, 1, 1, 2]) for name in ("visits", "get_otp", "bookings")}
         return {"source": pick([*SOURCES, "Total"]), "booked_amount": pick(SPENDS)} | counts
 
+    def stored_figures() -> list[dict]:
+        rows = (figures() for _ in range(30))
+        return [row | {"file_date": day(pick([-4, -1, 0, 2]))} for row in rows if row["source"] is not None]
+
     lines = [txn() for _ in range(20)]
     resends = {10: lines, 11: lines, 12: lines[:9] + [txn()], 13: lines[:8] + [txn(), txn()], 14: lines[:1]}
     holdings = repeating([{"account_num": pick(ACCOUNTS), "user_id": pick(USERS)} for _ in range(50)])
@@ -117,9 +121,7 @@ def write_awkward_data_set(folder: Path, seed: int = 1) -> str:
         loan_rows=delivered(repeating([customer() for _ in range(900)]), [-10, -3, 0, 1, 2, 3, 4, 7, 8]),
         loan_stage=repeating([stage_row() for _ in range(220)]),
         funnel_rows=delivered(repeating([figures() for _ in range(120)]), [-1, 0, 1, 2, 5]),
-        funnel_stage=repeating(
-            [row | {"file_date": day(pick([-4, -1, 0, 2]))} for _ in range(30) if (row := figures())["source"] is not None]
-        ),
+        funnel_stage=repeating(stored_figures()),
         loan_control=[
             {"last_processed_date": text, "last_updated": "2025-03-01T00:00:00", "job": "loan_funnel"}
             for text in ("2025-01-01", WATERMARK.isoformat(), "2025-13-01", "2025-3-9", "soon")
@@ -134,7 +136,8 @@ def _txn_workbooks(rows) -> list[dict]:
         return workbook({"Sheet1": [TXN_HEADER, *rows(count)]})
 
     shuffled = [["note", *TXN_HEADER[::-1], "MT_ACCT"], *[["x", *row[::-1], "second"] for row in rows(40)]]
-    gaps = [TXN_HEADER, [], [None, None, None, "beyond"], ["0001", 12.5, 3], [Raw('t="e"', "<v>#N/A</v>")], [1, True, 2]]
+    error = Raw('t="e"', "<v>#N/A</v>")
+    gaps = [TXN_HEADER, [], [None, None, None, "beyond"], ["0001", 12.5, 3], [error], [1, True, 2]]
     return [
         listed("in/b_31Mar.xlsx", sound(), minute=90),
         listed("in/a_30MAR25 (1).xlsx", workbook({"A & B": [TXN_HEADER, *rows(60)], "2": shuffled, "3": gaps}), 90),

@@ -133,7 +133,8 @@ def txn_files(sf_dir: str) -> list[dict]:
     newest = max(candidates, key=lambda file: file["modification_time"], default=None)
     for file in files:
         name = file["path"].rpartition("/")[2].replace(".xlsx", "")
-        file["file_date"] = _first_date(name, r"\d\d?[A-Za-z]{3,9}", "%d%b %Y", " 2025") or RUN_DATE
+        file["stated_date"] = _first_date(name, r"\d\d?[A-Za-z]{3,9}", "%d%b %Y", " 2025")
+        file["file_date"] = file["stated_date"] or RUN_DATE
         file["is_newest"] = file is newest
         file["sheets"] = sheets = read_sheets(file["content"])
         file["verdict"] = _verdict(
@@ -290,9 +291,10 @@ def final_funnel(stage: list[dict]) -> list[dict]:
         values = [row[name] for row in rows if row[name] is not None]
         return pick(values, key=lambda value: (isinstance(value, float) and math.isnan(value), value), default=None)
 
+    greatest = ("file_date", "booked_amount", "booked_status", "booking_timestamp")
     return [
         {"loan_id": loan_id}
         | {name: extreme(min, rows, name) for name in STAGES}
-        | {name: extreme(max, rows, name) for name in ("file_date", "booked_amount", "booked_status", "booking_timestamp")}
+        | {name: extreme(max, rows, name) for name in greatest}
         for (loan_id,), rows in grouped(stage, "loan_id").items()
     ]

@@ -54,14 +54,17 @@ def workbook(sheets: dict[str, list[list] | str], properties: str = "") -> bytes
     """A workbook of named sheets, each given as rows or as its XML. Parts are numbered against the tab order."""
     strings: dict[str, int] = {}
     names = [f"worksheets/sheet{number}.xml" for number in range(len(sheets), 0, -1)]
-    parts = {f"xl/{n}": rows if isinstance(rows, str) else _sheet(rows, strings) for n, rows in zip(names, sheets.values())}
+    contents = [rows if isinstance(rows, str) else _sheet(rows, strings) for rows in sheets.values()]
+    parts = {f"xl/{name}": xml for name, xml in zip(names, contents)}
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="id{n}"/>' for n, name in enumerate(sheets))
     items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     parts |= {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": _links(
-            *[("worksheet", name) for name in names], ("styles", "/xl/styles.xml"), ("sharedStrings", "sharedStrings.xml")
+            *[("worksheet", name) for name in names],
+            ("styles", "/xl/styles.xml"),
+            ("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/styles.xml": _STYLES,
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{items}</sst>',

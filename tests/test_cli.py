@@ -2,10 +2,12 @@ from datetime import date
 
 import pytest
 
-from lendfeed.cli import main
+from lendfeed.analytics.catalog import REPORTS
+from lendfeed.cli import QUERIES, main
 from lendfeed.schemas import ACCOUNT_MAP
 from lendfeed.sinks.receivers import HttpReceiver
 from lendfeed.sources.dataset import table_location
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import TXN_HEADER, day, loan_workbook
 from tests.support.frames import frame
 from tests.support.xlsx import workbook
@@ -55,3 +57,20 @@ def test_adopting_the_wrong_data_is_refused(spark, data_sets, tables):
 def test_queries_run_by_name(spark, data_sets, capsys):
     assert main(["query", "snapshot_coverage", data_sets["sample"]]) == 0
     assert "users_in_excel" in capsys.readouterr().out
+
+
+def test_a_refused_workbook_has_exit_code_1(spark, inbox, data_sets, tables, folders):
+    inbox.put("spend_5Mar.xlsx", workbook({"s": [TXN_HEADER]}))
+    options = ["--account-map", table_location(data_sets["awkward"], "account_map"), "--max-bytes", "100"]
+    assert main(["spend-snapshot", *tables, *folders, *options]) == 1
+
+
+def test_reports_on_the_warehouse_are_the_queries_of_the_same_name(spark, data_sets, warehouse, tables, tmp_path):
+    assert REPORTS.keys() <= QUERIES.keys()
+    assert {name for _, *inputs in REPORTS.values() for name in inputs} <= warehouse.tables.keys()
+    for name in ("loan_stage", "funnel_stage"):
+        assert main(["adopt", name, table_location(data_sets["awkward"], name), *tables]) == 0
+    assert main(["compact", "loan_stage", *tables]) == 0
+    assert main(["report", "funnel_reconciliation", *tables, "--output", str(tmp_path / "out")]) == 0
+    expected = QUERIES["funnel_reconciliation"](spark, data_sets["awkward"])
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "out"))), rows_of(expected))

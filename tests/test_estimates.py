@@ -12,7 +12,7 @@ from lendfeed.operators.transactions import clean_transactions
 from lendfeed.queries import estimates
 from lendfeed.queries.shared_sql import TRANSACTIONS, cents, each_stage, stripped
 from lendfeed.sources.dataset import read_table
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import frame
 
 
@@ -37,7 +37,7 @@ def has_position(ordered, value, least, greatest):
     return max(first, least) <= min(last, greatest)
 
 
-def test_active_accounts(spark, sf_dir):
+def test_active_accounts(rows_from, sf_dir):
     def since(days):
         within = f"t.file_date <= d.file_date AND d.file_date - t.file_date < {days}"
         return f"(SELECT count(DISTINCT nullif(account_num, '')) FROM rollups t WHERE {within})"
@@ -50,10 +50,10 @@ def test_active_accounts(spark, sf_dir):
         f"""SELECT file_date, {since(1)} AS accounts_day, {since(7)} AS accounts_7d, {since(10**6)} AS accounts_to_date
             FROM (SELECT DISTINCT file_date FROM txn_rows WHERE file_date IS NOT NULL) d""",
     )
-    assert_close_counts(counts(rows_of(estimates.approx_active_accounts(spark, sf_dir))), counts(true))
+    assert_close_counts(counts(rows_from(estimates.approx_active_accounts)), counts(true))
 
 
-def test_funnel_reach(spark, sf_dir):
+def test_funnel_reach(rows_from, sf_dir):
     def counts(rows):
         return {(row["source"], row["stage_no"]): row["customers"] for row in rows}
 
@@ -64,13 +64,13 @@ def test_funnel_reach(spark, sf_dir):
                          unnest([{each_stage("if({name} IS NULL, 0, {no})")}]) AS stage_no FROM loan_stage)
             WHERE source <> '' AND customer <> '' AND stage_no > 0 GROUP BY stage_no, ROLLUP (source)""",
     )
-    assert_close_counts(counts(rows_of(estimates.approx_funnel_reach(spark, sf_dir))), counts(true))
+    assert_close_counts(counts(rows_from(estimates.approx_funnel_reach)), counts(true))
 
 
-def test_amount_quantiles(spark, sf_dir):
+def test_amount_quantiles(rows_from, sf_dir):
     select = "SELECT decile, list(amount::DOUBLE) AS amounts FROM transactions WHERE read_amount IS NOT NULL GROUP BY 1"
     groups = {row["decile"]: np.sort(row["amounts"]) for row in exact(sf_dir, select)}
-    rows = rows_of(estimates.approx_amount_quantiles(spark, sf_dir))
+    rows = rows_from(estimates.approx_amount_quantiles)
     assert {row["decile"]: row["transactions"] for row in rows} == {key: len(value) for key, value in groups.items()}
     for row in rows:
         count = row["transactions"]
@@ -79,25 +79,24 @@ def test_amount_quantiles(spark, sf_dir):
             assert has_position(groups[row["decile"]], row[name], share * count - slack, share * count + slack)
 
 
-def test_heavy_accounts(spark, sf_dir):
+def test_heavy_accounts(rows_from, sf_dir):
     true = exact(
         sf_dir,
         """SELECT account_num, count(*) AS estimated_rows FROM transactions WHERE account_num IS NOT NULL
            GROUP BY 1 QUALIFY count(*) * 1000 >= sum(count(*)) OVER ()""",
     )
-    assert_same_rows(rows_of(estimates.heavy_accounts(spark, sf_dir)), true)
+    assert_same_rows(rows_from(estimates.heavy_accounts), true)
 
 
-def test_spend_deciles(spark, sf_dir):
-    result = estimates.approx_spend_deciles(spark, sf_dir)
+def test_spend_deciles(rows_from, sf_dir):
     true = exact(
         sf_dir,
         """SELECT account_num, sum(amount)::DOUBLE AS total_spends, max(decile) AS lender_decile
            FROM transactions WHERE account_num IS NOT NULL GROUP BY 1""",
     )
-    assert_same_rows(rows_of(result.drop("spend_decile")), true)
+    assert_same_rows(rows_from(estimates.approx_spend_deciles, without="spend_decile"), true)
     totals, count = np.sort([row["total_spends"] for row in true]), len(true)
-    bands = sorted({(row["total_spends"], row["spend_decile"]) for row in rows_of(result)})
+    bands = sorted({(row["total_spends"], row["spend_decile"]) for row in rows_from(estimates.approx_spend_deciles)})
     assert len(bands) == len(set(totals))
     assert [band for _, band in bands] == sorted(band for _, band in bands)
     for total, band in bands:
@@ -105,18 +104,20 @@ def test_spend_deciles(spark, sf_dir):
         assert has_position(totals, total, (band - 1) * count / 10 - slack, band * count / 10 + slack)
 
 
-def test_propensity_labels_and_splits(spark, sf_dir):
-    result = estimates.booking_propensity(spark, sf_dir)
+def test_propensity_labels_and_splits(rows_from, sf_dir):
     true = exact(
         sf_dir,
-        """SELECT loan_id, min(file_date) AS first_date, (SELECT max(file_date) FROM loan_stage) - min(file_date) AS age,
+        """SELECT loan_id, min(file_date) AS first_date,
+                  (SELECT max(file_date) FROM loan_stage) - min(file_date) AS age,
                   coalesce(min(bookings) - min(file_date) <= 14, false) AS booked
            FROM loan_stage GROUP BY loan_id HAVING coalesce(min(bookings) > min(file_date), true)""",
     )
     for row in true:
-        row |= {"split": "train" if row["age"] >= 28 else "test"} if row["age"] >= 14 else dict(split="score", booked=None)
-    assert_same_rows(rows_of(result.drop("probability")), true)
-    assert all(0 < row["probability"] < 1 for row in rows_of(result))
+        row["split"] = "train" if row["age"] >= 28 else "test"
+        if row["age"] < 14:
+            row |= dict(split="score", booked=None)
+    assert_same_rows(rows_from(estimates.booking_propensity, without="probability"), true)
+    assert all(0 < row["probability"] < 1 for row in rows_from(estimates.booking_propensity))
 
 
 def test_propensity_beats_the_base_rate_on_later_loans(spark, large):
@@ -132,17 +133,17 @@ def test_propensity_beats_the_base_rate_on_later_loans(spark, large):
     assert log_loss(test.probability) < 0.95 * log_loss(loans[loans.split == "train"].booked.mean())
 
 
-def test_known_deciles_and_splits(spark, sf_dir):
-    result = estimates.missing_decile_estimate(spark, sf_dir)
+def test_known_deciles_and_splits(rows_from, sf_dir):
     true = exact(
         sf_dir,
-        """SELECT account_num, first(decile ORDER BY votes DESC, decile) FILTER (decile BETWEEN 1 AND 10) AS known_decile,
+        """SELECT account_num,
+                  first(decile ORDER BY votes DESC, decile) FILTER (decile BETWEEN 1 AND 10) AS known_decile,
                   if(known_decile IS NULL, 'score', if(right(account_num, 1) IN ('0', '1'), 'test', 'train')) AS split
            FROM (SELECT account_num, decile, count(*) AS votes FROM transactions GROUP BY ALL)
            WHERE account_num IS NOT NULL GROUP BY 1""",
     )
-    assert_same_rows(rows_of(result.drop("estimate")), true)
-    assert all(1 <= row["estimate"] <= 10 for row in rows_of(result))
+    assert_same_rows(rows_from(estimates.missing_decile_estimate, without="estimate"), true)
+    assert all(1 <= row["estimate"] <= 10 for row in rows_from(estimates.missing_decile_estimate))
 
 
 def test_decile_estimate_beats_the_median_on_held_out_accounts(spark, large):
@@ -153,13 +154,14 @@ def test_decile_estimate_beats_the_median_on_held_out_accounts(spark, large):
 
 def test_held_out_deciles_do_not_reach_the_model(spark, data_sets):
     transactions = clean_transactions(read_table(spark, data_sets["sample"], "txn_rows"))
-    altered = transactions.withColumn("decile", F.when(F.col("account_num").endswith("0"), 1).otherwise(F.col("decile")))
-    before, after = (models.estimate_deciles(rows).orderBy("account_num").toPandas() for rows in (transactions, altered))
+    altered = F.when(F.col("account_num").endswith("0"), 1).otherwise(F.col("decile"))
+    inputs = transactions, transactions.withColumn("decile", altered)
+    before, after = (models.estimate_deciles(rows).orderBy("account_num").toPandas() for rows in inputs)
     assert np.allclose(before.estimate, after.estimate)
 
 
-def test_segments_are_tight_and_stable(spark, sf_dir):
-    accounts = estimates.spend_segments(spark, sf_dir).orderBy("account_num").toPandas()
+def test_segments_are_tight_and_stable(results, sf_dir):
+    accounts = results(estimates.spend_segments)[sf_dir].sort_by("account_num").to_pandas()
     true = exact(
         sf_dir,
         """SELECT ln(1 + count(*)) AS log_count, ln(1 + avg(abs(amount))) AS log_ticket
@@ -184,8 +186,7 @@ def test_nearly_equal_points_still_fill_the_segments(spark, distinct_points):
     assert sorted(pair.segment for pair in pairs) == list(range(1, distinct_points + 1))
 
 
-def test_forecast_weeks(spark, sf_dir):
-    result = estimates.weekly_spend_forecast(spark, sf_dir)
+def test_forecast_weeks(rows_from, sf_dir):
     true = exact(
         sf_dir,
         f"""SELECT account_num, sum(if(age BETWEEN 7 AND 13, spend, 0))::DOUBLE AS last_week_spend,
@@ -194,8 +195,8 @@ def test_forecast_weeks(spark, sf_dir):
                   FROM snapshot_history GROUP BY account_num, file_date)
             WHERE account_num IS NOT NULL GROUP BY 1 HAVING max(age) >= 7""",
     )
-    assert_same_rows(rows_of(result.drop("forecast")), true)
-    assert all(0 <= row["forecast"] < np.inf for row in rows_of(result))
+    assert_same_rows(rows_from(estimates.weekly_spend_forecast, without="forecast"), true)
+    assert all(0 <= row["forecast"] < np.inf for row in rows_from(estimates.weekly_spend_forecast))
 
 
 def test_forecast_beats_last_week_without_seeing_the_coming_one(spark, large):

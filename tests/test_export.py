@@ -9,11 +9,12 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from lendfeed.plans.profile_export import ExportFailed, ExportOptions, export_profiles, run_profile_export
+from lendfeed.plans.profile_export import ExportFailed, ExportOptions, Scope, export_profiles, run_profile_export
 from lendfeed.schemas import SNAPSHOT
 from lendfeed.sinks.delivery import RetryPolicy
 from lendfeed.sinks.receivers import HEADERS_VARIABLE, URL_VARIABLE, Batch, FolderReceiver, HttpReceiver
 from lendfeed.sources.folder import Folder
+from tests.support.datasets import day
 from tests.support.frames import frame
 
 NO_WAITING = RetryPolicy(wait_seconds=0)
@@ -83,6 +84,23 @@ def test_a_resumed_run_sends_again_what_has_changed(spark, warehouse, folder):
     assert export_profiles(changed, folder, warehouse.export_log, export_id=first.export_id).batches_sent == 1
 
 
+@pytest.mark.parametrize(
+    ("scope", "sent"),
+    [
+        (Scope.ROWS, [(1, 1.0), (1, 2.0), (2, 5.0)]),
+        (Scope.USERS, [(1, 3.0), (2, 5.0)]),
+        (Scope.CHANGES, [(1, 3.0), (3, 0.0)]),
+    ],
+)
+def test_scopes_of_the_daily_export(spark, warehouse, folder, scope, sent):
+    yesterday = [("a", 1, 1.0, 1, 1, day(0)), ("c", 2, 5.0, 1, 1, day(0)), ("d", 3, 7.0, 1, 1, day(0))]
+    today = [("a", 1, 1.0, 1, 1, day(1)), ("b", 1, 2.0, 1, 1, day(1)), ("c", 2, 5.0, 1, 1, day(1))]
+    warehouse.snapshot_history.append(frame(spark, SNAPSHOT, yesterday + today))
+    warehouse.active_snapshot.replace(frame(spark, SNAPSHOT, today))
+    run_profile_export(warehouse, folder, ExportOptions(scope=scope))
+    assert sorted(folder.received(spark).select("identity", "eligible_spend").collect()) == sent
+
+
 def test_only_200_is_accepted_and_tries_wait_for_each_other(spark, warehouse, tmp_path):
     calls = tmp_path / "calls"
 

@@ -9,7 +9,6 @@ from lendfeed.plans.loan_funnel import run_loan_funnel
 from lendfeed.plans.steps import Step
 from lendfeed.queries.sandbox import Sandbox, stopping_after
 from lendfeed.schemas import LOAN_ROWS
-from lendfeed.sources.control import read_watermark, write_watermark
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import day, loan_workbook
@@ -20,12 +19,9 @@ def columns(table, *names):
     return sorted(map(tuple, table.read().select(*names).collect()), key=str)
 
 
-@pytest.mark.parametrize(
-    "stop",
-    [Step.LOAN_STAGE_WRITTEN, Step.FUNNEL_STAGE_WRITTEN, Step.LOAD_RECORDED, Step.FILES_ARCHIVED, Step.FINAL_FUNNEL_WRITTEN],
-)
+@pytest.mark.parametrize("stop", [step for step in Step if step not in (Step.HISTORY_WRITTEN, Step.SNAPSHOT_WRITTEN)])
 def test_loan_job_ends_the_same_wherever_it_was_stopped(inbox, warehouse, stop):
-    write_watermark(warehouse.loan_control, day(0), "earlier")
+    warehouse.loan_control.write(day(0), "earlier")
     inbox.put(f"z_{day(1)}.xlsx", loan_workbook([["app", 1, "Booked", "vip"], [None, 2]], [["app ", 5], [None, 6]]))
     inbox.put(f"a_{day(2)}.xlsx", loan_workbook([["app", 1, "REJECTED"]], [["app", 7], ["app", 7]]))
     inbox.put(f"b_{day(2)}.xlsx", loan_workbook([["app", 1, "approved"]], [["app", 8]]))
@@ -34,7 +30,7 @@ def test_loan_job_ends_the_same_wherever_it_was_stopped(inbox, warehouse, stop):
 
     with stopping_after(stop) as listener:
         run_loan_funnel(inbox.drop, warehouse, listener)
-    assert read_watermark(warehouse.loan_control.read()) == day(0)
+    assert warehouse.loan_control.watermark() == day(0)
     assert run_loan_funnel(inbox.drop, warehouse) == day(2)
 
     stage = [("app_1", day(1), "Booked"), ("app_1", day(2), "approved")]
@@ -42,9 +38,11 @@ def test_loan_job_ends_the_same_wherever_it_was_stopped(inbox, warehouse, stop):
     assert columns(warehouse.final_funnel, "loan_id", "file_date", "booked_status") == stage[1:]
     assert columns(warehouse.funnel_stage, "source", "visits") == [("app", 5), ("app", 7), ("app", 7)]
     assert columns(warehouse.extra_cells, "row_no", "column_name", "cell_text") == [(2, "segment", "vip")]
-    rejects = [(reason, json.loads(cells)) for reason, cells in columns(warehouse.rejected_sheet_rows, "reason", "cells")]
+    logs = warehouse.rejected_customer_lines, warehouse.rejected_funnel_lines
+    rejects = [(reason, json.loads(cells)) for log in logs for reason, cells in columns(log, "reason", "cells")]
     assert rejects == [("no_key", {"customer_id": "2"}), ("no_source", {"visits": "6"})]
-    assert columns(warehouse.loan_control, "last_processed_date", "job") == [(str(day(2)), "loan_funnel")]
+    records = [(str(day(0)), "earlier"), (str(day(2)), "loan_funnel")]
+    assert columns(warehouse.loan_control, "last_processed_date", "job") == records
     assert inbox.waiting() == [f"cut_{day(9)}.xlsx", f"late_{day(0)}.xlsx"]
     assert len(inbox.processed()) == 3
 
@@ -62,7 +60,8 @@ def test_ingest_logs_unusable_rows_as_delivered(spark, warehouse):
     cells.append(dict(row_id=3, file_date=day(1), source="", customer_id=" "))
     usable = loan_extracts.ingest_customer_rows(frame(spark, LOAN_ROWS, cells), warehouse)
     assert [row.loan_id for row in usable.collect()] == ["_"]
-    assert columns(warehouse.rejected_loan_rows, "row_id", "get_otp", "reason") == [(1, "y", "undated"), (2, None, "no_key")]
+    rejects = [(1, "y", "undated"), (2, None, "no_key")]
+    assert columns(warehouse.rejected_loan_rows, "row_id", "get_otp", "reason") == rejects
 
 
 def test_backfill_corrects_the_stage_and_the_final_funnel_once(spark, data_sets):
@@ -74,9 +73,10 @@ def test_backfill_corrects_the_stage_and_the_final_funnel_once(spark, data_sets)
     touched = {row["loan_id"] for row in late}
     rebuilt = plain.gate([], [row for row in stored if row["loan_id"] in touched] + late, "late", "sheet_id")
     expected = [row for row in stored if row["loan_id"] not in touched] + plain.inserted(rebuilt)
+    control = rows_of(box.warehouse.loan_control.read())
 
     assert not loan_extracts.backfill_late_rows(box.read("loan_rows"), box.warehouse).isEmpty()
     assert loan_extracts.backfill_late_rows(box.read("loan_rows"), box.warehouse).isEmpty()
     assert_same_rows(rows_of(box.warehouse.loan_stage.read()), expected)
     assert_same_rows(rows_of(box.warehouse.final_funnel.read()), plain.final_funnel(expected))
-    assert box.warehouse.loan_control.live_folders() == []
+    assert rows_of(box.warehouse.loan_control.read()) == control

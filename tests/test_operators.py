@@ -19,14 +19,16 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import STATUSES, day
 from tests.support.frames import frame
 
-REPORTS = "row_id int, loan_id string, file_date date, sheet_id int, booked_status string, booking_timestamp timestamp_ntz"
+REPORTS = (
+    "row_id int, loan_id string, file_date date, sheet_id int, booked_status string, booking_timestamp timestamp_ntz"
+)
 
 
 def random_reports(rng, count, days):
     times = [None, None, datetime(1, 1, 2), datetime(2025, 3, 1), datetime(9999, 12, 31)]
     return [
-        dict(row_id=row_id, loan_id=str(rng.randrange(1500)), file_date=day(rng.choice(days)), sheet_id=rng.randrange(3))
-        | dict(booked_status=rng.choice(STATUSES), booking_timestamp=rng.choice(times))
+        dict(row_id=row_id, loan_id=str(rng.randrange(1500)), file_date=day(rng.choice(days)))
+        | dict(sheet_id=rng.randrange(3), booked_status=rng.choice(STATUSES), booking_timestamp=rng.choice(times))
         for row_id in range(count)
     ]
 
@@ -94,4 +96,4 @@ def test_contained_sheets_equal_comparing_all_pairs(spark, min_percent):
         for earlier, later in combinations(range(len(sheets)), 2)
         if (shared := len(sheets[earlier] & sheets[later])) * 100 >= min_percent * len(sheets[later])
     ]
-    assert sorted(map(tuple, contained_sheets(lines, min_percent).collect())) == sorted(expected)
+    assert sorted(map(tuple, contained_sheets(lines, ["line"], min_percent).collect())) == sorted(expected)

@@ -6,11 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from lendfeed.queries import exports, loans, snapshots, streams, workbooks
+from lendfeed.queries import audits, exports, loans, snapshots, streams, workbooks
 from lendfeed.schemas import CUSTOMER_CELLS, FUNNEL_CELLS
 from lendfeed.sinks.receivers import URL_VARIABLE
 from tests.support import plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 
 
 def newest_snapshot(sf_dir):
@@ -48,32 +48,32 @@ def batch_sizes(total):
     return {start // 1000 + 1: min(1000, total - start) for start in range(0, total, 1000)}
 
 
-def test_txn_workbook_validation(spark, sf_dir):
-    assert_same_rows(rows_of(workbooks.txn_workbook_validation(spark, sf_dir)), plain.txn_files(sf_dir))
+def test_txn_workbook_validation(rows_from, sf_dir):
+    assert_same_rows(rows_from(workbooks.txn_workbook_validation), plain.txn_files(sf_dir))
 
 
-def test_txn_workbook_scan(spark, sf_dir):
+def test_txn_workbook_scan(rows_from, sf_dir):
     expected = [row | {"amount": float(row["amount"])} for row in plain.transactions(plain.txn_files(sf_dir))]
-    assert_same_rows(rows_of(workbooks.txn_workbook_scan(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(workbooks.txn_workbook_scan), expected)
 
 
-def test_loan_workbook_validation(spark, sf_dir):
-    assert_same_rows(rows_of(workbooks.loan_workbook_validation(spark, sf_dir)), new_loan_files(sf_dir))
+def test_loan_workbook_validation(rows_from, sf_dir):
+    assert_same_rows(rows_from(workbooks.loan_workbook_validation), new_loan_files(sf_dir))
 
 
-def test_customer_sheet_scan(spark, sf_dir):
-    assert_same_rows(rows_of(workbooks.customer_sheet_scan(spark, sf_dir)), plain.customer_rows(new_loan_files(sf_dir)))
+def test_customer_sheet_scan(rows_from, sf_dir):
+    assert_same_rows(rows_from(workbooks.customer_sheet_scan), plain.customer_rows(new_loan_files(sf_dir)))
 
 
-def test_sheet_routing(spark, sf_dir):
+def test_sheet_routing(rows_from, sf_dir):
     expected = [
         dict(path=path, sheet_no=sheet.number, sheet_name=sheet.name, route=sheet.route, data_rows=len(sheet.rows))
         for path, sheet in readable_sheets(sf_dir)
     ]
-    assert_same_rows(rows_of(workbooks.sheet_routing(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(workbooks.sheet_routing), expected)
 
 
-def test_header_mapping(spark, sf_dir):
+def test_header_mapping(rows_from, sf_dir):
     expected = [
         dict(path=path, sheet_no=sheet.number, column_no=place, header=sheet.header[place], column_name=name)
         | {"collides": list(sheet.columns.values()).count(name) > 1}
@@ -81,10 +81,10 @@ def test_header_mapping(spark, sf_dir):
         for place, name in sheet.columns.items()
         if sheet.route != "ignored"
     ]
-    assert_same_rows(rows_of(workbooks.header_mapping(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(workbooks.header_mapping), expected)
 
 
-def test_passthrough_columns(spark, sf_dir):
+def test_passthrough_columns(rows_from, sf_dir):
     expected = [
         place | {"column_name": name, "cell_text": text}
         for route, known in (("customer", CUSTOMER_CELLS), ("funnel", FUNNEL_CELLS))
@@ -92,14 +92,48 @@ def test_passthrough_columns(spark, sf_dir):
         for name, text in cells.items()
         if name not in known and text is not None
     ]
-    assert_same_rows(rows_of(workbooks.passthrough_columns(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(workbooks.passthrough_columns), expected)
 
 
-def test_spend_snapshot_job(spark, sf_dir):
-    assert_same_rows(rows_of(snapshots.spend_snapshot_job(spark, sf_dir)), newest_snapshot(sf_dir))
+def test_header_drift(rows_from, sf_dir):
+    dates = {file["path"]: file["file_date"] for file in plain.loan_files(sf_dir, None)}
+    headers = [
+        dict(route=sheet.route, name=name, sheet=(path, sheet.number), text=sheet.header[place], day=dates[path])
+        for path, sheet in readable_sheets(sf_dir)
+        for place, name in sheet.columns.items()
+        if sheet.route != "ignored"
+    ]
+    expected = [
+        {
+            "route": route,
+            "column_name": name,
+            "first_seen": min((header["day"] for header in seen if header["day"]), default=None),
+            "last_seen": max((header["day"] for header in seen if header["day"]), default=None),
+            "sheets": len({header["sheet"] for header in seen}),
+            "spellings": len({header["text"] for header in seen}),
+            "known": name in (CUSTOMER_CELLS if route == "customer" else FUNNEL_CELLS),
+        }
+        for (route, name), seen in plain.grouped(headers, "route", "name").items()
+    ]
+    assert_same_rows(rows_from(audits.header_drift), expected)
+
+
+def test_txn_name_date_audit(rows_from, sf_dir):
+    expected = []
+    for file in plain.txn_files(sf_dir):
+        arrived_on = file["modification_time"].date()
+        delay = (arrived_on - file["file_date"]).days
+        doubts = {"no_date": file["stated_date"] is None, "after_arrival": delay < 0, "delayed": delay > 2}
+        if file["verdict"] != "not_xlsx" and any(doubts.values()):
+            expected.append(file | {"arrived_on": arrived_on, "doubt": next(filter(doubts.get, doubts))})
+    assert_same_rows(rows_from(audits.txn_name_date_audit), expected)
+
+
+def test_spend_snapshot_job(rows_from, sf_dir):
+    assert_same_rows(rows_from(snapshots.spend_snapshot_job), newest_snapshot(sf_dir))
 
 
-def test_spend_snapshot_restart(spark, sf_dir):
+def test_spend_snapshot_restart(rows_from, sf_dir):
     history = plain.grouped(plain.table(sf_dir, "snapshot_history"), "file_date")
     expected = [
         {
@@ -111,30 +145,30 @@ def test_spend_snapshot_restart(spark, sf_dir):
         }
         for (file_date,), rows in (history | plain.grouped(newest_snapshot(sf_dir), "file_date")).items()
     ]
-    assert_same_rows(rows_of(snapshots.spend_snapshot_restart(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(snapshots.spend_snapshot_restart), expected)
 
 
-def test_spend_backlog_job(spark, sf_dir):
+def test_spend_backlog_job(rows_from, sf_dir):
     expected = plain.snapshots(sf_dir, plain.txn_files(sf_dir))
-    assert_same_rows(rows_of(snapshots.spend_backlog_job(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(snapshots.spend_backlog_job), expected)
 
 
-def test_stream_txn_workbooks(spark, sf_dir):
-    assert_same_rows(rows_of(streams.stream_txn_workbooks(spark, sf_dir)), plain.rollups(plain.txn_files(sf_dir)))
+def test_stream_txn_workbooks(rows_from, sf_dir):
+    assert_same_rows(rows_from(streams.stream_txn_workbooks), plain.rollups(plain.txn_files(sf_dir)))
 
 
 @pytest.mark.parametrize("query", [loans.loan_funnel_job, streams.stream_loan_workbooks])
-def test_final_funnel_from_workbooks(spark, sf_dir, query):
+def test_final_funnel_from_workbooks(rows_from, sf_dir, query):
     stage = plain.loaded_stage(plain.table(sf_dir, "loan_stage"), new_loan_files(sf_dir))
-    assert_same_rows(rows_of(query(spark, sf_dir)), plain.final_funnel(stage))
+    assert_same_rows(rows_from(query), plain.final_funnel(stage))
 
 
-def test_loan_funnel_first_run(spark, sf_dir):
+def test_loan_funnel_first_run(rows_from, sf_dir):
     expected = plain.loaded_stage([], plain.loan_files(sf_dir, None))
-    assert_same_rows(rows_of(loans.loan_funnel_first_run(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(loans.loan_funnel_first_run), expected)
 
 
-def test_loan_funnel_restart(spark, sf_dir):
+def test_loan_funnel_restart(rows_from, sf_dir):
     files = new_loan_files(sf_dir)
     customers = plain.grouped(plain.loaded_stage(plain.table(sf_dir, "loan_stage"), files), "file_date")
     figures = plain.grouped(plain.loaded_funnel_stage(plain.table(sf_dir, "funnel_stage"), files), "file_date")
@@ -149,20 +183,21 @@ def test_loan_funnel_restart(spark, sf_dir):
         }
         for key in customers | figures
     ]
-    assert_same_rows(rows_of(loans.loan_funnel_restart(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(loans.loan_funnel_restart), expected)
 
 
-def test_funnel_sheet_load(spark, sf_dir):
+def test_funnel_sheet_load(rows_from, sf_dir):
     expected = plain.loaded_funnel_stage(plain.table(sf_dir, "funnel_stage"), new_loan_files(sf_dir))
-    assert_same_rows(rows_of(loans.funnel_sheet_load(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(loans.funnel_sheet_load), expected)
 
 
-def test_late_sheet_backfill(spark, sf_dir):
+def test_late_sheet_backfill(rows_from, sf_dir):
     watermark = plain.watermark(sf_dir)
     rows = [plain.stage_row(row, row["file_date"]) for row in plain.table(sf_dir, "loan_rows")]
     late = [row | {"late": True} for row in rows if row["file_date"] and row["file_date"] <= watermark]
     touched = {row["loan_id"] for row in late}
-    stored = [row | dict(late=False, sheet_id=0) for row in plain.table(sf_dir, "loan_stage") if row["loan_id"] in touched]
+    stage = plain.table(sf_dir, "loan_stage")
+    stored = [row | dict(late=False, sheet_id=0) for row in stage if row["loan_id"] in touched]
     before = plain.grouped(stored, "loan_id", "file_date")
     after = plain.grouped(plain.inserted(plain.gate([], stored + late, "late", "sheet_id")), "loan_id", "file_date")
     expected = [
@@ -170,31 +205,30 @@ def test_late_sheet_backfill(spark, sf_dir):
         for key in before | after
         if len(before[key]) != len(after[key])
     ]
-    assert_same_rows(rows_of(loans.late_sheet_backfill(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(loans.late_sheet_backfill), expected)
 
 
-def test_profile_export_job(spark, sf_dir):
-    delivered = exports.profile_export_job(spark, sf_dir)
+def test_profile_export_job(rows_from, sf_dir):
     due = [profile(row) for row in plain.table(sf_dir, "active_snapshot")]
-    assert_same_rows(rows_of(delivered.drop("batch_no")), due)
-    assert Counter(row["batch_no"] for row in rows_of(delivered)) == batch_sizes(len(due))
+    assert_same_rows(rows_from(exports.profile_export_job, without="batch_no"), due)
+    assert Counter(row["batch_no"] for row in rows_from(exports.profile_export_job)) == batch_sizes(len(due))
 
 
-def test_profile_export_restart(spark, sf_dir):
+def test_profile_export_restart(rows_from, sf_dir):
     due = [profile(row) for row in plain.table(sf_dir, "active_snapshot")]
     copies = plain.grouped(due, "identity", "eligible_spend", "eligible_txns", "prop_decile").values()
-    result = exports.profile_export_restart(spark, sf_dir)
-    assert_same_rows(rows_of(result.drop("times_received")), [rows[0] | {"snapshot_rows": len(rows)} for rows in copies])
-    assert result.where("times_received < snapshot_rows").isEmpty()
+    expected = [rows[0] | {"snapshot_rows": len(rows)} for rows in copies]
+    assert_same_rows(rows_from(exports.profile_export_restart, without="times_received"), expected)
+    assert all(row["times_received"] >= row["snapshot_rows"] for row in rows_from(exports.profile_export_restart))
 
 
-def test_snapshot_to_profiles_job(spark, sf_dir):
+def test_snapshot_to_profiles_job(rows_from, sf_dir):
     expected = [profile(row) for row in newest_snapshot(sf_dir)]
-    assert_same_rows(rows_of(exports.snapshot_to_profiles_job(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(exports.snapshot_to_profiles_job), expected)
 
 
-def test_upload_without_an_endpoint_says_that_nothing_was_sent(spark, sf_dir, monkeypatch):
+def test_upload_without_an_endpoint_says_that_nothing_was_sent(rows_from, sf_dir, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     sizes = batch_sizes(len(plain.table(sf_dir, "active_snapshot")))
     expected = [dict(batch_no=number, profiles=size, tries=0, status="not_sent") for number, size in sizes.items()]
-    assert_same_rows(rows_of(exports.profile_upload_remote(spark, sf_dir)), expected)
+    assert_same_rows(rows_from(exports.profile_upload_remote), expected)

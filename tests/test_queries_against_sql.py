@@ -8,7 +8,7 @@ from tests.support.compare import assert_same_rows, run_sql
 
 
 def _cases():
-    for area in ("snapshots", "exports", "loans", "spend_reports", "loan_reports", "streams"):
+    for area in ("snapshots", "exports", "loans", "spend_reports", "loan_reports", "audits", "streams"):
         queries, statements = (import_module(f"lendfeed.queries.{area}{suffix}") for suffix in ("", "_sql"))
         for name, query in vars(queries).items():
             if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
@@ -16,7 +16,7 @@ def _cases():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_equals_its_sql(spark, sf_dir, query, sql):
-    actual, expected = query(spark, sf_dir).toArrow(), run_sql(sql, sf_dir)
+def test_query_equals_its_sql(results, sf_dir, query, sql):
+    actual, expected = results(query)[sf_dir], run_sql(sql, sf_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

@@ -4,14 +4,14 @@ import random
 from datetime import date, datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lendfeed.schemas import LOAN_CONTROL
-from lendfeed.sources.control import DamagedControlRecord, read_watermark, write_watermark
+from lendfeed.sources.control import DamagedControlRecord
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.folder import Folder
 from lendfeed.sources.scratch import Scratch
+from lendfeed.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
 from tests.support.frames import frame
 from tests.support.xlsx import workbook
@@ -59,18 +59,22 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
 
 def test_watermark_is_absent_until_it_is_written(warehouse):
     control = warehouse.loan_control
-    assert read_watermark(control.read()) is None
-    write_watermark(control, date(2025, 3, 1), "a job")
-    write_watermark(control, date(2025, 3, 2), "a job")
-    assert read_watermark(control.read()) == date(2025, 3, 2)
-    assert control.read().count() == 1
+    assert control.watermark() is None
+    control.write(date(2025, 3, 1), "a job")
+    control.write(date(2025, 3, 2), "a job")
+    assert control.watermark() == date(2025, 3, 2)
+    assert control.read().count() == 2
 
 
-def test_damaged_control_records_are_errors(spark, warehouse, tmp_path):
+def test_a_control_record_that_spark_wrote_elsewhere_can_be_used_as_it_is(spark, tmp_path):
+    frame(spark, LOAN_CONTROL, [("2025-03-01", "2025-03-02T06:00:00", "a job")]).write.json(str(tmp_path / "old.json"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), loan_control=str(tmp_path / "old.json"))
+    assert warehouse.loan_control.watermark() == date(2025, 3, 1)
+
+
+# Made-up corrupt records.
+@pytest.mark.parametrize("content", [b'{"job": "a job"}', b'{"last_processed_date": "2025-', b"no JSON at all", b""])
+def test_damaged_control_records_are_errors(warehouse, content):
+    warehouse.loan_control.folder.write("record.json", content)
     with pytest.raises(DamagedControlRecord):
-        read_watermark(frame(spark, LOAN_CONTROL, [{"job": "a job"}]))
-    # A made-up corrupt file.
-    (tmp_path / "control.parquet").write_bytes(b"not parquet at all")
-    warehouse.loan_control.adopt(str(tmp_path / "control.parquet"))
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        read_watermark(warehouse.loan_control.read())
+        warehouse.loan_control.watermark()

@@ -1,11 +1,12 @@
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendfeed.sources.folder import Folder
-from lendfeed.sources.tables import CurrentTable, DatedTable, LogTable
+from lendfeed.sources.tables import DatedTable, KeyedTable, Table
 from lendfeed.sources.warehouse import Warehouse
 from tests.support.frames import frame
 
@@ -28,7 +29,7 @@ def content(rows):
     return sorted(map(tuple, rows.collect()))
 
 
-@pytest.mark.parametrize("kind", [LogTable, DatedTable, CurrentTable])
+@pytest.mark.parametrize("kind", [Table, DatedTable, partial(KeyedTable, key="id")])
 def test_an_absent_table_is_empty_and_has_its_schema(table, kind):
     absent = table(kind)
     assert not absent.exists()
@@ -37,7 +38,7 @@ def test_an_absent_table_is_empty_and_has_its_schema(table, kind):
 
 
 def test_columns_match_by_name_and_extra_ones_stay_as_an_audit_trail(table, rows):
-    log = table(LogTable)
+    log = table(Table)
     written = log.append(rows((1, MON)).select(F.lit("x").alias("note"), "file_date", "id"))
     assert content(written) == content(log.audit_trail("note string")) == [(1, MON, "x")]
     assert content(log.read()) == [(1, MON)]
@@ -65,23 +66,35 @@ def test_replacing_dates_leaves_other_dates_and_adopted_files_alone(table, rows,
 
 
 def test_a_write_that_fails_or_is_not_marked_done_leaves_the_table_whole(table, rows, spark, tmp_path):
-    current = table(CurrentTable)
+    current = table(Table)
     current.replace(rows((1, MON)))
     with pytest.raises(Exception, match="made-up failure"):
         current.replace(spark.range(4).withColumn("file_date", F.raise_error("made-up failure")))
-    rows((9, WED)).write.parquet(str(tmp_path / "my table" / "write=000007-replace"))
+    rows((9, WED)).write.parquet(str(tmp_path / "my table" / "write=000007-whole"))
     assert content(current.read()) == [(1, MON)]
     current.replace(current.read().withColumn("id", F.col("id") + 1))
     assert content(current.read()) == [(2, MON)]
 
 
 def test_upserts_replace_by_key_and_are_folded_in_from_time_to_time(table, rows):
-    current = table(CurrentTable, key="id")
+    current = table(KeyedTable, key="id")
     current.replace(rows((-1, MON), (0, MON)))
     for number in range(11):
         current.upsert(rows((number, TUE), (number + 1, WED)))
     assert content(current.read()) == [(-1, MON), *[(number, TUE) for number in range(11)], (11, WED)]
-    assert len(current.live_folders()) <= CurrentTable.MAX_PENDING_UPSERTS
+    assert len(current.live_folders()) <= KeyedTable.MAX_PENDING_UPSERTS
+
+
+def test_a_compacted_table_no_longer_needs_what_it_adopted(table, rows, spark):
+    frame(spark, "file_date string, ID long", [(str(MON), 1), (str(TUE), 2)]).createOrReplaceTempView("legacy")
+    dated = table(DatedTable)
+    dated.adopt("legacy")
+    dated.replace_dates(rows((3, TUE)), label="batch.1")
+    dated.compact()
+    spark.catalog.dropTempView("legacy")
+    dated.replace_dates(rows((4, TUE)), label="batch.1")
+    assert content(dated.read()) == [(1, MON), (3, TUE)]
+    assert {name.partition("/")[0] for name in dated.live_folders()} == {"write=000002-whole"}
 
 
 def test_a_folder_with_other_data_is_not_mistaken_for_an_empty_table(table, rows, tmp_path):
