@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendfeed.functions.numbers import or_zero
 from lendfeed.functions.text import strip, without_leading_zeros
-from lendfeed.operators.components import MAX_EDGES_IN_ONE_TASK, connected_components
+from lendfeed.operators.components import EDGES_PER_TASK, connected_components
 from lendfeed.operators.joins import join_lookup
 from lendfeed.operators.transactions import roll_up_accounts
 from lendfeed.sources.scratch import materialize
@@ -60,20 +60,28 @@ def spend_reconciliation(transactions: DataFrame, account_map: DataFrame) -> Dat
 def audit_account_map(account_map: DataFrame) -> DataFrame:
     """The pairs of account and user that are incomplete, padded, repeated, or not one to one."""
     pairs = account_map.groupBy("account_num", "user_id").agg(F.count("*").alias("copies"))
-    users = pairs.groupBy("account_num").agg(F.count("user_id").alias("users_of_account"))
-    accounts = pairs.groupBy("user_id").agg(F.count("account_num").alias("accounts_of_user"))
-    audited = join_lookup(join_lookup(pairs, users, ["account_num"]), accounts, ["user_id"]).select(
-        *pairs.columns,
-        or_zero("users_of_account").alias("users_of_account"),
-        or_zero("accounts_of_user").alias("accounts_of_user"),
-        (~F.trim("account_num").eqNullSafe(F.col("account_num"))).alias("padded"),
-    )
+
+    def partners(key: str, partner: str, name: str) -> DataFrame:
+        """Only for keys with several pairs, which keeps this a small part of the map."""
+        counts = pairs.groupBy(key).agg(F.count(partner).alias(name), F.count("*").alias("pairs"))
+        return counts.where(F.col("pairs") > 1).drop("pairs")
+
+    audited = join_lookup(pairs, partners("account_num", "user_id", "users_of_account"), ["account_num"])
+    audited = join_lookup(audited, partners("user_id", "account_num", "accounts_of_user"), ["user_id"])
     incomplete = F.col("account_num").isNull() | F.col("user_id").isNull()
+    own_partners = (~incomplete).cast("long")
+    audited = audited.withColumns(
+        {
+            "users_of_account": F.coalesce("users_of_account", own_partners),
+            "accounts_of_user": F.coalesce("accounts_of_user", own_partners),
+            "padded": ~F.trim("account_num").eqNullSafe(F.col("account_num")),
+        }
+    )
     repeated = F.greatest("copies", "users_of_account", "accounts_of_user") > 1
     return audited.where(incomplete | repeated | F.col("padded"))
 
 
-def linked_account_groups(account_map: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def linked_account_groups(account_map: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each account with its household: all accounts that shared users link to it, over any number of steps.
 
     A user's accounts first gather around that user's least account, their hub. Only an account that several users
@@ -81,6 +89,7 @@ def linked_account_groups(account_map: DataFrame, max_edges_in_one_task: int = M
     """
     holdings = account_map.where(F.col("account_num").isNotNull())
     hubs = holdings.dropna().groupBy("user_id").agg(F.min("account_num").alias("hub"))
+    # Each user is counted once, at their hub.
     spokes = materialize(
         join_lookup(holdings.distinct(), hubs, ["user_id"])
         .groupBy("account_num", F.coalesce("hub", "account_num").alias("hub"))
@@ -88,7 +97,7 @@ def linked_account_groups(account_map: DataFrame, max_edges_in_one_task: int = M
     )
     accounts = spokes.groupBy("account_num").agg(F.min("hub").alias("node"), F.sum("users").alias("users"))
     links = join_lookup(spokes, accounts.drop("users"), ["account_num"]).where(F.col("node") != F.col("hub"))
-    components = connected_components(links.select("node", "hub").toDF("a", "b"), max_edges_in_one_task)
+    components = connected_components(links.select("node", "hub").toDF("a", "b"), edges_per_task)
 
     members = join_lookup(accounts, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
     groups = members.groupBy("component").agg(

@@ -12,6 +12,7 @@ from lendfeed.operators.gate import APPROVED, BOOKED, latest_report, status
 from lendfeed.operators.joins import join_lookup
 from lendfeed.operators.profiles import user_profiles
 from lendfeed.schemas import MONEY
+from lendfeed.sources.scratch import materialize
 
 # The groups of a cube over source and week, in the order of their grouping ids.
 _LEVELS = ("source_week", "source", "week", "all")
@@ -44,13 +45,11 @@ def identified_customers(stage: DataFrame) -> DataFrame:
 
 def source_attribution(stage: DataFrame) -> DataFrame:
     """Per source, its credit for customers' first bookings: as first touch, as last touch, and in equal shares."""
-    contacts = (
-        identified_customers(stage)
-        .groupBy("customer_id", "source")
-        .agg(F.min("file_date").alias("touch_date"), F.min("bookings").alias("bookings"))
-    )
-    booked = contacts.groupBy("customer_id").agg(F.min("bookings").alias("booking_date"))
-    touches = (
+    customers = identified_customers(stage)
+    contacts = customers.groupBy("customer_id", "source").agg(F.min("file_date").alias("touch_date"))
+    bookings = customers.where(F.col("bookings").isNotNull())
+    booked = bookings.groupBy("customer_id").agg(F.min("bookings").alias("booking_date"))
+    touches = materialize(
         join_lookup(contacts, booked, ["customer_id"], "inner")
         .where(F.col("touch_date") <= F.col("booking_date"))
         .select("customer_id", "source", F.struct("touch_date", "source").alias("touch"))

@@ -135,14 +135,15 @@ def _stays(stage: DataFrame) -> DataFrame:
 
     A loan has at most eleven stays, however long it lives, so reports by day need no row per loan and day.
     """
-    born = F.col("first_date")
-    dates = [F.when(F.col(name) < born, born).otherwise(F.col(name)).alias(name) for name in STAGES]
-    at_or_past = F.array(born, *[_earliest([F.col(name) for name in STAGES[start:]]) for start in range(len(STAGES))])
+    first_date = F.col("first_date")
+    dates = [F.col(name) for name in STAGES]
+    # For each position, the first day on which the loan was there or further; null if it never got that far.
+    got_that_far = F.array(first_date, *[_earliest(dates[start:]) for start in range(len(STAGES))])
+    at_or_past = F.transform(got_that_far, lambda day: F.when(day < first_date, first_date).otherwise(day))
     return (
         journeys(stage)
-        .select("source", "first_date", *dates)
         .select("source", at_or_past.alias("at_or_past"))
-        .select("*", F.posexplode("at_or_past").alias("stage_no", "since"))
+        .select("*", F.posexplode_outer("at_or_past").alias("stage_no", "since"))
         .withColumn("until", F.get("at_or_past", F.col("stage_no") + 1))
         .where(~F.col("since").eqNullSafe(F.col("until")))
         .withColumn("next_stage_no", POSITIONS - F.array_position(F.reverse("at_or_past"), F.col("until")))
@@ -151,7 +152,10 @@ def _stays(stage: DataFrame) -> DataFrame:
 
 
 def daily_position(stage: DataFrame) -> DataFrame:
-    """Per calendar day and position: the loans that sat there, and those of them that had just arrived."""
+    """Per calendar day and position: the loans that sat there, and those of them that had just arrived.
+
+    Each stay counts once where it begins and once where it ends, and a running total over the days gives the rest.
+    """
 
     def event(day: str, entered: int, left: int) -> Column:
         return F.struct(F.col(day).alias("as_of_date"), F.lit(entered).alias("entered"), F.lit(left).alias("left"))
@@ -174,7 +178,10 @@ def daily_position(stage: DataFrame) -> DataFrame:
 
 
 def booking_chances(stage: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """Per source and position, the chance to be booked after ``horizon_days``, by a Markov chain of daily moves."""
+    """Per source and position, the chance to be booked after ``horizon_days``, by a Markov chain of daily moves.
+
+    Spark counts the moves. What is left for NumPy is the power of one 11 by 11 matrix per source.
+    """
     today = F.col("today")
     target = F.when(F.col("until") <= today, F.col("next_stage_no")).otherwise(F.col("stage_no"))
     chains = (

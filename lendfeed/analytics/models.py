@@ -24,6 +24,11 @@ _RIDGE = 1e-3
 # A source's booking rate is pulled toward the overall rate with the weight of this many loans.
 _SOURCE_PRIOR_LOANS = 30
 
+# Logarithms of counts and amounts fill a grid of a few million cells at most, however many accounts there are.
+_GRID_PARTITIONS = 4
+
+Point = tuple[float, ...]
+
 
 def _vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*[feature.cast("double") for feature in features])).alias("features")
@@ -78,6 +83,7 @@ def booking_propensity(stage: DataFrame, horizon_days: int = 14) -> DataFrame:
 
 
 def _first_reports(stage: DataFrame, horizon_days: int) -> DataFrame:
+    """One row per loan that was unbooked at first: its split and outcome, and the furthest row of its first date."""
     position = F.greatest(F.lit(0), *[F.when(F.col(name).isNotNull(), no) for no, name in enumerate(STAGES, 1)])
     furthest_first = F.struct(
         "file_date",
@@ -147,20 +153,14 @@ def spend_segments(transactions: DataFrame, segments: int = 5, grid: float = 0.0
     centres = _cluster_centres(accounts, axes, segments, grid)
     if not centres:
         return accounts.withColumn("segment", F.lit(1))
-    while True:
-        assigned = accounts.withColumn("nearest", _nearest(axes, centres))
-        by_distance = F.struct("nearest.distance", *axes)
-        used, farthest = assigned.agg(F.collect_set("nearest.segment"), F.max(by_distance)).first()
-        if len(used) == segments or farthest.distance == 0:
-            return assigned.select(*accounts.columns, "nearest.segment")
-        # With few distinct points a segment can stay empty. The account that is served worst then founds a new one.
-        centres = sorted([*(centres[segment - 1] for segment in used), tuple(farthest[1:])])
+    centres = _fill_empty_segments(accounts, axes, centres, segments)
+    return accounts.withColumn("segment", _nearest(axes, centres)["segment"])
 
 
-def _cluster_centres(points: DataFrame, axes: Sequence[str], count: int, grid: float) -> list[tuple[float, ...]]:
+def _cluster_centres(points: DataFrame, axes: Sequence[str], count: int, grid: float) -> list[Point]:
     cells = points.groupBy(*[(F.round(F.col(axis) / grid) * grid).alias(axis) for axis in axes]).count()
-    # Logarithms of counts and amounts bound the grid. In a fixed order its cells give the same start on every run.
-    cells = materialize(cells.repartition(1).sortWithinPartitions(*axes))
+    # In a fixed order the cells give the same start, and so the same segments, on every run.
+    cells = cells.repartition(_GRID_PARTITIONS, *axes).sortWithinPartitions(*axes)
     centres = cells.select(*axes).take(count + 1)
     if len(centres) > count:
         weighted = cells.select(_vector([F.col(axis) for axis in axes]), "count")
@@ -168,8 +168,19 @@ def _cluster_centres(points: DataFrame, axes: Sequence[str], count: int, grid: f
     return sorted(tuple(map(float, centre)) for centre in centres)
 
 
-def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    def distance(centre: Sequence[float]) -> Column:
+def _fill_empty_segments(points: DataFrame, axes: Sequence[str], centres: list[Point], count: int) -> list[Point]:
+    """With few distinct points a centre can be nearest to none. The point that is served worst then takes its place."""
+    while True:
+        assigned = points.withColumn("nearest", _nearest(axes, centres))
+        by_distance = F.struct("nearest.distance", *axes)
+        used, farthest = assigned.agg(F.collect_set("nearest.segment"), F.max(by_distance)).first()
+        if len(used) == count or farthest.distance == 0:
+            return centres
+        centres = sorted([*(centres[segment - 1] for segment in used), tuple(farthest[1:])])
+
+
+def _nearest(axes: Sequence[str], centres: Sequence[Point]) -> Column:
+    def distance(centre: Point) -> Column:
         return F.hypot(*[F.col(axis) - value for axis, value in zip(axes, centre)])
 
     options = [F.struct(distance(c).alias("distance"), F.lit(no).alias("segment")) for no, c in enumerate(centres, 1)]

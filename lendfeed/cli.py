@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendfeed import schemas
 from lendfeed.analytics.catalog import REPORTS
 from lendfeed.operators.workbooks import MAX_TXN_WORKBOOK_BYTES
-from lendfeed.plans import loan_extracts, loan_funnel, profile_export, spend_snapshot
+from lendfeed.plans import loan_backfill, loan_funnel, profile_export, spend_snapshot
 from lendfeed.queries import (
     audits,
     estimates,
@@ -74,12 +74,11 @@ class Run:
 
     def loan_funnel(self) -> None:
         """Load the new loan workbooks, rebuild the final funnel and advance the watermark."""
-        loan_funnel.run_loan_funnel(self._drop_folder(), self._warehouse())
+        loan_funnel.run_loan_funnel(self._drop_folder(), self._warehouse(), incremental=self.args.incremental)
 
     def loan_backfill(self) -> None:
-        """Bring in extracted customer rows that are dated at or before the watermark, and show what changed."""
-        cells = read_external(self.spark, self.args.rows, schemas.LOAN_ROWS)
-        self._output(loan_extracts.backfill_late_rows(cells, self._warehouse()))
+        """Load the loan workbooks that are dated at or before the watermark, and show what that changed."""
+        self._output(loan_backfill.backfill_late_workbooks(self._drop_folder(), self._warehouse()))
 
     def watch_spend(self) -> None:
         """Keep the metrics per account and day current as transaction workbooks arrive."""
@@ -186,8 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     command(Run.repair_history, tables)
     command(Run.export_profiles, tables, export).add_argument("--resume", metavar="EXPORT_ID", help="send what is left")
     command(Run.snapshot_and_export, drop, spend, tables, export)
-    command(Run.loan_funnel, drop, tables)
-    command(Run.loan_backfill, tables, output).add_argument("rows", help="a Parquet path or catalog table")
+    funnel = command(Run.loan_funnel, drop, tables)
+    funnel.add_argument("--incremental", action="store_true", help="update the final funnel instead of rebuilding it")
+    command(Run.loan_backfill, drop, tables, output)
     command(Run.watch_spend, drop, tables, watch)
     command(Run.watch_loans, drop, tables, watch)
     adopt = command(Run.adopt, tables)

@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+import math
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -10,54 +12,65 @@ from pyspark.sql import functions as F
 from lendfeed.operators.joins import join_lookup
 from lendfeed.sources.scratch import Scratch, materialize
 
-MAX_EDGES_IN_ONE_TASK = 200_000
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For edges (a, b) between different nodes: each ``node``, with one node of its ``component`` as the label.
 
-    Each pass merges every node into the neighbour with the least hash, which is expected to remove at least a quarter
-    of them, so a chain of any length needs a logarithmic number of ever smaller passes. What is left once the count of
-    edges is below the bound is finished in one task.
+    A pass deals the edges out to tasks in equal parts, whatever their nodes, and merges every node into the one with
+    the least hash that any task can reach from it. That is expected to remove at least a quarter of the nodes, so a
+    chain of any length needs a logarithmic number of ever smaller passes. Each pass is stored before the next.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep(edges)
-        merges = []
+        passes = []
         for seed in count():
-            if edges.count() <= max_edges_in_one_task:
+            edges = scratch.keep(edges)
+            tasks = max(1, math.ceil(edges.count() / edges_per_task))
+            labels = _choose_merges(edges.repartitionByRange(tasks, "a", "b"), seed)
+            if tasks == 1:
                 break
-            merges.append(scratch.keep(_choose_merges(edges, seed)))
-            edges = scratch.keep(_contract(edges, merges[-1]))
+            passes.append(scratch.keep(labels))
+            edges = _contract(edges, passes[-1])
 
-        node_type = edges.schema["a"].dataType.simpleString()
-        labels = edges.groupBy().applyInPandas(_label_remainder, f"node {node_type}, component {node_type}")
-        for merge in reversed(merges):
-            followed = join_lookup(merge, labels.withColumnRenamed("node", "into"), ["into"])
+        # From the last pass back, a node takes the label of the node that it was merged into, if that had edges left.
+        for merges in reversed(passes):
+            followed = join_lookup(merges.toDF("node", "into"), labels.toDF("into", "component"), ["into"])
             labels = followed.select("node", F.coalesce("component", "into").alias("component"))
         return materialize(labels)
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the node it merges ``into``: the first by hash among itself and its neighbours."""
-    first_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"])
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("into"))
+    """Each node with the ``component`` that it merges into in this pass."""
+    node_type = edges.schema["a"].dataType.simpleString()
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    offers = hashed.mapInPandas(_local_components, f"node {node_type}, hash long, root {node_type}")
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "root"))["root"].alias("component"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in "ab":
-        moved = join_lookup(edges, merges.withColumnRenamed("node", end), [end])
-        edges = moved.withColumn(end, F.col("into")).drop("into")
-    remaining = edges.where(F.col("a") != F.col("b"))
-    return remaining.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
+def _local_components(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For one task's edges: each node with the node of least hash that these edges connect it to."""
+    frames = list(frames)
+    if not frames:
+        return
+    edges = pd.concat(frames)
+    ends = pd.DataFrame({"node": np.append(edges.a, edges.b), "hash": np.append(edges.a_hash, edges.b_hash)})
+    nodes = ends.drop_duplicates("node").sort_values("hash", ignore_index=True)
+    a, b = np.split(pd.Index(nodes.node).get_indexer(ends.node), 2)
 
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges.a, edges.b]))
-    a, b = np.split(codes, 2)
+    # Union-find on whole arrays: hook the greater root of each edge under the lesser one, then flatten the trees.
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    yield nodes.assign(hash=nodes.hash.to_numpy()[root], root=nodes.node.to_numpy()[root])
+
+
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges that are left between the merged nodes."""
+    for end in ("a", "b"):
+        moved = join_lookup(edges, merges.withColumnRenamed("node", end), [end])
+        edges = moved.withColumn(end, F.col("component")).drop("component")
+    remaining = edges.where(F.col("a") != F.col("b"))
+    return remaining.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -100,6 +100,11 @@ def loan_rules(watermark: date | None) -> FeedRules:
     )
 
 
+def sheet_order() -> Column:
+    """Within a date, the sheets of loan workbooks count by path and then by tab."""
+    return F.struct("path", "sheet_no")
+
+
 def _by_route(names: dict[str, Sequence[str]]) -> Column:
     return F.coalesce(*[F.when(F.col("route") == route, text_array(names[route])) for route in names])
 

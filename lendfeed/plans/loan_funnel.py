@@ -30,30 +30,37 @@ logger = logging.getLogger(__name__)
 
 JOB_NAME = "loan_funnel"
 
-# Within a date, sheets are applied by path and then by tab.
-_SHEET = ("path", "sheet_no")
 
+def run_loan_funnel(
+    drop: DropFolder, warehouse: Warehouse, on_step: StepListener = log_step, incremental: bool = False
+) -> date | None:
+    """Load every sound workbook dated after the watermark, rebuild the final funnel, and return the new watermark.
 
-def run_loan_funnel(drop: DropFolder, warehouse: Warehouse, on_step: StepListener = log_step) -> date | None:
-    """Load every sound workbook dated after the watermark, rebuild the final funnel, and return the new watermark."""
+    ``incremental`` spares a large stage the rebuild, and upserts only the loans with rows after the old watermark.
+    That gives the same table unless something else has put older rows into the stage without updating it.
+    """
     watermark = warehouse.loan_control.watermark()
     logs = warehouse.loan_files
 
-    def rebuild(_: DataFrame | None = None) -> None:
-        rebuild_final_funnel(warehouse)
+    def refresh() -> None:
+        if incremental and warehouse.final_funnel.exists():
+            # Not just the rows that this run inserted: a stopped run may have stored others.
+            upsert_final_funnel(warehouse.loan_stage.read().where(~loan_rows.is_late(watermark)), warehouse)
+        else:
+            rebuild_final_funnel(warehouse)
         on_step(Step.FINAL_FUNNEL_WRITTEN)
 
     with Scratch(drop.spark) as scratch:
         intake = take_in(drop, drop.files(), workbooks.loan_rules(watermark), logs.checked, scratch)
         # On a first run even an empty load goes ahead, because it creates the tables.
         if intake.dates or not (warehouse.loan_stage.exists() and warehouse.funnel_stage.exists()):
-            load_workbooks(intake, warehouse, rebuild, on_step=on_step)
+            load_workbooks(intake, warehouse, lambda inserted: refresh(), on_step=on_step)
             loaded = logs.loaded.append(intake.accepted)
             on_step(Step.LOAD_RECORDED)
             drop.archive(loaded)
             on_step(Step.FILES_ARCHIVED)
         else:
-            rebuild()
+            refresh()
 
     last_loaded = logs.loaded.read().agg(F.max("file_date")).first()[0]
     if last_loaded and (watermark is None or last_loaded > watermark):
@@ -84,11 +91,8 @@ def load_workbooks(
         load_funnel_sheets(intake, warehouse, label)
         on_step(Step.FUNNEL_STAGE_WRITTEN)
 
-    def unknown_columns() -> None:
-        _log_once(warehouse.extra_cells, workbooks.extra_cells(intake.blocks), intake.dates)
-
     logger.info("loading %d rows of %d dates", intake.data_rows, len(intake.dates))
-    in_parallel(warehouse.spark, customers, figures, unknown_columns)
+    in_parallel(warehouse.spark, customers, figures, lambda: keep_extra_cells(intake, warehouse))
 
 
 def load_customer_sheets(intake: Intake, warehouse: Warehouse, label: str | None = None) -> DataFrame:
@@ -98,7 +102,7 @@ def load_customer_sheets(intake: Intake, warehouse: Warehouse, label: str | None
     def insert() -> DataFrame:
         rows = loan_rows.usable_stage_rows(cells)
         stored = narrow_to_keys(stage.read(), rows, "loan_id", intake.data_rows)
-        return stage.append(admitted_rows(rows, stored, F.struct(*_SHEET)), label)
+        return stage.append(admitted_rows(rows, stored, workbooks.sheet_order()), label)
 
     def reject() -> None:
         rejects = _with_cells_as_json(loan_rows.rejected_customer_rows(cells), CUSTOMER_CELLS)
@@ -114,7 +118,7 @@ def load_funnel_sheets(intake: Intake, warehouse: Warehouse, label: str | None =
     def insert() -> DataFrame:
         rows = loan_rows.to_funnel_figures(loan_rows.usable_funnel_rows(cells))
         stored = stage.read().where(is_one_of("file_date", intake.dates))
-        return stage.append(rows_to_insert(rows, stored, "source", F.struct(*_SHEET)), label)
+        return stage.append(rows_to_insert(rows, stored, "source", workbooks.sheet_order()), label)
 
     def reject() -> None:
         rejects = _with_cells_as_json(loan_rows.rejected_funnel_rows(cells), FUNNEL_CELLS)
@@ -123,14 +127,19 @@ def load_funnel_sheets(intake: Intake, warehouse: Warehouse, label: str | None =
     return in_parallel(warehouse.spark, insert, reject)[0]
 
 
+def keep_extra_cells(intake: Intake, warehouse: Warehouse) -> None:
+    """Store the cells of the columns that the lender has added, which the stage tables have no place for."""
+    _log_once(warehouse.extra_cells, workbooks.extra_cells(intake.blocks), intake.dates)
+
+
 def _with_cells_as_json(rejects: DataFrame, cells: Sequence[str]) -> DataFrame:
     return rejects.selectExpr(*POSITION, "file_date", "reason", f"to_json(struct({', '.join(cells)})) AS cells")
 
 
 def _log_once(log: Table, rows: DataFrame, dates: Sequence[date]) -> None:
     """Add rows to a log, except those of sheets that a stopped run has logged already."""
-    logged_sheets = log.read().where(is_one_of("file_date", dates)).select(*_SHEET).distinct()
-    log.append(rows.join(logged_sheets, list(_SHEET), "left_anti"))
+    logged_sheets = log.read().where(is_one_of("file_date", dates)).select("path", "sheet_no").distinct()
+    log.append(rows.join(logged_sheets, ["path", "sheet_no"], "left_anti"))
 
 
 def rebuild_final_funnel(warehouse: Warehouse) -> DataFrame:

@@ -84,13 +84,16 @@ def export_profiles(
     log: Table,
     options: ExportOptions = ExportOptions(),
     export_id: str | None = None,
+    first_attempt: bool = False,
 ) -> ExportReport:
     """Deliver every profile at least once, or raise ``ExportFailed`` at the first batch that fails for good.
 
     A run with the ``export_id`` of earlier runs leaves out the batches that they delivered with the same content.
+    A caller who knows that there were none can say so with ``first_attempt``, which saves reading the log.
     """
     run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    resumed, export_id = export_id is not None, export_id or run_id
+    resumed = export_id is not None and not first_attempt
+    export_id = export_id or run_id
     with Scratch(profiles.sparkSession) as scratch:
         batches, total = plan_batches(profiles, options, scratch)
         if resumed:

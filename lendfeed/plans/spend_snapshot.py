@@ -151,7 +151,8 @@ def refresh_active_metrics(txn_rows: DataFrame, warehouse: Warehouse) -> DataFra
 
 def add_active_to_history(warehouse: Warehouse) -> None:
     """Store the active snapshot in the history, in place of whatever its dates held."""
-    warehouse.snapshot_history.replace_dates(warehouse.active_snapshot.read())
+    active = warehouse.active_snapshot.read()
+    warehouse.snapshot_history.replace_dates(active, distinct_dates(active))
 
 
 def repair_history(warehouse: Warehouse) -> DataFrame:

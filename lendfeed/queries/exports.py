@@ -78,18 +78,26 @@ def profile_export_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def profile_batch_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The JSON documents that the export would send, one row per batch, to inspect them without sending any."""
+    box = Sandbox(spark, sf_dir)
+    batches, _ = jobs.plan_batches(row_profiles(box.read("active_snapshot")), jobs.ExportOptions(), box.scratch)
+    return batches.select("batch_no", "profiles", "body")
+
+
 def profile_upload_remote(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upload the active snapshot to the service that the environment names. Returns the export log.
 
-    If it names none, nothing is sent: the batches are built and listed with 0 tries and the status ``not_sent``.
+    If it names none, nothing is sent: the batches are listed with 0 tries and the status ``not_sent``.
     """
-    box = Sandbox(spark, sf_dir, "active_snapshot")
-    if receiver := HttpReceiver.from_environment():
-        jobs.run_profile_export(box.warehouse, receiver)
-        return box.warehouse.export_log.read().select(*_STATUS_COLUMNS)
-    logger.warning("%s is not set, so no profile is uploaded", URL_VARIABLE)
-    batches, _ = jobs.plan_batches(row_profiles(box.read("active_snapshot")), jobs.ExportOptions(), box.scratch)
-    return batches.withColumns({"tries": F.lit(0), "status": F.lit("not_sent")}).select(*_STATUS_COLUMNS)
+    receiver = HttpReceiver.from_environment()
+    if receiver is None:
+        logger.warning("%s is not set, so no profile is uploaded", URL_VARIABLE)
+        unsent = {"tries": F.lit(0), "status": F.lit("not_sent")}
+        return profile_batch_preview(spark, sf_dir).withColumns(unsent).select(*_STATUS_COLUMNS)
+    warehouse = Sandbox(spark, sf_dir, "active_snapshot").warehouse
+    jobs.run_profile_export(warehouse, receiver)
+    return warehouse.export_log.read().select(*_STATUS_COLUMNS)
 
 
 def snapshot_to_profiles_job(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:

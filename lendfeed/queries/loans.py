@@ -7,7 +7,7 @@ from lendfeed.functions.text import loan_key
 from lendfeed.operators import gate
 from lendfeed.operators.final_funnel import condense
 from lendfeed.operators.loan_rows import usable_stage_rows
-from lendfeed.plans import loan_extracts, loan_funnel
+from lendfeed.plans import loan_backfill, loan_extracts, loan_funnel
 from lendfeed.plans.steps import Step
 from lendfeed.queries.sandbox import Sandbox, stopping_after
 from lendfeed.schemas import FINAL_FUNNEL
@@ -129,4 +129,10 @@ def final_funnel_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
 def late_sheet_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring in the sheets that came behind the watermark. Returns the loans and dates whose row count changed."""
     box = Sandbox(spark, sf_dir, "loan_stage", "loan_control")
-    return loan_extracts.backfill_late_rows(box.read("loan_rows"), box.warehouse)
+    return loan_backfill.backfill_late_rows(box.read("loan_rows"), box.warehouse)
+
+
+def late_workbook_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the workbooks that the loan job refuses as late. Returns the loans and dates whose row count changed."""
+    box = Sandbox(spark, sf_dir, *STORED_TABLES)
+    return loan_backfill.backfill_late_workbooks(box.drop_folder("loan_workbooks"), box.warehouse)

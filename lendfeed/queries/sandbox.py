@@ -1,10 +1,14 @@
-"""A fresh place to run the jobs on a data set without changing it."""
+"""A fresh place to rehearse the jobs on a data set without changing it.
 
-from collections.abc import Callable, Iterable, Iterator
+A data set holds the stored tables and the waiting deliveries as Parquet. The sandbox gives a job what it has in
+production: a warehouse that starts with those tables, a real drop folder, a receiver, and rows that arrive over time.
+"""
+
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +18,7 @@ from lendfeed.plans.steps import Step, StepListener
 from lendfeed.sinks.receivers import FolderReceiver
 from lendfeed.sources.control import read_watermark
 from lendfeed.sources.dataset import read_table, table_location
-from lendfeed.sources.drop_folder import DropFolder
+from lendfeed.sources.drop_folder import DropFolder, for_each_file
 from lendfeed.sources.scratch import Scratch
 from lendfeed.sources.warehouse import Warehouse
 
@@ -28,7 +32,8 @@ _PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w -]{0,99}/){0,8}(?!.*_COPYING_)[A-Za-z0-9~][\
 class UnpackedFolder(DropFolder):
     """A drop folder that is filled from a table of workbooks.
 
-    Writing a file anew loses when it arrived and how long it was listed, so these are taken from the table.
+    Writing a file anew loses when it arrived and how long it was listed, so these are taken from the table. So is
+    its path: one that is not plain, and might even lead out of the folder, is stored under its hash.
     """
 
     def __init__(self, workbooks: DataFrame, location: str, processed_location: str):
@@ -38,15 +43,14 @@ class UnpackedFolder(DropFolder):
         self.workbooks = workbooks.withColumn("stored_as", stored_as)
 
     def deliver(self, chosen: Column | None = None) -> None:
-        """Write all the files, or the chosen ones. One without content gets a byte, so that it is seen and refused."""
+        """Write all the files, or the chosen ones. Spark lists no empty file, so one without content gets a byte."""
         folder = self.folder
 
-        def write(files: Iterable[Row]) -> None:
-            for file in files:
-                folder.write(file.stored_as, file.content or b"\0")
+        def write(stored_as: str, content: bytes | None) -> None:
+            folder.write(stored_as, content or b"\0")
 
         files = self.workbooks if chosen is None else self.workbooks.where(chosen)
-        files.select("stored_as", "content").foreachPartition(write)
+        for_each_file(files.select("stored_as", "content"), write)
 
     def _describe(self, scanned: DataFrame) -> DataFrame:
         present = super()._describe(scanned)
@@ -72,15 +76,19 @@ class Sandbox:
         return (self.scratch.folder / name).uri
 
     def read(self, name: str) -> DataFrame:
+        """A table of the data set, as it was before any job."""
         return read_table(self.spark, self.sf_dir, name)
 
     def watermark(self) -> date | None:
+        """The data set's watermark, as it was before any job."""
         return read_watermark(self.read("loan_control"))
 
     def receiver(self) -> FolderReceiver:
+        """The folder that exports deliver to."""
         return FolderReceiver(self.scratch.folder / "delivered")
 
     def empty_drop_folder(self, name: str) -> UnpackedFolder:
+        """A drop folder to which the files of a table of workbooks have yet to be delivered."""
         return UnpackedFolder(self.read(name), self._location("drop"), self._location("processed"))
 
     def drop_folder(self, name: str) -> UnpackedFolder:
@@ -100,7 +108,10 @@ class Sandbox:
         return take_in(drop, drop.files(), rules, self.warehouse.loan_files.checked, self.scratch)
 
     def stream(self, name: str, order: Column, start: Callable[[DataFrame], StreamingQuery], portions: int = 3) -> None:
-        """Feed a whole table to a stream in portions by rising ``order``, restarting the stream for each of them."""
+        """Feed a whole table to a stream in portions by rising ``order``, restarting the stream for each of them.
+
+        Rows of equal ``order`` stay together, and those where it is null come first.
+        """
         rows = self.read(name)
         place = order.cast("double")
         bucket = F.width_bucket(place, rows.agg(F.min(place)).scalar(), rows.agg(F.max(place)).scalar(), portions)

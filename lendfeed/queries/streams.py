@@ -62,7 +62,8 @@ def stream_funnel_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_final_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the final funnel current while the stage rows arrive, and return it."""
     box = Sandbox(spark, sf_dir)
-    _feed_rows(box, "loan_stage", F.unix_date("file_date"), loans.maintain_final_funnel)
+    maintain = partial(loans.maintain_final_funnel, state_partitions=spark.sparkContext.defaultParallelism)
+    _feed_rows(box, "loan_stage", F.unix_date("file_date"), maintain)
     return box.warehouse.final_funnel.read()
 
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,13 +51,11 @@ class DropFolder:
         scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return self._describe(scan.load(self.folder.uri))
 
-    def arriving_files(self, max_files_per_batch: int | None = None) -> DataFrame:
+    def arriving_files(self) -> DataFrame:
         """The same listing as a stream, in which each file appears once."""
         scan = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         # A late delivery may carry an old modification time; by default the stream would ignore it after a week.
         scan = scan.options(recursiveFileLookup=True, maxFileAge="36500d")
-        if max_files_per_batch:
-            scan = scan.option("maxFilesPerTrigger", max_files_per_batch)
         return self._describe(scan.load(self.folder.uri))
 
     def _describe(self, scanned: DataFrame) -> DataFrame:
@@ -102,12 +100,23 @@ class DropFolder:
     def archive(self, files: DataFrame) -> None:
         """Move files to the processed folder. ``files`` must be stored rows, not a live listing of the folder."""
         folder, processed = self.folder, self.processed
+        names = files.select("stored_as").repartition(self.spark.sparkContext.defaultParallelism)
+        for_each_file(names, lambda stored_as: folder.move(stored_as, processed))
 
-        def move(rows: Iterable[Row]) -> None:
-            for row in rows:
-                folder.move(row.stored_as, processed)
 
-        files.select("stored_as").repartition(self.spark.sparkContext.defaultParallelism).foreachPartition(move)
+def for_each_file(files: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` on the executors with the columns of each row. A task may be retried, so it must be repeatable.
+
+    Unlike ``foreach``, this runs in the Python workers that also parse the workbooks, instead of starting others.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                action(**file)
+            yield pa.record_batch({"files": [batch.num_rows]})
+
+    files.mapInArrow(run, "files long").write.format("noop").mode("append").save()
 
 
 def _records(folder: Folder, file: dict) -> Iterator[dict]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from functools import cached_property
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -24,6 +23,7 @@ class Folder:
 
     def __init__(self, uri: str):
         self.uri = uri.rstrip("/")
+        self._opened: tuple[fs.FileSystem, str] | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Folder:
@@ -35,10 +35,9 @@ class Folder:
         return Folder(f"{self.uri}/{name}")
 
     def __getstate__(self) -> dict:
-        return {"uri": self.uri}
+        return {"uri": self.uri, "_opened": None}
 
-    @cached_property
-    def _opened(self) -> tuple[fs.FileSystem, str]:
+    def _open(self) -> tuple[fs.FileSystem, str]:
         scheme, authority, path = _URI.fullmatch(self.uri).groups()
         if scheme == "file":
             return fs.LocalFileSystem(), path
@@ -46,6 +45,7 @@ class Folder:
         return store, root.rstrip("/") + path
 
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
+        self._opened = self._opened or self._open()
         store, path = self._opened
         return store, f"{path}/{name}" if name else path
 

@@ -30,7 +30,6 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.folder = Folder.at(spark, _shared_root(spark)) / f"lendfeed-{uuid.uuid4().hex}"
-        self.folder.create()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back, with their lineage cut and their size known to the planner."""

@@ -74,7 +74,7 @@ class Table:
         return self._write(rows, "whole")
 
     def compact(self) -> None:
-        """Write the table anew as one version. After that its earlier folders and adopted data are not needed."""
+        """Write the declared columns anew as one version, which needs neither earlier folders nor adopted data."""
         self.replace(self.read())
 
     def written(self, label: str | None) -> DataFrame | None:

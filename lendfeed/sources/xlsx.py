@@ -10,7 +10,7 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from typing import IO
-from xml.etree.ElementTree import Element, fromstring
+from xml.etree.ElementTree import Element, fromstring, iterparse
 
 BLOCK_BYTES = 256 * 1024
 
@@ -46,15 +46,16 @@ class Workbook:
         namespace = book.tag.removesuffix("workbook")
         if namespace == book.tag:
             raise ValueError("the archive holds no workbook")
-        self._c, self._v, self._is, self._t, self._r = (namespace + tag for tag in ("c", "v", "is", "t", "r"))
+        # The tags of a cell, its value, an inline and a shared string, their text, and a run of text.
+        tags = [namespace + tag for tag in ("c", "v", "is", "si", "t", "r")]
+        self._c, self._v, self._is, self._si, self._t, self._r = tags
 
         self._sheets = []
         for sheet_no, tab in enumerate(book.iterfind("{*}sheets/{*}sheet"), 1):
             kind, part = links[next(value for name, value in tab.items() if name.endswith("}id"))]
             if kind != "chartsheet":
                 self._sheets.append((sheet_no, tab.get("name"), part))
-        shared = self._xml(parts["sharedStrings"]).iterfind("{*}si") if "sharedStrings" in parts else ()
-        self._strings = [self._joined_runs(item) for item in shared]
+        self._strings = list(self._shared_strings(parts["sharedStrings"])) if "sharedStrings" in parts else []
         self._date_styles = self._find_date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
         in_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if in_1904 else datetime(1899, 12, 30)
@@ -71,6 +72,7 @@ class Workbook:
                 for turn, piece in enumerate(_pieces(sheet, block_bytes), sheet_no):
                     mine = turn % shares == share
                     if not mine and row_no:
+                        # Another share parses this piece. Rows need not state their number, so they are counted.
                         for stated in _ROW_START.findall(piece):
                             row_no = int(stated or row_no + 1)
                         continue
@@ -99,8 +101,17 @@ class Workbook:
             for link in self._xml(posixpath.join(folder, "_rels", name + ".rels"))
         }
 
+    def _shared_strings(self, part: str) -> Iterator[str]:
+        """The texts that cells refer to by number. Their XML is many times their size, so it is not kept."""
+        with self._archive.open(part) as table:
+            for _, item in iterparse(table):
+                if item.tag == self._si:
+                    yield self._joined_runs(item)
+                    item.clear()
+
     @staticmethod
     def _find_date_styles(styles: Element) -> set[str]:
+        """The cell styles that show a number as a date or time. Nothing else tells a date from a number."""
         shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
         for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
             code = _FORMAT_LITERALS.sub("", custom.get("formatCode", ""))

@@ -10,7 +10,7 @@ from lendfeed.operators.final_funnel import condense
 from lendfeed.operators.loan_rows import usable_stage_rows
 from lendfeed.plans.loan_extracts import gate_customer_rows, merge_funnel_rows
 from lendfeed.sources.warehouse import Warehouse
-from lendfeed.streaming.runner import start_stream
+from lendfeed.streaming.runner import start_stream, state_on_disk
 
 
 def gate_arriving_rows(
@@ -37,7 +37,11 @@ def merge_arriving_figures(
 
 
 def maintain_final_funnel(
-    stage_rows: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
+    stage_rows: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the final funnel current from a stream of all stage rows, in any order.
 
@@ -48,7 +52,8 @@ def maintain_final_funnel(
         # No label: a replay must be computed to the end for its state to be saved, and upserts the same values again.
         warehouse.final_funnel.upsert(loans)
 
-    return start_stream(condense(stage_rows), apply, checkpoint, interval)
+    with state_on_disk(stage_rows.sparkSession, state_partitions):
+        return start_stream(condense(stage_rows), apply, checkpoint, interval)
 
 
 def count_hourly_bookings(

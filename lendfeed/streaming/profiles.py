@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendfeed.functions.numbers import or_zero
+from lendfeed.operators.joins import join_lookup
 from lendfeed.operators.transactions import combine_rollups, newest_rollup, roll_up_dated_cells
 from lendfeed.plans.profile_export import ExportOptions, export_profiles
 from lendfeed.sinks.receivers import Receiver
@@ -29,15 +30,18 @@ def push_profile_updates(
     profiles = warehouse.live_profiles
 
     def apply(rows: DataFrame, label: str) -> None:
+        first_attempt = profiles.written(label) is None
         changed = profiles.upsert(_changed_profiles(roll_up_dated_cells(rows), holders, profiles.read()), label)
-        export_profiles(changed, receiver, warehouse.export_log, options, export_id=label)
+        export_profiles(changed, receiver, warehouse.export_log, options, export_id=label, first_attempt=first_attempt)
 
     return start_stream(cells, apply, checkpoint, interval)
 
 
 def _changed_profiles(rollups: DataFrame, holders: DataFrame, stored: DataFrame) -> DataFrame:
     """A newer date starts a user's profile afresh, the same date adds to it, and an older one changes nothing."""
-    user_days = combine_rollups(rollups.join(holders, "account_num"), "user_id", "file_date")
+    # Only an account's newest date can be its holder's newest, so the others are dropped before they multiply.
+    held = join_lookup(holders, newest_rollup(rollups, "account_num"), ["account_num"], "inner")
+    user_days = combine_rollups(held, "user_id", "file_date")
     arrived = newest_rollup(user_days, "user_id").withColumnRenamed("user_id", "identity")
     return (
         arrived.join(stored.select("identity", F.struct("*").alias("old")), "identity", "left")

@@ -1,14 +1,14 @@
 """Running a function on each micro-batch so that a replayed one has no second effect."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lendfeed.session import overriding
 
-# State that is never forgotten would outgrow the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,18 +23,26 @@ def start_stream(
     stream: DataFrame, apply: Callable[[DataFrame, str], object], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Call ``apply`` with each micro-batch and a label that is its own, and the same on a replay."""
-    spark = stream.sparkSession
-    context = spark.sparkContext
+    context = stream.sparkSession.sparkContext
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         apply(rows, f"{context.getLocalProperty('sql.streaming.queryId')}.{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    # By default a micro-batch looks up each of its files in a task of its own.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(context.defaultParallelism)}
-    # A query copies the session's settings when it starts. Those that the user has made are left alone.
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Let a query that starts in this block keep its state in RocksDB, unless the session has chosen a store.
+
+    State that is never forgotten would outgrow the executors' heaps. Its number of ``partitions`` is fixed at the
+    query's first start, and is by default the session's number of shuffle partitions.
+    """
     with _STARTING:
-        unset = {name: value for name, value in (_STATE_ON_DISK | listing).items() if not spark.conf.get(name, None)}
-        with overriding(spark, unset):
-            return writer.option("checkpointLocation", checkpoint).start()
+        settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with overriding(spark, settings):
+            yield

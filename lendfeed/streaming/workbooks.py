@@ -10,7 +10,7 @@ from lendfeed.functions.dates import is_one_of
 from lendfeed.operators.transactions import combine_rollups, roll_up_dated_cells
 from lendfeed.operators.workbooks import FeedRules, loan_rules, txn_cells, txn_rules
 from lendfeed.plans.intake import Intake, take_in
-from lendfeed.plans.loan_funnel import load_workbooks, rebuild_final_funnel, upsert_final_funnel
+from lendfeed.plans.loan_funnel import ensure_final_funnel, load_workbooks, upsert_final_funnel
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.scratch import Scratch
 from lendfeed.sources.warehouse import FileLogs, Warehouse
@@ -45,15 +45,10 @@ def watch_loan_workbooks(
     The checkpoint says which files are done, so the watermark is not advanced and a date may span several waves.
     """
     rules = loan_rules(warehouse.loan_control.watermark())
+    ensure_final_funnel(warehouse)
 
     def load(intake: Intake, label: str) -> None:
-        def refresh(inserted: DataFrame) -> None:
-            if warehouse.final_funnel.exists():
-                upsert_final_funnel(inserted, warehouse, label)
-            else:
-                rebuild_final_funnel(warehouse)
-
-        load_workbooks(intake, warehouse, refresh, label)
+        load_workbooks(intake, warehouse, lambda inserted: upsert_final_funnel(inserted, warehouse, label), label)
 
     def apply(files: DataFrame, label: str) -> None:
         _load_wave(drop, files, rules, load, warehouse.loan_files, label)

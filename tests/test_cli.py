@@ -1,4 +1,6 @@
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -74,3 +76,8 @@ def test_reports_on_the_warehouse_are_the_queries_of_the_same_name(spark, data_s
     assert main(["report", "funnel_reconciliation", *tables, "--output", str(tmp_path / "out")]) == 0
     expected = QUERIES["funnel_reconciliation"](spark, data_sets["awkward"])
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "out"))), rows_of(expected))
+
+
+def test_every_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(QUERIES)

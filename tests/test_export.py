@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendfeed.plans.profile_export import ExportFailed, ExportOptions, Scope, export_profiles, run_profile_export
 from lendfeed.schemas import SNAPSHOT
-from lendfeed.sinks.delivery import RetryPolicy
+from lendfeed.sinks.delivery import Failures, RetryPolicy
 from lendfeed.sinks.receivers import HEADERS_VARIABLE, URL_VARIABLE, Batch, FolderReceiver, HttpReceiver
 from lendfeed.sources.folder import Folder
 from tests.support.datasets import day
@@ -78,6 +78,17 @@ def test_export_stops_at_a_failed_batch_and_a_resumed_run_sends_only_the_rest(sp
     assert sorted(row.identity for row in folder.received(spark).collect()) == list(range(45))
 
 
+def test_a_failure_counts_even_if_its_task_was_lost_before_logging_it(spark, warehouse, folder, monkeypatch):
+    def left_by_a_lost_task(location):
+        failures = Failures(location)
+        failures.add(2, "503")
+        return failures
+
+    monkeypatch.setattr("lendfeed.plans.profile_export.Failures", left_by_a_lost_task)
+    with pytest.raises(ExportFailed, match=r"batch 2 failed for good \(503\); 0 of 3"):
+        export_profiles(profiles(spark, 2500), folder, warehouse.export_log)
+
+
 def test_a_resumed_run_sends_again_what_has_changed(spark, warehouse, folder):
     first = export_profiles(profiles(spark, 5), folder, warehouse.export_log)
     changed = profiles(spark, 5).withColumn("prop_decile", F.lit(4))

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from lendfeed.plans import loan_extracts
+from lendfeed.plans import loan_backfill, loan_extracts
 from lendfeed.plans.loan_funnel import run_loan_funnel
 from lendfeed.plans.steps import Step
 from lendfeed.queries.sandbox import Sandbox, stopping_after
@@ -47,6 +47,19 @@ def test_loan_job_ends_the_same_wherever_it_was_stopped(inbox, warehouse, stop):
     assert len(inbox.processed()) == 3
 
 
+def test_an_incremental_run_also_takes_in_the_rows_of_a_stopped_one(inbox, warehouse):
+    inbox.put(f"{day(1)}.xlsx", loan_workbook([["app", 1, "BOOKED"], ["app", 2]]))
+    run_loan_funnel(inbox.drop, warehouse, incremental=True)
+    inbox.put(f"{day(2)}.xlsx", loan_workbook([["app", 1, "APPROVED"], ["app", 3]]))
+    with stopping_after(Step.LOAN_STAGE_WRITTEN) as listener:
+        run_loan_funnel(inbox.drop, warehouse, listener, incremental=True)
+    run_loan_funnel(inbox.drop, warehouse, incremental=True)
+
+    expected = [("app_1", day(2), "BOOKED"), ("app_2", day(1), None), ("app_3", day(2), None)]
+    assert columns(warehouse.final_funnel, "loan_id", "file_date", "booked_status") == expected
+    assert warehouse.final_funnel.live_folders() == ["write=000001-whole", "write=000002-upsert"]
+
+
 def test_a_first_run_without_workbooks_makes_empty_tables_and_no_control_record(inbox, warehouse):
     assert run_loan_funnel(inbox.drop, warehouse) is None
     for table in (warehouse.loan_stage, warehouse.funnel_stage, warehouse.final_funnel):
@@ -75,8 +88,24 @@ def test_backfill_corrects_the_stage_and_the_final_funnel_once(spark, data_sets)
     expected = [row for row in stored if row["loan_id"] not in touched] + plain.inserted(rebuilt)
     control = rows_of(box.warehouse.loan_control.read())
 
-    assert not loan_extracts.backfill_late_rows(box.read("loan_rows"), box.warehouse).isEmpty()
-    assert loan_extracts.backfill_late_rows(box.read("loan_rows"), box.warehouse).isEmpty()
+    assert not loan_backfill.backfill_late_rows(box.read("loan_rows"), box.warehouse).isEmpty()
+    assert loan_backfill.backfill_late_rows(box.read("loan_rows"), box.warehouse).isEmpty()
     assert_same_rows(rows_of(box.warehouse.loan_stage.read()), expected)
     assert_same_rows(rows_of(box.warehouse.final_funnel.read()), plain.final_funnel(expected))
     assert rows_of(box.warehouse.loan_control.read()) == control
+
+
+def test_a_late_rejection_removes_what_was_stored_after_it(inbox, warehouse):
+    inbox.put(f"{day(2)}.xlsx", loan_workbook([["app", 1, "BOOKED"], ["app", 2]], [["app", 5]]))
+    run_loan_funnel(inbox.drop, warehouse)
+    inbox.put(f"{day(1)}.xlsx", loan_workbook([["app", 1, "REJECTED", "vip"]], [["app", 4]]))
+    inbox.put(f"{day(3)}.xlsx", loan_workbook([["app", 3]]))
+
+    changes = loan_backfill.backfill_late_workbooks(inbox.drop, warehouse)
+    assert sorted(changes.collect()) == [("app_1", day(1), 0, 1), ("app_1", day(2), 1, 0)]
+    expected = [("app_1", day(1), "REJECTED"), ("app_2", day(2), None)]
+    for table in (warehouse.loan_stage, warehouse.final_funnel):
+        assert columns(table, "loan_id", "file_date", "booked_status") == expected
+    assert columns(warehouse.funnel_stage, "file_date", "visits") == [(day(1), 4), (day(2), 5)]
+    assert columns(warehouse.extra_cells, "cell_text") == [("vip",)]
+    assert (warehouse.loan_control.watermark(), inbox.waiting()) == (day(2), [f"{day(3)}.xlsx"])

@@ -64,12 +64,12 @@ def test_insert_only_merge_takes_a_new_key_from_its_first_sheet_and_is_idempoten
     assert rows_to_insert(rows, stored.union(added), "source", F.col("sheet_id")).isEmpty()
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_edges_in_one_task):
+@pytest.mark.parametrize("edges_per_task", [4, 40, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, edges_per_task):
     chain, star, ring = random.Random(1).sample(range(150), 150), range(200, 260), range(300, 305)
     edges = [*zip(chain, chain[1:]), *[(230, n) for n in star if n != 230], *zip(ring, [*ring[1:], 300]), (301, 300)]
     groups = defaultdict(list)
-    for node, component in connected_components(frame(spark, "a int, b int", edges), max_edges_in_one_task).collect():
+    for node, component in connected_components(frame(spark, "a int, b int", edges), edges_per_task).collect():
         groups[component].append(node)
     assert sorted(map(sorted, groups.values())) == [sorted(chain), list(star), list(ring)]
 
@@ -78,7 +78,7 @@ def test_a_chain_of_shared_accounts_is_one_household(spark):
     accounts = [f"{number:03d}" for number in random.Random(2).sample(range(60), 60)]
     holdings = [(account, user) for place, account in enumerate(accounts) for user in (place, place + 1)]
     others = [("alone", None), ("solo", 99), ("solo", 99), (None, 99), (None, 1), ("000", None)]
-    groups = linked_account_groups(frame(spark, ACCOUNT_MAP, holdings + others), max_edges_in_one_task=10)
+    groups = linked_account_groups(frame(spark, ACCOUNT_MAP, holdings + others), edges_per_task=10)
     expected = [(account, "000", 60, 61) for account in accounts] + [("alone", "alone", 1, 0), ("solo", "solo", 1, 1)]
     assert sorted(map(tuple, groups.collect())) == sorted(expected)
 

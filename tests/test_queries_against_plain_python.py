@@ -1,5 +1,6 @@
 """The queries that read workbooks or deliver batches give what a plain row-by-row program gives."""
 
+import json
 import math
 from collections import Counter
 from decimal import Decimal
@@ -191,21 +192,28 @@ def test_funnel_sheet_load(rows_from, sf_dir):
     assert_same_rows(rows_from(loans.funnel_sheet_load), expected)
 
 
-def test_late_sheet_backfill(rows_from, sf_dir):
+def backfill_changes(sf_dir, rows, *sheet_order):
     watermark = plain.watermark(sf_dir)
-    rows = [plain.stage_row(row, row["file_date"]) for row in plain.table(sf_dir, "loan_rows")]
     late = [row | {"late": True} for row in rows if row["file_date"] and row["file_date"] <= watermark]
-    touched = {row["loan_id"] for row in late}
-    stage = plain.table(sf_dir, "loan_stage")
-    stored = [row | dict(late=False, sheet_id=0) for row in stage if row["loan_id"] in touched]
+    touched, first_sheet = {row["loan_id"] for row in late}, dict.fromkeys(sheet_order) | {"late": False}
+    stored = [row | first_sheet for row in plain.table(sf_dir, "loan_stage") if row["loan_id"] in touched]
     before = plain.grouped(stored, "loan_id", "file_date")
-    after = plain.grouped(plain.inserted(plain.gate([], stored + late, "late", "sheet_id")), "loan_id", "file_date")
-    expected = [
+    after = plain.grouped(plain.inserted(plain.gate([], stored + late, "late", *sheet_order)), "loan_id", "file_date")
+    return [
         dict(loan_id=key[0], file_date=key[1], stored_rows=len(before[key]), rebuilt_rows=len(after[key]))
         for key in before | after
         if len(before[key]) != len(after[key])
     ]
-    assert_same_rows(rows_from(loans.late_sheet_backfill), expected)
+
+
+def test_late_sheet_backfill(rows_from, sf_dir):
+    rows = [plain.stage_row(row, row["file_date"]) for row in plain.table(sf_dir, "loan_rows")]
+    assert_same_rows(rows_from(loans.late_sheet_backfill), backfill_changes(sf_dir, rows, "sheet_id"))
+
+
+def test_late_workbook_backfill(rows_from, sf_dir):
+    rows = plain.customer_rows(plain.loan_files(sf_dir, None))
+    assert_same_rows(rows_from(loans.late_workbook_backfill), backfill_changes(sf_dir, rows, "path", "sheet_no"))
 
 
 def test_profile_export_job(rows_from, sf_dir):
@@ -214,6 +222,19 @@ def test_profile_export_job(rows_from, sf_dir):
     assert Counter(row["batch_no"] for row in rows_from(exports.profile_export_job)) == batch_sizes(len(due))
 
 
+def test_profile_batch_preview(rows_from, sf_dir):
+    due = [profile(row) for row in plain.table(sf_dir, "active_snapshot")]
+    batches = {row["batch_no"]: json.loads(row["body"])["d"] for row in rows_from(exports.profile_batch_preview)}
+    assert {number: len(entries) for number, entries in batches.items()} == batch_sizes(len(due))
+    names = {"EligibleSpend": "eligible_spend", "EligibleTxns": "eligible_txns", "PropDecile": "prop_decile"}
+    listed = [
+        {names[name]: value for name, value in entry.pop("profileData").items()} | entry
+        for entries in batches.values()
+        for entry in entries
+    ]
+    assert_same_rows(listed, due)
+
+
 def test_profile_export_restart(rows_from, sf_dir):
     due = [profile(row) for row in plain.table(sf_dir, "active_snapshot")]
     copies = plain.grouped(due, "identity", "eligible_spend", "eligible_txns", "prop_decile").values()

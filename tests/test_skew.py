@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendfeed.analytics.spend import top_spenders
 from lendfeed.operators.gate import passing_rows, replay_gate
-from lendfeed.operators.joins import join_lookup
+from lendfeed.operators.joins import MAX_BROADCAST_KEYS, join_lookup, narrow_to_keys
 from lendfeed.operators.merge import rows_to_insert
 from lendfeed.queries import snapshots
 from lendfeed.session import overriding
@@ -65,6 +65,14 @@ def test_lookup_keys_with_a_null_part_never_match(spark):
     assert set(map(tuple, join_lookup(rows, lookup, ["a", "b"]).collect())) == {(1, None, None), (None,) * 3, (1, 2, 9)}
 
 
+@pytest.mark.parametrize(("row_count", "kept"), [(2, ROWS // 3 + 1), (MAX_BROADCAST_KEYS + 1, ROWS)])
+def test_the_keys_of_a_batch_are_only_broadcast_while_they_are_few(spark, reports, capsys, row_count, kept):
+    batch = frame(spark, "loan_id string", [("visitor",), ("1",)])
+    with overriding(spark, AS_IF_LARGE):
+        count, plan = final_plan(narrow_to_keys(reports, batch, "loan_id", row_count), capsys)
+    assert (count, "Broadcast" in plan) == (kept, kept < ROWS)
+
+
 def test_top_spenders_are_cut_down_before_their_shuffle(spark, data_sets, capsys):
     _, plan = final_plan(top_spenders(read_table(spark, data_sets["sample"], "snapshot_history")), capsys)
     assert re.search(r"WindowGroupLimit .* Partial", plan)

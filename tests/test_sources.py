@@ -6,6 +6,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from lendfeed.operators.workbooks import txn_cells, txn_rules
+from lendfeed.plans.intake import take_in
 from lendfeed.schemas import LOAN_CONTROL
 from lendfeed.sources.control import DamagedControlRecord
 from lendfeed.sources.drop_folder import DropFolder
@@ -13,6 +15,7 @@ from lendfeed.sources.folder import Folder
 from lendfeed.sources.scratch import Scratch
 from lendfeed.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
+from tests.support.datasets import TXN_HEADER
 from tests.support.frames import frame
 from tests.support.xlsx import workbook
 
@@ -32,6 +35,18 @@ def test_one_large_workbook_is_read_by_several_tasks(inbox):
     assert len({row.task for row in rows}) >= min(3, inbox.drop.spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize("max_broadcast_paths", [0, 10])
+def test_a_file_whose_last_sheet_is_torn_gives_no_rows(spark, inbox, warehouse, monkeypatch, max_broadcast_paths):
+    monkeypatch.setattr("lendfeed.plans.intake.MAX_BROADCAST_PATHS", max_broadcast_paths)
+    inbox.put("sound_1Mar.xlsx", workbook({"a": [TXN_HEADER, ["1", 1, 1]]}))
+    # A made-up damaged sheet.
+    inbox.put("torn_2Mar.xlsx", workbook({"a": [TXN_HEADER, ["2", 2, 2]], "b": "<worksheet><sheetData>"}))
+    rules = txn_rules(date(2025, 4, 1))
+    intake = take_in(inbox.drop, inbox.drop.files(), rules, warehouse.txn_files.checked, Scratch(spark))
+    assert (intake.dates, intake.data_rows, intake.refusals) == ([date(2025, 3, 1)], 1, {"unreadable": 1})
+    assert [row.mt_acct for row in txn_cells(intake.blocks).collect()] == ["1"]
+
+
 def test_archiving_never_overwrites_and_can_be_repeated(spark, inbox):
     files = frame(spark, "stored_as string", [("a.xlsx",)])
     for content in (b"first", b"second"):
