@@ -61,13 +61,16 @@ def heavy_accounts(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def funnel_reach(stage: DataFrame) -> DataFrame:
     """The estimated customers who reached each stage, per source and, with a null source, over all sources."""
+    reached = [F.when(F.col(name).isNotNull(), F.col("customer_id")) for name in STAGES]
     per_source = (
         identified_customers(stage)
-        .select("source", "customer_id", F.posexplode(F.array(*STAGES)).alias("place", "reached"))
-        .where(F.col("reached").isNotNull())
-        .groupBy("source", (F.col("place") + 1).alias("stage_no"))
-        .agg(F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"))
+        .groupBy("source")
+        .agg(F.array(*[F.hll_sketch_agg(customer, HLL_BITS) for customer in reached]).alias("sketches"))
+        .select("source", F.posexplode("sketches").alias("place", "sketch"))
+        .where(F.hll_sketch_estimate("sketch") > 0)
+        .withColumn("stage_no", F.col("place") + 1)
     )
+    # Each sketch counts for its own source and for the total, where the union counts a customer once.
     return (
         per_source.withColumn("source", F.explode(F.array("source", F.lit(None))))
         .groupBy("source", "stage_no")

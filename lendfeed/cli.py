@@ -100,6 +100,10 @@ class Run:
         table.compact()
         print(*table.live_folders(), sep="\n")
 
+    def publish(self) -> None:
+        """Point a view in the catalog at a table as it is now, for those who query it with SQL."""
+        self._table().publish(self.args.view)
+
     def show(self) -> None:
         """Show a table of the warehouse, or save it as plain Parquet."""
         self._output(self._table().read())
@@ -194,6 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("name")
     adopt.add_argument("source", help="a Parquet path or catalog table")
     command(Run.compact, tables).add_argument("name")
+    publish = command(Run.publish, tables)
+    publish.add_argument("name")
+    publish.add_argument("view", help="such as lending.final_funnel")
     command(Run.show, tables, output).add_argument("name")
     command(Run.report, tables, output).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     query = command(Run.query, output)

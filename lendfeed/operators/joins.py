@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys are broadcast as 8-byte hashes, so this bounds the broadcast to about 50 MB whatever their length.
-MAX_BROADCAST_KEYS = 1_000_000
+# Keys are broadcast as 8-byte hashes, so this bounds the broadcast to about 10 MB whatever their length.
+MAX_BROADCAST_KEYS = 250_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -20,7 +20,10 @@ UNREADABLE = "unreadable"
 BAD_HEADERS = "bad_headers"
 
 # Paths have at most about 1 KB, so this many of them can be broadcast.
-MAX_BROADCAST_PATHS = 200_000
+MAX_BROADCAST_PATHS = 50_000
+
+# Spark unpacks up to 4096 records at once, and a block has thousands of cells. Small row groups bound that memory.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 
 class Intake:
@@ -80,7 +83,8 @@ def take_in(
 ) -> Intake:
     """Give each listed file a verdict and write it to ``log``. Workbooks are parsed once, into ``scratch``."""
     screened = rules.screen(files)
-    parsed = scratch.keep(rules.describe(drop.read_blocks(screened, wanted=F.col("verdict").isNull())))
+    blocks = drop.read_blocks(screened, wanted=F.col("verdict").isNull())
+    parsed = scratch.keep(rules.describe(blocks), _ROW_GROUP_BYTES)
     per_file = parsed.groupBy(*screened.columns).agg(
         F.min("problem").alias("problem"),
         F.bool_or("bad_header").alias("bad_header"),

@@ -13,6 +13,7 @@ from lendfeed.operators.profiles import METRICS
 from lendfeed.queries.loans import GATED_ROW, STORED_TABLES
 from lendfeed.queries.sandbox import RUN_DATE, Sandbox
 from lendfeed.schemas import FUNNEL_STAGE
+from lendfeed.session import overriding
 from lendfeed.streaming import loans, profiles, workbooks
 
 
@@ -25,9 +26,12 @@ def _feed_files(box: Sandbox, name: str, day: Column, watch: Callable[..., Strea
     drop = box.empty_drop_folder(name)
     day_no = F.coalesce(F.unix_date(day), F.lit(-(2**31)))
     middle = drop.workbooks.agg(F.coalesce(F.avg(F.unix_date(day)), F.lit(0))).scalar()
-    for wave in (day_no <= middle, day_no > middle):
-        drop.deliver(wave)
-        watch(drop, box.warehouse, box.checkpoint).awaitTermination()
+    # A wave is half of all files, and by default Spark would look up each of them in a task of its own.
+    cores = str(box.spark.sparkContext.defaultParallelism)
+    with overriding(box.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        for wave in (day_no <= middle, day_no > middle):
+            drop.deliver(wave)
+            watch(drop, box.warehouse, box.checkpoint).awaitTermination()
 
 
 def stream_loan_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:

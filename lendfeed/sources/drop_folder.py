@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,12 +82,6 @@ class DropFolder:
         cost = F.col("length") + _OPEN_COST_BYTES
         if wanted is not None:
             cost = F.when(wanted, cost).otherwise(0)
-        total_bytes = files.agg(F.sum(cost)).first()[0] or 0
-        fair_part = total_bytes / self.spark.sparkContext.defaultParallelism
-        task_bytes = min(max(fair_part, MIN_TASK_BYTES), MAX_TASK_BYTES)
-        work = files.withColumn("shares", F.least(F.ceil(cost / task_bytes), F.lit(MAX_TASKS_PER_FILE)))
-        work = work.withColumn("share", F.expr("explode(sequence(0, greatest(shares - 1, 0)))"))
-
         schema = StructType([*files.schema.toNullable(), *StructType.fromDDL(_BLOCK)])
         folder, arrow_schema = self.folder, to_arrow_schema(schema)
 
@@ -95,7 +90,7 @@ class DropFolder:
             for bundle in _bundles(records):
                 yield pa.RecordBatch.from_pylist(bundle, arrow_schema)
 
-        return work.repartition(max(1, math.ceil(total_bytes / task_bytes))).mapInArrow(read, schema)
+        return _deal_out(files.withColumn("cost", cost)).mapInArrow(read, schema)
 
     def archive(self, files: DataFrame) -> None:
         """Move files to the processed folder. ``files`` must be stored rows, not a live listing of the folder."""
@@ -104,6 +99,29 @@ class DropFolder:
         for_each_file(names, lambda stored_as: folder.move(stored_as, processed))
 
 
+def _deal_out(files: DataFrame) -> DataFrame:
+    """Spread files over tasks of about equal ``cost`` in bytes, with one row for each ``share`` of a file.
+
+    The files are laid end to end and that line is cut into equal lengths. To find a file's place on it without a
+    global sort, they are hashed into buckets, and each bucket starts where the totals of those before it end.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    files = files.withColumn("bucket", F.pmod(F.hash("path"), F.lit(cores)))
+    totals = dict(files.groupBy("bucket").sum("cost").collect())
+    *starts, total_bytes = accumulate((totals.get(bucket, 0) for bucket in range(cores)), initial=0)
+    task_bytes = min(max(math.ceil(total_bytes / cores), MIN_TASK_BYTES), MAX_TASK_BYTES)
+
+    bucket_start = F.expr(f"array({', '.join(map(str, starts))})[bucket]")
+    file_start = bucket_start + F.sum("cost").over(Window.partitionBy("bucket").orderBy("path")) - F.col("cost")
+    shares = F.least(F.ceil(F.col("cost") / task_bytes), F.lit(MAX_TASKS_PER_FILE))
+    share_middle = F.expr("start + (share + 0.5) * cost / greatest(shares, 1)")
+    return (
+        files.withColumns({"start": file_start, "shares": shares})
+        .withColumn("share", F.expr("explode(sequence(0, greatest(shares - 1, 0)))"))
+        .repartitionById(max(1, math.ceil(total_bytes / task_bytes)), (share_middle / task_bytes).cast("int"))
+    )
+
+
 def for_each_file(files: DataFrame, action: Callable[..., None]) -> None:
     """Call ``action`` on the executors with the columns of each row. A task may be retried, so it must be repeatable.
 

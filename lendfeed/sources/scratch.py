@@ -31,10 +31,11 @@ class Scratch:
         self.spark = spark
         self.folder = Folder.at(spark, _shared_root(spark)) / f"lendfeed-{uuid.uuid4().hex}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
         """Compute rows once and read them back, with their lineage cut and their size known to the planner."""
         location = (self.folder / uuid.uuid4().hex).uri
-        rows.write.parquet(location)
+        options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+        rows.write.options(**options).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def __enter__(self) -> Scratch:

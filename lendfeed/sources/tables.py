@@ -77,6 +77,14 @@ class Table:
         """Write the declared columns anew as one version, which needs neither earlier folders nor adopted data."""
         self.replace(self.read())
 
+    def publish(self, view: str) -> None:
+        """Let SQL users query the table, as it is now, through a catalog view. Several writes are compacted first."""
+        if [write.kind for write in self._live_writes()] != ["whole"]:
+            self.compact()
+        version = self.folder / self._live_writes()[0].folder
+        columns = ", ".join(self.schema.names)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{version.uri}`")
+
     def written(self, label: str | None) -> DataFrame | None:
         """The rows of the write with this label, if it has happened."""
         write = self._labelled(label)

@@ -35,6 +35,14 @@ def _pieces(sheet: IO[bytes], size: int) -> Iterator[bytes]:
     yield buffer
 
 
+def _last_row_no(piece: bytes, row_no: int) -> int:
+    """The number of the last row in a piece that follows ``row_no``. Rows that state no number have to be counted."""
+    last_rows = _ROW_START.findall(piece[-4096:])
+    for stated in last_rows if any(last_rows) else _ROW_START.findall(piece):
+        row_no = int(stated or row_no + 1)
+    return row_no
+
+
 class Workbook:
     """The sheets of a workbook in tab order, without chart tabs. Anything that is not a sound workbook raises."""
 
@@ -72,9 +80,7 @@ class Workbook:
                 for turn, piece in enumerate(_pieces(sheet, block_bytes), sheet_no):
                     mine = turn % shares == share
                     if not mine and row_no:
-                        # Another share parses this piece. Rows need not state their number, so they are counted.
-                        for stated in _ROW_START.findall(piece):
-                            row_no = int(stated or row_no + 1)
+                        row_no = _last_row_no(piece, row_no)
                         continue
                     rows = []
                     for row in fromstring(piece).iterfind("{*}sheetData/{*}row"):
@@ -153,7 +159,10 @@ class Workbook:
 
     def _joined_runs(self, item: Element) -> str:
         """A string that may be split into formatted runs. Phonetic hints are no part of it."""
-        return item.findtext(self._t, "") + "".join(run.findtext(self._t, "") for run in item.findall(self._r))
+        text = item.findtext(self._t, "")
+        for run in item.findall(self._r):
+            text += run.findtext(self._t, "")
+        return text
 
     def _time_text(self, days: str) -> str:
         try:

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         # On data this small, optimizing the JVM's code takes longer than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone that skips an hour on 2025-03-09 shows any step that passes times through the session's zone.

@@ -35,6 +35,17 @@ def test_one_large_workbook_is_read_by_several_tasks(inbox):
     assert len({row.task for row in rows}) >= min(3, inbox.drop.spark.sparkContext.defaultParallelism)
 
 
+def test_tasks_get_equal_parts_of_a_mix_of_large_and_small_workbooks(inbox):
+    rng, cores = random.Random(1), inbox.drop.spark.sparkContext.defaultParallelism
+    large, small = (workbook({"s": [["noise"], *[[rng.getrandbits(99)] for _ in range(n)]]}) for n in (2000, 100))
+    for number, content in enumerate([large] * cores + [small] * 20 * cores):
+        inbox.put(f"{number}.xlsx", content)
+    blocks = inbox.drop.read_blocks(inbox.drop.files())
+    loads = dict(blocks.groupBy(F.spark_partition_id()).agg(F.sum(F.array_size("rows"))).collect())
+    assert sum(loads.values()) == 4000 * cores
+    assert max(loads.values()) <= 4000 + 2500
+
+
 @pytest.mark.parametrize("max_broadcast_paths", [0, 10])
 def test_a_file_whose_last_sheet_is_torn_gives_no_rows(spark, inbox, warehouse, monkeypatch, max_broadcast_paths):
     monkeypatch.setattr("lendfeed.plans.intake.MAX_BROADCAST_PATHS", max_broadcast_paths)

@@ -97,6 +97,16 @@ def test_a_compacted_table_no_longer_needs_what_it_adopted(table, rows, spark):
     assert {name.partition("/")[0] for name in dated.live_folders()} == {"write=000002-whole"}
 
 
+def test_a_published_view_shows_the_table_until_it_is_published_again(spark, tmp_path, rows):
+    dated = DatedTable(spark, Folder.at(spark, str(tmp_path)), StructType.fromDDL(SCHEMA))
+    dated.replace(rows((1, MON)))
+    dated.publish("default.published")
+    dated.append(rows((2, TUE)))
+    assert content(spark.table("published")) == [(1, MON)]
+    dated.publish("default.published")
+    assert content(spark.table("published")) == [(1, MON), (2, TUE)]
+
+
 def test_a_folder_with_other_data_is_not_mistaken_for_an_empty_table(table, rows, tmp_path):
     rows((1, MON)).write.parquet(str(tmp_path / "my table"))
     with pytest.raises(ValueError, match="other data"):
