@@ -90,9 +90,7 @@ class Run:
 
     def adopt(self) -> None:
         """Start a table of the warehouse from a Parquet path or a catalog table, without copying it."""
-        table = self._table()
-        read_external(self.spark, self.args.source, table.schema)
-        table.adopt(self.args.source)
+        self._table().adopt(self.args.source)
 
     def compact(self) -> None:
         """Write a table anew as one version, and print the folders that it then consists of."""

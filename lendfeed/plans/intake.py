@@ -94,4 +94,4 @@ def take_in(
     verdicts = per_file.withColumns(
         {"verdict": F.coalesce("verdict", on_opening), "checked_at": in_utc(F.current_timestamp())}
     )
-    return Intake(log.append(verdicts.drop("bad_header"), label), parsed)
+    return Intake(log.append(verdicts.drop("bad_header", "stored_bytes"), label), parsed)

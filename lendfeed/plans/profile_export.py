@@ -123,13 +123,15 @@ def run_profile_export(
 
 def _profiles(warehouse: Warehouse, scope: Scope) -> DataFrame:
     active = warehouse.active_snapshot.read()
-    if scope == Scope.ROWS:
-        return row_profiles(active)
-    if scope == Scope.USERS:
-        return user_profiles(active)
-    # The snapshot job has already put the active date into the history, so changes are those since the date before.
-    earlier = warehouse.snapshot_history.read().where(F.col("file_date") < last_date(active))
-    return changed_profiles(active, earlier)
+    match Scope(scope):
+        case Scope.ROWS:
+            return row_profiles(active)
+        case Scope.USERS:
+            return user_profiles(active)
+        case Scope.CHANGES:
+            # The snapshot job has already put the active date into the history, so compare with the date before.
+            earlier = warehouse.snapshot_history.read().where(F.col("file_date") < last_date(active))
+            return changed_profiles(active, earlier)
 
 
 def run_snapshot_and_export(

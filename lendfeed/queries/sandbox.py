@@ -54,7 +54,7 @@ class UnpackedFolder(DropFolder):
 
     def _describe(self, scanned: DataFrame) -> DataFrame:
         present = super()._describe(scanned)
-        return present.select("stored_as").join(self.workbooks, "stored_as").select(present.columns)
+        return present.select("stored_as", "stored_bytes").join(self.workbooks, "stored_as").select(present.columns)
 
 
 class Sandbox:
@@ -68,7 +68,7 @@ class Sandbox:
         self.checkpoint = self._location("checkpoint")
         for name in stored:
             if name != "loan_control":
-                self.warehouse.tables[name].adopt(table_location(sf_dir, name))
+                self.warehouse.tables[name].adopt(table_location(sf_dir, name), as_declared=True)
             elif watermark := self.watermark():
                 self.warehouse.loan_control.write(watermark, "sandbox")
 

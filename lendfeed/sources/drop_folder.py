@@ -48,7 +48,11 @@ class DropFolder:
             raise ValueError("the processed folder must be in the same file system or bucket as the drop folder")
 
     def files(self) -> DataFrame:
-        """The files that are there now: path, modification_time, length, and stored_as to open them by."""
+        """The files that are there now.
+
+        They are judged by path, modification_time and length, and opened by stored_as and stored_bytes. The two only
+        differ in a folder that holds copies of files which were listed elsewhere.
+        """
         scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return self._describe(scan.load(self.folder.uri))
 
@@ -66,6 +70,7 @@ class DropFolder:
             in_utc(F.col("modificationTime")).alias("modification_time"),
             "length",
             relative.alias("stored_as"),
+            F.col("length").alias("stored_bytes"),
         )
         # Spark sizes the scan's tasks for reading the content, which a listing leaves out.
         return listing.coalesce(self.spark.sparkContext.defaultParallelism)
@@ -79,7 +84,7 @@ class DropFolder:
         Only the listing is shuffled; tasks open the files themselves. A file that is larger than a task's fair part
         of the load is read by several tasks, which take its blocks in turn.
         """
-        cost = F.col("length") + _OPEN_COST_BYTES
+        cost = F.col("stored_bytes") + _OPEN_COST_BYTES
         if wanted is not None:
             cost = F.when(wanted, cost).otherwise(0)
         schema = StructType([*files.schema.toNullable(), *StructType.fromDDL(_BLOCK)])

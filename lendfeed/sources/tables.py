@@ -13,6 +13,7 @@ time.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Collection
 from datetime import date
@@ -56,11 +57,16 @@ class Table:
     def exists(self) -> bool:
         return self.folder.has(_ADOPTED) or bool(self._live_writes())
 
-    def adopt(self, source: str) -> None:
-        """Start the table from a Parquet path or a catalog table, which is read where it lies and never changed."""
+    def adopt(self, source: str, as_declared: bool = False) -> None:
+        """Start the table from a Parquet path or a catalog table, which is read where it lies and never changed.
+
+        Its columns are checked now and cast on every read, unless it is Parquet that is known to be ``as_declared``.
+        """
         if self.exists():
             raise ValueError(f"{self.folder.uri} already holds a table")
-        self.folder.write(_ADOPTED, (Folder.at(self.spark, source).uri if "/" in source else source).encode())
+        record = {"source": Folder.at(self.spark, source).uri if "/" in source else source, "as_declared": as_declared}
+        self._read_source(**record)
+        self.folder.write(_ADOPTED, json.dumps(record).encode())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -134,10 +140,12 @@ class Table:
     def _adopted_rows(self, writes: list[_Write]) -> DataFrame | None:
         if (writes and writes[0].kind == "whole") or not self.folder.has(_ADOPTED):
             return None
-        source = self.folder.read(_ADOPTED).decode()
-        if "/" not in source:
-            return read_external(self.spark, source, self.schema)
-        return self.spark.read.schema(self.schema).parquet(source).selectExpr(self.schema.names)
+        return self._read_source(**json.loads(self.folder.read(_ADOPTED)))
+
+    def _read_source(self, source: str, as_declared: bool) -> DataFrame:
+        if as_declared:
+            return self.spark.read.schema(self.schema).parquet(source).selectExpr(self.schema.names)
+        return read_external(self.spark, source, self.schema)
 
     def _scan(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema

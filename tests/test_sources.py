@@ -22,8 +22,8 @@ from tests.support.xlsx import workbook
 
 def test_listing_has_relative_paths_and_utc_times(inbox):
     inbox.put("a b+c%20 [1].xlsx", b"12345")
-    listed = rows_of(inbox.drop.files().drop("stored_as"))
-    assert listed == [{"path": "a b+c%20 [1].xlsx", "modification_time": datetime(2025, 2, 19, 21, 20, 1), "length": 5}]
+    listed = {"path": "a b+c%20 [1].xlsx", "modification_time": datetime(2025, 2, 19, 21, 20, 1), "length": 5}
+    assert rows_of(inbox.drop.files()) == [listed | {"stored_as": listed["path"], "stored_bytes": 5}]
 
 
 def test_one_large_workbook_is_read_by_several_tasks(inbox):

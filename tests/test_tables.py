@@ -85,6 +85,13 @@ def test_upserts_replace_by_key_and_are_folded_in_from_time_to_time(table, rows)
     assert len(current.live_folders()) <= KeyedTable.MAX_PENDING_UPSERTS
 
 
+def test_adopted_parquet_is_cast_to_the_declared_types(table, spark, tmp_path):
+    frame(spark, "file_date string, id long", [(str(MON), 1)]).write.parquet(str(tmp_path / "old"))
+    dated = table(DatedTable)
+    dated.adopt(str(tmp_path / "old"))
+    assert content(dated.read()) == [(1, MON)]
+
+
 def test_a_compacted_table_no_longer_needs_what_it_adopted(table, rows, spark):
     frame(spark, "file_date string, ID long", [(str(MON), 1), (str(TUE), 2)]).createOrReplaceTempView("legacy")
     dated = table(DatedTable)
