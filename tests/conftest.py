@@ -37,10 +37,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_sets(tmp_path_factory, pytestconfig):
+def test_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_sets(tmp_path_factory, pytestconfig, test_data_dir):
     """Data sets by name: the sample data, small made-up tables full of odd rows, and tables without any row."""
     return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("sample")),
+        "sample": os.path.join(test_data_dir, pytestconfig.getoption("sample")),
         "awkward": write_awkward_data_set(tmp_path_factory.mktemp("awkward"), pytestconfig.getoption("seed")),
         "empty": write_data_set(tmp_path_factory.mktemp("empty")),
     }
