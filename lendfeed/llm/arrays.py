@@ -58,8 +58,9 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z in binary texts and split them at ASCII white space."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
-    words = pieces.flatten().view(pa.large_binary())
+    # Repacking lets the offsets start at 0. Arrow's lower-casing garbles arrays whose offsets do not, as after a cast.
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(pack(*unpack(texts)).view(pa.string())))
+    words = pieces.flatten().view(pa.binary())
     filled = pc.greater(pc.binary_length(words), 0)
     encoded = words.filter(filled).dictionary_encode()
     text = pc.list_parent_indices(pieces).filter(filled)
