@@ -18,9 +18,9 @@ from lendfeed.llm.arrays import find, sigmoid
 
 DISCOUNT = 0.75
 
-# One expression in a thousand is expected to mark toxic texts. The toxic part of the uses of such a marker follows a
-# beta distribution with these parameters; that of any other varies around the class's share like a sample of this size.
-MARKER_ODDS = 1e-3
+# The odds that a word, or a pair of words, marks toxic texts. The classes' parts of the uses of such a marker follow a
+# beta distribution with these parameters; those of any other vary around their shares like a sample of this size.
+WORD_ODDS, PAIR_ODDS = 3e-3, 1e-6
 MARKER_USES = (0.25, 4.0)
 NEUTRAL_SAMPLE = 30.0
 
@@ -42,32 +42,49 @@ class ClassModels(NamedTuple):
         previous, word, places = pairs >> 32, pairs & 0xFFFFFFFF, len(words) + 1
 
         # The lower order counts after how many different words a word was seen. What it gives up is spread evenly.
-        kept, totals = _discount(_sum_by(word, counts > 0, places).astype(np.int64))
-        continuation = kept / np.maximum(totals.sum(axis=0), 1e-9)
+        contexts = _sum_by(word, counts > 0, places).astype(np.int64)
+        shares = (contexts.sum(axis=0) + 1) / (contexts.sum() + 2)
+        word_split, uses = _split(contexts, shares, WORD_ODDS), contexts.sum(axis=1, keepdims=True)
+        continuation = word_split * np.maximum(uses - DISCOUNT, 0) / np.maximum((word_split * uses).sum(axis=0), shares)
         continuation += (1 - continuation.sum(axis=0)) / places
 
-        kept, totals = _discount(counts)
-        kept /= _sum_by(previous, totals, places)[previous]
+        # A pair is split like its word. What a class then lacks of its share of a history goes to the lower order.
+        uses = counts.sum(axis=1, keepdims=True)
+        kept = _split(counts, word_split[word], PAIR_ODDS) * uses
+        histories = _sum_by(previous, kept, places)
+        kept *= 1 - DISCOUNT / uses
+        kept /= np.maximum(histories, histories.sum(axis=1, keepdims=True) * shares)[previous]
         backoff = 1 - _sum_by(previous, kept, places)
         return cls(words, continuation, backoff, np.append(pairs, 2**62), np.vstack([kept, [0, 0]], dtype=np.float32))
 
     def probabilities(self, hashes: np.ndarray) -> np.ndarray:
         """Both classes' probability of each word but the first, given the one before it."""
+        pairs, which = self._pairs(hashes)
+        return self._chances(pairs)[which]
+
+    def margins(self, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Toxic less ordinary log-likelihood per distinct pair, of consecutive texts of at least two tokens each.
+
+        A pair counts once in a text, so that one harmless word said a hundred times cannot decide it.
+        """
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        pairs, which = self._pairs(hashes)
+        chances = self._chances(pairs)
+        uses = np.sort((text[1:] * len(pairs) + which)[text[1:] == text[:-1]])
+        text, which = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(pairs))
+        return np.bincount(text, np.log(chances[:, 1] / chances[:, 0])[which]) / np.bincount(text)
+
+    def _pairs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the distinct pairs of neighbours, and which of them each pair is."""
         distinct, which = np.unique(hashes, return_inverse=True)
         place, known = find(self.words, distinct)
         places = np.where(known, place, len(self.words))[which]
+        return np.unique(pair_keys(places[:-1], places[1:]), return_inverse=True)
 
-        pairs, which = np.unique(pair_keys(places[:-1], places[1:]), return_inverse=True)
-        pair, seen = find(self.pairs, pairs)
+    def _chances(self, pairs: np.ndarray) -> np.ndarray:
+        place, seen = find(self.pairs, pairs)
         lower = self.backoff[pairs >> 32] * self.continuation[pairs & 0xFFFFFFFF]
-        return (self.discounted[pair] * seen[:, None] + lower)[which]
-
-    def margins(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Toxic less ordinary log-likelihood per predicted token, of texts that each begin and end with a boundary."""
-        chances = self.probabilities(hashes)
-        ratios = np.append(0, np.log(chances[:, 1] / chances[:, 0]))
-        ratios[offsets[:-1]] = 0
-        return np.add.reduceat(ratios, offsets[:-1]) / (np.diff(offsets) - 1)
+        return self.discounted[place] * seen[:, None] + lower
 
 
 def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -78,16 +95,15 @@ def _sum_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.column_stack([np.bincount(places, column, size) for column in values.T])
 
 
-def _discount(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counts backed off to the shared ones, after and before the discount, of which each class bears its share."""
+def _split(counts: np.ndarray, shared: np.ndarray, odds: float) -> np.ndarray:
+    """Each class's part of each expression's uses: as counted for a sure marker, and else as ``shared`` says."""
     shares = (counts.sum(axis=0) + 1) / (counts.sum() + 2)
     evidence = _log_likelihood(counts, MARKER_USES) - _log_likelihood(counts, NEUTRAL_SAMPLE * shares)
-    uses = counts.sum(axis=1, keepdims=True)
+    uses = np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
     # Even a sure marker leaves one use to be shared, so that neither model rules it out.
-    trust = sigmoid(evidence + np.log(MARKER_ODDS))[:, None] * (1 - 1 / np.maximum(uses, 1))
-    totals = trust * counts + (1 - trust) * uses * shares
-    return np.maximum(totals - DISCOUNT * shares, 0), totals
+    trust = sigmoid(evidence + np.log(odds))[:, None] * (1 - 1 / uses)
+    return trust / uses * counts + (1 - trust) * shared
 
 
 def _log_likelihood(counts: np.ndarray, prior: tuple[float, float]) -> np.ndarray:

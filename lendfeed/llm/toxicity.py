@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendfeed.llm.arrays import chunks, offsets_of, sigmoid
+from lendfeed.llm.arrays import chunks, sigmoid
 from lendfeed.llm.columns import or_empty
 from lendfeed.llm.frames import Steps, labelled_sample, shuffle_partitions
 from lendfeed.llm.kneser_ney import ClassModels, pair_keys
@@ -18,6 +18,9 @@ FOLDS = 4
 SCORED_TOKENS_AT_ONCE = 1 << 18
 BOUNDARY = 0
 
+# A text that both models find as likely, such as one of unknown words, is never called toxic.
+LEAST_THRESHOLD = 0.002
+
 
 class ToxicityModel(NamedTuple):
     """The language models, and the line that turns a text's margin into log-odds."""
@@ -36,8 +39,8 @@ def train_toxicity_model(
     """Fit both models to ``labels`` (``doc_id``, ``label``; 1 is toxic), on a sample of whole texts.
 
     The sample has at most ``rows_per_class`` ids and ``tokens_per_class`` tokens of each class, which bounds the counts
-    that are collected and sent to the executors. Equal texts count once, and a pair of words once per text. Scores are
-    calibrated by cross-validation within the sample. Null labels are ignored; without a toxic one, no text is toxic.
+    that are collected and sent to the executors. Equal texts count once. Scores are calibrated by cross-validation
+    within the sample. Null labels are ignored; without a toxic one, no text is toxic.
     """
     spark = documents.sparkSession
     sample = labelled_sample(documents, labels, rows_per_class).repartition(shuffle_partitions(spark), "draw")
@@ -83,20 +86,23 @@ def _tokens(text: Column | str) -> Column:
 
 
 def _count_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's sorted words and pairs, and the number of texts with each pair by fold and class."""
-    previous, word = (F.slice("tokens", start, F.size("tokens") - 1) for start in (1, 2))
-    neighbours = F.inline(F.arrays_zip(previous.alias("previous"), word.alias("word")))
-    cell = (F.col("fold") * 2 + F.col("label")).cast("byte").alias("cell")
-    numbered = texts.select(F.monotonically_increasing_id().alias("text"), cell, "tokens")
-    used = numbered.select("text", "cell", neighbours).distinct()
-    table = used.groupBy("previous", "word", "cell").agg(F.count("*").cast("int").alias("texts")).toArrow()
+    """The sample's sorted words and pairs, and by fold and class after how many different words each pair was seen.
+
+    Counting contexts instead of uses keeps near copies and repeated lines from passing as evidence.
+    """
+    padded = F.array_prepend("tokens", F.lit(BOUNDARY).cast("long"))
+    names = enumerate(("context", "previous", "word"), start=1)
+    triples = F.arrays_zip(*[F.slice(padded, start, F.size("tokens") - 1).alias(name) for start, name in names])
+    seen = texts.select((F.col("fold") * 2 + F.col("label")).cast("byte").alias("cell"), F.inline(triples))
+    contexts = F.count_distinct("context").cast("int").alias("contexts")
+    table = seen.groupBy("previous", "word", "cell").agg(contexts).toArrow()
 
     previous, word = table["previous"].to_numpy(), table["word"].to_numpy()
     words = np.union1d(word, [BOUNDARY])
     keys = pair_keys(np.searchsorted(words, previous), np.searchsorted(words, word))
     pairs, which = np.unique(keys, return_inverse=True)
     counts = np.zeros((len(pairs), FOLDS * 2), np.int32)
-    counts[which, table["cell"].to_numpy()] = table["texts"].to_numpy()
+    counts[which, table["cell"].to_numpy()] = table["contexts"].to_numpy()
     return words, pairs, counts.reshape(-1, FOLDS, 2)
 
 
@@ -104,7 +110,7 @@ def _margins(classes: ClassModels, tokens: pa.Array) -> np.ndarray:
     lengths = tokens.value_lengths().to_numpy()
     margins = np.zeros(len(tokens))
     for part in chunks(lengths, SCORED_TOKENS_AT_ONCE):
-        margins[part] = classes.margins(tokens[part].flatten().to_numpy(), offsets_of(lengths[part]))
+        margins[part] = classes.margins(tokens[part].flatten().to_numpy(), lengths[part])
     return margins
 
 
@@ -122,7 +128,7 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         return 0.0, float(np.log((toxic + 0.5) / (ordinary + 1)))
 
     cut = cuts[errors == errors.min()][-1]
-    threshold = (margins[cut] + margins[cut + 1]) / 2
+    threshold = max((margins[cut] + margins[cut + 1]) / 2, LEAST_THRESHOLD)
     slopes = np.geomspace(0.1, 1000, 81) / margins.std()
     losses = np.logaddexp(0, np.outer(slopes, (margins - threshold) * (1 - 2 * labels))).sum(axis=1)
     slope = slopes[np.argmax(losses <= losses.min() + 1)]
