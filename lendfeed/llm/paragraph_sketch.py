@@ -8,6 +8,8 @@ A paragraph is a line without its outer blanks. Blank lines, order and repeats d
 A table is an array of its non-zero cells, so its cost follows the number of paragraphs and not its width.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -118,27 +120,29 @@ def _sum_by_cell(entries: Column) -> Column:
     return F.filter(let(F.sort_array(entries), fold_runs), lambda cell: (cell["count"] != 0) | (cell["checks"] != 0))
 
 
-def _peel(cells: Column, width: Column) -> Column:
-    """Take out all digests that are alone in a cell, pass by pass. Gives the ``cells`` left and the digests found."""
+def _peel(entries: Column, width: Column) -> Column:
+    """Add up entries and take out all digests that are alone in a cell, pass by pass, until what is ``left`` stays."""
 
-    def state(cells: Column, removed: Column, added: Column, ended: Column) -> Column:
-        return F.struct(cells.alias("cells"), removed.alias("removed"), added.alias("added"), ended.alias("ended"))
+    def state(left: Column, removed: Column, added: Column, ended: Column) -> Column:
+        return F.struct(left.alias("left"), removed.alias("removed"), added.alias("added"), ended.alias("ended"))
 
     def alone(cells: Column, count: int) -> Column:
         pure = F.filter(cells, lambda cell: (cell["count"] == count) & (cell["checks"] == F.xxhash64(cell["digests"])))
         return F.array_distinct(pure["digests"])
 
     def one_pass(before: Column, _: Column) -> Column:
-        def take_out(found: Column) -> Column:
-            undone = F.concat(before["cells"], _entries(found[0], -1, width), _entries(found[1], 1, width))
+        def take_out(cells: Column, found: Column) -> Column:
+            left = F.concat(cells, _entries(found[0], -1, width), _entries(found[1], 1, width))
             removed, added = F.concat(before["removed"], found[0]), F.concat(before["added"], found[1])
-            return state(_sum_by_cell(undone), removed, added, F.size(F.flatten(found)) == 0)
+            return state(left, removed, added, F.size(F.flatten(found)) == 0)
+
+        def peel(cells: Column) -> Column:
+            return let(F.array(alone(cells, 1), alone(cells, -1)), partial(take_out, cells))
 
-        found = F.array(alone(before["cells"], 1), alone(before["cells"], -1))
-        return F.when(before["ended"], before).otherwise(let(found, take_out))
+        return F.when(before["ended"], before).otherwise(let(_sum_by_cell(before["left"]), peel))
 
     none = F.array().cast("array<long>")
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_PASSES)), state(cells, none, none, F.lit(False)), one_pass)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_PASSES)), state(entries, none, none, F.lit(False)), one_pass)
 
 
 def _difference(old: Column, new: Column, width: Column) -> Column:
@@ -150,9 +154,9 @@ def _difference(old: Column, new: Column, width: Column) -> Column:
             likeness = F.try_divide(had - F.size(peeled["removed"]), had + F.size(peeled["added"]))
             removed, added = F.sort_array(peeled["removed"]), F.sort_array(peeled["added"])
             decoded = _result(True, width, removed, added, F.coalesce(likeness, F.lit(1.0)))
-            return F.when(F.size(peeled["cells"]) == 0, decoded).otherwise(_undecoded())
+            return F.when(F.size(peeled["left"]) == 0, decoded).otherwise(_undecoded())
 
-        return let(_peel(_sum_by_cell(F.concat(old, negated)), width), report)
+        return let(_peel(F.concat(old, negated), width), report)
 
     return let(old, subtract_from)
 
