@@ -51,9 +51,10 @@ class FeedRules(NamedTuple):
         return files.withColumn("file_date", self.file_date).withColumn("verdict", self.refusal)
 
     def describe(self, blocks: DataFrame) -> DataFrame:
-        """Add the sheet's route and column names, and whether its header spoils the file."""
-        named = blocks.withColumns({"route": self.route, "names": self.names})
-        return named.withColumn("bad_header", F.col("sheet_no").isNotNull() & self.bad_header)
+        """Add the sheet's route and column names, and whether its header spoils the file. Chart tabs are ignored."""
+        has_cells = F.col("header").isNotNull()
+        named = blocks.withColumns({"route": F.when(has_cells, self.route).otherwise(IGNORED), "names": self.names})
+        return named.withColumn("bad_header", has_cells & self.bad_header)
 
 
 def is_xlsx() -> Column:
@@ -114,14 +115,21 @@ def known_columns() -> Column:
     return _by_route({name: route.known for name, route in ROUTES.items()})
 
 
-def _named_cells(blocks: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """One row per data row, with the leftmost cell of each wanted name; null where the sheet has no such column."""
+def _named_cells(blocks: DataFrame, wanted: Sequence[str], extras: Sequence[str] = ()) -> DataFrame:
+    """One row per data row, with the leftmost cell of each wanted name; null where the sheet has no such column.
+
+    The cells of any ``extras`` come numbered in a struct of that name, since their own names might clash with ours.
+    """
     sheet = ["path", "file_date", "sheet_no", "sheet_name"]
-    places = ", ".join(f"CAST(array_position(names, '{name}') AS INT) - 1" for name in wanted)
+    places = ", ".join(f"CAST(array_position(names, '{name}') AS INT) - 1" for name in [*wanted, *extras])
+    cells = [f"get(cells, places[{no}]) AS {name}" for no, name in enumerate(wanted)]
+    if extras:
+        numbered = [f"get(cells, places[{len(wanted) + no}]) AS cell_{no}" for no in range(len(extras))]
+        cells.append(f"struct({', '.join(numbered)}) AS extras")
     return (
         blocks.selectExpr(*sheet, "rows", f"array({places}) AS places")
         .selectExpr(*sheet, "places", "inline(rows)")
-        .selectExpr(*sheet, "row_no", *[f"get(cells, places[{no}]) AS {name}" for no, name in enumerate(wanted)])
+        .selectExpr(*sheet, "row_no", *cells)
     )
 
 
@@ -130,14 +138,14 @@ def txn_cells(blocks: DataFrame) -> DataFrame:
     return _named_cells(blocks, TXN_HEADERS).withColumnsRenamed(dict(zip(TXN_HEADERS, TXN_CELLS)))
 
 
-def customer_cells(blocks: DataFrame) -> DataFrame:
+def customer_cells(blocks: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The rows of the customer-level sheets of loan workbooks."""
-    return _named_cells(blocks.where(F.col("route") == "customer"), [*CUSTOMER_CELLS, "remarks"])
+    return _named_cells(blocks.where(F.col("route") == "customer"), [*CUSTOMER_CELLS, "remarks"], extras)
 
 
-def funnel_cells(blocks: DataFrame) -> DataFrame:
+def funnel_cells(blocks: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The rows of the funnel sheets of loan workbooks."""
-    return _named_cells(blocks.where(F.col("route") == "funnel"), FUNNEL_CELLS)
+    return _named_cells(blocks.where(F.col("route") == "funnel"), FUNNEL_CELLS, extras)
 
 
 def extra_cells(blocks: DataFrame) -> DataFrame:

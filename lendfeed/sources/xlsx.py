@@ -8,7 +8,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import IO
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
@@ -43,8 +43,17 @@ def _last_row_no(piece: bytes, row_no: int) -> int:
     return row_no
 
 
+def _iso_time_text(stored: str) -> str:
+    """A date cell in ISO form as its UTC time to the nearest second. A time without a zone is taken as UTC."""
+    try:
+        time = datetime.fromisoformat(stored) + timedelta(milliseconds=500)
+        return (time.astimezone(UTC) if time.tzinfo else time).replace(microsecond=0, tzinfo=None).isoformat(" ")
+    except (OverflowError, ValueError):
+        return stored
+
+
 class Workbook:
-    """The sheets of a workbook in tab order, without chart tabs. Anything that is not a sound workbook raises."""
+    """The sheets of a workbook in tab order; a chart tab has no header. Anything but a sound workbook raises."""
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -61,8 +70,7 @@ class Workbook:
         self._sheets = []
         for sheet_no, tab in enumerate(book.iterfind("{*}sheets/{*}sheet"), 1):
             kind, part = links[next(value for name, value in tab.items() if name.endswith("}id"))]
-            if kind != "chartsheet":
-                self._sheets.append((sheet_no, tab.get("name"), part))
+            self._sheets.append((sheet_no, tab.get("name"), None if kind == "chartsheet" else part))
         self._strings = list(self._shared_strings(parts["sharedStrings"])) if "sharedStrings" in parts else []
         self._date_styles = self._find_date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
         in_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
@@ -75,6 +83,9 @@ class Workbook:
         Cells line up with the header; a cell to the right of it makes its row a data row but is not returned.
         """
         for sheet_no, sheet_name, part in self._sheets:
+            if part is None:
+                yield {"sheet_no": sheet_no, "sheet_name": sheet_name, "header": None, "rows": []}
+                continue
             header, row_no = [], 0
             with self._archive.open(part) as sheet:
                 for turn, piece in enumerate(_pieces(sheet, block_bytes), sheet_no):
@@ -155,7 +166,7 @@ class Workbook:
             return self._strings[int(value)]
         if kind == "b":
             return "true" if value in ("1", "true") else "false"
-        return value
+        return _iso_time_text(value) if kind == "d" else value
 
     def _joined_runs(self, item: Element) -> str:
         """A string that may be split into formatted runs. Phonetic hints are no part of it."""

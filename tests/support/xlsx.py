@@ -62,7 +62,7 @@ def workbook(sheets: dict[str, list[list] | str], properties: str = "") -> bytes
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": _links(
-            *[("worksheet", name) for name in names],
+            *[("chartsheet" if "<chartsheet" in xml else "worksheet", name) for name, xml in zip(names, contents)],
             ("styles", "/xl/styles.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
