@@ -12,6 +12,10 @@ from lendfeed.sources.scratch import materialize
 _LINE = ["line_high", "line_low"]
 _BUNDLE = ["bundle_high", "bundle_low"]
 
+# Each further line that is probed asks one more hit of a partner. It is left out if it has many times more holders.
+_FURTHER_LINES = 2
+_FURTHER_HOLDERS_FACTOR = 4
+
 
 def contained_sheets(rows: DataFrame, cells: Sequence[str], min_percent: int) -> DataFrame:
     """All pairs of sheets in which the earlier one has ``min_percent`` of the later one's lines.
@@ -20,7 +24,7 @@ def contained_sheets(rows: DataFrame, cells: Sequence[str], min_percent: int) ->
     earlier_sheet_id, line_count and shared_lines.
 
     A footer that every sheet has would pair each sheet with all others. So a sheet looks for partners only through
-    its rarest lines, just so many that a match cannot lack them all, and only those partners are compared in full.
+    its rarest lines, a few more than a match may lack. Only partners that have enough of those are compared in full.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
@@ -28,16 +32,9 @@ def contained_sheets(rows: DataFrame, cells: Sequence[str], min_percent: int) ->
     limits = _probe_limits(holdings, min_percent)
     suspects = materialize(join_lookup(holdings.where("seen_before"), limits, ["sheet_id"], "inner"))
     earlier = holdings.select(*_BUNDLE, F.col("sheet_id").alias("earlier_sheet_id"))
-
-    candidates = (
-        suspects.where(F.col("holders") <= F.col("max_holders"))
-        .join(earlier, _BUNDLE)
-        .where(F.col("earlier_sheet_id") < F.col("sheet_id"))
-        .select("sheet_id", "earlier_sheet_id")
-        .distinct()
-    )
+    candidates = _candidate_pairs(suspects, earlier)
     return (
-        suspects.join(candidates, "sheet_id")
+        join_lookup(suspects, candidates, ["sheet_id"], "inner")
         .join(earlier, [*_BUNDLE, "earlier_sheet_id"], "left_semi")
         .groupBy("sheet_id", "earlier_sheet_id", "line_count")
         .agg(F.sum("lines").alias("shared_lines"))
@@ -45,6 +42,18 @@ def contained_sheets(rows: DataFrame, cells: Sequence[str], min_percent: int) ->
     )
 
 
+def _candidate_pairs(suspects: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs in which the earlier sheet has so many of the later one's probed lines that they may still match."""
+    return (
+        join_lookup(suspects.where(F.col("holders") <= F.col("max_holders")), earlier, _BUNDLE, "inner")
+        .where(F.col("earlier_sheet_id") < F.col("sheet_id"))
+        .groupBy("sheet_id", "earlier_sheet_id", "min_hits")
+        .agg(F.sum("lines").alias("hits"))
+        .where(F.col("hits") >= F.col("min_hits"))
+        .select("sheet_id", "earlier_sheet_id")
+    )
+
+
 def _distinct_lines(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
     """Each sheet's lines as fingerprints, so that long cells are not shuffled."""
     # The hash skips nulls, so it is also told which cells they are.
@@ -74,18 +83,21 @@ def _bundle_lines(lines: DataFrame) -> DataFrame:
 
 
 def _probe_limits(holdings: DataFrame, min_percent: int) -> DataFrame:
-    """Per sheet that can match at all: its line_count, and up to how many holders its lines must be probed.
+    """Per sheet that can match at all: its line_count, the max_holders of its probed lines, and the min_hits.
 
     Lines that no earlier sheet has are the rarest of all. Where they alone are too many to miss, the sheet drops out.
     """
     rarity = F.when(F.col("seen_before"), F.col("holders")).otherwise(0).alias("rarity")
     histogram = holdings.groupBy("sheet_id", rarity).agg(F.sum("lines").alias("lines"))
     sheet = Window.partitionBy("sheet_id")
+    may_lack = F.expr(f"line_count * {100 - min_percent:d} div 100")
+    must_reach = F.min(F.when(F.col("min_hits") > 0, F.col("rarity"))).over(sheet)
     return (
         histogram.withColumn("line_count", F.sum("lines").over(sheet))
-        .withColumn("probed", F.sum("lines").over(sheet.orderBy("rarity")))
-        .where(F.col("probed") * 100 > F.col("line_count") * (100 - min_percent))
+        .withColumn("min_hits", F.sum("lines").over(sheet.orderBy("rarity")) - may_lack)
+        .withColumn("must_reach", must_reach)
+        .where((F.col("must_reach") > 0) & (F.col("rarity") <= F.col("must_reach") * _FURTHER_HOLDERS_FACTOR))
+        .where(F.col("min_hits") - F.col("lines") <= _FURTHER_LINES)
         .groupBy("sheet_id", "line_count")
-        .agg(F.min("rarity").alias("max_holders"))
-        .where(F.col("max_holders") > 0)
+        .agg(F.max("rarity").alias("max_holders"), F.max("min_hits").alias("min_hits"))
     )

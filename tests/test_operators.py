@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendfeed.analytics.accounts import linked_account_groups
+from lendfeed.operators import containment
 from lendfeed.operators.components import connected_components
 from lendfeed.operators.containment import contained_sheets
 from lendfeed.operators.gate import admitted_rows, replay_gate
@@ -97,3 +98,13 @@ def test_contained_sheets_equal_comparing_all_pairs(spark, min_percent):
         if (shared := len(sheets[earlier] & sheets[later])) * 100 >= min_percent * len(sheets[later])
     ]
     assert sorted(map(tuple, contained_sheets(lines, ["line"], min_percent).collect())) == sorted(expected)
+
+
+def test_sheets_that_only_share_common_lines_are_not_compared_in_full(spark, monkeypatch):
+    compared, choose = [], containment._candidate_pairs
+    monkeypatch.setattr(containment, "_candidate_pairs", lambda *sides: compared.append(choose(*sides)) or compared[0])
+    rng = random.Random(1)
+    lines = [(number, line) for number in range(2000) for line in rng.sample(range(2000), 30)]
+    assert contained_sheets(frame(spark, "sheet_id int, line int", lines), ["line"], 90).isEmpty()
+    # About 90,000 pairs share one of the later sheet's four rarest lines.
+    assert compared[0].count() < 900
