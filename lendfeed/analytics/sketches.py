@@ -55,7 +55,7 @@ def amount_quantiles(cells: DataFrame) -> DataFrame:
 def heavy_accounts(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
     """The accounts that have at least one in ``one_in`` of all rows. Counts combine per task, so they can be exact."""
     known = transactions.where(F.col("account_num").isNotNull())
-    counts = known.groupBy("account_num").agg(F.count("*").alias("estimated_rows"))
+    counts = materialize(known.groupBy("account_num").agg(F.count("*").alias("estimated_rows")))
     return counts.where(F.col("estimated_rows") * one_in >= counts.agg(F.sum("estimated_rows")).scalar())
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendfeed.functions.dates import date_array
+from lendfeed.functions.dates import date_array, is_one_of
 from lendfeed.functions.numbers import in_cents, or_zero
 from lendfeed.operators.joins import join_lookup
 from lendfeed.operators.transactions import newest_rollup
@@ -20,14 +20,21 @@ def _typed(name: str, value: Column) -> Column:
 
 
 def build_snapshots(account_map: DataFrame, rollups: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """One row per date and mapping row, repeats and nulls included. Accounts that nobody holds are left out."""
-    population = account_map.select("account_num", "user_id", F.explode(date_array(dates)).alias("file_date"))
-    return join_lookup(population, rollups, ["account_num", "file_date"]).select(
+    """One row per date and mapping row, repeats and nulls included. Accounts that nobody holds are left out.
+
+    The mapping is joined once, to all of an account's days, and only then repeated for each date.
+    """
+    metrics = F.struct("total_spends", "number_of_transactions", "emi_prop_decile_count")
+    by_date = F.map_from_entries(F.collect_list(F.struct("file_date", metrics))).alias("by_date")
+    delivered = rollups.where(is_one_of("file_date", dates)).groupBy("account_num").agg(by_date)
+    accounts = join_lookup(account_map.select("account_num", "user_id"), delivered, ["account_num"])
+    days = accounts.withColumn("file_date", F.explode(date_array(dates)))
+    return days.withColumn("day", F.try_element_at("by_date", "file_date")).select(
         "account_num",
         "user_id",
-        _typed("total_spends", or_zero("total_spends")),
-        _typed("number_of_transactions", or_zero("number_of_transactions")),
-        _typed("emi_prop_decile_count", F.coalesce("emi_prop_decile_count", F.lit(NOT_DELIVERED))),
+        _typed("total_spends", or_zero("day.total_spends")),
+        _typed("number_of_transactions", or_zero("day.number_of_transactions")),
+        _typed("emi_prop_decile_count", F.coalesce("day.emi_prop_decile_count", F.lit(NOT_DELIVERED))),
         "file_date",
     )
 
