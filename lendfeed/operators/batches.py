@@ -10,12 +10,13 @@ from lendfeed.sources.scratch import Scratch
 
 BATCH_SIZE = 1000
 
-# The receiver's names for the columns of a profile. Only streamed profiles have a date.
+# The receiver's names for the columns of spend and loan profiles. Only streamed spend profiles have a date.
 PROPERTIES = {
     "eligible_spend": "EligibleSpend",
     "eligible_txns": "EligibleTxns",
     "prop_decile": "PropDecile",
     "file_date": "AsOfDate",
+    **{name: name for name in ("loans", "loan_id", "stage_no", "stage_date", "latest_status")},
 }
 
 

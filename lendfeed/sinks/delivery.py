@@ -15,6 +15,8 @@ from lendfeed.sources.folder import Folder
 SENT = "sent"
 FAILED = "failed"
 
+FAILURE_CHECK_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -27,7 +29,7 @@ class RetryPolicy:
 
 
 class Failures:
-    """The batches of one run that failed for good, as files in a shared folder, so that all tasks see them at once.
+    """The batches of one run that failed for good, as files in a shared folder, where all tasks see them.
 
     They decide whether the run failed. The log could not: a task may be lost after it has stopped the others.
     """
@@ -61,20 +63,24 @@ def _send(receiver: Receiver, batch: Batch, policy: RetryPolicy) -> dict:
 def send_batches(batches: DataFrame, receiver: Receiver, policy: RetryPolicy, failures: Failures) -> DataFrame:
     """The export log row of each batch that was tried. Computing this DataFrame sends them, so write it only once.
 
-    Once a batch has failed for good, every task stops before its next one.
+    Once a batch has failed for good its task stops, and the others do when they next look, which is once a second.
     """
     arrow_schema = to_arrow_schema(EXPORT_LOG)
 
     def send(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stopped, next_check = False, time.monotonic()
         for chunk in chunks:
             log = []
             for row in chunk.to_pylist():
-                if failures.first():
+                if not stopped and time.monotonic() >= next_check:
+                    stopped, next_check = bool(failures.first()), time.monotonic() + FAILURE_CHECK_SECONDS
+                if stopped:
                     break
                 result = _send(receiver, Batch(row["run_id"], row["batch_no"], row.pop("body")), policy)
                 log.append(row | result)
                 if result["status"] == FAILED:
                     failures.add(row["batch_no"], result["last_answer"])
+                    stopped = True
             yield pa.RecordBatch.from_pylist(log, arrow_schema)
 
     return batches.sortWithinPartitions("batch_no").mapInArrow(send, EXPORT_LOG)

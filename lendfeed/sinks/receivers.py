@@ -1,7 +1,8 @@
 """Receivers of profile batches.
 
-A receiver is any picklable callable that takes a ``Batch`` and answers with an HTTP status code. It is called on the
-executors. A batch can arrive more than once, so the far side must update profiles by their identity.
+A receiver is any picklable callable that takes a ``Batch`` and answers with an HTTP status code, or with a text that
+explains a refusal. It is called on the executors. A batch can arrive more than once, so the far side must update
+profiles by their identity.
 """
 
 from __future__ import annotations
@@ -22,7 +23,12 @@ ACCEPTED = 200
 URL_VARIABLE = "LENDFEED_UPLOAD_URL"
 HEADERS_VARIABLE = "LENDFEED_UPLOAD_HEADERS"
 
-_PROPERTY_TYPES = {"eligible_spend": "double", "eligible_txns": "bigint", "prop_decile": "int", "file_date": "date"}
+MAX_REASON_CHARACTERS = 300
+
+_PROPERTY_TYPES = {
+    **dict(eligible_spend="double", eligible_txns="bigint", prop_decile="int", file_date="date"),
+    **dict(loans="bigint", loan_id="string", stage_no="int", stage_date="date", latest_status="string"),
+}
 
 
 class Batch(NamedTuple):
@@ -31,7 +37,7 @@ class Batch(NamedTuple):
     body: str
 
 
-Receiver = Callable[[Batch], int]
+Receiver = Callable[[Batch], int | str]
 
 
 class FolderReceiver:
@@ -76,12 +82,19 @@ class HttpReceiver:
         url = os.environ.get(URL_VARIABLE)
         return cls(url, json.loads(os.environ.get(HEADERS_VARIABLE, "{}"))) if url else None
 
-    def __call__(self, batch: Batch) -> int:
+    def __call__(self, batch: Batch) -> int | str:
         request = urllib.request.Request(self.url, batch.body.encode(), {"Content-Type": "application/json"})
         for name, value in self._headers.items():
             request.add_header(name, value)
         with self._opener().open(request, timeout=self.timeout_seconds) as response:
-            return response.status
+            return ACCEPTED if response.status == ACCEPTED else self._refusal(response.status, response.read(65536))
+
+    def _refusal(self, status: int, body: bytes) -> str:
+        """The status and the service's own reason, in which any credential that it quotes is blanked out."""
+        reason = " ".join(body.decode(errors="replace").split())
+        for secret in sorted({part for value in self._headers.values() for part in value.split()}, key=len)[::-1]:
+            reason = reason.replace(secret, "***")
+        return f"{status} {reason[:MAX_REASON_CHARACTERS]}".strip()
 
     def _opener(self) -> urllib.request.OpenerDirector:
         """An opener that returns every answer as it is. Following a redirect would hand the credentials on."""
