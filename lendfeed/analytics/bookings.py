@@ -9,7 +9,7 @@ from lendfeed.functions.dates import hour_start, week_start
 from lendfeed.functions.numbers import finite, in_cents, or_zero
 from lendfeed.functions.text import strip
 from lendfeed.operators.gate import APPROVED, BOOKED, latest_report, status
-from lendfeed.operators.joins import join_lookup
+from lendfeed.operators.joins import join_lookup, narrow_to_keys
 from lendfeed.operators.profiles import user_profiles
 from lendfeed.schemas import MONEY
 from lendfeed.sources.scratch import materialize
@@ -76,13 +76,14 @@ def spend_at_application(stage: DataFrame, history: DataFrame) -> DataFrame:
     The as-of join is an equi-join to each user's timeline, which has one entry per snapshot date.
     """
     loans = journeys(stage, F.min(strip("customer_id")).alias("customer"))
+    applicants = stage.select(strip("customer_id").try_cast("long").alias("user_id"))
     entry = F.struct(
         F.col("file_date").alias("snapshot_date"),
         F.col("eligible_spend").alias("total_spends"),
         F.col("prop_decile").alias("decile"),
     )
     timelines = (
-        user_profiles(history, "file_date")
+        user_profiles(narrow_to_keys(history, applicants, "user_id"), "file_date")
         .groupBy("identity")
         .agg(F.collect_list(entry).alias("timeline"))
         .select(F.col("identity").cast("string").alias("customer"), "timeline")
@@ -102,7 +103,8 @@ def decile_booking_lift(stage: DataFrame, history: DataFrame) -> DataFrame:
     """
     decile = F.when(is_scored(F.col("decile")), F.col("decile")).alias("decile")
     booked = F.col("booked").cast("int")
-    overall_rate = journeys(stage).agg(F.try_divide(F.count("bookings"), F.count("*"))).scalar()
+    # The window has one row per decile.
+    overall_rate = F.expr("try_divide(sum(booked_loans) OVER (), sum(loans) OVER ())")
     return (
         spend_at_application(stage, history)
         .groupBy(decile)
@@ -143,21 +145,21 @@ def approval_turnaround(stage: DataFrame) -> DataFrame:
 
 
 def reported_bookings(stage_rows: DataFrame) -> DataFrame:
-    """The distinct bookings that rows report: a loan and a booking time, with the greatest amount given for them."""
+    """The distinct bookings that rows report."""
+    return distinct_bookings(stage_rows.where(status().isin(BOOKED, APPROVED) & F.col("booking_timestamp").isNotNull()))
+
+
+def distinct_bookings(reports: DataFrame) -> DataFrame:
+    """One row per booking: a loan and a booking time, with its date and the greatest amount given for them."""
     return (
-        stage_rows.where(status().isin(BOOKED, APPROVED) & F.col("booking_timestamp").isNotNull())
-        .groupBy("loan_id", "booking_timestamp")
+        reports.groupBy("loan_id", "booking_timestamp")
         .agg(F.max("booked_amount").cast(MONEY).alias("booked_amount"))
         .withColumn("booking_date", F.col("booking_timestamp").cast("date"))
-        .withColumn("booking_month", F.trunc("booking_date", "month"))
     )
 
 
 def hourly_bookings(bookings: DataFrame) -> DataFrame:
-    """Count and amount per clock hour. A booking that is listed several times counts once, at its greatest amount."""
-    return (
-        bookings.groupBy("loan_id", "booking_timestamp")
-        .agg(or_zero(F.max("booked_amount")).alias("amount"))
-        .groupBy(hour_start(F.col("booking_timestamp")).alias("window_start"))
-        .agg(F.count("*").alias("bookings"), F.sum("amount").cast("double").alias("booked_amount"))
-    )
+    """Count and amount of distinct bookings per clock hour."""
+    hours = bookings.groupBy(hour_start(F.col("booking_timestamp")).alias("window_start"))
+    amount = F.sum(or_zero("booked_amount")).cast("double")
+    return hours.agg(F.count("*").alias("bookings"), amount.alias("booked_amount"))

@@ -11,8 +11,8 @@ Statuses compare in upper case and are not trimmed, so any other text, even empt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendfeed.operators.joins import join_lookup
-from lendfeed.schemas import LOAN_STAGE
+from lendfeed.operators.joins import join_lookup, narrow_to_keys
+from lendfeed.schemas import LOAN_REPORTS
 
 BOOKED = "BOOKED"
 APPROVED = "APPROVED"
@@ -33,6 +33,12 @@ def latest_report() -> Column:
     return F.max(F.struct("file_date", "booking_timestamp", status().alias("status")))
 
 
+def latest_reports(stage: DataFrame) -> DataFrame:
+    """Each loan's latest report, as a stage row of just the columns that the gate reads."""
+    latest = stage.groupBy("loan_id").agg(latest_report().alias("latest"))
+    return latest.select("loan_id", "latest.*").withColumnRenamed("status", "booked_status")
+
+
 def _admits(latest_status: Column) -> Column:
     return latest_status.isNull() | ((latest_status == BOOKED) & status().eqNullSafe(APPROVED))
 
@@ -51,8 +57,11 @@ def passing_rows(rows: DataFrame, stage: DataFrame) -> DataFrame:
     return join_lookup(rows, decided, ["loan_id"]).where(_admits(F.col("latest_status")))
 
 
-def _loan_days(rows: DataFrame, sheet: Column) -> DataFrame:
-    """Per loan and date: its first sheet, the status which that sheet would leave, and its first approving sheet."""
+def _loan_days(rows: DataFrame, stage: DataFrame, sheet: Column) -> DataFrame:
+    """Per loan and date: its first sheet, the status which that sheet would leave, and its first approving sheet.
+
+    A date on which the loan is stored has a row of its own, with that date's ``stored`` report.
+    """
     # One minimum has to find the first sheet's greatest row, so time and status are turned around. Text cannot be,
     # but all that matters of a status is on which side of BOOKED it sorts.
     reported = status()
@@ -64,19 +73,22 @@ def _loan_days(rows: DataFrame, sheet: Column) -> DataFrame:
     days = rows.groupBy("loan_id", "file_date").agg(
         F.min(leading_row).alias("first"), F.min(F.when(reported == APPROVED, sheet)).alias("approving_sheet")
     )
-    return days.selectExpr(
+    delivered = days.selectExpr(
         "loan_id", "file_date", "first.sheet AS first_sheet", "first.status AS first_status", "approving_sheet"
     )
+    stored = stage.groupBy("loan_id", "file_date").agg(latest_report().alias("stored"))
+    return delivered.unionByName(stored, allowMissingColumns=True)
 
 
-def _decide_days(days: DataFrame, stage: DataFrame) -> DataFrame:
+def _decide_days(days: DataFrame) -> DataFrame:
     """Per loan and date: the one sheet that gets rows in, if any, and the loan's status before and after it.
 
     A status changes at most twice. An open loan settles on the first status that it gets, and if that is BOOKED, its
     first later approval makes it APPROVED. So two looks at a loan's earlier dates give its status on any date.
     """
-    stored = stage.groupBy("loan_id").agg(latest_report().alias("latest"), F.collect_set("file_date").alias("dates"))
-    earlier = Window.partitionBy("loan_id").orderBy("file_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("loan_id").orderBy("file_date", F.desc("stored"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max("stored").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     settled, before = F.col("settled"), F.col("before")
 
     # A date before the loan's latest stored one can still get rows, but they do not change its status.
@@ -85,13 +97,14 @@ def _decide_days(days: DataFrame, stage: DataFrame) -> DataFrame:
     was_approved = F.max(is_newest & (settled == BOOKED) & F.col("approving_sheet").isNotNull()).over(earlier)
 
     entering_sheet = (
-        F.when(F.array_contains("dates", F.col("file_date")), None)
+        F.when(F.col("date_is_stored"), None)
         .when(before.isNull(), F.col("first_sheet"))
         .when(before == BOOKED, F.col("approving_sheet"))
     )
     after = F.when(~is_newest, before).when(before.isNull(), F.col("first_status")).otherwise(APPROVED)
     return (
-        days.join(stored, "loan_id", "left")
+        days.withColumns({"latest": latest, "date_is_stored": F.lag("file_date").over(in_order) == F.col("file_date")})
+        .where(F.col("stored").isNull())
         .withColumn("settled", F.coalesce("latest.status", first_new_status))
         .withColumn("before", F.when(was_approved, APPROVED).otherwise(settled))
         .select("loan_id", "file_date", entering_sheet.alias("entering_sheet"), "before", after.alias("after"))
@@ -103,8 +116,10 @@ def replay_gate(rows: DataFrame, stage: DataFrame, sheet: Column) -> DataFrame:
 
     ``sheet`` orders the sheets of a date. There is no loop over them: rows are first reduced to one per loan and
     date, so even a loan with a third of all rows brings only a calendar's worth of them to the window.
+
+    Of ``stage`` only each loan's latest report and the rows on the dates of the new ones matter.
     """
-    decisions = _decide_days(_loan_days(rows, sheet), stage)
+    decisions = _decide_days(_loan_days(rows, stage, sheet))
     status_seen = F.when(sheet > F.col("entering_sheet"), F.col("after")).otherwise(F.col("before"))
     outcome = F.when(~_admits(status_seen), GATED).when(sheet == F.col("entering_sheet"), INSERTED)
     decided = join_lookup(rows, decisions, ["loan_id", "file_date"])
@@ -116,13 +131,14 @@ def admitted_rows(rows: DataFrame, stage: DataFrame, sheet: Column) -> DataFrame
     return replay_gate(rows, stage, sheet).where(F.col("outcome") == INSERTED).drop("outcome")
 
 
-def replay_with_late_rows(stage: DataFrame, late_rows: DataFrame, sheet: Column) -> DataFrame:
+def replay_with_late_rows(stage: DataFrame, late_rows: DataFrame, sheet: str) -> DataFrame:
     """Gate anew, from nothing, every loan that has a late row. On each date its stored rows count as the first sheet.
 
-    Returns the stored and late rows of those loans, with ``late`` and ``outcome``.
+    The column ``sheet`` orders the late rows. Returns the stored and late rows of those loans, each whole in ``row``,
+    with ``late`` and ``outcome``.
     """
-    touched = late_rows.select("loan_id").distinct()
-    stored = join_lookup(stage, touched, ["loan_id"], "left_semi").withColumn("late", F.lit(False))
-    late = late_rows.select(*LOAN_STAGE.names, F.lit(True).alias("late"), sheet.alias("late_sheet"))
-    rows = stored.unionByName(late, allowMissingColumns=True)
-    return replay_gate(rows, stage.limit(0), F.struct("late", "late_sheet")).drop("late_sheet")
+    stored = narrow_to_keys(stage, late_rows, "loan_id")
+    whole = F.struct(*[f"`{name}`" for name in stage.columns]).alias("row")
+    both = stored.unionByName(late_rows, allowMissingColumns=True)
+    rows = both.select(*LOAN_REPORTS.names, whole, sheet, F.col(sheet).isNotNull().alias("late"))
+    return replay_gate(rows, stage.limit(0), F.struct("late", sheet)).drop(sheet)

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys are broadcast as 8-byte hashes, so this bounds the broadcast to about 10 MB whatever their length.
-MAX_BROADCAST_KEYS = 250_000
-
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which Spark is able to split a hot key over several tasks. Null keys never match.
@@ -19,16 +16,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     hashed = F.xxhash64(*keys).alias("_hash")
     joined = rows.select("*", hashed).join(lookup.select("*", hashed), ["_hash", *keys], how)
-    return joined.select(*rows.columns, *[name for name in joined.columns[1:] if name not in rows.columns])
+    names = [*rows.columns, *[name for name in joined.columns[1:] if name not in rows.columns]]
+    return joined.selectExpr([f"`{name}`" for name in names])
 
 
-def narrow_to_keys(table: DataFrame, rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """Leave out, in the scan, the rows of a large table whose key does not occur in a batch of ``row_count`` rows.
+def narrow_to_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
 
-    This only saves work for a join that follows: it keeps all matching rows, and may keep others. For a batch that
-    is too large to broadcast it keeps the whole table.
+    Give a batch that is stored. Spark then knows its size, and filters the table in the scan if the keys are few.
     """
-    if row_count > MAX_BROADCAST_KEYS:
-        return table
-    wanted = rows.select(F.xxhash64(key).alias("_hash"))
-    return table.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_hash"), "left_semi")
+    return join_lookup(table, rows.select(key).distinct(), [key], "left_semi")

@@ -92,6 +92,10 @@ def take_in(
     )
     on_opening = F.when(F.col("problem").isNotNull(), UNREADABLE).when(F.col("bad_header"), BAD_HEADERS).otherwise(OK)
     verdicts = per_file.withColumns(
-        {"verdict": F.coalesce("verdict", on_opening), "checked_at": in_utc(F.current_timestamp())}
+        {
+            "verdict": F.coalesce("verdict", on_opening),
+            "checked_at": in_utc(F.current_timestamp()),
+            "micro_batch": F.lit(label),
+        }
     )
     return Intake(log.append(verdicts.drop("bad_header", "stored_bytes"), label), parsed)

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from lendfeed.functions.dates import is_one_of
 from lendfeed.operators import gate, loan_rows, workbooks
+from lendfeed.operators.added_columns import type_extras
 from lendfeed.operators.dates import distinct_dates
 from lendfeed.operators.final_funnel import condense
 from lendfeed.operators.joins import join_lookup
 from lendfeed.plans import loan_funnel
 from lendfeed.plans.intake import take_in
-from lendfeed.schemas import LOAN_STAGE
 from lendfeed.session import in_parallel
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.scratch import Scratch, materialize
 from lendfeed.sources.warehouse import Warehouse
 
+# No header gives a column this name.
+_SHEET = "late-sheet"
+
 
 def backfill_late_workbooks(drop: DropFolder, warehouse: Warehouse) -> DataFrame:
     """Load and archive the sound workbooks dated at or before the watermark. Newer ones are left to the loan job.
@@ -32,10 +35,11 @@ def backfill_late_workbooks(drop: DropFolder, warehouse: Warehouse) -> DataFrame
     late = late.where(loan_rows.is_late(warehouse.loan_control.watermark()))
     with Scratch(drop.spark) as scratch:
         intake = take_in(drop, late, rules, logs.checked, scratch)
-        rows = loan_rows.usable_stage_rows(workbooks.customer_cells(intake.blocks))
+        cells = workbooks.customer_cells(intake.blocks, warehouse.loan_stage.added_columns().names)
+        rows = loan_rows.usable_stage_rows(cells)
         changes, *_ = in_parallel(
             drop.spark,
-            lambda: _gate_anew(rows, workbooks.sheet_order(), warehouse),
+            lambda: _gate_anew(rows, workbooks.sheet_order(), warehouse, scratch),
             lambda: loan_funnel.load_funnel_sheets(intake, warehouse),
             lambda: loan_funnel.keep_extra_cells(intake, warehouse),
         )
@@ -46,19 +50,21 @@ def backfill_late_workbooks(drop: DropFolder, warehouse: Warehouse) -> DataFrame
 def backfill_late_rows(cells: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The same for extracted customer rows: bring in those that are dated at or before the watermark."""
     rows = loan_rows.usable_stage_rows(cells).where(loan_rows.is_late(warehouse.loan_control.watermark()))
-    return _gate_anew(rows, F.col("sheet_id"), warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        return _gate_anew(rows, F.col("sheet_id"), warehouse, scratch)
 
 
-def _gate_anew(late_rows: DataFrame, sheet: Column, warehouse: Warehouse) -> DataFrame:
+def _gate_anew(late_rows: DataFrame, sheet: Column, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
     """Correct the customer stage, of which only the dates that change are rewritten, and the final funnel."""
     stage = warehouse.loan_stage
+    late_rows = type_extras(late_rows.withColumn(_SHEET, sheet), stage.added_columns())
     replayed, _ = in_parallel(
         warehouse.spark,
-        lambda: materialize(gate.replay_with_late_rows(stage.read(), late_rows, sheet)),
+        lambda: scratch.keep(gate.replay_with_late_rows(stage.read(), late_rows, _SHEET)),
         lambda: loan_funnel.ensure_final_funnel(warehouse),
     )
     was_stored, stays = ~F.col("late"), F.col("outcome") == gate.INSERTED
-    rebuilt = replayed.where(stays).selectExpr(LOAN_STAGE.names)
+    rebuilt = replayed.where(stays).select("row.*")
 
     def correct_stage() -> None:
         if dates := distinct_dates(replayed.where(was_stored != stays)):
@@ -69,4 +75,4 @@ def _gate_anew(late_rows: DataFrame, sheet: Column, warehouse: Warehouse) -> Dat
     counts = replayed.groupBy("loan_id", "file_date").agg(
         F.count_if(was_stored).alias("stored_rows"), F.count_if(stays).alias("rebuilt_rows")
     )
-    return counts.where(F.col("stored_rows") != F.col("rebuilt_rows"))
+    return materialize(counts.where(F.col("stored_rows") != F.col("rebuilt_rows")))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lendfeed.operators import gate, loan_rows
 from lendfeed.operators.dates import first_date
-from lendfeed.operators.joins import narrow_to_keys
 from lendfeed.operators.merge import rows_to_insert
+from lendfeed.plans.loan_gate import insert_gated, stored_reports
 from lendfeed.session import in_parallel
 from lendfeed.sources.tables import Table
 from lendfeed.sources.warehouse import Warehouse
@@ -24,15 +24,13 @@ def gate_customer_rows(
     cells: DataFrame, warehouse: Warehouse, watermark: date | None, label: str | None = None
 ) -> DataFrame:
     """Pass the customer rows after the watermark through the gate into the stage, and return those that entered."""
-    rows = loan_rows.usable_stage_rows(cells, watermark)
-    stored = narrow_to_keys(warehouse.loan_stage.read(), rows, "loan_id", cells.count())
-    return warehouse.loan_stage.append(gate.admitted_rows(rows, stored, F.col("sheet_id")), label)
+    return insert_gated(loan_rows.usable_stage_rows(cells, watermark), F.col("sheet_id"), warehouse, label)
 
 
 def log_dropped_rows(cells: DataFrame, warehouse: Warehouse, watermark: date | None) -> DataFrame:
     """Log and return, as delivered and with the reason, each row that ``gate_customer_rows`` is going to drop."""
     rows = loan_rows.usable_stage_rows(cells.selectExpr("*", "struct(*) AS delivered"), watermark)
-    outcomes = gate.replay_gate(rows, warehouse.loan_stage.read(), F.col("sheet_id"))
+    outcomes = gate.replay_gate(rows, stored_reports(rows, warehouse), F.col("sheet_id"))
     refused = outcomes.where(F.col("outcome") != gate.INSERTED).selectExpr("delivered.*", "outcome AS reason")
     return warehouse.rejected_loan_rows.append(loan_rows.rejected_customer_rows(cells, watermark).unionByName(refused))
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from lendfeed.functions.dates import is_one_of
 from lendfeed.operators import loan_rows, workbooks
+from lendfeed.operators.added_columns import sheet_columns, type_extras
 from lendfeed.operators.final_funnel import changed_loans, condense
-from lendfeed.operators.gate import admitted_rows
 from lendfeed.operators.joins import narrow_to_keys
 from lendfeed.operators.merge import rows_to_insert
 from lendfeed.plans.intake import Intake, take_in
+from lendfeed.plans.loan_gate import insert_gated
 from lendfeed.plans.steps import Step, StepListener, log_step
 from lendfeed.schemas import CUSTOMER_CELLS, FUNNEL_CELLS, POSITION
 from lendfeed.session import in_parallel
@@ -32,12 +33,17 @@ JOB_NAME = "loan_funnel"
 
 
 def run_loan_funnel(
-    drop: DropFolder, warehouse: Warehouse, on_step: StepListener = log_step, incremental: bool = False
+    drop: DropFolder,
+    warehouse: Warehouse,
+    on_step: StepListener = log_step,
+    incremental: bool = False,
+    add_columns: bool = False,
 ) -> date | None:
     """Load every sound workbook dated after the watermark, rebuild the final funnel, and return the new watermark.
 
     ``incremental`` spares a large stage the rebuild, and upserts only the loans with rows after the old watermark.
     That gives the same table unless something else has put older rows into the stage without updating it.
+    With ``add_columns`` the stage tables get a typed column for each one that the lender has added to its sheets.
     """
     watermark = warehouse.loan_control.watermark()
     logs = warehouse.loan_files
@@ -52,6 +58,8 @@ def run_loan_funnel(
 
     with Scratch(drop.spark) as scratch:
         intake = take_in(drop, drop.files(), workbooks.loan_rules(watermark), logs.checked, scratch)
+        if add_columns:
+            add_sheet_columns(intake, warehouse)
         # On a first run even an empty load goes ahead, because it creates the tables.
         if intake.dates or not (warehouse.loan_stage.exists() and warehouse.funnel_stage.exists()):
             load_workbooks(intake, warehouse, lambda inserted: refresh(), on_step=on_step)
@@ -62,7 +70,8 @@ def run_loan_funnel(
         else:
             refresh()
 
-    last_loaded = logs.loaded.read().agg(F.max("file_date")).first()[0]
+    # A stream writes to the same log, but may still get more files for the dates that it has loaded.
+    last_loaded = logs.loaded.read().where(F.col("micro_batch").isNull()).agg(F.max("file_date")).first()[0]
     if last_loaded and (watermark is None or last_loaded > watermark):
         watermark = last_loaded
         warehouse.loan_control.write(watermark, JOB_NAME)
@@ -97,12 +106,10 @@ def load_workbooks(
 
 def load_customer_sheets(intake: Intake, warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Gate customer sheets into the customer stage, and return the rows that entered. Rows without a key are logged."""
-    cells, stage = workbooks.customer_cells(intake.blocks), warehouse.loan_stage
+    cells = workbooks.customer_cells(intake.blocks, warehouse.loan_stage.added_columns().names)
 
     def insert() -> DataFrame:
-        rows = loan_rows.usable_stage_rows(cells)
-        stored = narrow_to_keys(stage.read(), rows, "loan_id", intake.data_rows)
-        return stage.append(admitted_rows(rows, stored, workbooks.sheet_order()), label)
+        return insert_gated(loan_rows.usable_stage_rows(cells), workbooks.sheet_order(), warehouse, label)
 
     def reject() -> None:
         rejects = _with_cells_as_json(loan_rows.rejected_customer_rows(cells), CUSTOMER_CELLS)
@@ -113,12 +120,14 @@ def load_customer_sheets(intake: Intake, warehouse: Warehouse, label: str | None
 
 def load_funnel_sheets(intake: Intake, warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Merge funnel sheets into the funnel stage, and return the rows that entered. Rows without a source are logged."""
-    cells, stage = workbooks.funnel_cells(intake.blocks), warehouse.funnel_stage
+    stage = warehouse.funnel_stage
+    added = stage.added_columns()
+    cells = workbooks.funnel_cells(intake.blocks, added.names)
 
     def insert() -> DataFrame:
         rows = loan_rows.to_funnel_figures(loan_rows.usable_funnel_rows(cells))
-        stored = stage.read().where(is_one_of("file_date", intake.dates))
-        return stage.append(rows_to_insert(rows, stored, "source", workbooks.sheet_order()), label)
+        new_rows = rows_to_insert(rows, stage.read_dates(intake.dates), "source", workbooks.sheet_order())
+        return stage.append(type_extras(new_rows, added), label)
 
     def reject() -> None:
         rejects = _with_cells_as_json(loan_rows.rejected_funnel_rows(cells), FUNNEL_CELLS)
@@ -127,8 +136,17 @@ def load_funnel_sheets(intake: Intake, warehouse: Warehouse, label: str | None =
     return in_parallel(warehouse.spark, insert, reject)[0]
 
 
+def add_sheet_columns(intake: Intake, warehouse: Warehouse) -> None:
+    """Give both stage tables the columns that only their sheets have. A column keeps the type that it first got."""
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.loan_stage.add_columns(sheet_columns(intake.blocks, "customer")),
+        lambda: warehouse.funnel_stage.add_columns(sheet_columns(intake.blocks, "funnel")),
+    )
+
+
 def keep_extra_cells(intake: Intake, warehouse: Warehouse) -> None:
-    """Store the cells of the columns that the lender has added, which the stage tables have no place for."""
+    """Store the cells of the columns that the lender has added as text, whether or not a stage table takes them."""
     _log_once(warehouse.extra_cells, workbooks.extra_cells(intake.blocks), intake.dates)
 
 
@@ -153,10 +171,10 @@ def ensure_final_funnel(warehouse: Warehouse) -> None:
         rebuild_final_funnel(warehouse)
 
 
-def upsert_final_funnel(new_stage_rows: DataFrame, warehouse: Warehouse, label: str | None = None) -> DataFrame:
+def upsert_final_funnel(new_stage_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fold stage rows that were just stored into the final funnel, without reading the rest of the stage.
 
     Returns the loans that were written, with ``change``: inserted or updated.
     """
-    stored = narrow_to_keys(warehouse.final_funnel.read(), new_stage_rows, "loan_id", new_stage_rows.count())
-    return warehouse.final_funnel.upsert(changed_loans(stored, new_stage_rows), label)
+    stored = narrow_to_keys(warehouse.final_funnel.read(), new_stage_rows, "loan_id")
+    return warehouse.final_funnel.upsert(changed_loans(stored, new_stage_rows))

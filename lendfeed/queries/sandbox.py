@@ -4,9 +4,11 @@ A data set holds the stored tables and the waiting deliveries as Parquet. The sa
 production: a warehouse that starts with those tables, a real drop folder, a receiver, and rows that arrive over time.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendfeed.operators.workbooks import FeedRules, loan_rules, txn_rules
 from lendfeed.plans.intake import Intake, take_in
 from lendfeed.plans.steps import Step, StepListener
+from lendfeed.session import in_parallel
 from lendfeed.sinks.receivers import FolderReceiver
 from lendfeed.sources.control import read_watermark
 from lendfeed.sources.dataset import read_table, table_location
@@ -25,8 +28,8 @@ from lendfeed.sources.warehouse import Warehouse
 # The day on which a data set's waiting deliveries are processed, unless a query is given another.
 RUN_DATE = date(2025, 4, 1)
 
-# A relative path that every file system can store and that Spark's listing does not hide.
-_PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w -]{0,99}/){0,8}(?!.*_COPYING_)[A-Za-z0-9~][\w ()~$.-]{0,199}\.\w{1,9}\z"
+# A relative path that every file system can store, and that cannot lead out of its folder.
+_PLAIN_PATH = r"\A(?:[\w -]{1,100}/){0,8}[\w ()~$.-]{0,200}\.\w{1,9}\z"
 
 
 class UnpackedFolder(DropFolder):
@@ -37,40 +40,54 @@ class UnpackedFolder(DropFolder):
     """
 
     def __init__(self, workbooks: DataFrame, location: str, processed_location: str):
-        super().__init__(workbooks.sparkSession, location, processed_location)
+        super().__init__(workbooks.sparkSession, location, processed_location, recursive=True)
         self.folder.create()
         stored_as = F.when(F.col("path").rlike(_PLAIN_PATH), F.col("path")).otherwise(F.sha2("path", 256))
         self.workbooks = workbooks.withColumn("stored_as", stored_as)
 
     def deliver(self, chosen: Column | None = None) -> None:
-        """Write all the files, or the chosen ones. Spark lists no empty file, so one without content gets a byte."""
+        """Write all the files, or the chosen ones."""
         folder = self.folder
 
         def write(stored_as: str, content: bytes | None) -> None:
-            folder.write(stored_as, content or b"\0")
+            folder.write(stored_as, content or b"")
 
         files = self.workbooks if chosen is None else self.workbooks.where(chosen)
         for_each_file(files.select("stored_as", "content"), write)
 
-    def _describe(self, scanned: DataFrame) -> DataFrame:
-        present = super()._describe(scanned)
+    def describe(self, listed: DataFrame) -> DataFrame:
+        present = super().describe(listed)
         return present.select("stored_as", "stored_bytes").join(self.workbooks, "stored_as").select(present.columns)
 
 
 class Sandbox:
-    """A new warehouse under the checkpoint folder, whose ``stored`` tables start as the data set has them."""
+    """A new warehouse under the checkpoint folder, whose ``stored`` tables start as the data set has them.
 
-    def __init__(self, spark: SparkSession, sf_dir: str, *stored: str):
+    With ``in_catalog`` they are copied into a new schema of the session's catalog, whose files lie in the sandbox too.
+    """
+
+    def __init__(self, spark: SparkSession, sf_dir: str, *stored: str, in_catalog: bool = False):
         self.spark = spark
         self.sf_dir = sf_dir
         self.scratch = Scratch(spark)
-        self.warehouse = Warehouse(spark, self._location("warehouse"))
+        self.warehouse = Warehouse(spark, self._location("warehouse"), self._new_schema() if in_catalog else None)
         self.checkpoint = self._location("checkpoint")
-        for name in stored:
-            if name != "loan_control":
-                self.warehouse.tables[name].adopt(table_location(sf_dir, name), as_declared=True)
-            elif watermark := self.watermark():
+        if stored:
+            in_parallel(spark, *[partial(self._start_table, name) for name in stored])
+
+    def _new_schema(self) -> str:
+        name, location = f"lendfeed_sandbox_{uuid.uuid4().hex}", self._location("catalog").replace("'", "\\'")
+        self.spark.sql(f"CREATE SCHEMA {name} LOCATION '{location}'")
+        return name
+
+    def _start_table(self, name: str) -> None:
+        if name == "loan_control":
+            if watermark := self.watermark():
                 self.warehouse.loan_control.write(watermark, "sandbox")
+        elif self.warehouse.schema:
+            self.warehouse.tables[name].adopt(table_location(self.sf_dir, name))
+        else:
+            self.warehouse.tables[name].adopt(table_location(self.sf_dir, name), as_declared=True)
 
     def _location(self, name: str) -> str:
         return (self.scratch.folder / name).uri
@@ -89,7 +106,7 @@ class Sandbox:
 
     def empty_drop_folder(self, name: str) -> UnpackedFolder:
         """A drop folder to which the files of a table of workbooks have yet to be delivered."""
-        return UnpackedFolder(self.read(name), self._location("drop"), self._location("processed"))
+        return UnpackedFolder(self.read(name), self._location(f"drop/{name}"), self._location(f"processed/{name}"))
 
     def drop_folder(self, name: str) -> UnpackedFolder:
         """A drop folder that holds all the files of a table of workbooks."""

@@ -13,9 +13,10 @@ from lendfeed.operators.profiles import METRICS
 from lendfeed.queries.loans import GATED_ROW, STORED_TABLES
 from lendfeed.queries.sandbox import RUN_DATE, Sandbox
 from lendfeed.schemas import FUNNEL_STAGE
-from lendfeed.session import overriding
 from lendfeed.streaming import loans, profiles, workbooks
 
+STAGE_ROWS_PER_PARTITION = 5_000_000
+
 
 def _feed_rows(box: Sandbox, name: str, order: Column, job: Callable[..., StreamingQuery]) -> None:
     box.stream(name, order, partial(job, warehouse=box.warehouse, checkpoint=box.checkpoint))
@@ -26,12 +27,9 @@ def _feed_files(box: Sandbox, name: str, day: Column, watch: Callable[..., Strea
     drop = box.empty_drop_folder(name)
     day_no = F.coalesce(F.unix_date(day), F.lit(-(2**31)))
     middle = drop.workbooks.agg(F.coalesce(F.avg(F.unix_date(day)), F.lit(0))).scalar()
-    # A wave is half of all files, and by default Spark would look up each of them in a task of its own.
-    cores = str(box.spark.sparkContext.defaultParallelism)
-    with overriding(box.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        for wave in (day_no <= middle, day_no > middle):
-            drop.deliver(wave)
-            watch(drop, box.warehouse, box.checkpoint).awaitTermination()
+    for wave in (day_no <= middle, day_no > middle):
+        drop.deliver(wave)
+        watch(drop, box.warehouse, box.checkpoint).awaitTermination()
 
 
 def stream_loan_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,7 +64,9 @@ def stream_funnel_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_final_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the final funnel current while the stage rows arrive, and return it."""
     box = Sandbox(spark, sf_dir)
-    maintain = partial(loans.maintain_final_funnel, state_partitions=spark.sparkContext.defaultParallelism)
+    # The state keeps its partitions for good, so they follow the data and not only the executors of the moment.
+    partitions = max(spark.sparkContext.defaultParallelism, box.read("loan_stage").count() // STAGE_ROWS_PER_PARTITION)
+    maintain = partial(loans.maintain_final_funnel, state_partitions=partitions)
     _feed_rows(box, "loan_stage", F.unix_date("file_date"), maintain)
     return box.warehouse.final_funnel.read()
 

@@ -53,6 +53,7 @@ TXN_ROWS = _schema(**_DELIVERY, **dict.fromkeys(TXN_CELLS, _TEXT))
 LOAN_ROWS = _schema(**_DELIVERY, **dict.fromkeys(CUSTOMER_CELLS, _TEXT), remarks=_TEXT)
 FUNNEL_ROWS = _schema(**_DELIVERY, source=_TEXT, **_FIGURES)
 ACCOUNT_MAP = _schema(account_num=_TEXT, user_id=_LONG)
+USERS = _schema(user_id=_LONG)
 
 # Card spend. emi_prop_decile_count is a decile: -1 if the account was not delivered, 0 if unreadable.
 SNAPSHOT = _schema(
@@ -79,13 +80,22 @@ LOAN_STAGE = _schema(
 )
 FUNNEL_STAGE = _schema(source=_TEXT, file_date=_DATE, **_FIGURES)
 FINAL_FUNNEL = _schema(loan_id=_TEXT, file_date=_DATE, **_STAGE_DATES, **_BOOKING)
+LOAN_REPORTS = _schema(loan_id=_TEXT, file_date=_DATE, booking_timestamp=_TIME, booked_status=_TEXT)
+DELIVERIES = _schema(sheet_id=_LONG)
 LOAN_CONTROL = _schema(last_processed_date=_TEXT, last_updated=_TEXT, job=_TEXT)
-BOOKINGS = _schema(loan_id=_TEXT, booking_timestamp=_TIME, booked_amount=MONEY, booking_date=_DATE, booking_month=_DATE)
+BOOKINGS = _schema(loan_id=_TEXT, booking_timestamp=_TIME, booked_amount=MONEY, booking_date=_DATE)
 BOOKING_HOURS = _schema(window_start=_TIME, bookings=_LONG, booked_amount=_DOUBLE)
 
 # Logs of what the jobs took in, set aside and sent.
 FILE_LOG = _schema(
-    **_LISTING, stored_as=_TEXT, file_date=_DATE, verdict=_TEXT, problem=_TEXT, data_rows=_LONG, checked_at=_TIME
+    **_LISTING,
+    stored_as=_TEXT,
+    file_date=_DATE,
+    verdict=_TEXT,
+    problem=_TEXT,
+    data_rows=_LONG,
+    checked_at=_TIME,
+    micro_batch=_TEXT,
 )
 REJECTED_LINES = _schema(**_POSITION, file_date=_DATE, reason=_TEXT, cells=_TEXT)
 EXTRA_CELLS = _schema(**_POSITION, file_date=_DATE, column_name=_TEXT, cell_text=_TEXT)

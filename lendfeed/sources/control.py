@@ -14,6 +14,8 @@ from lendfeed.sources.folder import Folder
 
 logger = logging.getLogger(__name__)
 
+_STARTING_WATERMARK = "starting_watermark.json"
+
 
 class DamagedControlRecord(Exception):
     """The control record is there but cannot be used. Going on without it would load old files again."""
@@ -39,6 +41,14 @@ class ControlRecord:
         """None before the first run. A record that is there but damaged raises, instead of passing for a first run."""
         return read_watermark(self.read(), required=True) if self.exists() else None
 
+    def starting_watermark(self, checkpoint: str) -> date | None:
+        """The watermark as it was when the stream with this checkpoint first started."""
+        folder = Folder.at(self.spark, checkpoint)
+        if not folder.has(_STARTING_WATERMARK):
+            folder.write(_STARTING_WATERMARK, json.dumps(self.watermark(), default=str).encode())
+        stored = folder.read_json(_STARTING_WATERMARK)
+        return stored and date.fromisoformat(stored)
+
     def write(self, watermark: date, job: str) -> None:
         now = datetime.now(UTC).replace(tzinfo=None)
         record = {"last_processed_date": watermark.isoformat(), "last_updated": now.isoformat(), "job": job}
@@ -46,12 +56,12 @@ class ControlRecord:
 
 
 def read_watermark(records: DataFrame, required: bool = False) -> date | None:
-    """The greatest valid date in control records. Without one, every date counts as new."""
+    """The greatest valid date in control records. Without one every date counts as new, unless one is required."""
     stated = F.col("last_processed_date")
     valid = iso_date(stated)
     watermark, total, filled, dated = records.agg(F.max(valid), F.count("*"), F.count(stated), F.count(valid)).first()
-    if filled < total or (required and total == 0):
-        raise DamagedControlRecord("the control record has no last_processed_date")
+    if filled < total or (required and dated == 0):
+        raise DamagedControlRecord("the control record has no valid last_processed_date")
     if dated < total:
         logger.warning("ignoring %d control records whose last_processed_date is no date", total - dated)
     return watermark

@@ -1,8 +1,10 @@
 """Tables that the jobs only read. A data set is a folder with a ``<name>.parquet`` for each feed and stored table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lendfeed import schemas
 
@@ -43,7 +45,19 @@ def read_external(spark: SparkSession, source: str, schema: StructType) -> DataF
     return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
+def with_declared_types(rows: DataFrame, required: StructType, optional: Iterable[StructField] = ()) -> DataFrame:
+    """The declared columns in their types, optional ones as null if they are missing, followed by all others."""
+    present = {name.lower(): name for name in rows.columns}
+    values = [(field, f"`{field.name}`") for field in required]
+    values += [(field, f"`{field.name}`" if field.name.lower() in present else "NULL") for field in optional]
+    declared = {
+        field.name.lower(): f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for field, value in values
+    }
+    return rows.selectExpr(*declared.values(), *[f"`{present[name]}`" for name in present if name not in declared])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that it drops the joins and unions with it."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
     return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,22 +25,31 @@ MAX_TASKS_PER_FILE = 32
 # Opening a workbook takes about as long as parsing this many more bytes of it.
 _OPEN_COST_BYTES = 1024
 
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+LISTING = "stored_as string, modified_micros long, stored_bytes long"
 _BLOCK = (
     "sheet_no int, sheet_name string, header array<string>, "
     "rows array<struct<row_no: int, cells: array<string>>>, problem string"
 )
 
 
+class ListedFile(NamedTuple):
+    """A file as the store lists it. Two deliveries under one name differ in their time or size."""
+
+    stored_as: str
+    modified_micros: int
+    stored_bytes: int
+
+
 class DropFolder:
     """A drop folder, with the folder that its files move to once they are loaded.
 
-    Like every Spark source it does not see empty files or names that start with ``_`` or ``.``, so a sender can
-    upload under such a name and rename the file when it is complete.
+    Every file counts, also an empty one or one whose name starts with ``_`` or ``.``, which Spark's own sources would
+    hide. Subfolders are left alone unless the folder is ``recursive``, so a file can be parked in one.
     """
 
-    def __init__(self, spark: SparkSession, location: str, processed_location: str):
+    def __init__(self, spark: SparkSession, location: str, processed_location: str, recursive: bool = False):
         self.spark = spark
+        self.recursive = recursive
         self.folder = Folder.at(spark, location)
         self.processed = Folder.at(spark, processed_location)
         if f"{self.processed.uri}/".startswith(f"{self.folder.uri}/"):
@@ -47,33 +57,32 @@ class DropFolder:
         if not self.folder.shares_store_with(self.processed):
             raise ValueError("the processed folder must be in the same file system or bucket as the drop folder")
 
+    def list_files(self) -> list[ListedFile]:
+        """The store's own listing. A folder that is not there raises, instead of passing for a day without files."""
+        entries = self.folder.entries(self.recursive)
+        if not entries and not self.folder.has(""):
+            raise FileNotFoundError(f"there is no drop folder {self.folder.uri}")
+        return [ListedFile(path, file.mtime_ns // 1000, file.size) for path, file in entries.items() if file.is_file]
+
     def files(self) -> DataFrame:
-        """The files that are there now.
+        """The files that are there now."""
+        schema = StructType.fromDDL(LISTING)
+        listed = pa.Table.from_pylist([file._asdict() for file in self.list_files()], to_arrow_schema(schema))
+        return self.describe(self.spark.createDataFrame(listed, schema))
+
+    def describe(self, listed: DataFrame) -> DataFrame:
+        """Listed files as the jobs see them.
 
         They are judged by path, modification_time and length, and opened by stored_as and stored_bytes. The two only
         differ in a folder that holds copies of files which were listed elsewhere.
         """
-        scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._describe(scan.load(self.folder.uri))
-
-    def arriving_files(self) -> DataFrame:
-        """The same listing as a stream, in which each file appears once."""
-        scan = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        # A late delivery may carry an old modification time; by default the stream would ignore it after a week.
-        scan = scan.options(recursiveFileLookup=True, maxFileAge="36500d")
-        return self._describe(scan.load(self.folder.uri))
-
-    def _describe(self, scanned: DataFrame) -> DataFrame:
-        relative = F.substr("path", F.lit(len(self.folder.uri) + 2))
-        listing = scanned.select(
-            relative.alias("path"),
-            in_utc(F.col("modificationTime")).alias("modification_time"),
-            "length",
-            relative.alias("stored_as"),
-            F.col("length").alias("stored_bytes"),
+        return listed.select(
+            F.col("stored_as").alias("path"),
+            in_utc(F.timestamp_micros("modified_micros")).alias("modification_time"),
+            F.col("stored_bytes").alias("length"),
+            "stored_as",
+            "stored_bytes",
         )
-        # Spark sizes the scan's tasks for reading the content, which a listing leaves out.
-        return listing.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def read_blocks(self, files: DataFrame, wanted: Column | None = None) -> DataFrame:
         """Read workbooks into blocks of rows: the columns of ``files`` plus sheet_no, sheet_name, header and rows.
@@ -147,8 +156,12 @@ def _records(folder: Folder, file: dict) -> Iterator[dict]:
     if not file["shares"]:
         yield file
         return
-    # Fetching comes first: a storage error fails the task and is retried, it says nothing about the file.
-    content = folder.read(file["stored_as"])
+    # Fetching comes first: any other storage error fails the task and is retried, it says nothing about the file.
+    try:
+        content = folder.read(file["stored_as"])
+    except FileNotFoundError:
+        yield file | {"problem": "the file has gone since it was listed"}
+        return
     try:
         for block in Workbook(content).blocks(file["share"], file["shares"]):
             yield file | block

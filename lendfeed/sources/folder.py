@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
 import uuid
+from typing import Any
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -54,10 +56,14 @@ class Folder:
         store, path = self._locate(name)
         store.create_dir(path)
 
-    def names(self, inside: str = "") -> list[str]:
-        """The entries of the folder, or of a folder inside it, in order; none if it is absent."""
-        store, path = self._locate(inside)
-        return sorted(entry.base_name for entry in store.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+    def entries(self, recursive: bool = False) -> dict[str, fs.FileInfo]:
+        """All that the folder holds, by relative path and from a single listing; nothing if it is absent."""
+        store, path = self._locate("")
+        listed = store.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+        return {entry.path.removeprefix(f"{path}/"): entry for entry in listed}
+
+    def names(self) -> list[str]:
+        return sorted(self.entries())
 
     def has(self, name: str) -> bool:
         store, path = self._locate(name)
@@ -68,6 +74,10 @@ class Folder:
         with store.open_input_file(path) as file:
             return file.read()
 
+    def read_json(self, name: str) -> Any:
+        """The value in a JSON file; None if there is no such file."""
+        return json.loads(self.read(name)) if self.has(name) else None
+
     def write(self, name: str, content: bytes) -> None:
         """Write a file so that readers see all of it or nothing."""
         store, path = self._locate(name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -17,7 +19,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendfeed-"))
+    made = tempfile.mkdtemp(prefix="lendfeed-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
@@ -42,6 +46,9 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         made = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder.uri)
         made.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(made, True)
 

@@ -1,4 +1,4 @@
-"""Parquet tables that a failed or repeated job cannot damage.
+"""Parquet tables in plain folders, for logs, the streams' memory and warehouses without a catalog.
 
 Overwriting a Parquet folder deletes it first, and cannot be done while the job reads it. So each write is a plain
 ``DataFrame.write`` to a new numbered folder, which counts once its marker file is there::
@@ -6,15 +6,15 @@ Overwriting a Parquet folder deletes it first, and cannot be done while the job
     snapshot_history/write=000001-dates/file_date=2025-03-30/part-....parquet
     snapshot_history/write=000001-dates/_DONE
 
-A table is its last whole version together with the writes since. Nothing is deleted, so a DataFrame that was read
-before a write can still be recomputed after it, for instance when an executor is lost. A table takes one writer at a
-time.
+A table is its last whole version together with the writes since, which one listing finds. Nothing is deleted, so a
+DataFrame that was read before a write can still be recomputed after it. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
@@ -24,25 +24,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lendfeed.functions.dates import is_one_of
-from lendfeed.sources.dataset import no_rows, read_external
+from lendfeed.sources.dataset import no_rows, read_external, with_declared_types
 from lendfeed.sources.folder import Folder
 
 _DONE = "_DONE"
 _ADOPTED = "_ADOPTED"
+_ADDED_COLUMNS = "_ADDED_COLUMNS"
 _WRITE_FOLDER = re.compile(r"write=(\d+)-(whole|append|dates|upsert)(?:-(.+))?")
 
+# A table is worth writing anew when its changes are at least this large and half its size, or when they are this many.
+MIN_COMPACTED_BYTES = 1024 * 1024
+MAX_PENDING_WRITES = 250
+
 
 class _Write(NamedTuple):
     number: int
     kind: str
     label: str | None
     folder: str
+    entries: set[str]
+    size: int
 
 
 class Table:
     """A table that rows are added to, or that is replaced as a whole. Until its first write it reads as empty.
 
-    Writes match columns by name and return the rows that they stored. Columns beyond the declared ones, such as
+    Writes match columns by name and return the rows that they stored. Columns beyond the table's own, such as
     row ids, stay in the files as an audit trail, but are not part of ``read``. A write with a ``label`` happens
     once: repeating it returns what the first one stored, which makes a replayed micro-batch harmless.
     """
@@ -55,7 +62,12 @@ class Table:
         self.schema = schema
 
     def exists(self) -> bool:
-        return self.folder.has(_ADOPTED) or bool(self._live_writes())
+        return self.version() != ""
+
+    def version(self) -> str:
+        """A text that changes with every write."""
+        writes = self._live_writes()
+        return writes[-1].folder if writes else _ADOPTED if self.folder.has(_ADOPTED) else ""
 
     def adopt(self, source: str, as_declared: bool = False) -> None:
         """Start the table from a Parquet path or a catalog table, which is read where it lies and never changed.
@@ -68,6 +80,17 @@ class Table:
         self._read_source(**record)
         self.folder.write(_ADOPTED, json.dumps(record).encode())
 
+    def added_columns(self) -> StructType:
+        """The columns that the table has beyond its declared ones."""
+        added = self.folder.read_json(_ADDED_COLUMNS)
+        return StructType.fromJson(added) if added else StructType()
+
+    def add_columns(self, columns: StructType) -> None:
+        """Add those of the columns that the table lacks. Rows that are stored, or written without them, hold null."""
+        added = self.added_columns()
+        if new := [field for field in columns if field.name not in self.schema.names + added.names]:
+            self.folder.write(_ADDED_COLUMNS, StructType([*added, *new]).json().encode())
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         writes = self._live_writes()
@@ -80,20 +103,18 @@ class Table:
         return self._write(rows, "whole")
 
     def compact(self) -> None:
-        """Write the declared columns anew as one version, which needs neither earlier folders nor adopted data."""
+        """Write the table's columns anew as one version, which needs neither earlier folders nor adopted data."""
         self.replace(self.read())
 
-    def publish(self, view: str) -> None:
-        """Let SQL users query the table, as it is now, through a catalog view. Several writes are compacted first."""
-        if [write.kind for write in self._live_writes()] != ["whole"]:
-            self.compact()
-        version = self.folder / self._live_writes()[0].folder
-        columns = ", ".join(self.schema.names)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{version.uri}`")
+    def is_fragmented(self) -> bool:
+        """Whether so much has changed since the last whole version that writing another costs little in comparison."""
+        writes = self._live_writes()
+        changed = sum(write.size for write in writes[1:])
+        return len(writes) > MAX_PENDING_WRITES or (changed > MIN_COMPACTED_BYTES and 2 * changed > writes[0].size)
 
     def written(self, label: str | None) -> DataFrame | None:
         """The rows of the write with this label, if it has happened."""
-        write = self._labelled(label)
+        write = _labelled(self._started_writes(), label)
         return self._scan([write.folder]) if write else None
 
     def live_folders(self) -> list[str]:
@@ -105,73 +126,77 @@ class Table:
         return self._scan(self.live_folders(), StructType([*self.schema, *StructType.fromDDL(extra_columns)]))
 
     def _combine(self, adopted: DataFrame | None, writes: list[_Write]) -> DataFrame:
-        if adopted is None:
-            return self._scan(self._folders(writes))
-        return self._scan(self._folders(writes)).union(adopted) if writes else adopted
+        written = self._scan(self._folders(writes))
+        return written if adopted is None else written.unionByName(adopted, allowMissingColumns=True)
 
     def _folders(self, writes: list[_Write]) -> list[str]:
         return [write.folder for write in writes]
 
     def _started_writes(self) -> list[_Write]:
+        entries, sizes = defaultdict(set), defaultdict(int)
+        for path, entry in self.folder.entries(recursive=True).items():
+            name, *inside = path.split("/")
+            entries[name].update(inside[:1])
+            sizes[name] += entry.size or 0
         writes = []
-        for name in self.folder.names():
+        for name in entries:
             if parts := _WRITE_FOLDER.fullmatch(name):
-                writes.append(_Write(int(parts[1]), parts[2], parts[3], name))
+                writes.append(_Write(int(parts[1]), parts[2], parts[3], name, entries[name], sizes[name]))
             elif not name.startswith(("_", ".")):
                 raise ValueError(f"{self.folder.uri} holds other data ({name}); adopt it into a new location")
         return sorted(writes, key=lambda write: write.number)
 
-    def _is_done(self, write: _Write) -> bool:
-        return self.folder.has(f"{write.folder}/{_DONE}")
-
     def _live_writes(self) -> list[_Write]:
         """The finished writes from the last whole version on, oldest first."""
-        writes = []
-        for write in filter(self._is_done, reversed(self._started_writes())):
-            writes.append(write)
-            if write.kind == "whole":
-                break
-        return writes[::-1]
-
-    def _labelled(self, label: str | None) -> _Write | None:
-        attempts = [write for write in self._started_writes() if write.label == label] if label else []
-        return next(filter(self._is_done, attempts), None)
+        done = [write for write in self._started_writes() if _DONE in write.entries]
+        return done[max((place for place, write in enumerate(done) if write.kind == "whole"), default=0) :]
 
     def _adopted_rows(self, writes: list[_Write]) -> DataFrame | None:
-        if (writes and writes[0].kind == "whole") or not self.folder.has(_ADOPTED):
-            return None
-        return self._read_source(**json.loads(self.folder.read(_ADOPTED)))
+        record = None if writes and writes[0].kind == "whole" else self.folder.read_json(_ADOPTED)
+        return record and self._read_source(**record)
 
     def _read_source(self, source: str, as_declared: bool) -> DataFrame:
         if as_declared:
-            return self.spark.read.schema(self.schema).parquet(source).selectExpr(self.schema.names)
+            return self.spark.read.schema(self.schema).parquet(source)
         return read_external(self.spark, source, self.schema)
 
+    def _stored_names(self) -> dict[str, str]:
+        """Added columns are named by outsiders. In the files a prefix keeps them apart from our own names."""
+        return {name: f"added-{name}" for name in self.added_columns().names}
+
     def _scan(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or self.schema
+        schema = schema or StructType([*self.schema, *self.added_columns()])
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
-        return reader.parquet(*[(self.folder / name).uri for name in folders]).selectExpr(schema.names)
+        renamed = self._stored_names()
+        stored = StructType([StructField(renamed.get(field.name, field.name), field.dataType) for field in schema])
+        reader = self.spark.read.schema(stored).option("basePath", self.folder.uri)
+        rows = reader.parquet(*[(self.folder / name).uri for name in folders])
+        return rows.selectExpr([f"`{renamed.get(name, name)}` AS `{name}`" for name in schema.names])
 
     def _write(self, rows: DataFrame, kind: str, label: str | None = None, replaced: Collection[str] = ()) -> DataFrame:
-        declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema]
-        rows = rows.selectExpr(*declared, *[name for name in rows.columns if name not in self.schema.names])
-        if earlier := self._labelled(label):
+        rows = with_declared_types(rows, self.schema, self.added_columns())
+        started = self._started_writes()
+        if earlier := _labelled(started, label):
             return self._scan([earlier.folder], rows.schema)
 
-        number = max((write.number for write in self._started_writes()), default=0) + 1
+        number = max((write.number for write in started), default=0) + 1
         folder = f"write={number:06d}-{kind}" + (f"-{label}" if label else "")
+        stored = rows.withColumnsRenamed(self._stored_names())
         if self.partition_columns and len(replaced) != 1:
             # Otherwise every task would write a file for every date. Small dates share a task, large ones are split.
-            rows = rows.hint("rebalance", *self.partition_columns)
-        rows.write.partitionBy(*self.partition_columns).parquet((self.folder / folder).uri)
+            stored = stored.hint("rebalance", *self.partition_columns)
+        stored.write.partitionBy(*self.partition_columns).parquet((self.folder / folder).uri)
         for partition in replaced:
             self.folder.create(f"{folder}/{partition}")
         self.folder.write(f"{folder}/{_DONE}", b"")
         return self._scan([folder], rows.schema)
 
 
+def _labelled(writes: list[_Write], label: str | None) -> _Write | None:
+    return next((write for write in writes if label and write.label == label and _DONE in write.entries), None)
+
+
 class DatedTable(Table):
     """A table that is partitioned by a date which is never null, so that single dates can be replaced."""
 
@@ -180,42 +205,48 @@ class DatedTable(Table):
         self.date_column = date_column
         self.partition_columns = (date_column,)
 
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
+        """The rows of some dates. Spark does not even list the folders of the others."""
+        partitions = set(self._partitions(dates))
+        writes = [write._replace(entries=write.entries & partitions) for write in self._live_writes()]
+        return self._combine(self._adopted_rows(writes), writes).where(is_one_of(self.date_column, dates))
+
     def replace_dates(self, rows: DataFrame, dates: Collection[date] = (), label: str | None = None) -> DataFrame:
         """Replace the dates that occur in ``rows``, and also ``dates`` even if no row is left for them."""
-        return self._write(rows, "dates", label, [f"{self.date_column}={day}" for day in dates])
+        return self._write(rows, "dates", label, self._partitions(dates))
 
-    def _dates(self, write: _Write) -> list[str]:
+    def _partitions(self, dates: Collection[date]) -> list[str]:
+        return [f"{self.date_column}={day}" for day in dates]
+
+    def _dates(self, write: _Write) -> set[date]:
         prefix = f"{self.date_column}="
-        return [name.removeprefix(prefix) for name in self.folder.names(write.folder) if name.startswith(prefix)]
+        return {date.fromisoformat(name.removeprefix(prefix)) for name in write.entries if name.startswith(prefix)}
 
     def _folders(self, writes: list[_Write]) -> list[str]:
         folders, replaced = [], set()
         for write in reversed(writes):
-            dates = self._dates(write)
-            folders += [f"{write.folder}/{self.date_column}={day}" for day in dates if day not in replaced]
+            folders += [f"{write.folder}/{name}" for name in self._partitions(sorted(self._dates(write) - replaced))]
             if write.kind == "dates":
-                replaced.update(dates)
+                replaced |= self._dates(write)
         return folders
 
     def _combine(self, adopted: DataFrame | None, writes: list[_Write]) -> DataFrame:
         replaced = {day for write in writes if write.kind == "dates" for day in self._dates(write)}
         if adopted is not None and replaced:
-            adopted = adopted.where(~is_one_of(self.date_column, map(date.fromisoformat, replaced)))
+            adopted = adopted.where(~is_one_of(self.date_column, replaced))
         return super()._combine(adopted, writes)
 
 
 class KeyedTable(Table):
     """A table with one row per key, which is never null, so that single rows can be upserted."""
 
-    MAX_PENDING_UPSERTS = 8
-
     def __init__(self, spark: SparkSession, folder: Folder, schema: StructType, key: str):
         super().__init__(spark, folder, schema)
         self.key = key
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert or replace rows, one per key. Only they are written; now and then the table is compacted."""
-        if len(self._live_writes()) >= self.MAX_PENDING_UPSERTS:
+        """Insert or replace rows, one per key. Only they are written, until the changes are worth compacting."""
+        if self.is_fragmented():
             self.compact()
         return self._write(rows, "upsert", label)
 
@@ -224,9 +255,9 @@ class KeyedTable(Table):
         upserts = [write.folder for write in writes if write.kind == "upsert"]
         if not upserts:
             return base
-        changes = self._scan(upserts, StructType([*self.schema, StructField("write", StringType())]))
+        changes = self._scan(upserts, StructType([*base.schema, StructField("write", StringType())]))
         unchanged = base.join(changes, self.key, "left_anti")
         if len(upserts) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.substring_index("write", "-", 1).cast("long").desc())
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return changes.selectExpr(self.schema.names).unionByName(unchanged)
+        return changes.drop("write", "_age").unionByName(unchanged)

@@ -5,10 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from lendfeed import schemas
+from lendfeed.sources.catalog import CatalogTable
 from lendfeed.sources.control import ControlRecord
 from lendfeed.sources.folder import Folder
 from lendfeed.sources.tables import DatedTable, KeyedTable, Table
 
+# The tables that others read. All the rest are logs and the jobs' own memory.
+RESULT_TABLES = ("active_snapshot", "snapshot_history", "loan_stage", "funnel_stage", "final_funnel")
+
 
 class FileLogs(NamedTuple):
     """A feed's files: each one that a run looked at, with its verdict, and those whose rows are all stored."""
@@ -20,19 +24,24 @@ class FileLogs(NamedTuple):
 class Warehouse:
     """Every table lies under ``root`` by its name, unless ``locations`` gives it another place.
 
-    A table that was never written reads as empty, and its first write creates it.
+    With a ``schema``, the result tables are instead that schema's tables in the catalog, such as
+    ``lending.final_funnel``. A table that was never written reads as empty, and its first write creates it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **locations: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None, **locations: str):
         self.spark = spark
-        self.tables: dict[str, Table] = {}
+        self.schema = schema
+        self.tables: dict[str, Table | CatalogTable] = {}
         base = Folder.at(spark, root)
 
         def folder(name: str) -> Folder:
             return Folder.at(spark, locations.pop(name)) if name in locations else base / name
 
-        def table(kind, name, schema, **options):
-            self.tables[name] = kind(spark, folder(name), schema, **options)
+        def table(kind, name, columns, **options):
+            if schema and name in RESULT_TABLES:
+                self.tables[name] = CatalogTable(spark, f"{schema}.{name}", columns, **options)
+            else:
+                self.tables[name] = kind(spark, folder(name), columns, **options)
             return self.tables[name]
 
         # Card spend.
@@ -46,9 +55,11 @@ class Warehouse:
         self.loan_stage = table(DatedTable, "loan_stage", schemas.LOAN_STAGE)
         self.funnel_stage = table(DatedTable, "funnel_stage", schemas.FUNNEL_STAGE)
         self.final_funnel = table(KeyedTable, "final_funnel", schemas.FINAL_FUNNEL, key="loan_id")
+        self.latest_loan_reports = table(Table, "latest_loan_reports", schemas.LOAN_REPORTS)
+        self.withdrawn_deliveries = table(Table, "withdrawn_deliveries", schemas.DELIVERIES)
         self.loan_control = ControlRecord(spark, folder("loan_control"))
         self.extra_cells = table(Table, "extra_cells", schemas.EXTRA_CELLS)
-        self.bookings = table(DatedTable, "bookings", schemas.BOOKINGS, date_column="booking_month")
+        self.bookings = table(DatedTable, "bookings", schemas.BOOKINGS, date_column="booking_date")
         self.booking_hours = table(KeyedTable, "booking_hours", schemas.BOOKING_HOURS, key="window_start")
 
         # What the jobs took in, set aside and sent.

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lendfeed.analytics.bookings import hourly_bookings, reported_bookings
-from lendfeed.functions.dates import is_one_of
+from lendfeed.analytics.bookings import distinct_bookings, hourly_bookings, reported_bookings
 from lendfeed.operators.dates import distinct_dates
 from lendfeed.operators.final_funnel import condense
 from lendfeed.operators.loan_rows import usable_stage_rows
 from lendfeed.plans.loan_extracts import gate_customer_rows, merge_funnel_rows
+from lendfeed.sources.scratch import Scratch
 from lendfeed.sources.warehouse import Warehouse
 from lendfeed.streaming.runner import start_stream, state_on_disk
 
@@ -18,10 +18,10 @@ def gate_arriving_rows(
 ) -> StreamingQuery:
     """Pass customer rows through the status gate into the stage. Sheets must arrive whole, by date and sheet_id.
 
-    The stage table itself is the gate's memory. State kept per loan by the stream would send all rows of a loan
+    The warehouse is the gate's memory. State kept per loan by the stream would send all rows of a loan
     through one task, and would not see what the batch jobs write.
     """
-    watermark = warehouse.loan_control.watermark()
+    watermark = warehouse.loan_control.starting_watermark(checkpoint)
 
     def apply(rows: DataFrame, label: str) -> None:
         gate_customer_rows(rows, warehouse, watermark, label)
@@ -61,13 +61,15 @@ def count_hourly_bookings(
 ) -> StreamingQuery:
     """Keep count and amount per hour of booking current from customer rows, which repeat bookings and come late.
 
-    Bookings are filed under their own month, and only the dates that a micro-batch touches are counted again.
+    Each booking is stored once, under its own date, and only the dates that a micro-batch touches are read again.
     """
+    bookings = warehouse.bookings
 
     def apply(rows: DataFrame, label: str) -> None:
-        reported = warehouse.bookings.append(reported_bookings(usable_stage_rows(rows)), label)
-        dates = distinct_dates(reported, "booking_date")
-        touched = is_one_of("booking_month", {day.replace(day=1) for day in dates}) & is_one_of("booking_date", dates)
-        warehouse.booking_hours.upsert(hourly_bookings(warehouse.bookings.read().where(touched)), label)
+        with Scratch(warehouse.spark) as scratch:
+            reported = scratch.keep(reported_bookings(usable_stage_rows(rows)))
+            both = bookings.read_dates(distinct_dates(reported, "booking_date")).unionByName(reported)
+            days = bookings.replace_dates(distinct_bookings(both), label=label)
+        warehouse.booking_hours.upsert(hourly_bookings(days), label)
 
     return start_stream(cells, apply, checkpoint, interval)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendfeed.functions.numbers import or_zero
-from lendfeed.operators.joins import join_lookup
+from lendfeed.operators.joins import join_lookup, narrow_to_keys
 from lendfeed.operators.transactions import combine_rollups, newest_rollup, roll_up_dated_cells
 from lendfeed.plans.profile_export import ExportOptions, export_profiles
 from lendfeed.sinks.receivers import Receiver
+from lendfeed.sources.scratch import Scratch, materialize
 from lendfeed.sources.warehouse import Warehouse
 from lendfeed.streaming.runner import start_stream
 
@@ -25,24 +26,32 @@ def push_profile_updates(
     """After each micro-batch, deliver the profiles that it changed: a user's metrics on their latest date.
 
     Changes are stored before they are sent, so a replay sends the same profiles and never adds a transaction twice.
+    A micro-batch's accounts and users are stored too, so that Spark can see that they are few, and then looks them up
+    in the account map and the profiles without shuffling either.
     """
-    holders = account_map.dropna().distinct()
+    holders = materialize(account_map.dropna().distinct())
     profiles = warehouse.live_profiles
 
     def apply(rows: DataFrame, label: str) -> None:
         first_attempt = profiles.written(label) is None
-        changed = profiles.upsert(_changed_profiles(roll_up_dated_cells(rows), holders, profiles.read()), label)
+        with Scratch(warehouse.spark) as scratch:
+            # Only an account's newest date can be its holder's newest, so the others are dropped before they multiply.
+            accounts = scratch.keep(newest_rollup(roll_up_dated_cells(rows), "account_num"))
+            arrived = scratch.keep(_newest_by_holder(accounts, holders))
+            changed = profiles.upsert(merge_profiles(arrived, profiles.read()), label)
         export_profiles(changed, receiver, warehouse.export_log, options, export_id=label, first_attempt=first_attempt)
 
     return start_stream(cells, apply, checkpoint, interval)
 
 
-def _changed_profiles(rollups: DataFrame, holders: DataFrame, stored: DataFrame) -> DataFrame:
+def _newest_by_holder(accounts: DataFrame, holders: DataFrame) -> DataFrame:
+    user_days = combine_rollups(join_lookup(holders, accounts, ["account_num"], "inner"), "user_id", "file_date")
+    return newest_rollup(user_days, "user_id").withColumnRenamed("user_id", "identity")
+
+
+def merge_profiles(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """A newer date starts a user's profile afresh, the same date adds to it, and an older one changes nothing."""
-    # Only an account's newest date can be its holder's newest, so the others are dropped before they multiply.
-    held = join_lookup(holders, newest_rollup(rollups, "account_num"), ["account_num"], "inner")
-    user_days = combine_rollups(held, "user_id", "file_date")
-    arrived = newest_rollup(user_days, "user_id").withColumnRenamed("user_id", "identity")
+    stored = narrow_to_keys(stored, arrived, "identity")
     return (
         arrived.join(stored.select("identity", F.struct("*").alias("old")), "identity", "left")
         .where(F.col("old").isNull() | (F.col("old.file_date") <= F.col("file_date")))

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lendfeed.functions.dates import is_one_of
 from lendfeed.operators.transactions import combine_rollups, roll_up_dated_cells
 from lendfeed.operators.workbooks import FeedRules, loan_rules, txn_cells, txn_rules
 from lendfeed.plans.intake import Intake, take_in
@@ -14,11 +13,17 @@ from lendfeed.plans.loan_funnel import ensure_final_funnel, load_workbooks, upse
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.scratch import Scratch
 from lendfeed.sources.warehouse import FileLogs, Warehouse
+from lendfeed.streaming.arrivals import FILES_PER_WAVE, Arrivals
 from lendfeed.streaming.runner import start_stream
 
 
 def watch_txn_workbooks(
-    drop: DropFolder, warehouse: Warehouse, checkpoint: str, interval: str | None = None, run_date: date | None = None
+    drop: DropFolder,
+    warehouse: Warehouse,
+    checkpoint: str,
+    interval: str | None = None,
+    run_date: date | None = None,
+    files_per_wave: int = FILES_PER_WAVE,
 ) -> StreamingQuery:
     """Add each sound transaction workbook, once, to the metrics per account and day. Only its dates are rewritten.
 
@@ -26,44 +31,74 @@ def watch_txn_workbooks(
     """
     metrics = warehouse.account_days
 
-    def load(intake: Intake, label: str) -> None:
-        stored = metrics.read().where(is_one_of("file_date", intake.dates))
-        both = stored.unionByName(roll_up_dated_cells(txn_cells(intake.blocks)))
-        metrics.replace_dates(combine_rollups(both, "file_date", "account_num"), intake.dates, label)
+    def rules() -> FeedRules:
+        return txn_rules(run_date or date.today())
 
-    def apply(files: DataFrame, label: str) -> None:
-        _load_wave(drop, files, txn_rules(run_date or date.today()), load, warehouse.txn_files, label)
+    def load(intake: Intake, label: str, replayed: bool) -> None:
+        both = metrics.read_dates(intake.dates).unionByName(roll_up_dated_cells(txn_cells(intake.blocks)))
+        metrics.replace_dates(combine_rollups(both, "file_date", "account_num"), intake.dates, label)
 
-    return start_stream(drop.arriving_files(), apply, checkpoint, interval)
+    return _watch(Arrivals(drop, checkpoint, files_per_wave), rules, load, warehouse.txn_files, checkpoint, interval)
 
 
 def watch_loan_workbooks(
-    drop: DropFolder, warehouse: Warehouse, checkpoint: str, interval: str | None = None
+    drop: DropFolder,
+    warehouse: Warehouse,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_wave: int = FILES_PER_WAVE,
 ) -> StreamingQuery:
     """Load loan workbooks as the loan job does, and upsert the loans they touch into the final funnel.
 
-    The checkpoint says which files are done, so the watermark is not advanced and a date may span several waves.
+    The stream keeps the watermark of its first start and never advances it, so a date may span several waves.
     """
-    rules = loan_rules(warehouse.loan_control.watermark())
+    watermark = warehouse.loan_control.starting_watermark(checkpoint)
     ensure_final_funnel(warehouse)
 
-    def load(intake: Intake, label: str) -> None:
-        load_workbooks(intake, warehouse, lambda inserted: upsert_final_funnel(inserted, warehouse, label), label)
+    def rules() -> FeedRules:
+        return loan_rules(watermark)
 
-    def apply(files: DataFrame, label: str) -> None:
-        _load_wave(drop, files, rules, load, warehouse.loan_files, label)
+    def load(intake: Intake, label: str, replayed: bool) -> None:
+        def refresh(inserted: DataFrame) -> None:
+            # On a replay the wave's rows may be in the stage already, without having reached the final funnel.
+            upsert_final_funnel(warehouse.loan_stage.read_dates(intake.dates) if replayed else inserted, warehouse)
 
-    return start_stream(drop.arriving_files(), apply, checkpoint, interval)
+        load_workbooks(intake, warehouse, refresh, label)
 
+    return _watch(Arrivals(drop, checkpoint, files_per_wave), rules, load, warehouse.loan_files, checkpoint, interval)
 
-def _load_wave(
-    drop: DropFolder, wave: DataFrame, rules: FeedRules, load: Callable[[Intake, str], None], logs: FileLogs, label: str
-) -> None:
-    """Load a wave, then archive it. A replay of a wave that was recorded as loaded only finishes moving its files."""
-    loaded = logs.loaded.written(label)
-    if loaded is None:
-        with Scratch(drop.spark) as scratch:
-            intake = take_in(drop, wave, rules, logs.checked, scratch, label)
-            load(intake, label)
-        loaded = logs.loaded.append(intake.accepted, label)
-    drop.archive(loaded)
+
+def _watch(
+    arrivals: Arrivals,
+    rules: Callable[[], FeedRules],
+    load: Callable[[Intake, str, bool], None],
+    logs: FileLogs,
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Load each wave, then archive it. A replay of a wave that was recorded as loaded only finishes moving it."""
+    drop = arrivals.drop
+
+    def load_wave(wave: DataFrame, label: str) -> None:
+        loaded = logs.loaded.written(label)
+        if loaded is None:
+            replayed = logs.checked.written(label) is not None
+            with Scratch(drop.spark) as scratch:
+                intake = take_in(drop, drop.describe(wave), rules(), logs.checked, scratch, label)
+                load(intake, label, replayed)
+            loaded = logs.loaded.append(intake.accepted, label)
+        drop.archive(loaded)
+
+    def apply(rows: DataFrame, label: str) -> None:
+        wave = rows.dropna(subset="stored_as")
+        if not wave.isEmpty():
+            load_wave(wave, label)
+        arrivals.announce()
+
+    arrivals.announce()
+    stream = arrivals.stream()
+    if interval:
+        # One row per trigger makes sure that the folder is looked at even while nothing is announced.
+        clock = drop.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        stream = stream.unionByName(clock, allowMissingColumns=True)
+    return start_stream(stream, apply, checkpoint, interval)

@@ -1,4 +1,5 @@
 import os
+import uuid
 from functools import cache, partial
 
 import pytest
@@ -79,6 +80,24 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def catalog_schema(spark, tmp_path):
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA {name} LOCATION '{tmp_path}/catalog'")
+    return name
+
+
+@pytest.fixture
+def named_warehouse(spark, tmp_path, catalog_schema):
+    return Warehouse(spark, str(tmp_path / "warehouse"), catalog_schema)
+
+
+@pytest.fixture(params=["warehouse", "named_warehouse"])
+def any_warehouse(request):
+    """A warehouse with its result tables in folders, and one with them in the catalog."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)

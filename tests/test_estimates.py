@@ -17,8 +17,8 @@ from tests.support.frames import frame
 
 
 @pytest.fixture
-def large():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def large(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.1")
 
 
 def exact(sf_dir, select):

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from lendfeed.analytics.spend import top_spenders
 from lendfeed.operators.gate import passing_rows, replay_gate
-from lendfeed.operators.joins import MAX_BROADCAST_KEYS, join_lookup, narrow_to_keys
+from lendfeed.operators.joins import join_lookup, narrow_to_keys
 from lendfeed.operators.merge import rows_to_insert
+from lendfeed.plans.loan_gate import insert_gated, stored_reports
 from lendfeed.queries import snapshots
+from lendfeed.schemas import LOAN_STAGE
 from lendfeed.session import overriding
 from lendfeed.sources.dataset import read_table
+from lendfeed.sources.scratch import materialize
+from lendfeed.streaming.profiles import merge_profiles
 from tests.support.datasets import day
 from tests.support.frames import frame
 
@@ -65,12 +69,36 @@ def test_lookup_keys_with_a_null_part_never_match(spark):
     assert set(map(tuple, join_lookup(rows, lookup, ["a", "b"]).collect())) == {(1, None, None), (None,) * 3, (1, 2, 9)}
 
 
-@pytest.mark.parametrize(("row_count", "kept"), [(2, ROWS // 3 + 1), (MAX_BROADCAST_KEYS + 1, ROWS)])
-def test_the_keys_of_a_batch_are_only_broadcast_while_they_are_few(spark, reports, capsys, row_count, kept):
-    batch = frame(spark, "loan_id string", [("visitor",), ("1",)])
-    with overriding(spark, AS_IF_LARGE):
-        count, plan = final_plan(narrow_to_keys(reports, batch, "loan_id", row_count), capsys)
-    assert (count, "Broadcast" in plan) == (kept, kept < ROWS)
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_a_table_is_narrowed_to_a_batch_of_any_size(spark, reports, capsys, settings):
+    batch = frame(spark, "loan_id string", [("visitor",), ("1",), ("1",), (None,)])
+    with overriding(spark, settings):
+        count, plan = final_plan(narrow_to_keys(reports, batch, "loan_id"), capsys)
+    assert (count, "Broadcast" in plan) == (ROWS // 3 + 1, not settings)
+
+
+def test_the_gate_reads_only_the_stage_partitions_of_its_own_dates(spark, any_warehouse, capsys):
+    def stage_rows(*offsets):
+        return frame(spark, LOAN_STAGE, [dict(loan_id="a", file_date=day(offset)) for offset in offsets])
+
+    any_warehouse.loan_stage.append(stage_rows(1, 2, 3))
+    insert_gated(stage_rows(3, 4), F.lit(1), any_warehouse)
+    _, plan = final_plan(stored_reports(stage_rows(2), any_warehouse), capsys)
+    assert re.search(rf"PartitionFilters: \[.*file_date#\d+ = {day(2)}", plan)
+    assert any_warehouse.latest_loan_reports.live_folders() == ["write=000001-whole", "write=000002-append"]
+
+
+def test_a_few_new_profiles_do_not_shuffle_the_stored_ones(spark, capsys):
+    def users(count, *metrics):
+        columns = dict.fromkeys(metrics, F.lit(1)) | {"file_date": F.lit(day(1))}
+        return spark.range(count).toDF("identity").withColumns(columns)
+
+    stored = materialize(users(ROWS, "eligible_spend", "eligible_txns", "prop_decile"))
+    arrived = materialize(users(3, "total_spends", "number_of_transactions", "emi_prop_decile_count"))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        count, plan = final_plan(merge_profiles(arrived, stored), capsys)
+    assert count == 3
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan)
 
 
 def test_top_spenders_are_cut_down_before_their_shuffle(spark, data_sets, capsys):

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lendfeed.operators.workbooks import txn_cells, txn_rules
+from lendfeed.operators.workbooks import sheet_routes, txn_cells, txn_rules
 from lendfeed.plans.intake import take_in
 from lendfeed.schemas import LOAN_CONTROL
 from lendfeed.sources.control import DamagedControlRecord
@@ -26,6 +26,20 @@ def test_listing_has_relative_paths_and_utc_times(inbox):
     assert rows_of(inbox.drop.files()) == [listed | {"stored_as": listed["path"], "stored_bytes": 5}]
 
 
+def test_empty_and_hidden_files_are_listed_and_subfolders_only_on_request(spark, inbox):
+    (inbox.location / "hold").mkdir()
+    for name in ("empty.xlsx", "_under.xlsx", ".dot.xlsx", "hold/parked.xlsx"):
+        inbox.put(name, b"")
+    assert sorted(row.path for row in inbox.drop.files().collect()) == [".dot.xlsx", "_under.xlsx", "empty.xlsx"]
+    recursive = DropFolder(spark, str(inbox.location), str(inbox.processed_location), recursive=True)
+    assert {row.path for row in recursive.files().subtract(inbox.drop.files()).collect()} == {"hold/parked.xlsx"}
+
+
+def test_a_missing_drop_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no drop folder"):
+        DropFolder(spark, str(tmp_path / "mistyped"), str(tmp_path / "done")).files()
+
+
 def test_one_large_workbook_is_read_by_several_tasks(inbox):
     rng = random.Random(1)
     inbox.put("big.xlsx", workbook({"s": [["n", "noise"], *[[n, rng.getrandbits(99)] for n in range(2, 30_001)]]}))
@@ -99,8 +113,19 @@ def test_a_control_record_that_spark_wrote_elsewhere_can_be_used_as_it_is(spark,
 
 
 # Made-up corrupt records.
-@pytest.mark.parametrize("content", [b'{"job": "a job"}', b'{"last_processed_date": "2025-', b"no JSON at all", b""])
+@pytest.mark.parametrize(
+    "content",
+    [b'{"job": "a job"}', b'{"last_processed_date": "2025-', b'{"last_processed_date": "2025-0#-28"}', b"no JSON", b""],
+)
 def test_damaged_control_records_are_errors(warehouse, content):
     warehouse.loan_control.folder.write("record.json", content)
     with pytest.raises(DamagedControlRecord):
         warehouse.loan_control.watermark()
+
+
+def test_a_chart_tab_is_listed_as_ignored_and_spoils_no_workbook(spark, inbox, warehouse):
+    inbox.put("a_1Mar.xlsx", workbook({"rows": [TXN_HEADER, ["1", 1, 1]], "trend": "<chartsheet/>"}))
+    rules = txn_rules(date(2025, 4, 1))
+    intake = take_in(inbox.drop, inbox.drop.files(), rules, warehouse.txn_files.checked, Scratch(spark))
+    sheets = sorted(sheet_routes(intake.blocks).select("sheet_name", "route", "data_rows").collect())
+    assert sheets == [("rows", "transactions", 1), ("trend", "ignored", 0)]

@@ -1,5 +1,7 @@
+import shutil
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,13 +78,47 @@ def test_a_write_that_fails_or_is_not_marked_done_leaves_the_table_whole(table,
     assert content(current.read()) == [(2, MON)]
 
 
-def test_upserts_replace_by_key_and_are_folded_in_from_time_to_time(table, rows):
+def test_upserts_replace_by_key_and_are_folded_in_when_they_are_many(table, rows, monkeypatch):
+    monkeypatch.setattr("lendfeed.sources.tables.MAX_PENDING_WRITES", 7)
     current = table(KeyedTable, key="id")
     current.replace(rows((-1, MON), (0, MON)))
     for number in range(11):
         current.upsert(rows((number, TUE), (number + 1, WED)))
     assert content(current.read()) == [(-1, MON), *[(number, TUE) for number in range(11)], (11, WED)]
-    assert len(current.live_folders()) <= KeyedTable.MAX_PENDING_UPSERTS
+    assert len(current.live_folders()) <= 8
+
+
+def test_only_changes_of_half_its_size_rewrite_a_table(table, rows, spark, monkeypatch):
+    monkeypatch.setattr("lendfeed.sources.tables.MIN_COMPACTED_BYTES", 0)
+    current, many = table(KeyedTable, key="id"), spark.range(100_000).withColumn("file_date", F.lit(MON))
+    current.replace(many)
+    for number in range(10):
+        current.upsert(rows((number, TUE)))
+    current.upsert(many)
+    assert current.live_folders()[0] == "write=000001-whole"
+    current.upsert(rows((1, WED)))
+    assert current.live_folders() == ["write=000013-whole", "write=000014-upsert"]
+
+
+def test_a_read_after_a_thousand_appends_makes_a_handful_of_storage_calls(table, rows, tmp_path):
+    dated = table(DatedTable)
+    dated.append(rows((1, MON)))
+    for number in range(2, 1001):
+        shutil.copytree(*[tmp_path / "my table" / f"write={n:06d}-append" for n in (1, number)])
+    dated.append(rows((2, TUE)))
+    with patch.object(Folder, "_locate", autospec=True, side_effect=Folder._locate) as storage:
+        tuesday = dated.read_dates([TUE])
+    assert storage.call_count <= 4
+    assert (content(tuesday), len(tuesday.inputFiles())) == ([(2, TUE)], 1)
+
+
+def test_added_columns_may_have_any_name_and_survive_compaction(table, rows):
+    dated = table(DatedTable)
+    dated.append(rows((1, MON)).withColumn("note", F.lit("of the audit trail")))
+    dated.add_columns(StructType.fromDDL("id string, note double, write string, `1` int"))
+    dated.append(rows((2, MON)).withColumns({"note": F.lit(0.5), "write": F.lit("x")}))
+    dated.compact()
+    assert content(dated.read()) == [(1, MON, None, None, None), (2, MON, 0.5, "x", None)]
 
 
 def test_adopted_parquet_is_cast_to_the_declared_types(table, spark, tmp_path):
@@ -104,16 +140,6 @@ def test_a_compacted_table_no_longer_needs_what_it_adopted(table, rows, spark):
     assert {name.partition("/")[0] for name in dated.live_folders()} == {"write=000002-whole"}
 
 
-def test_a_published_view_shows_the_table_until_it_is_published_again(spark, tmp_path, rows):
-    dated = DatedTable(spark, Folder.at(spark, str(tmp_path)), StructType.fromDDL(SCHEMA))
-    dated.replace(rows((1, MON)))
-    dated.publish("default.published")
-    dated.append(rows((2, TUE)))
-    assert content(spark.table("published")) == [(1, MON)]
-    dated.publish("default.published")
-    assert content(spark.table("published")) == [(1, MON), (2, TUE)]
-
-
 def test_a_folder_with_other_data_is_not_mistaken_for_an_empty_table(table, rows, tmp_path):
     rows((1, MON)).write.parquet(str(tmp_path / "my table"))
     with pytest.raises(ValueError, match="other data"):
