@@ -11,13 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from lendfeed import schemas
 from lendfeed.analytics.catalog import REPORTS
 from lendfeed.operators.workbooks import MAX_TXN_WORKBOOK_BYTES
-from lendfeed.plans import loan_backfill, loan_funnel, profile_export, spend_snapshot
+from lendfeed.plans import (
+    daily_run,
+    erasure,
+    loan_backfill,
+    loan_funnel,
+    loan_progress,
+    loan_withdrawal,
+    profile_export,
+    spend_snapshot,
+)
 from lendfeed.queries import (
     audits,
     estimates,
     exports,
     loan_reports,
     loans,
+    named_tables,
     snapshots,
     spend_reports,
     streams,
@@ -26,6 +36,7 @@ from lendfeed.queries import (
 from lendfeed.session import build_session
 from lendfeed.sinks.delivery import RetryPolicy
 from lendfeed.sinks.receivers import HEADERS_VARIABLE, URL_VARIABLE, FolderReceiver, HttpReceiver, Receiver
+from lendfeed.sources.catalog import CatalogTable
 from lendfeed.sources.dataset import read_external
 from lendfeed.sources.drop_folder import DropFolder
 from lendfeed.sources.folder import Folder
@@ -35,9 +46,11 @@ from lendfeed.streaming.workbooks import watch_loan_workbooks, watch_txn_workboo
 
 logger = logging.getLogger(__name__)
 
+_JOBS = (snapshots, exports, workbooks, loans, named_tables, streams)
+_REPORTS = (spend_reports, loan_reports, audits, estimates)
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (snapshots, exports, workbooks, loans, spend_reports, loan_reports, audits, streams, estimates)
+    for module in (*_JOBS, *_REPORTS)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -74,7 +87,34 @@ class Run:
 
     def loan_funnel(self) -> None:
         """Load the new loan workbooks, rebuild the final funnel and advance the watermark."""
-        loan_funnel.run_loan_funnel(self._drop_folder(), self._warehouse(), incremental=self.args.incremental)
+        options = {"incremental": self.args.incremental, "add_columns": self.args.add_columns}
+        loan_funnel.run_loan_funnel(self._drop_folder(), self._warehouse(), **options)
+
+    def daily(self) -> None:
+        """Run snapshot-and-export and loan-funnel side by side."""
+        spend_drop, *tables_and_date = self._spend_arguments()
+        loan_drop = DropFolder(self.spark, self.args.loan_drop, self.args.loan_processed, self.args.recursive)
+        export = self._receiver(), self._export_options()
+        day = daily_run.run_day(spend_drop, loan_drop, *tables_and_date, *export, self.args.max_bytes)
+        day.snapshot.raise_if_refused()
+
+    def export_loan_progress(self) -> None:
+        """Deliver each known user's place in the loan funnel as batches of profiles."""
+        export = self._receiver(), self._export_options()
+        loan_progress.export_loan_progress(self._warehouse(), self._account_map(), *export)
+
+    def load_deliveries(self) -> None:
+        """Load extracted customer and funnel rows so that a delivery can be withdrawn later."""
+        loan_withdrawal.load_deliveries(*self._feed_arguments())
+
+    def withdraw_delivery(self) -> None:
+        """Take back one loaded delivery, let in the rows that it kept out, and show what changed."""
+        self._output(loan_withdrawal.withdraw_delivery(*self._feed_arguments(), self.args.sheet_id))
+
+    def erase_users(self) -> None:
+        """Delete users from the snapshots, the customer stage and the final funnel of a catalog schema."""
+        users = read_external(self.spark, self.args.users, schemas.USERS)
+        self._output(erasure.erase_users(self._warehouse(), users))
 
     def loan_backfill(self) -> None:
         """Load the loan workbooks that are dated at or before the watermark, and show what that changed."""
@@ -89,19 +129,17 @@ class Run:
         self._watch(watch_loan_workbooks)
 
     def adopt(self) -> None:
-        """Start a table of the warehouse from a Parquet path or a catalog table, without copying it."""
+        """Start a table of the warehouse from a Parquet path or a catalog table."""
         self._table().adopt(self.args.source)
 
     def compact(self) -> None:
-        """Write a table anew as one version, and print the folders that it then consists of."""
+        """Write a folder table anew as one version, and print the folders that it then consists of."""
         table = self._table()
+        if not isinstance(table, Table):
+            raise SystemExit("a table in the catalog has no versions to compact")
         table.compact()
         print(*table.live_folders(), sep="\n")
 
-    def publish(self) -> None:
-        """Point a view in the catalog at a table as it is now, for those who query it with SQL."""
-        self._table().publish(self.args.view)
-
     def show(self) -> None:
         """Show a table of the warehouse, or save it as plain Parquet."""
         self._output(self._table().read())
@@ -117,20 +155,28 @@ class Run:
         self._output(QUERIES[self.args.name](self.spark, self.args.data_set))
 
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse, **dict(entry.split("=", 1) for entry in self.args.table))
+        locations = dict(entry.split("=", 1) for entry in self.args.table)
+        return Warehouse(self.spark, self.args.warehouse, self.args.schema, **locations)
 
-    def _table(self) -> Table:
+    def _table(self) -> Table | CatalogTable:
         tables = self._warehouse().tables
         if self.args.name not in tables:
             raise SystemExit(f"no such table; choose from {', '.join(tables)}")
         return tables[self.args.name]
 
     def _drop_folder(self) -> DropFolder:
-        return DropFolder(self.spark, self.args.drop, self.args.processed)
+        return DropFolder(self.spark, self.args.drop, self.args.processed, self.args.recursive)
+
+    def _account_map(self) -> DataFrame:
+        return read_external(self.spark, self.args.account_map, schemas.ACCOUNT_MAP)
 
     def _spend_arguments(self) -> tuple[DropFolder, DataFrame, Warehouse, date]:
-        account_map = read_external(self.spark, self.args.account_map, schemas.ACCOUNT_MAP)
-        return self._drop_folder(), account_map, self._warehouse(), self.args.run_date
+        return self._drop_folder(), self._account_map(), self._warehouse(), self.args.run_date
+
+    def _feed_arguments(self) -> tuple[DataFrame, DataFrame, Warehouse, date | None]:
+        customers = read_external(self.spark, self.args.loan_rows, schemas.LOAN_ROWS)
+        figures = read_external(self.spark, self.args.funnel_rows, schemas.FUNNEL_ROWS)
+        return customers, figures, self._warehouse(), self.args.after
 
     def _receiver(self) -> Receiver:
         if self.args.to_folder:
@@ -156,14 +202,20 @@ class Run:
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, drop, spend, export, watch, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    tables, drop, holders, spend, feeds, export, watch, output = groups
     tables.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     tables.add_argument("--table", action="append", default=[], metavar="NAME=LOCATION", help="keep a table elsewhere")
+    tables.add_argument("--schema", help="keep the result tables in this schema of the catalog, such as lending")
     drop.add_argument("--drop", required=True, help="the folder where workbooks arrive")
     drop.add_argument("--processed", required=True, help="the folder that loaded workbooks move to")
-    spend.add_argument("--account-map", required=True, help="a Parquet path or catalog table of account_num, user_id")
+    drop.add_argument("--recursive", action="store_true", help="also load the files in subfolders")
+    holders.add_argument("--account-map", required=True, help="a Parquet path or catalog table of account_num, user_id")
     spend.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="dates the file names")
     spend.add_argument("--max-bytes", type=int, default=MAX_TXN_WORKBOOK_BYTES, help="refuse larger workbooks")
+    feeds.add_argument("--loan-rows", required=True, help="a Parquet path or catalog table of customer cells")
+    feeds.add_argument("--funnel-rows", required=True, help="a Parquet path or catalog table of daily figures")
+    feeds.add_argument("--after", type=date.fromisoformat, help="leave out customer rows up to this date")
     export.add_argument("--to-folder", help=f"deliver to this folder instead of to {URL_VARIABLE}")
     export.add_argument("--scope", choices=list(profile_export.Scope), default="rows", help="which profiles to send")
     export.add_argument("--prefix", default="", help="put before each property name")
@@ -182,13 +234,21 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(Run.spend_snapshot, drop, spend, tables)
-    command(Run.spend_backlog, drop, spend, tables)
+    command(Run.spend_snapshot, drop, holders, spend, tables)
+    command(Run.spend_backlog, drop, holders, spend, tables)
     command(Run.repair_history, tables)
     command(Run.export_profiles, tables, export).add_argument("--resume", metavar="EXPORT_ID", help="send what is left")
-    command(Run.snapshot_and_export, drop, spend, tables, export)
+    command(Run.snapshot_and_export, drop, holders, spend, tables, export)
     funnel = command(Run.loan_funnel, drop, tables)
     funnel.add_argument("--incremental", action="store_true", help="update the final funnel instead of rebuilding it")
+    funnel.add_argument("--add-columns", action="store_true", help="add the sheets' new columns to the stage tables")
+    daily = command(Run.daily, drop, holders, spend, tables, export)
+    daily.add_argument("--loan-drop", required=True, help="the folder where loan workbooks arrive")
+    daily.add_argument("--loan-processed", required=True, help="the folder that loaded loan workbooks move to")
+    command(Run.export_loan_progress, holders, tables, export)
+    command(Run.load_deliveries, feeds, tables)
+    command(Run.withdraw_delivery, feeds, tables, output).add_argument("sheet_id", type=int)
+    command(Run.erase_users, tables, output).add_argument("users", help="a Parquet path or catalog table of user_id")
     command(Run.loan_backfill, drop, tables, output)
     command(Run.watch_spend, drop, tables, watch)
     command(Run.watch_loans, drop, tables, watch)
@@ -196,9 +256,6 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("name")
     adopt.add_argument("source", help="a Parquet path or catalog table")
     command(Run.compact, tables).add_argument("name")
-    publish = command(Run.publish, tables)
-    publish.add_argument("name")
-    publish.add_argument("view", help="such as lending.final_funnel")
     command(Run.show, tables, output).add_argument("name")
     command(Run.report, tables, output).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     query = command(Run.query, output)

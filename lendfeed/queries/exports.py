@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendfeed.operators.profiles import METRICS, changed_profiles, row_profiles, user_profiles
 from lendfeed.plans import profile_export as jobs
+from lendfeed.plans.loan_progress import export_loan_progress
 from lendfeed.queries.sandbox import RUN_DATE, Sandbox
 from lendfeed.sinks.delivery import RetryPolicy
 from lendfeed.sinks.receivers import URL_VARIABLE, Batch, HttpReceiver
@@ -85,7 +86,7 @@ def profile_batch_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batches.select("batch_no", "profiles", "body")
 
 
-def profile_upload_remote(spark: SparkSession, sf_dir: str) -> DataFrame:
+def profile_upload_remote(spark: SparkSession, sf_dir: str, retry: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Upload the active snapshot to the service that the environment names. Returns the export log.
 
     If it names none, nothing is sent: the batches are listed with 0 tries and the status ``not_sent``.
@@ -96,7 +97,7 @@ def profile_upload_remote(spark: SparkSession, sf_dir: str) -> DataFrame:
         unsent = {"tries": F.lit(0), "status": F.lit("not_sent")}
         return profile_batch_preview(spark, sf_dir).withColumns(unsent).select(*_STATUS_COLUMNS)
     warehouse = Sandbox(spark, sf_dir, "active_snapshot").warehouse
-    jobs.run_profile_export(warehouse, receiver)
+    jobs.run_profile_export(warehouse, receiver, jobs.ExportOptions(retry=retry))
     return warehouse.export_log.read().select(*_STATUS_COLUMNS)
 
 
@@ -118,3 +119,10 @@ def changed_profile_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver and return only the user profiles that differ from the history's last date."""
     box = Sandbox(spark, sf_dir)
     return _deliver(box, changed_profiles(box.read("active_snapshot"), box.read("snapshot_history")))
+
+
+def loan_progress_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deliver each known user's place in the loan funnel. Returns the profiles as they were delivered."""
+    box = Sandbox(spark, sf_dir, "loan_stage")
+    export_loan_progress(box.warehouse, box.read("account_map"), box.receiver())
+    return _received(box).select("identity", "batch_no", "loans", "loan_id", "stage_no", "stage_date", "latest_status")

@@ -7,7 +7,7 @@ from lendfeed.functions.text import loan_key
 from lendfeed.operators import gate
 from lendfeed.operators.final_funnel import condense
 from lendfeed.operators.loan_rows import usable_stage_rows
-from lendfeed.plans import loan_backfill, loan_extracts, loan_funnel
+from lendfeed.plans import loan_backfill, loan_extracts, loan_funnel, loan_withdrawal
 from lendfeed.plans.steps import Step
 from lendfeed.queries.sandbox import Sandbox, stopping_after
 from lendfeed.schemas import FINAL_FUNNEL
@@ -136,3 +136,35 @@ def late_workbook_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the workbooks that the loan job refuses as late. Returns the loans and dates whose row count changed."""
     box = Sandbox(spark, sf_dir, *STORED_TABLES)
     return loan_backfill.backfill_late_workbooks(box.drop_folder("loan_workbooks"), box.warehouse)
+
+
+def loan_delivery_withdrawal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the extracted feeds, then take back the first delivery that got in. Returns the rows that went and came."""
+    box = Sandbox(spark, sf_dir, "loan_stage", "funnel_stage")
+    load = box.read("loan_rows"), box.read("funnel_rows"), box.warehouse, box.watermark()
+    loan_withdrawal.load_deliveries(*load)
+    first_delivery = box.warehouse.loan_stage.read().agg(F.min("sheet_id")).first()[0]
+    return loan_withdrawal.withdraw_delivery(*load, first_delivery)
+
+
+def stage_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the loan job with the lender's extra columns added to the stage tables. Returns each value stored in them."""
+    box = Sandbox(spark, sf_dir, *STORED_TABLES)
+    loan_funnel.run_loan_funnel(box.drop_folder("loan_workbooks"), box.warehouse, add_columns=True)
+    return _added_values(box, "loan_stage", "loan_id").union(_added_values(box, "funnel_stage", "source"))
+
+
+def _added_values(box: Sandbox, name: str, key: str) -> DataFrame:
+    """One row per value in an added column, in the one of three value columns that has its type."""
+    table = box.warehouse.tables[name]
+    kinds = {"number_value": "double", "time_value": "timestamp_ntz", "text_value": "string"}
+    cells = []
+    for field in table.added_columns():
+        own, value = field.dataType.simpleString(), F.col(f"`{field.name}`")
+        values = [value if kind == own else F.lit(None).cast(kind) for kind in kinds.values()]
+        parts = [F.lit(field.name), F.lit(own), *values]
+        cells.append(F.when(value.isNotNull(), F.struct(*[part.alias(f"_{no}") for no, part in enumerate(parts)])))
+    layout = ", ".join(f"{column} {kind}" for column, kind in kinds.items())
+    listed = F.array(*cells).cast(f"array<struct<column_name string, column_type string, {layout}>>")
+    row = F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "file_date"
+    return table.read().select(*row, F.inline(F.array_compact(listed)))

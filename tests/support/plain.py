@@ -216,9 +216,13 @@ def snapshots(sf_dir: str, files: list[dict]) -> list[dict]:
     ]
 
 
+def cell_time(cell: str | None) -> datetime | None:
+    text = (cell or "").strip().replace("T", " ")
+    return _parsed(text, "%Y-%m-%d %H:%M:%S") if len(text) == 19 else None
+
+
 def stage_row(cells: dict, file_date: date | None) -> dict:
     parts = [cells.get("source"), cells.get("customer_id")]
-    time = (cells.get("booking_timestamp") or "").strip().replace("T", " ")
     ticked = [stage for stage in STAGES if (cells.get(stage) or "").strip(" ").lower() in ("1", "1.0", "true", "yes")]
     return {
         **cells,
@@ -226,7 +230,7 @@ def stage_row(cells: dict, file_date: date | None) -> dict:
         "file_date": file_date,
         **{stage: file_date if stage in ticked else None for stage in STAGES},
         "booked_amount": number_as(float, cells.get("booked_amount")),
-        "booking_timestamp": _parsed(time, "%Y-%m-%d %H:%M:%S") if len(time) == 19 else None,
+        "booking_timestamp": cell_time(cells.get("booking_timestamp")),
     }
 
 
@@ -242,6 +246,10 @@ def _recency(row: dict) -> tuple:
     return row["file_date"], row["booking_timestamp"] or datetime.min, _upper(row) is not None, _upper(row) or ""
 
 
+def latest_status(rows: list[dict]) -> str | None:
+    return _upper(max(rows, key=_recency)) if rows else None
+
+
 def gate(stored: list[dict], rows: list[dict], *sheet_order: str) -> list[dict]:
     """The rows with the outcome that each gets when their sheets are loaded one after another."""
     loans, outcomes = grouped(stored, "loan_id"), []
@@ -250,7 +258,7 @@ def gate(stored: list[dict], rows: list[dict], *sheet_order: str) -> list[dict]:
         decided = []
         for row in sheets[position]:
             held = loans[row["loan_id"],]
-            latest = _upper(max(held, key=_recency)) if held else None
+            latest = latest_status(held)
             if latest is not None and (latest, _upper(row)) != ("BOOKED", "APPROVED"):
                 decided.append(row | {"outcome": "gated"})
             elif any(other["file_date"] == row["file_date"] for other in held):

@@ -1,5 +1,6 @@
 """Batches, retries and receivers. No test opens a connection; the address and passcode are made up."""
 
+import io
 import json
 import math
 import time
@@ -10,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendfeed.plans.profile_export import ExportFailed, ExportOptions, Scope, export_profiles, run_profile_export
+from lendfeed.queries.exports import profile_upload_remote
 from lendfeed.schemas import SNAPSHOT
 from lendfeed.sinks.delivery import Failures, RetryPolicy
 from lendfeed.sinks.receivers import HEADERS_VARIABLE, URL_VARIABLE, Batch, FolderReceiver, HttpReceiver
 from lendfeed.sources.folder import Folder
-from tests.support.datasets import day
+from tests.support.datasets import day, write_data_set
 from tests.support.frames import frame
 
 NO_WAITING = RetryPolicy(wait_seconds=0)
@@ -126,15 +128,16 @@ def test_only_200_is_accepted_and_tries_wait_for_each_other(spark, warehouse, tm
     assert min(second - first, third - second) >= 0.2
 
 
-@pytest.mark.parametrize("status", [200, 302, 503])
-def test_http_receiver_posts_once_with_the_credentials_and_returns_the_status(monkeypatch, status):
+@pytest.mark.parametrize(("status", "answer"), [(200, 200), (302, "302 no use for ***"), (503, "503 no use for ***")])
+def test_http_receiver_posts_once_with_the_credentials_and_tells_why_it_was_refused(monkeypatch, status, answer):
     connect = MagicMock()
     connect.return_value.__enter__.return_value.status = status
+    connect.return_value.__enter__.return_value.read.return_value = b"no use\nfor made-up-secret"
     monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", connect)
     monkeypatch.setenv(URL_VARIABLE, "https://profiles.invalid/upload")
     monkeypatch.setenv(HEADERS_VARIABLE, '{"Passcode": "made-up-secret"}')
 
-    assert HttpReceiver.from_environment()(Batch("run", 1, '{"d":[]}')) == status
+    assert HttpReceiver.from_environment()(Batch("run", 1, '{"d":[]}')) == answer
     connect.assert_called_once()
     (request,) = connect.call_args.args
     assert (request.get_method(), request.full_url) == ("POST", "https://profiles.invalid/upload")
@@ -145,3 +148,29 @@ def test_http_receiver_posts_once_with_the_credentials_and_returns_the_status(mo
 def test_credentials_are_not_sent_in_the_clear():
     with pytest.raises(ValueError, match="https"):
         HttpReceiver("http://profiles.invalid/upload", {})
+
+
+@pytest.mark.parametrize("refusals", [2, 3])
+def test_the_remote_upload_retries_from_its_tasks_and_stops_at_a_third_refusal(spark, tmp_path, monkeypatch, refusals):
+    calls = tmp_path / "calls"
+
+    class Transport:
+        """Stands in for the connection, and refuses the first calls."""
+
+        def open(self, request, timeout):
+            with calls.open("a") as file:
+                print(request.get_header("Passcode"), len(json.loads(request.data)["d"]), file=file)
+            response = io.BytesIO(b"account is locked")
+            response.status = 200 if len(calls.read_text().splitlines()) > refusals else 423
+            return response
+
+    receiver = HttpReceiver("https://profiles.invalid/upload", {"Passcode": "made-up-secret"})
+    receiver._opener = Transport
+    monkeypatch.setattr(HttpReceiver, "from_environment", lambda: receiver)
+    data_set = write_data_set(tmp_path, active_snapshot=[dict(user_id=user) for user in range(5)])
+    if refusals < 3:
+        assert profile_upload_remote(spark, data_set, NO_WAITING).collect() == [(1, 5, 3, "sent")]
+    else:
+        with pytest.raises(ExportFailed, match="423 account is locked"):
+            profile_upload_remote(spark, data_set, NO_WAITING)
+    assert calls.read_text() == "made-up-secret 5\n" * 3

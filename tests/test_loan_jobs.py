@@ -1,18 +1,20 @@
 """The loan jobs on real folders. The broken workbook is made up for the tests."""
 
 import json
+from datetime import datetime
 
 import pytest
 
-from lendfeed.plans import loan_backfill, loan_extracts
+from lendfeed.plans import loan_backfill, loan_extracts, loan_withdrawal
 from lendfeed.plans.loan_funnel import run_loan_funnel
 from lendfeed.plans.steps import Step
 from lendfeed.queries.sandbox import Sandbox, stopping_after
-from lendfeed.schemas import LOAN_ROWS
+from lendfeed.schemas import FUNNEL_ROWS, LOAN_ROWS, LOAN_STAGE
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import day, loan_workbook
 from tests.support.frames import frame
+from tests.support.xlsx import Raw, workbook
 
 
 def columns(table, *names):
@@ -95,11 +97,12 @@ def test_backfill_corrects_the_stage_and_the_final_funnel_once(spark, data_sets)
     assert rows_of(box.warehouse.loan_control.read()) == control
 
 
-def test_a_late_rejection_removes_what_was_stored_after_it(inbox, warehouse):
+def test_a_late_rejection_removes_what_was_stored_after_it(inbox, any_warehouse):
+    warehouse = any_warehouse
     inbox.put(f"{day(2)}.xlsx", loan_workbook([["app", 1, "BOOKED"], ["app", 2]], [["app", 5]]))
     run_loan_funnel(inbox.drop, warehouse)
     inbox.put(f"{day(1)}.xlsx", loan_workbook([["app", 1, "REJECTED", "vip"]], [["app", 4]]))
-    inbox.put(f"{day(3)}.xlsx", loan_workbook([["app", 3]]))
+    inbox.put(f"{day(3)}.xlsx", loan_workbook([["app", 1, "APPROVED"], ["app", 3]]))
 
     changes = loan_backfill.backfill_late_workbooks(inbox.drop, warehouse)
     assert sorted(changes.collect()) == [("app_1", day(1), 0, 1), ("app_1", day(2), 1, 0)]
@@ -109,3 +112,72 @@ def test_a_late_rejection_removes_what_was_stored_after_it(inbox, warehouse):
     assert columns(warehouse.funnel_stage, "file_date", "visits") == [(day(1), 4), (day(2), 5)]
     assert columns(warehouse.extra_cells, "cell_text") == [("vip",)]
     assert (warehouse.loan_control.watermark(), inbox.waiting()) == (day(2), [f"{day(3)}.xlsx"])
+
+    # The gate now knows the loan as rejected, and no longer as booked.
+    run_loan_funnel(inbox.drop, warehouse)
+    expected.append(("app_3", day(3), None))
+    assert columns(warehouse.loan_stage, "loan_id", "file_date", "booked_status") == expected
+
+
+@pytest.mark.parametrize("unwritten", ["loan_stage", "funnel_stage", "latest_loan_reports"])
+def test_a_run_that_left_one_table_unwritten_is_completed_by_the_next(inbox, warehouse, unwritten):
+    inbox.put(f"_a_{day(1)}.xlsx", loan_workbook([["app", 1, "REJECTED"]], [["app", 5]]))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(warehouse.tables[unwritten], "append", None)
+        run_loan_funnel(inbox.drop, warehouse)
+    assert warehouse.tables[unwritten].read().isEmpty()
+    assert (warehouse.loan_control.watermark(), inbox.processed()) == (None, [])
+
+    inbox.put(f"b_{day(2)}.xlsx", loan_workbook([["app", 1, "BOOKED"]]))
+    assert run_loan_funnel(inbox.drop, warehouse) == day(2)
+    assert columns(warehouse.loan_stage, "loan_id", "booked_status") == [("app_1", "REJECTED")]
+    assert columns(warehouse.funnel_stage, "source", "visits") == [("app", 5)]
+
+
+def test_added_columns_are_typed_filled_by_later_loads_and_kept_by_a_backfill(inbox, any_warehouse):
+    def deliver(offset, *rows):
+        header = ["Source", "Customer ID", "Booked Status", "Rate %", "Called", "Path"]
+        sheets = {"Customer Level": [header, *rows], "Funnel": [["Source", "Clicks"], ["app", offset]]}
+        inbox.put(f"{day(offset)}.xlsx", workbook(sheets))
+
+    warehouse, called = any_warehouse, Raw('t="d"', "<v>2025-03-01T10:00:00.000Z</v>")
+    warehouse.loan_stage.append(frame(warehouse.spark, LOAN_STAGE, [dict(loan_id="app_0", file_date=day(0))]))
+    deliver(2, ["app", 1, None, 9.5, called, "7"], ["app", 2, None, " 1e1", None, "web"])
+    run_loan_funnel(inbox.drop, warehouse, add_columns=True)
+    deliver(3, ["app", 3, None, "unknown", None, "shop"])
+    run_loan_funnel(inbox.drop, warehouse)
+    deliver(1, ["app", 2, "REJECTED", 8])
+    loan_backfill.backfill_late_workbooks(inbox.drop, warehouse)
+
+    assert columns(warehouse.loan_stage, "loan_id", "rate_", "called", "path") == [
+        ("app_0", None, None, None),
+        ("app_1", 9.5, datetime(2025, 3, 1, 10), "7"),
+        ("app_2", 8, None, None),
+        ("app_3", None, None, "shop"),
+    ]
+    assert columns(warehouse.funnel_stage, "clicks") == [(1.0,), (2.0,), (3.0,)]
+
+
+def test_withdrawn_deliveries_stay_out_and_what_they_blocked_comes_in(spark, any_warehouse):
+    warehouse = any_warehouse
+    reports = [(1, "a", "REJECTED"), (1, "b", None), (1, "stored", None), (2, "a", "BOOKED"), (3, "a", "PENDING")]
+    customers = [
+        dict(row_id=row_id, sheet_id=sheet, file_date=day(sheet), source="", customer_id=customer, booked_status=status)
+        for row_id, (sheet, customer, status) in enumerate(reports)
+    ]
+    figures = [dict(row_id=sheet, sheet_id=sheet, file_date=day(1), source="app", visits=sheet) for sheet in (1, 3)]
+    warehouse.loan_stage.append(frame(spark, LOAN_STAGE, [dict(loan_id="_stored", file_date=day(1))]))
+    load = frame(spark, LOAN_ROWS, customers), frame(spark, FUNNEL_ROWS, figures), warehouse, None
+    loan_withdrawal.load_deliveries(*load)
+
+    def withdraw(sheet_id):
+        changes = loan_withdrawal.withdraw_delivery(*load, sheet_id)
+        return sorted(changes.select("change", "row_key", "sheet_id").collect())
+
+    removed = [("removed", key, 1) for key in ("_a", "_b", "app")]
+    assert withdraw(1) == [("added", "_a", 2), ("added", "app", 3), *removed]
+    assert withdraw(2) == [("added", "_a", 3), ("removed", "_a", 2)]
+    assert withdraw(1) == []
+    for table in (warehouse.loan_stage, warehouse.final_funnel):
+        assert columns(table, "loan_id", "booked_status") == [("_a", "PENDING"), ("_stored", None)]
+    assert columns(warehouse.funnel_stage, "visits") == [(3,)]

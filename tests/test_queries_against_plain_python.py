@@ -3,12 +3,14 @@
 import json
 import math
 from collections import Counter
-from decimal import Decimal
+from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
 import pytest
 
-from lendfeed.queries import audits, exports, loans, snapshots, streams, workbooks
-from lendfeed.schemas import CUSTOMER_CELLS, FUNNEL_CELLS
+from lendfeed.queries import audits, exports, loans, named_tables, snapshots, streams, workbooks
+from lendfeed.schemas import CUSTOMER_CELLS, FUNNEL_CELLS, FUNNEL_STAGE, LOAN_STAGE, POSITION, STAGES
 from lendfeed.sinks.receivers import URL_VARIABLE
 from tests.support import plain
 from tests.support.compare import assert_same_rows
@@ -253,3 +255,109 @@ def test_upload_without_an_endpoint_says_that_nothing_was_sent(rows_from, sf_dir
     sizes = batch_sizes(len(plain.table(sf_dir, "active_snapshot")))
     expected = [dict(batch_no=number, profiles=size, tries=0, status="not_sent") for number, size in sizes.items()]
     assert_same_rows(rows_from(exports.profile_upload_remote), expected)
+
+
+def test_loan_progress_export(rows_from, sf_dir):
+    stage = plain.table(sf_dir, "loan_stage")
+    users = {str(row["user_id"]): row["user_id"] for row in plain.table(sf_dir, "account_map")}
+    reports, owned = plain.grouped(stage, "loan_id"), []
+    for loan in plain.final_funnel(stage):
+        rows = reports[loan["loan_id"],]
+        customer = min((row["customer_id"].strip() for row in rows if row["customer_id"] is not None), default=None)
+        stage_no, stage_date = max([(0, None), *[(no, loan[name]) for no, name in enumerate(STAGES, 1) if loan[name]]])
+        position = dict(stage_no=stage_no, stage_date=stage_date, latest_status=plain.latest_status(rows))
+        owned.append(loan | position | {"identity": users.get(customer)})
+    expected = [
+        max(theirs, key=itemgetter("file_date", "stage_no", "loan_id")) | {"loans": len(theirs)}
+        for (identity,), theirs in plain.grouped(owned, "identity").items()
+        if identity is not None
+    ]
+    assert_same_rows(rows_from(exports.loan_progress_export, without=["batch_no"]), expected)
+
+
+def test_loan_delivery_withdrawal(rows_from, sf_dir):
+    def load(without):
+        feeds = [plain.table(sf_dir, name) for name in ("loan_rows", "funnel_rows")]
+        customers, figures = ([r for r in feed if r["file_date"] and r["sheet_id"] != without] for feed in feeds)
+        new = [plain.stage_row(row, row["file_date"]) for row in customers if row["file_date"] > loaded_until]
+        gated = plain.inserted(plain.gate(plain.table(sf_dir, "loan_stage"), new, "sheet_id"))
+        inserted = [row | dict(table_name="loan_stage", row_key=row["loan_id"]) for row in gated]
+        held = plain.grouped(plain.table(sf_dir, "funnel_stage"), "source", "file_date")
+        keyed = [row | dict(row_key=row["source"].strip()) for row in figures if row["source"] is not None]
+        for key, rows in plain.grouped(keyed, "row_key", "file_date").items():
+            first = None if key in held else min(row["sheet_id"] for row in rows)
+            inserted += [row | dict(table_name="funnel_stage") for row in rows if row["sheet_id"] == first]
+        return {(row["table_name"], row["row_id"]): row for row in inserted}
+
+    loaded_until = plain.watermark(sf_dir) or date.min
+    before = load(without=None)
+    after = load(min((row["sheet_id"] for row in before.values() if row["table_name"] == "loan_stage"), default=None))
+    expected = [before[key] | {"change": "removed"} for key in before.keys() - after.keys()]
+    expected += [after[key] | {"change": "added"} for key in after.keys() - before.keys()]
+    assert_same_rows(rows_from(loans.loan_delivery_withdrawal), expected)
+
+
+def test_stage_schema_evolution(rows_from, sf_dir):
+    readers = {
+        "double": ("number_value", lambda text: plain.number_as(float, text)),
+        "timestamp_ntz": ("time_value", plain.cell_time),
+        "string": ("text_value", str),
+    }
+    files, expected = new_loan_files(sf_dir), []
+    for name, route, key, known, load in (
+        ("loan_stage", "customer", "loan_id", (*CUSTOMER_CELLS, *LOAN_STAGE.names), plain.loaded_stage),
+        ("funnel_stage", "funnel", "source", FUNNEL_STAGE.names, plain.loaded_funnel_stage),
+    ):
+        stored, cells = plain.table(sf_dir, name), []
+        inserted = plain.grouped(load(stored, files)[len(stored) :], *POSITION)
+        for place, row in plain.data_rows(files, route):
+            cells += [place | dict(column_name=c, text=text) for c, text in row.items() if text and c not in known]
+        for column in plain.grouped(cells, "column_name").values():
+            kind = next(k for k, (_, read) in readers.items() if all(read(c["text"]) is not None for c in column))
+            field, read = readers[kind]
+            blank = dict(table_name=name, column_type=kind, number_value=None, time_value=None, text_value=None)
+            for cell in column:
+                rows = inserted[itemgetter(*POSITION)(cell)]
+                expected += [cell | blank | {"row_key": row[key], field: read(cell["text"])} for row in rows]
+    assert_same_rows(rows_from(loans.stage_schema_evolution), expected)
+
+
+def test_named_tables_job(rows_from, sf_dir):
+    files, snapshot = new_loan_files(sf_dir), newest_snapshot(sf_dir)
+    new_dates = {row["file_date"] for row in snapshot}
+    history = [row for row in plain.table(sf_dir, "snapshot_history") if row["file_date"] not in new_dates] + snapshot
+    stage = plain.loaded_stage(plain.table(sf_dir, "loan_stage"), files)
+    figures = plain.loaded_funnel_stage(plain.table(sf_dir, "funnel_stage"), files)
+    expected = []
+    for name, table, key, amount in (
+        ("active_snapshot", snapshot or plain.table(sf_dir, "active_snapshot"), "account_num", "total_spends"),
+        ("snapshot_history", history, "account_num", "total_spends"),
+        ("loan_stage", stage, "loan_id", "booked_amount"),
+        ("funnel_stage", figures, "source", "booked_amount"),
+        ("final_funnel", plain.final_funnel(stage), "loan_id", "booked_amount"),
+    ):
+        for (file_date,), rows in plain.grouped(table, "file_date").items():
+            total = sum(Decimal(str(finite(row[amount]))).quantize(Decimal("0.01"), ROUND_HALF_UP) for row in rows)
+            counts = dict(row_count=len(rows), distinct_keys=len({row[key] for row in rows} - {None}))
+            expected.append(dict(table_name=name, file_date=file_date, amount=float(total)) | counts)
+    assert_same_rows(rows_from(named_tables.named_tables_job), expected)
+
+
+def test_departed_user_erasure(rows_from, sf_dir):
+    tables = {name: plain.table(sf_dir, name) for name in ("active_snapshot", "snapshot_history", "loan_stage")}
+    tables["final_funnel"] = plain.final_funnel(tables["loan_stage"])
+    users = {row["user_id"] for row in tables["active_snapshot"] + tables["snapshot_history"]}
+    users -= {None, *[row["user_id"] for row in plain.table(sf_dir, "account_map")]}
+    spelled = set(map(str, users))
+    theirs = {
+        row["loan_id"]
+        for row in tables["loan_stage"]
+        if (row["customer_id"] or "").strip().removesuffix(".0").lstrip("0") in spelled
+    }
+    expected = []
+    for name, table in tables.items():
+        for (file_date,), rows in plain.grouped(table, "file_date").items():
+            erased = sum(row.get("user_id") in users or row.get("loan_id") in theirs for row in rows)
+            counts = dict(erased_rows=erased, kept_rows=len(rows) - erased)
+            expected.append(dict(table_name=name, file_date=file_date) | counts)
+    assert_same_rows(rows_from(named_tables.departed_user_erasure), expected)
