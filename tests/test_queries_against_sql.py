@@ -15,7 +15,10 @@ def _cases():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_cases()))
+CASES = list(_cases())
+
+
+@pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_equals_its_sql(results, sf_dir, query, sql):
     actual, expected = results(query)[sf_dir], run_sql(sql, sf_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
