@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,10 +22,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendfeed.llm.arrays import chunks, offsets_of, pack
+from lendfeed.llm.arrays import chunks, offsets_of, pack, text_chunks
 from lendfeed.llm.columns import or_empty, utf8
 
-CACHED_ENTRIES = 1 << 18
+CACHED_ENTRIES = 1 << 19
+ENCODED_BYTES_AT_ONCE = 1 << 18
 DECODED_TOKENS_AT_ONCE = 1 << 17
 
 # The pieces that byte-level tokenizers cut a text into before merging, for classes of letters and numbers.
@@ -106,6 +107,19 @@ def _byte_stand_ins() -> dict[int, int]:
     return dict(enumerate(invisible, start=0x100))
 
 
+class _Memo(dict):
+    """Results of a function by its argument. It starts afresh when it is full, which is cheaper than tracking use."""
+
+    def __init__(self, compute: Callable):
+        self.compute = compute
+
+    def __missing__(self, argument):
+        if len(self) >= CACHED_ENTRIES:
+            self.clear()
+        result = self[argument] = self.compute(argument)
+        return result
+
+
 class Encoder:
     """One task's encoder. It remembers a bounded number of pieces and of compatible pairs."""
 
@@ -129,8 +143,8 @@ class Encoder:
         longest_first = sorted(self.specials, key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
-        self.compatible = lru_cache(CACHED_ENTRIES)(vocabulary.compatible)
-        self.encode_piece = lru_cache(CACHED_ENTRIES)(self._backtrack)
+        self.compatible = _Memo(lambda pair: vocabulary.compatible(*pair))
+        self.encoded = _Memo(self._backtrack)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as 32-bit integers."""
@@ -140,7 +154,7 @@ class Encoder:
             if part in self.specials:
                 ids.append(array("i", [self.specials[part]]).tobytes())
             else:
-                ids.extend(map(self.encode_piece, pieces.findall(part, concurrent=False)))
+                ids.extend(map(self.encoded.__getitem__, pieces.findall(part, concurrent=False)))
         return b"".join(ids)
 
     def _backtrack(self, piece: str) -> bytes:
@@ -152,7 +166,7 @@ class Encoder:
         token = longest[position - 1]
         while True:
             rest = position - lengths[token]
-            if rest not in dead_ends and (not tokens or compatible(tokens[-1], token)):
+            if rest not in dead_ends and (not tokens or compatible[tokens[-1], token]):
                 tokens.append(token)
                 if not rest:
                     return array("i", tokens).tobytes()
@@ -166,13 +180,40 @@ class Encoder:
 
     def close(self) -> None:
         """Free the caches now: a worker lives on after its task, and they refer back to the encoder."""
-        del self.encode_piece, self.compatible
+        del self.encoded, self.compatible
 
 
 def _longest_prefix(text: str, tokens: dict[str, int]) -> int | None:
     return next((tokens[text[:end]] for end in range(len(text) - 1, 0, -1) if text[:end] in tokens), None)
 
 
+class Decoder:
+    """Gathers texts from the bytes of all tokens, through a table of each token's offset in them."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.spellings = np.frombuffer("".join(vocabulary.tokens).encode("latin-1"), np.uint8)
+        self.offsets = offsets_of([*map(len, vocabulary.tokens), 0])
+        self.unknown = len(vocabulary.tokens)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        tokens = lists.flatten().fill_null(self.unknown).to_numpy()
+        tokens = np.where((tokens < 0) | (tokens > self.unknown), self.unknown, tokens)
+        lengths = self.offsets[tokens + 1] - self.offsets[tokens]
+        starts = offsets_of(lengths)
+        data = self.spellings[np.repeat(self.offsets[tokens] - starts[:-1], lengths) + np.arange(starts[-1])]
+        texts = pack(data, starts[offsets_of(lists.value_lengths().to_numpy())])
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
+def _encode_in_chunks(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    with closing(Encoder(vocabulary)) as encoder:
+        for texts in batches:
+            for part in text_chunks(texts, ENCODED_BYTES_AT_ONCE):
+                encoded = [encoder.encode(text.decode(errors="replace")) for text in texts[part].to_pylist()]
+                offsets = offsets_of([len(ids) // 4 for ids in encoded])
+                yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+
+
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text of any length; none for a null or empty one. Nothing is shuffled.
 
@@ -181,46 +222,41 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            encoded = [encoder.encode(text.as_py().decode(errors="replace")) for text in texts]
-            offsets = offsets_of([len(ids) // 4 for ids in encoded])
-            encoded = np.frombuffer(b"".join(encoded), np.int32)
-            yield pa.ListArray.from_arrays(offsets, encoded)
-        encoder.close()
+        return _encode_in_chunks(vocabulary, batches)
 
-    # Unless told so, Spark would repeat the encoding inside every other Python function that reads the ids.
-    return bpe_encode.asNondeterministic()(utf8(text))
+    return bpe_encode(utf8(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text of token ids, special ones included, gathered from all tokens' bytes through a table of offsets.
+    """The text of token ids, special ones included.
 
     A null array is an empty one. Null and unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
-    spellings = np.frombuffer("".join(vocabulary.tokens).encode("latin-1"), np.uint8)
-    unknown = len(vocabulary.tokens)
-    table = offsets_of([*map(len, vocabulary.tokens), 0])
-
-    def gather(lists: pa.Array) -> pa.Array:
-        tokens = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = np.where((tokens < 0) | (tokens > unknown), unknown, tokens)
-        lengths = table[tokens + 1] - table[tokens]
-        starts = offsets_of(lengths)
-        data = spellings[np.repeat(table[tokens] - starts[:-1], lengths) + np.arange(starts[-1])]
-        texts = pack(data, starts[offsets_of(lists.value_lengths().to_numpy())])
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+    decoder = Decoder(vocabulary)
 
     @F.arrow_udf("string")
-    def bpe_decode(lists: pa.Array) -> pa.Array:
-        parts = chunks(lists.value_lengths().to_numpy(), DECODED_TOKENS_AT_ONCE)
-        return pa.chunked_array([gather(lists[part]) for part in parts], pa.string()).combine_chunks()
+    def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for part in chunks(lists.value_lengths().to_numpy(), DECODED_TOKENS_AT_ONCE):
+                yield decoder.decode(lists[part])
 
     return bpe_decode(F.coalesce(ids, F.array()))
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``ids`` and what they are ``decoded`` to, which takes one Python worker instead of two."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(vocabulary)
+        for ids in _encode_in_chunks(vocabulary, batches):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return bpe_round_trip(utf8(text))
+
+
 def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add each row's ``token_ids`` and ``n_tokens``, and as ``round_trip`` whether the ids decode to its text."""
-    encoded = documents.withColumn("token_ids", encode("text", vocabulary))
-    round_trip = decode("token_ids", vocabulary) == or_empty("text")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})
+    ids, same = F.col("round_trip.ids"), F.col("round_trip.decoded") == or_empty("text")
+    encoded = documents.withColumn("round_trip", round_trip("text", vocabulary))
+    return encoded.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": same})

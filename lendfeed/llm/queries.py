@@ -30,12 +30,12 @@ def read_labels(spark: SparkSession, sf_dir: str, label: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.load()
-    encoded = read_corpus_table(spark, sf_dir).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    encoded = read_corpus_table(spark, sf_dir).select("doc_id", bpe.round_trip("text", vocabulary).alias("bpe"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size("bpe.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("bpe.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bpe.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -5,8 +5,9 @@
    folded into one with a count, so a passage that a million documents share is indexed once.
 3. Suffixes with the same first window have the same anchor. So tasks build and scan the suffix arrays of whole anchors
    without missing a repeat, and hashes never decide that bytes are equal.
-4. An anchor with too many different segments, such as a common line with changing surroundings, is split: its segments
-   go through the same steps again, with whole windows as their anchors.
+4. An anchor with too many different segments, such as a common line with changing surroundings, is salted into parts
+   that are scanned apart. For the repeats between parts, each part sends one copy of each of its windows through the
+   same steps again, with whole windows as their anchors.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendfeed.llm.arrays import chunks, unpack
+from lendfeed.llm.arrays import chunks, offsets_of, pack, ragged_range, unpack
 from lendfeed.llm.columns import digest, let, utf8
 from lendfeed.llm.frames import Steps, keep_result, keyed, shuffle_partitions, unkeyed
-from lendfeed.llm.suffix_array import covered, cut_segments, maximal_repeats
+from lendfeed.llm.suffix_array import covered, cut_segments, first_windows, maximal_repeats
 from lendfeed.operators.joins import join_lookup
 
 MIN_BYTES = 200
@@ -135,19 +136,27 @@ class _Search:
 
     def _search(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         segments = self.steps.keep(self._candidates(texts.withColumn("key", digest("data")), anchor_bytes))
-        distinct = self.steps.keep(segments.groupBy("anchor", "data").agg(_more_than_one("copied")))
-        sizes = distinct.groupBy("anchor").count()
-        crowded = self.steps.keep(sizes.where(F.col("count") > self.segments_per_anchor).select("anchor"))
-        if anchor_bytes == self.window or crowded.isEmpty():
-            found = self._scan(distinct)
-        else:
-            found = self._scan(join_lookup(distinct, crowded, ["anchor"], "left_anti"))
-            to_split = self.steps.keep(join_lookup(distinct, crowded, ["anchor"], "left_semi").drop("anchor"))
-            found = found.union(self._search(to_split, self.window))
-
-        places = segments.select(digest("data").alias("segment"), "key", F.col("start").alias("origin"))
-        placed = join_lookup(places, found.withColumnRenamed("key", "segment"), ["segment"], "inner")
-        return placed.select("key", *[(F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop")], "piece")
+        distinct = segments.groupBy("anchor", "data").agg(_more_than_one("copied"))
+        if anchor_bytes == self.window:
+            return _place(self._scan(distinct), segments)
+
+        distinct = self.steps.keep(distinct)
+        parts = F.ceil(F.count("*") / self.segments_per_anchor).alias("parts")
+        crowded = self.steps.keep(distinct.groupBy("anchor").agg(parts).where(F.col("parts") > 1))
+        found = self._scan(join_lookup(distinct, crowded, ["anchor"], "left_anti"))
+        if not crowded.isEmpty():
+            found = found.union(self._split(join_lookup(distinct, crowded, ["anchor"], "inner")))
+        return _place(found, segments)
+
+    def _split(self, crowded: DataFrame) -> DataFrame:
+        if self.name_groups:
+            # A group needs all its occurrences, so no window can stand for others.
+            return self._search(self.steps.keep(crowded.select("data", "copied")), self.window)
+        salted = crowded.withColumn("anchor", F.xxhash64("anchor", F.pmod(F.xxhash64("data"), "parts")))
+        firsts = self._by_anchor(salted).mapInArrow(partial(_firsts, self.window), "key binary, start int, data binary")
+        firsts = self.steps.keep(firsts)
+        across_parts = self._search(firsts.select("data", F.lit(False).alias("copied")), self.window)
+        return self._scan(salted).union(_place(across_parts, firsts))
 
     def _candidates(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         """The segments whose anchor occurs more than once, with their bytes; once for all copies of a text."""
@@ -169,10 +178,20 @@ class _Search:
         once = texts.select("key", "data").dropDuplicates(["key"])
         return once.join(self.steps.keep(wanted), "key").select("key", F.inline(let(F.col("data"), fetch)))
 
-    def _scan(self, segments: DataFrame) -> DataFrame:
+    def _by_anchor(self, segments: DataFrame) -> DataFrame:
         dealt = segments.repartition(shuffle_partitions(self.steps.spark), "anchor").sortWithinPartitions("anchor")
+        return dealt.withColumn("key", digest("data"))
+
+    def _scan(self, segments: DataFrame) -> DataFrame:
         scan = partial(_scan, self.window, self.name_groups)
-        return dealt.withColumn("key", digest("data")).mapInArrow(scan, "key binary, start int, stop int, piece binary")
+        return self._by_anchor(segments).mapInArrow(scan, "key binary, start int, stop int, piece binary")
+
+
+def _place(found: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """Carry ranges that were found in excerpts (``key``, ``start``, ``data``) over to the texts they were cut from."""
+    places = excerpts.select(digest("data").alias("segment"), "key", F.col("start").alias("origin"))
+    placed = join_lookup(places, found.withColumnRenamed("key", "segment"), ["segment"], "inner")
+    return placed.select("key", *[(F.col("origin") + F.col(end)).alias(end) for end in ("start", "stop")], "piece")
 
 
 def _more_than_one(flag: str) -> Column:
@@ -224,3 +243,12 @@ def _scan(window: int, name_groups: bool, batches: Iterable[pa.RecordBatch]) ->
             piece = pa.nulls(len(segment), pa.binary())
         ends = {"start": start.astype(np.int32), "stop": (start + length).astype(np.int32)}
         yield pa.record_batch({"key": segments["key"].take(segment), **ends, "piece": piece})
+
+
+def _firsts(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for segments in _whole_anchors(batches, window):
+        data, offsets = unpack(segments["data"])
+        segment, start, length = first_windows(data, offsets, window)
+        run, place = ragged_range(length)
+        excerpts = pack(data[(offsets[segment] + start)[run] + place], offsets_of(length))
+        yield pa.record_batch({"key": segments["key"].take(segment), "start": start.astype(np.int32), "data": excerpts})

@@ -119,6 +119,16 @@ def maximal_repeats(data: np.ndarray, offsets: np.ndarray, copied: np.ndarray, w
     return Occurrences(group, segment[rank], start[rank], depth[group])
 
 
+def first_windows(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges (segment, start, length) that together hold each distinct window of these segments exactly once."""
+    sizes = np.diff(offsets)
+    segment, start = ragged_range(sizes - window + 1)
+    order, common = _sort_suffixes(data, sizes, segment, start)
+    firsts = np.sort(np.minimum.reduceat(order, np.flatnonzero(common < window)))
+    opens = np.flatnonzero((np.diff(firsts, prepend=0) != 1) | (start[firsts] == 0))
+    return segment[firsts[opens]], start[firsts[opens]], np.diff(opens, append=len(firsts)) + window - 1
+
+
 def _sort_suffixes(
     data: np.ndarray, sizes: np.ndarray, segment: np.ndarray, start: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
