@@ -4,8 +4,8 @@ A term is a dimension with a sign. Candidates are cut into blocks of consecutive
 weight for every term, which bounds the score of any vector in it. A query scores blocks in the order of their bounds,
 and stops when a bound falls below its k-th best score.
 
-Candidates are split into shards and queries into groups, both of bounded size, and a task searches one shard for one
-group. So neither side is broadcast, and only k rows per query and shard are shuffled afterwards.
+Candidates are split into shards by ranges of ids and queries into groups, both of bounded size, and a task searches one
+shard for one group. So neither side is broadcast, and only k rows per query and shard are shuffled afterwards.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendfeed.llm.arrays import ragged_range
+from lendfeed.llm.frames import keep_result
 
 SHARD_ROWS = 1 << 16
 GROUP_ROWS = 1 << 15
@@ -56,15 +57,17 @@ def top_k(
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(cores / groups), math.ceil(candidates.count() / shard_rows))
 
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
-
     def all_of(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    asked = queries.withColumns({"variant": F.xxhash64("vector"), "group": one_of(groups)})
+    group = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).cast("int")
+    asked = queries.withColumns({"variant": F.xxhash64("vector"), "group": group})
     asked = asked.withColumn("shard", all_of(shards)).groupBy("shard", "group")
-    offered = candidates.withColumn("shard", one_of(shards)).withColumn("group", all_of(groups))
+
+    # The shards are stored, since the sampled bounds of their ranges would differ if a task ran again.
+    ranged = candidates.repartitionByRange(shards, "vec_id", F.xxhash64("vector"))
+    offered = keep_result(ranged.withColumn("shard", F.spark_partition_id() % shards))
+    offered = offered.withColumn("group", all_of(groups))
     hits = asked.cogroup(offered.groupBy("shard", "group")).applyInArrow(
         lambda group, shard: _search_shard(group, shard, k, skip_own_id),
         "query_id long, variant long, vec_id long, score long",
