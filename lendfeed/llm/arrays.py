@@ -79,5 +79,36 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return place, sorted_keys[place] == keys
 
 
+class HashIndex:
+    """Finds distinct integer keys by linear probing, which misses the cache far less often than a binary search."""
+
+    EMPTY = -1
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.bits = keys, (2 * len(keys)).bit_length()
+        self.slots = np.full(1 << self.bits, self.EMPTY, np.int32)
+        waiting, slot = np.arange(len(keys), dtype=np.int32), self._first_slots(keys)
+        while len(waiting):
+            held = self.slots[slot]
+            self.slots[slot] = np.where(held == self.EMPTY, waiting, held)
+            lost = np.flatnonzero(self.slots[slot] != waiting)
+            waiting, slot = waiting[lost], slot[lost] - 1
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A place among the index's keys for each key, and whether the key is there."""
+        slot = self._first_slots(keys)
+        place = self.slots[slot]
+        waiting = np.flatnonzero((place != self.EMPTY) & (self.keys[place] != keys))
+        while len(waiting):
+            slot[waiting] -= 1
+            place[waiting] = held = self.slots[slot[waiting]]
+            waiting = waiting[(held != self.EMPTY) & (self.keys[held] != keys[waiting])]
+        return place, place != self.EMPTY
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
+        """Probes go downwards from here, and wrap around as negative indices do."""
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))

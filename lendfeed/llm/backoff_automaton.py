@@ -17,12 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lendfeed.llm.arrays import chain_hashes, find, ragged_range
+from lendfeed.llm.arrays import HashIndex, chain_hashes, ragged_range
 
 END = 0
 ROOT = 0
 PRIOR_SCALE, PRIOR_POWER = 4.0, 0.75
-LANE_TOKENS = 256
+LANE_TOKENS = 64
 
 
 class NGrams(NamedTuple):
@@ -44,9 +44,9 @@ class NGrams(NamedTuple):
 
 
 class Automaton(NamedTuple):
-    """Arcs are sorted by their key, which holds the state that they leave and the word that they read."""
+    """Arcs are found by their key, which holds the state that they leave and the word that they read."""
 
-    arc_keys: np.ndarray
+    arcs: HashIndex
     arc_targets: np.ndarray
     arc_weights: np.ndarray
     failure_targets: np.ndarray
@@ -59,7 +59,7 @@ class Automaton(NamedTuple):
         ``mass`` is the denominator of the add-one probabilities.
         """
         arcs, failures = [], [(np.array([ROOT], np.int32), np.zeros(1))]
-        seen, chance = np.zeros(1), np.ones(1)
+        seen, priors, chance = np.zeros(1), np.ones(1), np.ones(1)
         state_at = np.full(len(tokens), ROOT, np.int32)
         for length, (grams, counts) in enumerate(levels, start=1):
             at = np.empty(len(counts), np.int32)
@@ -70,21 +70,20 @@ class Automaton(NamedTuple):
             if length == 1:
                 chances, start = (counts + 1) / mass, targets[words == END][0]
             else:
-                prior = _prior(seen[history])
+                prior = priors[history]
                 chances = (counts + prior * chance[shorter]) / (seen[history] + prior)
 
-            known = (counts > 0) | (length == 1)
+            known = np.flatnonzero((counts > 0) | (length == 1))
             targets = np.where(words == END, start, targets)
             arcs.append((_arc_keys(history[known], words[known]), targets[known], np.log10(chances[known])))
             if length < order:
-                failures.append((shorter, -np.log10(1 + counts / _prior(counts))))
-                seen, chance = np.append(seen, counts), np.append(chance, chances)
+                prior = PRIOR_SCALE * np.maximum(counts, 1) ** PRIOR_POWER
+                failures.append((shorter, -np.log10(1 + counts / prior)))
+                seen, priors, chance = np.append(seen, counts), np.append(priors, prior), np.append(chance, chances)
                 state_at[grams.ends] = states[grams.which]
 
         keys, targets, weights = map(np.concatenate, zip(*arcs, strict=True))
-        by_key = np.argsort(keys)
-        failure_arcs = map(np.concatenate, zip(*failures, strict=True))
-        return cls(keys[by_key], targets[by_key], weights[by_key], *failure_arcs)
+        return cls(HashIndex(keys), targets, weights, *map(np.concatenate, zip(*failures, strict=True)))
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word from each state, following failure arcs until one has an arc for it."""
@@ -92,7 +91,7 @@ class Automaton(NamedTuple):
         waiting = np.arange(len(states))
         while len(waiting):
             here = states[waiting]
-            arc, found = find(self.arc_keys, _arc_keys(here, words[waiting]))
+            arc, found = self.arcs.find(_arc_keys(here, words[waiting]))
             weights[waiting] += np.where(found, self.arc_weights[arc], self.failure_weights[here])
             states[waiting] = np.where(found, self.arc_targets[arc], self.failure_targets[here])
             waiting = waiting[~found]
@@ -115,9 +114,5 @@ class Automaton(NamedTuple):
         return np.column_stack(list(walk())[order - 1 :]).ravel()[: len(tokens)]
 
 
-def _prior(counts: np.ndarray) -> np.ndarray:
-    return PRIOR_SCALE * np.maximum(counts, 1) ** PRIOR_POWER
-
-
 def _arc_keys(states: np.ndarray, words: np.ndarray) -> np.ndarray:
     return states.astype(np.int64) << 32 | words
