@@ -48,6 +48,22 @@ def pack(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Runs of counts as two binary columns: a byte for each count, and in full those that reach 255."""
+    large = np.flatnonzero(counts >= 255)
+    return {
+        "counts": pack(np.minimum(counts, 255).astype(np.uint8), offsets),
+        "large_counts": pack(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
+    }
+
+
+def unpack_counts(rows: pa.Table) -> np.ndarray:
+    """The reverse of ``pack_counts``, as one flat array."""
+    counts = unpack(rows["counts"])[0].astype(np.int64)
+    counts[counts == 255] = unpack(rows["large_counts"], np.int64)[0]
+    return counts
+
+
 class Words(NamedTuple):
     """The words of some texts in reading order, each as its place in the vocabulary and the number of its text."""
 

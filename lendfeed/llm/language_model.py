@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendfeed.llm.arrays import offsets_of, pack, split_words, text_chunks, unpack
+from lendfeed.llm.arrays import offsets_of, pack, pack_counts, split_words, text_chunks, unpack, unpack_counts
 from lendfeed.llm.backoff_automaton import END, Automaton, NGrams
 from lendfeed.llm.columns import utf8
 from lendfeed.llm.frames import Steps, keep_result
@@ -28,8 +28,8 @@ SHARD_KEYS = 1 << 19
 ROW_GROUP_BYTES = 8 << 20
 
 _BLOCK = "doc_ids array<long>, training array<boolean>, lengths array<long>, vocabulary binary, tokens binary"
-_REQUEST = "shard long, block long, keys binary, counts binary"
-_ANSWER = "shard long, block long, counts binary, distinct_seen long"
+_REQUEST = "shard long, block long, keys binary, counts binary, large_counts binary"
+_ANSWER = "shard long, block long, counts binary, large_counts binary, distinct_seen long"
 _SCORES = "doc_id long, in_training boolean, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -111,30 +111,30 @@ def _request(length: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Ite
             _, hashes, lengths = _open_block(blocks, row)
             grams = NGrams.of(hashes, lengths, length)
             learned = np.repeat(blocks["training"][row].values.to_numpy(zero_copy_only=False), lengths)
-            counts = np.bincount(grams.which[learned[grams.ends]], minlength=len(grams.keys)).astype(np.uint32)
+            counts = np.bincount(grams.which[learned[grams.ends]], minlength=len(grams.keys))
             reached, starts = np.unique(grams.keys // np.uint64(2**64 // shards + 1), return_index=True)
             offsets = np.append(starts, len(counts))
             route = {"shard": reached.astype(np.int64), "block": np.full(len(reached), blocks["block"][row].as_py())}
-            yield pa.record_batch(route | {"keys": pack(grams.keys, offsets), "counts": pack(counts, offsets)})
+            yield pa.record_batch(route | {"keys": pack(grams.keys, offsets)} | pack_counts(counts, offsets))
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """The corpus totals for each request to one shard. Its first row also tells how many of its n-grams were seen."""
     keys, offsets = unpack(requests["keys"], np.uint64)
     which = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(which, unpack(requests["counts"], np.uint32)[0]).astype(np.int64)
+    totals = np.bincount(which, unpack_counts(requests)).astype(np.int64)
     distinct_seen = np.zeros(len(requests), np.int64)
     distinct_seen[0] = np.count_nonzero(totals)
     route = {"shard": requests["shard"], "block": requests["block"]}
-    return pa.table(route | {"counts": pack(totals[which], offsets), "distinct_seen": distinct_seen})
+    return pa.table(route | pack_counts(totals[which], offsets) | {"distinct_seen": distinct_seen})
 
 
 def _score(block: pa.Table, answers: pa.Table, order: int, mass: int) -> pa.Table:
     tokens, hashes, lengths = _open_block(block, 0)
 
     def level(length: int) -> tuple[NGrams, np.ndarray]:
-        counts = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")["counts"]
-        return NGrams.of(hashes, lengths, length), unpack(counts, np.int64)[0]
+        counts = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")
+        return NGrams.of(hashes, lengths, length), unpack_counts(counts)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(lengths)[:-1])
