@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendfeed.llm.arrays import chunks, sigmoid
 from lendfeed.llm.columns import or_empty
-from lendfeed.llm.frames import Steps, labelled_sample, shuffle_partitions
+from lendfeed.llm.frames import Steps, labelled_sample
 from lendfeed.llm.kneser_ney import ClassModels, pair_keys
 
 ROWS_PER_CLASS = 10_000
@@ -42,16 +42,8 @@ def train_toxicity_model(
     that are collected and sent to the executors. Equal texts count once. Scores are calibrated by cross-validation
     within the sample. Null labels are ignored; without a toxic one, no text is toxic.
     """
-    spark = documents.sparkSession
-    sample = labelled_sample(documents, labels, rows_per_class).repartition(shuffle_partitions(spark), "draw")
-    distinct = sample.groupBy("label", _tokens("text").alias("tokens")).agg(F.min("draw").alias("draw"))
-    fitting = distinct.where(F.size("tokens") <= tokens_per_class)
-    drawn = Window.partitionBy("label").orderBy("draw", F.xxhash64("tokens"))
-    figures = {"spent": F.sum(F.size("tokens")).over(drawn), "fold": F.row_number().over(drawn) % FOLDS}
-    within_bound = fitting.withColumns(figures).where(F.col("spent") <= tokens_per_class)
-
-    with Steps(spark) as steps:
-        texts = steps.keep(within_bound.select("label", "fold", "tokens").repartition(FOLDS * 2))
+    with Steps(documents.sparkSession) as steps:
+        texts = _training_texts(documents, labels, rows_per_class, tokens_per_class, steps)
         words, pairs, counts = _count_pairs(texts)
         margins, truths = [], []
         for fold in range(FOLDS):
@@ -85,6 +77,20 @@ def _tokens(text: Column | str) -> Column:
     return F.concat(boundary, F.transform(words, lambda word: F.xxhash64(word)), boundary)
 
 
+def _training_texts(documents: DataFrame, labels: DataFrame, rows: int, tokens: int, steps: Steps) -> DataFrame:
+    """The ``label``, ``fold`` and ``tokens`` of distinct labelled texts, within both bounds for each class."""
+    # Stored first, or Spark would tokenize all documents in order to filter them by size before the join.
+    sample = steps.keep(labelled_sample(documents, labels, rows).select("label", _tokens("text").alias("tokens")))
+    sample = sample.withColumn("draw", F.xxhash64("label", "tokens"))
+    sizes = sample.select("draw", "label", F.size("tokens").alias("size")).where(F.col("size") <= tokens).distinct()
+
+    drawn = Window.partitionBy("label").orderBy("draw")
+    figures = {"spent": F.sum("size").over(drawn), "fold": F.row_number().over(drawn) % FOLDS}
+    chosen = sizes.orderBy("draw").limit(2 * rows).withColumns(figures).where(F.col("spent") <= tokens)
+    texts = sample.join(F.broadcast(chosen.select("draw", "fold")), "draw")
+    return steps.keep(texts.dropDuplicates(["draw"]).drop("draw").repartition(2 * FOLDS))
+
+
 def _count_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sample's sorted words and pairs, and by fold and class after how many different words each pair was seen.
 
