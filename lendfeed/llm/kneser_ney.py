@@ -5,6 +5,8 @@ by chance and by topic or language, and drown the few that matter. So a class's
 share of the count in both classes, unless there is evidence that the expression belongs to toxic texts. The evidence is
 one-sided, since a toxic text mostly consists of ordinary words too.
 
+A pair that was seen once is discounted whole. Most pairs are, so the tables hold only the few that recur.
+
 Arrays have the ordinary class in column 0 and the toxic one in column 1.
 """
 
@@ -35,14 +37,18 @@ class ClassModels(NamedTuple):
     discounted: np.ndarray
 
     @classmethod
-    def fit(cls, words: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> ClassModels:
-        """From the counts by class of sorted pairs, each given by ``pair_keys`` of two places in ``words``."""
+    def fit(cls, words: np.ndarray, pairs: np.ndarray, counts: np.ndarray, lone: np.ndarray) -> ClassModels:
+        """From the counts by class of sorted pairs, each given by ``pair_keys`` of two places in ``words``.
+
+        Pairs seen once need not be listed: ``lone`` counts those that start, and those that end, with each place.
+        """
         seen = counts.any(axis=1)
         pairs, counts = pairs[seen], counts[seen]
         previous, word, places = pairs >> 32, pairs & 0xFFFFFFFF, len(words) + 1
+        lone_starts, lone_ends = lone
 
         # The lower order counts after how many different words a word was seen. What it gives up is spread evenly.
-        contexts = _sum_by(word, counts > 0, places).astype(np.int64)
+        contexts = _sum_by(word, counts > 0, places).astype(np.int64) + lone_ends
         shares = (contexts.sum(axis=0) + 1) / (contexts.sum() + 2)
         word_split, uses = _split(contexts, shares, WORD_ODDS), contexts.sum(axis=1, keepdims=True)
         continuation = word_split * np.maximum(uses - DISCOUNT, 0) / np.maximum((word_split * uses).sum(axis=0), shares)
@@ -51,8 +57,8 @@ class ClassModels(NamedTuple):
         # A pair is split like its word. What a class then lacks of its share of a history goes to the lower order.
         uses = counts.sum(axis=1, keepdims=True)
         kept = _split(counts, word_split[word], PAIR_ODDS) * uses
-        histories = _sum_by(previous, kept, places)
-        kept *= 1 - DISCOUNT / uses
+        histories = _sum_by(previous, kept, places) + lone_starts.sum(axis=1, keepdims=True) * shares
+        kept *= (1 - DISCOUNT / uses) * (uses > 1)
         kept /= np.maximum(histories, histories.sum(axis=1, keepdims=True) * shares)[previous]
         backoff = 1 - _sum_by(previous, kept, places)
         return cls(words, continuation, backoff, np.append(pairs, 2**62), np.vstack([kept, [0, 0]], dtype=np.float32))

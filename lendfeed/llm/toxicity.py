@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,14 +45,15 @@ def train_toxicity_model(
     """
     with Steps(documents.sparkSession) as steps:
         texts = _training_texts(documents, labels, rows_per_class, tokens_per_class, steps)
-        words, pairs, counts = _count_pairs(texts)
+        words, pairs, counts, lone = _count_pairs(texts, steps)
+        all_counts, all_lone = counts.sum(axis=0), lone.sum(axis=0)
         margins, truths = [], []
         for fold in range(FOLDS):
             held_out = texts.where(F.col("fold") == fold).toArrow()
-            others = ClassModels.fit(words, pairs, counts.sum(axis=1, dtype=np.int32) - counts[:, fold])
+            others = ClassModels.fit(words, pairs, all_counts - counts[fold], all_lone - lone[fold])
             margins.append(_margins(others, held_out["tokens"].combine_chunks()))
             truths.append(held_out["label"].to_numpy())
-    classes = ClassModels.fit(words, pairs, counts.sum(axis=1, dtype=np.int32))
+    classes = ClassModels.fit(words, pairs, all_counts, all_lone)
     return ToxicityModel(classes, *_calibrate(np.concatenate(margins), np.concatenate(truths)))
 
 
@@ -91,25 +93,32 @@ def _training_texts(documents: DataFrame, labels: DataFrame, rows: int, tokens:
     return steps.keep(texts.dropDuplicates(["draw"]).drop("draw").repartition(2 * FOLDS))
 
 
-def _count_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's sorted words and pairs, and by fold and class after how many different words each pair was seen.
+def _count_pairs(texts: DataFrame, steps: Steps) -> tuple[np.ndarray, ...]:
+    """The arguments of ``ClassModels.fit``, with the counts of each fold apart along a first axis.
 
-    Counting contexts instead of uses keeps near copies and repeated lines from passing as evidence.
+    A pair is counted once for each different word before it, so that near copies and repeated lines are no evidence.
     """
     padded = F.array_prepend("tokens", F.lit(BOUNDARY).cast("long"))
     names = enumerate(("context", "previous", "word"), start=1)
     triples = F.arrays_zip(*[F.slice(padded, start, F.size("tokens") - 1).alias(name) for start, name in names])
-    seen = texts.select((F.col("fold") * 2 + F.col("label")).cast("byte").alias("cell"), F.inline(triples))
-    contexts = F.count_distinct("context").cast("int").alias("contexts")
-    table = seen.groupBy("previous", "word", "cell").agg(contexts).toArrow()
-
-    previous, word = table["previous"].to_numpy(), table["word"].to_numpy()
-    words = np.union1d(word, [BOUNDARY])
-    keys = pair_keys(np.searchsorted(words, previous), np.searchsorted(words, word))
-    pairs, which = np.unique(keys, return_inverse=True)
-    counts = np.zeros((len(pairs), FOLDS * 2), np.int32)
-    counts[which, table["cell"].to_numpy()] = table["contexts"].to_numpy()
-    return words, pairs, counts.reshape(-1, FOLDS, 2)
+    seen = texts.select((F.col("fold") * 2 + F.col("label")).cast("byte").alias("cell"), F.inline(triples)).distinct()
+    by_cell = F.array(*[F.count_if(F.col("cell") == cell).cast("int") for cell in range(2 * FOLDS)])
+    figures = (F.min("cell").alias("cell"), F.when(F.count("*") > 1, by_cell).alias("counts"))
+    counted = steps.keep(seen.groupBy("previous", "word").agg(*figures))
+
+    once = F.col("counts").isNull()
+    ends = counted.where(once).select("cell", F.posexplode(F.array("previous", "word")).alias("side", "word"))
+    ends = ends.groupBy("word", F.col("side").cast("byte"), "cell").agg(F.count("*").cast("int")).toArrow()
+    end, side, cell, uses = (column.to_numpy() for column in ends.columns)
+    recurring = counted.where(~once).toArrow().sort_by([("previous", "ascending"), ("word", "ascending")])
+    previous, word = recurring["previous"].to_numpy(), recurring["word"].to_numpy()
+
+    words, places = np.unique(np.concatenate([previous, word, end, [BOUNDARY]]), return_inverse=True)
+    previous, word, end = np.split(places[:-1], [len(word), 2 * len(word)])
+    lone = np.zeros((FOLDS, 2, len(words) + 1, 2), np.int32)
+    lone[cell // 2, side, end, cell % 2] = uses
+    counts = pc.list_flatten(recurring["counts"]).to_numpy().reshape(-1, FOLDS, 2).swapaxes(0, 1)
+    return words, pair_keys(previous, word), counts, lone
 
 
 def _margins(classes: ClassModels, tokens: pa.Array) -> np.ndarray:

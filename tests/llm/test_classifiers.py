@@ -120,7 +120,9 @@ def test_both_language_models_are_distributions_and_differ_in_the_marker():
     previous, word = np.divmod(np.arange(3600), 60)
     counts = rng.poisson([0.9, 0.2], (3600, 2))
     counts[word == 7] = [0, 2]
-    models = ClassModels.fit(words, pair_keys(previous, word), counts)
+    lone = rng.poisson([0.9, 0.2], (2, 61, 2))
+    lone[1, 7] = [0, 2]
+    models = ClassModels.fit(words, pair_keys(previous, word), counts, lone)
     for history in (0, 7, 999):
         chances = np.vstack([models.probabilities(np.array([history, following])) for following in [*words, 999]])
         assert chances.sum(axis=0) == pytest.approx([1, 1])
