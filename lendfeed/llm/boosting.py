@@ -10,6 +10,7 @@ from lendfeed.llm.arrays import sigmoid
 
 BINS = 64
 RIDGE = 1.0
+LEAST_FEATURES = 8
 
 
 class Forest(NamedTuple):
@@ -22,20 +23,26 @@ class Forest(NamedTuple):
 
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float) -> Forest:
-        """Newton steps on the log loss. A node that no split improves sends all rows to the left."""
+        """Newton steps on the log loss. A node that no split improves sends all rows to the left.
+
+        Each tree sees a random half of the features, so that the forest does not rest on the first few that happen to
+        separate its sample.
+        """
         edges = _bin_edges(rows)
         bins = np.column_stack([np.searchsorted(edge, column) for edge, column in zip(edges, rows.T, strict=True)])
         inner = 2**depth - 1
         bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         forest = cls(bias, np.zeros((trees, inner), int), np.zeros((trees, inner)), np.zeros((trees, inner + 1)))
 
-        margins = np.full(len(rows), bias)
+        margins, draws = np.full(len(rows), bias), np.random.default_rng(0)
         for tree in range(trees):
+            offered = draws.permutation(rows.shape[1])[: max(LEAST_FEATURES, rows.shape[1] // 2)]
             chance = sigmoid(margins)
             slope, curve = labels - chance, chance * (1 - chance)
             node = np.zeros(len(rows), int)
             for nodes in 2 ** np.arange(depth):
-                feature, last_left = _best_splits(bins, node, nodes, slope, curve)
+                choice, last_left = _best_splits(bins[:, offered], node, nodes, slope, curve)
+                feature = offered[choice]
                 forest.features[tree, nodes - 1 : 2 * nodes - 1] = feature
                 forest.thresholds[tree, nodes - 1 : 2 * nodes - 1] = edges[feature, last_left]
                 node = 2 * node + (bins[np.arange(len(rows)), feature[node]] > last_left[node])
