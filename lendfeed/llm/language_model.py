@@ -4,7 +4,9 @@ The model grows with the corpus, so no machine holds it. The corpus is cut into
 block sends its distinct n-grams with their counts to shards, which add them up and answer with the totals. From the
 answers a block builds the states and arcs that its own texts can reach, and runs its tokens through them.
 
-A frequent n-gram thus travels once per block. N-grams are told apart by 64-bit hashes.
+A frequent n-gram thus travels once per block. So that its shard does not hear from every block, the exchange is a tree
+of bounded fan-in: blocks are dealt to regions with shards of their own, and each of these pools what it is asked and
+asks the next level as a block would. N-grams are told apart by 64-bit hashes.
 """
 
 import math
@@ -25,6 +27,7 @@ from lendfeed.llm.frames import Steps, keep_result
 
 BLOCK_BYTES = 5 << 20
 SHARD_KEYS = 1 << 19
+FAN_IN = 1 << 13
 ROW_GROUP_BYTES = 8 << 20
 
 _BLOCK = "doc_ids array<long>, training array<boolean>, lengths array<long>, vocabulary binary, tokens binary"
@@ -39,6 +42,7 @@ def score_documents(
     order: int = 3,
     block_bytes: int = BLOCK_BYTES,
     shard_keys: int = SHARD_KEYS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Score every document with a model of those for which ``training`` is true; null is false.
 
@@ -49,9 +53,11 @@ def score_documents(
     * ``doc_id`` and ``in_training``;
     * ``n_tokens``, of which ``n_known`` occur in training, and ``train_tokens``, the size of the training data;
     * ``score``, the text's log10 probability, and ``unigram_score``, the same under the add-one unigram model.
+
+    A shard holds about ``shard_keys`` n-grams from about ``fan_in`` senders. Neither changes a score.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or fan_in < 2:
+        raise ValueError("order must be at least 1, and fan_in at least 2")
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)), utf8("text"))
     cut = texts.toDF("doc_id", "training", "text").mapInArrow(partial(_cut_blocks, block_bytes), _BLOCK)
 
@@ -60,13 +66,14 @@ def score_documents(
         sizes = blocks.select(F.inline(F.arrays_zip("lengths", "training")))
         totals = sizes.agg(F.sum("lengths"), F.sum(F.when(F.col("training"), F.col("lengths")))).first()
         all_tokens, train_tokens = (total or 0 for total in totals)
-        shards = max(2, math.ceil(all_tokens / shard_keys))
+        regions = max(1, math.ceil(blocks.count() / fan_in))
+        shards = max(2, math.ceil(all_tokens / regions / shard_keys))
 
         # One order at a time, so that only one order's requests are on disk.
         answers = []
         for length in range(1, order + 1):
             requests = blocks.drop("doc_ids").mapInArrow(partial(_request, length, shards), _REQUEST)
-            answered = steps.keep(requests.groupBy("shard").applyInArrow(_answer, _ANSWER))
+            answered = _exchange(requests, F.xxhash64("block"), regions, shards, fan_in, steps)
             answers.append(answered.withColumn("length", F.lit(length)))
         mass = train_tokens + (answers[0].agg(F.sum("distinct_seen")).first()[0] or 0) + 1
 
@@ -75,6 +82,18 @@ def score_documents(
         return keep_result(scores).withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
 
+def _exchange(requests: DataFrame, origin: Column, regions: int, shards: int, fan_in: int, steps: Steps) -> DataFrame:
+    """Answer requests with the corpus totals. Senders of one ``origin`` share a region, which has so many shards."""
+    if regions == 1:
+        return steps.keep(requests.groupBy("shard").applyInArrow(_answer, _ANSWER))
+    upper_regions = math.ceil(regions / fan_in)
+    upper_shards = math.ceil(shards * regions / upper_regions)
+    pools = requests.withColumn("pool", F.pmod(origin, F.lit(regions)) * shards + F.col("shard")).groupBy("pool")
+    pooled = pools.applyInArrow(lambda pool: _pass_up(pool, upper_shards), _REQUEST)
+    answers = _exchange(pooled, F.expr(f"block div {shards}"), upper_regions, upper_shards, fan_in, steps)
+    return steps.keep(pools.cogroup(answers.groupBy("block")).applyInArrow(_pass_down, _ANSWER))
+
+
 def _cut_blocks(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block: the hashes of its words, and its tokens as places among them."""
     for batch in batches:
@@ -105,28 +124,52 @@ def _open_block(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray
 
 
 def _request(length: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block and shard. Shards are ranges of hashes, so their answers line up with the sorted keys."""
+    """Each block's distinct n-grams, with their counts in its training texts."""
     for blocks in batches:
         for row in range(len(blocks)):
             _, hashes, lengths = _open_block(blocks, row)
             grams = NGrams.of(hashes, lengths, length)
             learned = np.repeat(blocks["training"][row].values.to_numpy(zero_copy_only=False), lengths)
             counts = np.bincount(grams.which[learned[grams.ends]], minlength=len(grams.keys))
-            reached, starts = np.unique(grams.keys // np.uint64(2**64 // shards + 1), return_index=True)
-            offsets = np.append(starts, len(counts))
-            route = {"shard": reached.astype(np.int64), "block": np.full(len(reached), blocks["block"][row].as_py())}
-            yield pa.record_batch(route | {"keys": pack(grams.keys, offsets)} | pack_counts(counts, offsets))
+            yield pa.record_batch(_by_shard(blocks["block"][row].as_py(), grams.keys, counts, shards))
+
+
+def _by_shard(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> dict:
+    """The columns of one request per shard. Shards are ranges of hashes, so answers line up with the sorted keys."""
+    reached, starts = np.unique(keys // np.uint64(2**64 // shards + 1), return_index=True)
+    offsets = np.append(starts, len(counts))
+    route = {"shard": reached.astype(np.int64), "block": np.full(len(reached), sender)}
+    return route | {"keys": pack(keys, offsets)} | pack_counts(counts, offsets)
+
+
+def _pass_up(pool: pa.Table, shards: int) -> pa.Table:
+    """A pool's requests as those of one sender."""
+    keys, which = np.unique(unpack(pool["keys"], np.uint64)[0], return_inverse=True)
+    counts = np.bincount(which, unpack_counts(pool)).astype(np.int64)
+    return pa.table(_by_shard(pool["pool"][0].as_py(), keys, counts, shards))
+
+
+def _pass_down(pool: pa.Table, answers: pa.Table) -> pa.Table:
+    """The totals that a pool was given, for each of its requests."""
+    keys, offsets = unpack(pool["keys"], np.uint64)
+    totals = unpack_counts(answers.sort_by("shard"))[np.unique(keys, return_inverse=True)[1]]
+    return _reply(pool, totals, offsets, pc.sum(answers["distinct_seen"]).as_py())
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    """The corpus totals for each request to one shard. Its first row also tells how many of its n-grams were seen."""
+    """The corpus totals for each request to one shard of the top level."""
     keys, offsets = unpack(requests["keys"], np.uint64)
     which = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(which, unpack_counts(requests)).astype(np.int64)
+    return _reply(requests, totals[which], offsets, np.count_nonzero(totals))
+
+
+def _reply(requests: pa.Table, totals: np.ndarray, offsets: np.ndarray, seen: int) -> pa.Table:
+    """One answer per request. The first also carries the number of distinct n-grams that were seen in training."""
     distinct_seen = np.zeros(len(requests), np.int64)
-    distinct_seen[0] = np.count_nonzero(totals)
+    distinct_seen[0] = seen
     route = {"shard": requests["shard"], "block": requests["block"]}
-    return pa.table(route | pack_counts(totals[which], offsets) | {"distinct_seen": distinct_seen})
+    return pa.table(route | pack_counts(totals, offsets) | {"distinct_seen": distinct_seen})
 
 
 def _score(block: pa.Table, answers: pa.Table, order: int, mass: int) -> pa.Table:
