@@ -4,7 +4,10 @@ Each paragraph's digest is added to one cell in each of three parts of a table.
 cancels what they share. A cell that is left with one digest gives it away, and taking that digest out of its other
 cells frees further ones. All of it is column expressions within one row, so nothing is shuffled.
 
-A paragraph is a line without its outer blanks. Blank lines, order and repeats do not count, and a null text is empty.
+A paragraph is a line without its outer blanks. One that reaches 400 characters ends with its next sentence mark, so
+that a text without line breaks is not all changed by one edit. Blank lines, order and repeats do not count, and a null
+text is empty.
+
 A table is an array of its non-zero cells, so its cost follows the number of paragraphs and not its width.
 """
 
@@ -20,11 +23,14 @@ WIDTH = 16
 GROWTH = 4
 MAX_WIDTH = 1 << 40
 PEELING_PASSES = 24
+LONG_PARAGRAPH = 400
+SENTENCE_MARKS = ".!?。！？"
 
 
 def paragraphs(text: Column | str) -> Column:
-    lines = F.transform(F.split(or_empty(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.filter(lines, lambda line: line != "")
+    pattern = rf"[^\n]{{1,{LONG_PARAGRAPH}}}+[^\n{SENTENCE_MARKS}]*[{SENTENCE_MARKS}]*"
+    padded = F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
+    return F.array_remove(F.transform(padded, lambda paragraph: F.btrim(paragraph, F.lit(" \t\r"))), "")
 
 
 def paragraph_digests(text: Column | str) -> Column:

@@ -11,9 +11,20 @@ from tests.llm.corpora import ODD_TEXTS
 from tests.support.frames import frame
 
 
+def cut(line):
+    start = 0
+    while start < len(line):
+        stop = start + 400
+        for is_mark in (False, True):
+            while stop < len(line) and (line[stop] in ".!?。！？") == is_mark:
+                stop += 1
+        yield line[start:stop]
+        start = stop
+
+
 def digests(text):
-    lines = {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
-    return {int.from_bytes(xxhash.xxh64_digest(line.encode(), 42), signed=True) for line in lines}
+    paragraphs = {part.strip(" \t\r") for line in (text or "").split("\n") for part in cut(line)} - {""}
+    return {int.from_bytes(xxhash.xxh64_digest(paragraph.encode(), 42), signed=True) for paragraph in paragraphs}
 
 
 def numbered(numbers):
@@ -46,6 +57,15 @@ def test_the_width_follows_the_change_and_not_the_text(evaluate):
     assert (large.width, len(large.removed), len(large.added)) == (WIDTH * 64, 1000, 0)
 
 
+@pytest.mark.parametrize("sentence", ["This is sentence {}. ", "第{}文🙂です。"])
+def test_an_edit_changes_little_of_a_text_without_line_breaks(evaluate, sentence):
+    old = "".join(map(sentence.format, range(2000)))
+    new = old.replace("1000", "many")
+    (change,) = evaluate([(old, new)], compare)
+    assert (change.removed, change.added) == ([*digests(old) - digests(new)], [*digests(new) - digests(old)])
+    assert change.likeness > 0.9
+
+
 def test_fingerprints_are_short_and_ignore_order_and_blank_lines(evaluate):
     texts = ["a\nb", " b\r\n\na\na", "a\nc", None, "", numbered(range(5000))]
     spelled = evaluate([(text, None) for text in texts], lambda old, _: fingerprint(old))
