@@ -45,14 +45,13 @@ def top_k(
 ) -> DataFrame:
     """The k best candidates of each query, or all if they are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both inputs have a ``vec_id`` and a ``vector`` of integers. Rows in which either is null take no part, and other
-    columns are ignored. Missing components of shorter vectors are 0. Ties go to the smaller id. A repeated query is
-    answered once, while a repeated candidate takes one rank each time. Scores stop at the ends of the 64-bit range.
+    Both inputs have a ``vec_id`` and a ``vector`` of integers. Rows in which either is or holds null take no part, and
+    other columns are ignored. Missing components of shorter vectors are 0. Ties go to the smaller id. A repeated query
+    is answered once, while a repeated candidate takes one rank each time. Scores stop at the ends of the 64-bit range.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    typed = (F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    queries, candidates = queries.select(*typed).dropna().distinct(), candidates.select(*typed).dropna()
+    queries, candidates = _usable(queries).distinct(), _usable(candidates)
     groups = max(1, math.ceil(queries.count() / group_rows))
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(cores / groups), math.ceil(candidates.count() / shard_rows))
@@ -77,6 +76,11 @@ def top_k(
     return ranked.where(F.col("rank") <= k)
 
 
+def _usable(rows: DataFrame) -> DataFrame:
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull()))
+
+
 def _search_shard(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     if not len(queries) or not len(candidates):
         return _HITS.empty_table()

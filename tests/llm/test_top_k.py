@@ -42,6 +42,11 @@ def test_huge_components_are_multiplied_exactly(spark):
     assert listed(top_k(vectors(spark, rows), vectors(spark, rows), 9), "*") == plain_top_k(rows, rows, 9)
 
 
+def test_a_vector_with_a_null_component_takes_no_part(spark):
+    rows = vectors(spark, [(1, [1, 2]), (2, [9, None]), (3, [3, 4])])
+    assert listed(top_k(rows, rows, 5), "*") == [(1, 1, 3, 11), (3, 1, 1, 11)]
+
+
 def test_blocks_whose_bound_is_too_low_are_never_scored():
     rng = np.random.default_rng(1)
     clustered = np.repeat(rng.integers(-50, 50, (40, 16)), 160, axis=0) + rng.integers(-2, 3, (6400, 16))
