@@ -26,6 +26,7 @@ from lendfeed.llm.arrays import chunks, offsets_of, pack, text_chunks
 from lendfeed.llm.columns import or_empty, utf8
 
 CACHED_ENTRIES = 1 << 19
+CACHED_LENGTH = 1 << 23
 ENCODED_BYTES_AT_ONCE = 1 << 18
 DECODED_TOKENS_AT_ONCE = 1 << 17
 
@@ -108,14 +109,20 @@ def _byte_stand_ins() -> dict[int, int]:
 
 
 class _Memo(dict):
-    """Results of a function by its argument. It starts afresh when it is full, which is cheaper than tracking use."""
+    """Results of a function by its argument, bounded both in entries and in the total length of the arguments.
+
+    It starts afresh when it is full, which is cheaper than tracking use.
+    """
 
     def __init__(self, compute: Callable):
         self.compute = compute
+        self.length = 0
 
     def __missing__(self, argument):
-        if len(self) >= CACHED_ENTRIES:
+        if len(self) >= CACHED_ENTRIES or self.length >= CACHED_LENGTH:
             self.clear()
+            self.length = 0
+        self.length += len(argument)
         result = self[argument] = self.compute(argument)
         return result
 

@@ -99,3 +99,12 @@ def test_a_merge_that_can_never_happen_is_refused(tmp_path):
     (tmp_path / "odd.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="never join"):
         bpe.Vocabulary.load(str(tmp_path / "odd.json"))
+
+
+def test_long_pieces_do_not_pile_up_in_the_cache(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_LENGTH", 5000)
+    encoder = bpe.Encoder(bpe.Vocabulary.load())
+    texts = ["ab" * repeats for repeats in range(500, 540)]
+    first = [encoder.encode(text) for text in texts]
+    assert sum(map(len, encoder.encoded)) < 5000 + len(texts[-1])
+    assert [encoder.encode(text) for text in reversed(texts)] == first[::-1]
