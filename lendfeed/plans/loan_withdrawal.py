@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from lendfeed.operators import gate, loan_rows
 from lendfeed.operators.dates import distinct_dates
 from lendfeed.operators.final_funnel import condense
-from lendfeed.operators.joins import narrow_to_keys
+from lendfeed.operators.joins import join_lookup, narrow_to_keys
 from lendfeed.operators.merge import rows_to_insert
 from lendfeed.plans import loan_extracts, loan_funnel
 from lendfeed.schemas import LOAN_ROWS
@@ -27,7 +27,11 @@ ORIGIN = StructType([LOAN_ROWS["row_id"], LOAN_ROWS["sheet_id"]])
 
 
 def load_deliveries(customers: DataFrame, figures: DataFrame, warehouse: Warehouse, watermark: date | None) -> None:
-    """Load both extracted feeds so that a delivery can be withdrawn later, and rebuild the final funnel."""
+    """Load both extracted feeds so that a delivery can be withdrawn later, and rebuild the final funnel.
+
+    Deliveries that were withdrawn stay out, even if the feeds still hold them.
+    """
+    customers, figures = _not_withdrawn(customers, warehouse), _not_withdrawn(figures, warehouse)
 
     def load_customers() -> None:
         loan_extracts.gate_customer_rows(customers, warehouse, watermark)
@@ -48,13 +52,12 @@ def withdraw_delivery(
     """
     spark, sheet = warehouse.spark, F.col("sheet_id")
     warehouse.withdrawn_deliveries.append(spark.range(1).select(F.lit(sheet_id).alias("sheet_id")).dropna())
-    withdrawn = warehouse.withdrawn_deliveries.read()
     customers, figures = loan_rows.usable_stage_rows(customers, watermark), loan_rows.usable_funnel_rows(figures)
 
     def reload(name: str, feed: DataFrame, key: str, admit: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         table, delivery = warehouse.tables[name], feed.where(sheet == sheet_id)
         stored = narrow_to_keys(table.read(), delivery, key)
-        others = narrow_to_keys(feed, delivery, key).join(withdrawn, "sheet_id", "left_anti")
+        others = _not_withdrawn(narrow_to_keys(feed, delivery, key), warehouse)
         before, after = stored.dropna(subset="row_id"), materialize(admit(others, stored.where("row_id IS NULL")))
 
         def only_in(these: DataFrame, those: DataFrame, change: str) -> DataFrame:
@@ -82,3 +85,7 @@ def withdraw_delivery(
         return reload("funnel_stage", figures, "source", lambda rows, held: rows_to_insert(rows, held, "source", sheet))
 
     return DataFrame.union(*in_parallel(spark, correct_customers, correct_figures))
+
+
+def _not_withdrawn(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return join_lookup(feed, warehouse.withdrawn_deliveries.read(), ["sheet_id"], "left_anti")

@@ -181,3 +181,16 @@ def test_withdrawn_deliveries_stay_out_and_what_they_blocked_comes_in(spark, any
     for table in (warehouse.loan_stage, warehouse.final_funnel):
         assert columns(table, "loan_id", "booked_status") == [("_a", "PENDING"), ("_stored", None)]
     assert columns(warehouse.funnel_stage, "visits") == [(3,)]
+
+
+def test_a_later_load_does_not_bring_a_withdrawn_delivery_back(spark, warehouse):
+    origins = [dict(row_id=sheet, sheet_id=sheet, file_date=day(sheet), source="app") for sheet in (1, 2)]
+    customers = frame(spark, LOAN_ROWS, [dict(origin, customer_id="a", booked_status="REJECTED") for origin in origins])
+    figures = frame(spark, FUNNEL_ROWS, origins)
+    first = customers.where("sheet_id = 1"), figures.where("sheet_id = 1"), warehouse, None
+    loan_withdrawal.load_deliveries(*first)
+    loan_withdrawal.withdraw_delivery(*first, 1)
+
+    loan_withdrawal.load_deliveries(customers, figures, warehouse, None)
+    for table in (warehouse.loan_stage, warehouse.funnel_stage, warehouse.final_funnel):
+        assert columns(table, "file_date") == [(day(2),)]
