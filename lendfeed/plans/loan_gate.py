@@ -26,7 +26,7 @@ def insert_gated(rows: DataFrame, sheet: Column, warehouse: Warehouse, label: st
     """Append those of the typed rows that the gate admits to the customer stage, and return them."""
     with Scratch(warehouse.spark) as scratch:
         typed, _ = in_parallel(warehouse.spark, lambda: scratch.keep(rows), lambda: _refresh_reports(warehouse))
-        admitted = gate.admitted_rows(typed, stored_reports(typed, warehouse), sheet)
+        admitted = gate.admitted_rows(typed, _reports_on(typed, warehouse), sheet)
         inserted = warehouse.loan_stage.append(type_extras(admitted, warehouse.loan_stage.added_columns()), label)
     warehouse.latest_loan_reports.append(gate.latest_reports(inserted))
     _note_version(warehouse)
@@ -36,6 +36,10 @@ def insert_gated(rows: DataFrame, sheet: Column, warehouse: Warehouse, label: st
 def stored_reports(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """All that the gate has to know of the stage to decide on these rows."""
     _refresh_reports(warehouse)
+    return _reports_on(rows, warehouse)
+
+
+def _reports_on(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     same_dates = warehouse.loan_stage.read_dates(distinct_dates(rows)).selectExpr(LOAN_REPORTS.names)
     return narrow_to_keys(warehouse.latest_loan_reports.read().union(same_dates), rows, "loan_id")
 
