@@ -12,7 +12,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -25,11 +25,14 @@ from lendfeed.llm.arrays import chunks, offsets_of, pack, ragged_range, unpack
 from lendfeed.llm.columns import digest, let, utf8
 from lendfeed.llm.frames import Steps, keep_result, keyed, shuffle_partitions, unkeyed
 from lendfeed.llm.suffix_array import covered, cut_segments, first_windows, maximal_repeats
-from lendfeed.operators.joins import join_lookup
+from lendfeed.operators.joins import join_lookup, narrow_to_keys
 
 MIN_BYTES = 200
 SEGMENTS_PER_ANCHOR = 512
 SUFFIXES_AT_ONCE = 1 << 14
+FIRST_REACH = 64
+REACH_GROWTH = 16
+MOST_REACH = 1 << 26
 
 
 def mark_repeats(
@@ -89,8 +92,12 @@ def repeat_groups(
 ) -> DataFrame:
     """The maximal repeats with all their occurrences, one row each: ``repeat_id``, ``length``, ``doc_id``, ``start``.
 
-    The suffix arrays find a long repeat as overlapping pieces, which are joined where their occurrences lie alike.
-    Where a repeat holds a more frequent one, it may be listed as the parts that reach into that one from either side.
+    The suffix arrays find a long repeat as overlapping pieces. These are joined where their occurrences lie alike, and
+    then lengthened through any more frequent repeat that they reach into. ``repeat_id`` is a digest of the bytes.
+
+    A repeat is sure to be listed if some ``min_bytes`` of it occur nowhere else. One that is wholly made of more
+    frequent repeats, which overlap by nearly that length or more, may be listed as those. Odd rows count as in
+    ``mark_repeats``, and each repeated row has its own occurrences.
     """
     with Steps(documents.sparkSession) as steps:
         found = steps.keep(_Search(steps, min_bytes, segments_per_anchor, name_groups=True).run(documents).distinct())
@@ -102,12 +109,60 @@ def repeat_groups(
         layout = F.bit_xor(F.xxhash64("key", "shift")).alias("layout")
         pieces = shifted.groupBy("piece", "first").agg(layout).select("piece", "first.*", "layout")
         joined = _join_overlaps(pieces, ["key", "layout"], F.min("piece").alias("piece"))
-        name = F.lower(F.hex(digest(F.concat_ws(",", F.hex("key"), "layout", "start")))).alias("repeat_id")
-        repeats = joined.select("piece", name, "start", (F.col("stop") - F.col("start")).alias("length"))
-        places = keep_result(join_lookup(shifted.drop("first"), repeats, ["piece"], "inner"))
-    ids = documents.select("doc_id", digest(utf8("text")).alias("key"))
-    start = (F.col("start") + F.col("shift")).alias("start")
-    return join_lookup(ids, places, ["key"], "inner").select("repeat_id", "length", "doc_id", start)
+        repeats = joined.select("piece", "start", (F.col("stop") - F.col("start")).alias("length"))
+        places = join_lookup(shifted.drop("first"), repeats, ["piece"], "inner")
+        places = steps.keep(places.withColumn("start", F.col("start") + F.col("shift")).drop("shift"))
+
+        texts = documents.select("doc_id", utf8("text").alias("data")).withColumn("key", digest("data"))
+        holders = steps.keep(narrow_to_keys(texts.drop("doc_id"), places, "key").dropDuplicates(["key"]))
+        places = keep_result(_lengthen(places, holders, steps))
+    return join_lookup(texts.drop("data"), places, ["key"], "inner").select("repeat_id", "length", "doc_id", "start")
+
+
+def _lengthen(places: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+    """Grow repeats on both sides while all their occurrences agree. Each pass looks further, at the few still growing.
+
+    Parts of one repeat grow into the same bytes, and so get the same ``repeat_id``.
+    """
+    finished, reach = [], FIRST_REACH
+    while True:
+        seen = join_lookup(places, steps.keep(_common_surroundings(places, texts, reach)), ["piece"], "inner")
+        gain = F.col("before") + F.col("after")
+        finished.append(seen.where(gain == 0).select("repeat_id", "key", "start", "length"))
+        start, length = (F.col("start") - F.col("before")).alias("start"), (F.col("length") + gain).alias("length")
+        places = steps.keep(seen.where(gain > 0).select("piece", "key", start, length))
+        if places.isEmpty():
+            return reduce(DataFrame.union, finished).distinct()
+        reach = min(reach * REACH_GROWTH, MOST_REACH)
+
+
+def _common_surroundings(places: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Each piece's ``repeat_id``, and how many of ``reach`` bytes ``before`` and ``after`` it are alike everywhere.
+
+    Strings all share the prefix that the least and the greatest of them do, so no task needs a piece's occurrences.
+    """
+    data, start, length = F.col("data"), F.col("start"), F.col("length")
+    behind = F.least(start, F.lit(reach))
+    by_text = places.groupBy("key").agg(F.collect_list(F.struct("piece", "start", "length")).alias("places"))
+    occurrences = by_text.join(texts, "key").select("data", F.inline("places"))
+    spelled = occurrences.select(
+        "piece",
+        F.lower(F.hex(digest(data.substr(start + 1, length)))).alias("repeat_id"),
+        F.reverse(F.hex(data.substr(start - behind + 1, behind))).alias("before"),
+        F.hex(data.substr(start + length + 1, F.lit(reach))).alias("after"),
+    )
+
+    def common_bytes(extremes: Column) -> Column:
+        def advance(common: Column, stride: Column) -> Column:
+            digits = 2 * (common + stride)
+            agree = (F.length(extremes[0]) >= digits) & extremes[1].startswith(F.left(extremes[0], digits))
+            return F.when(agree, common + stride).otherwise(common)
+
+        return F.aggregate(F.lit([1 << bit for bit in reversed(range(reach.bit_length()))]), F.lit(0), advance)
+
+    sides = ("before", "after")
+    extremes = spelled.groupBy("piece", "repeat_id").agg(*[F.array(F.min(at), F.max(at)).alias(at) for at in sides])
+    return extremes.withColumns({side: common_bytes(F.col(side)) for side in sides})
 
 
 def _join_overlaps(ranges: DataFrame, keys: list[str], *others: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from lendfeed.llm.arrays import unpack
 from lendfeed.llm.repeats import mark_repeats, remove_repeats, repeat_groups
-from lendfeed.llm.suffix_array import cut_segments, maximal_repeats
+from lendfeed.llm.suffix_array import HASHED_BYTES_AT_ONCE, cut_segments, maximal_repeats
 from tests.llm.corpora import documents, listed, odd_rows, prose
 
 
@@ -33,6 +33,13 @@ def assert_marks_match(spark, rows, window, **options):
     assert listed(found) == listed([(row[0], spans, "extra", "extra") for row, spans in expected])
 
 
+def groups_of(spark, rows):
+    groups = defaultdict(list)
+    for row in repeat_groups(documents(spark, rows)).collect():
+        groups[row.repeat_id].append((row.doc_id, row.start, row.length))
+    return sorted(map(sorted, groups.values()))
+
+
 def noise(rng, length):
     return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=length))
 
@@ -97,11 +104,25 @@ def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     rng = random.Random(1)
     passage, copied = noise(rng, 1500), noise(rng, 700)
     rows = list(enumerate([f"1{passage}2", f"33{passage}4{passage}", copied, copied, noise(rng, 900), None], start=1))
-    groups = defaultdict(list)
-    for row in repeat_groups(documents(spark, rows)).collect():
-        groups[row.repeat_id].append((row.doc_id, row.start, row.length))
-    expected = [[(1, 1, 1500), (2, 2, 1500), (2, 1503, 1500)], [(3, 0, 700), (4, 0, 700)]]
-    assert sorted(map(sorted, groups.values())) == expected
+    assert groups_of(spark, rows) == [[(1, 1, 1500), (2, 2, 1500), (2, 1503, 1500)], [(3, 0, 700), (4, 0, 700)]]
+
+
+def test_a_repeat_that_holds_a_more_frequent_one_is_listed_whole(spark):
+    rng = random.Random(1)
+    head, quote, tail, lead = noise(rng, 300), noise(rng, 898) + "é", noise(rng, 300), noise(rng, 50)
+    texts = [f"1{head}{quote}{tail}2", f"33{head}{quote}{tail}", f"4{quote}5", f"{lead}|{quote}6", f"7{lead}|{quote}8"]
+    assert groups_of(spark, list(enumerate(texts, start=1))) == [
+        [(1, 1, 1500), (2, 2, 1500)],
+        [(1, 301, 900), (2, 302, 900), (3, 1, 900), (4, 51, 900), (5, 52, 900)],
+        [(4, 0, 951), (5, 1, 951)],
+    ]
+
+
+def test_a_repeat_across_two_stretches_of_a_long_text_is_one_group(spark):
+    rng = random.Random(1)
+    passage, start = noise(rng, 800), HASHED_BYTES_AT_ONCE - 300
+    rows = [(1, f"{noise(rng, start - 1)}1{passage}2"), (2, f"3{passage}4"), (3, f"5{passage}6")]
+    assert groups_of(spark, rows) == [[(1, start, 800), (2, 1, 800), (3, 1, 800)]]
 
 
 def test_removal_takes_whole_characters_and_leaves_other_texts_alone(spark):
