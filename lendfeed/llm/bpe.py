@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from contextlib import closing
@@ -30,8 +31,9 @@ CACHED_LENGTH = 1 << 23
 ENCODED_BYTES_AT_ONCE = 1 << 18
 DECODED_TOKENS_AT_ONCE = 1 << 17
 
-# The pieces that byte-level tokenizers cut a text into before merging, for classes of letters and numbers.
-_PIECES = r"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+# The pieces that byte-level tokenizers cut a text into before merging, for classes of letters, numbers and spaces.
+_PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 # Letters and numbers added after Unicode 16. The tokenizers library does not know them and splits them like symbols.
 _AFTER_UNICODE_16 = """
@@ -144,9 +146,9 @@ class Encoder:
         self.automaton.make_automaton()
 
         recent = regex.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _AFTER_UNICODE_16)
-        self.may_be_recent = regex.compile(f"[{recent[0]}-\U0010ffff]")
-        self.usual_pieces = regex.compile(_PIECES.format(L=r"\p{L}", N=r"\p{N}"))
-        self.any_pieces = regex.compile(_PIECES.format(L=rf"[\p{{L}}--[{recent}]]", N=rf"[\p{{N}}--[{recent}]]"))
+        classes = {"L": rf"[\p{{L}}--[{recent}]]", "N": rf"[\p{{N}}--[{recent}]]", "S": r"\s"}
+        self.any_pieces = regex.compile(_PIECES.format(**classes), regex.V1)
+        self.basic_pieces = re.compile(_PIECES.format(**{name: _basic_ranges(classes[name]) for name in classes}))
         longest_first = sorted(self.specials, key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -155,13 +157,13 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as 32-bit integers."""
-        pieces = self.usual_pieces if text.isascii() or not self.may_be_recent.search(text) else self.any_pieces
+        pieces = self.basic_pieces if text.isascii() or not _BEYOND_BASIC_PLANE.search(text) else self.any_pieces
         ids = []
         for part in self.special.split(text):
             if part in self.specials:
                 ids.append(array("i", [self.specials[part]]).tobytes())
             else:
-                ids.extend(map(self.encoded.__getitem__, pieces.findall(part, concurrent=False)))
+                ids.extend(map(self.encoded.__getitem__, pieces.findall(part)))
         return b"".join(ids)
 
     def _backtrack(self, piece: str) -> bytes:
@@ -190,6 +192,12 @@ class Encoder:
         del self.encoded, self.compatible
 
 
+def _basic_ranges(characters: str) -> str:
+    """A class as ranges of the basic plane. ``re`` makes a bitmap of those, which is faster than Unicode properties."""
+    runs = regex.finditer(f"{characters}+", "".join(map(chr, range(0x10000))), regex.V1)
+    return "".join(rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in runs)
+
+
 def _longest_prefix(text: str, tokens: dict[str, int]) -> int | None:
     return next((tokens[text[:end]] for end in range(len(text) - 1, 0, -1) if text[:end] in tokens), None)
 

@@ -61,6 +61,12 @@ def test_letters_and_numbers_of_every_plane_split_alike(agree):
     assert agree("".join(f"{chr(point)}'s " for point in points))
 
 
+@pytest.mark.parametrize("ending", ["", "🙂"], ids=["alone", "beside a higher plane"])
+def test_every_character_of_the_basic_plane_splits_alike(agree, ending):
+    characters = [chr(point) for point in range(0x10000) if not 0xD800 <= point < 0xE000]
+    assert agree("".join(f"{character}'s  {character}1 " for character in characters) + ending)
+
+
 def test_documents_are_encoded_whole_and_decode_to_their_text(spark, library, vocabulary):
     rows = [*odd_rows() * 6, (1000, "one<|endoftext|> two")]
     tokenized = bpe.tokenize(documents(spark, rows), vocabulary)
