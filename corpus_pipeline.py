@@ -1,8 +1,14 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes what the one before it kept. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/prepared
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +19,8 @@ from lendfeed.llm.queries import SOURCE_WEIGHTS, read_corpus_table, read_labels
 from lendfeed.llm.repeats import remove_repeats
 from lendfeed.llm.simhash import drop_near_duplicates
 from lendfeed.llm.toxicity import drop_toxic, train_toxicity_model
+from lendfeed.session import build_session, overriding
+from lendfeed.sources.folder import Folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +66,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = steps.keep(stage(spark, docs, sf_dir))
         return keep_result(encode(spark, docs, sf_dir))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Keep each stage's result in ``output/<stage>/<attempt>``, and return the location of the last one.
+
+    A run that broke off goes on after its last complete stage, so the data set must not have changed since. Nothing is
+    overwritten: a stage that failed gets a new attempt, and a folder that was begun from another data set is refused.
+    """
+    root, source = Folder.at(spark, output), Folder.at(spark, sf_dir).uri
+    if root.read_json("_SOURCE") not in (None, source):
+        raise ValueError(f"{output} holds the stages of {root.read_json('_SOURCE')}; give a new folder")
+    root.write("_SOURCE", json.dumps(source).encode())
+
+    location, pending = None, []
+    for name, stage in reversed(STAGES):
+        if location := _complete_attempt(root / name):
+            break
+        pending.insert(0, (root / name, stage))
+
+    for folder, stage in pending:
+        result = stage(spark, spark.read.parquet(location) if location else read_corpus_table(spark, sf_dir), sf_dir)
+        location = (folder / str(max(_attempts(folder), default=0) + 1)).uri
+        with overriding(spark, Steps.SETTINGS):
+            result.write.parquet(location)
+    return location
+
+
+def _attempts(stage: Folder) -> list[int]:
+    return [int(name) for name in stage.names() if name.isdecimal()]
+
+
+def _complete_attempt(stage: Folder) -> str | None:
+    return next(((stage / str(number)).uri for number in _attempts(stage) if stage.has(f"{number}/_SUCCESS")), None)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training, and print where its token ids are.")
+    parser.add_argument("data_set", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a shared folder for the stages; give it again to resume a run that broke off")
+    options = parser.parse_args(arguments)
+    print(write_stages(build_session("corpus pipeline"), options.data_set, options.output))
+
+
+if __name__ == "__main__":
+    main()
