@@ -20,19 +20,23 @@ def unmapped_accounts(transactions: DataFrame, account_map: DataFrame) -> DataFr
     loose_form = without_leading_zeros(strip("account_num")).alias("loose_form")
     mapped = _mapped_accounts(account_map)
     likely = mapped.groupBy(loose_form).agg(F.min("account_num").alias("likely_account"))
+    # The map is grouped together with the transactions. Spark would move an anti-join with it ahead of the sums, and
+    # could then sort all rows of a pooled account in one task.
     unmapped = (
-        transactions.where(F.col("account_num").isNotNull())
+        transactions.unionByName(mapped, allowMissingColumns=True)
+        .where(F.col("account_num").isNotNull())
         .groupBy("account_num")
         .agg(
             F.count("*").alias("transactions"),
             F.sum("amount").cast("double").alias("total_spends"),
             F.min("file_date").alias("first_date"),
             F.max("file_date").alias("last_date"),
+            F.max("mapping_rows").alias("mapping_rows"),
         )
-        .join(mapped, "account_num", "left_anti")
+        .where(F.col("mapping_rows").isNull())
     )
     matched = join_lookup(unmapped.select("*", loose_form), likely.where(F.col("loose_form") != ""), ["loose_form"])
-    return matched.drop("loose_form")
+    return matched.drop("mapping_rows", "loose_form")
 
 
 def spend_reconciliation(transactions: DataFrame, account_map: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lendfeed.analytics.accounts import unmapped_accounts
 from lendfeed.analytics.spend import top_spenders
 from lendfeed.operators.gate import passing_rows, replay_gate
 from lendfeed.operators.joins import join_lookup, narrow_to_keys
@@ -101,6 +102,18 @@ def test_a_few_new_profiles_do_not_shuffle_the_stored_ones(spark, capsys):
     assert re.search("BroadcastHashJoin .* LeftSemi", plan)
 
 
+def test_a_pooled_account_is_summed_before_it_meets_the_account_map(spark, reports, capsys):
+    accounts = reports.withColumnRenamed("loan_id", "account_num")
+    transactions = materialize(accounts.withColumn("amount", F.lit(2)))
+    account_map = materialize(accounts.select("account_num").replace("visitor", "0visitor"))
+    # The map's files look small enough to broadcast, but its rows turn out not to be.
+    with overriding(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        unmapped = unmapped_accounts(transactions, account_map)
+        _, plan = final_plan(unmapped, capsys)
+    assert list(map(tuple, unmapped.collect())) == [("visitor", ROWS // 3, ROWS // 3 * 2, day(1), day(1), "0visitor")]
+    assert plan.rindex("Join") < plan.index("partial_sum")
+
+
 def test_top_spenders_are_cut_down_before_their_shuffle(spark, data_sets, capsys):
     _, plan = final_plan(top_spenders(read_table(spark, data_sets["sample"], "snapshot_history")), capsys)
     assert re.search(r"WindowGroupLimit .* Partial", plan)
