@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendfeed.operators.workbooks import FeedRules, loan_rules, txn_rules
 from lendfeed.plans.intake import Intake, take_in
 from lendfeed.plans.steps import Step, StepListener
-from lendfeed.session import in_parallel
+from lendfeed.session import in_parallel, overriding
 from lendfeed.sinks.receivers import FolderReceiver
 from lendfeed.sources.control import read_watermark
 from lendfeed.sources.dataset import read_table, table_location
@@ -31,6 +32,11 @@ RUN_DATE = date(2025, 4, 1)
 # A relative path that every file system can store, and that cannot lead out of its folder.
 _PLAIN_PATH = r"\A(?:[\w -]{1,100}/){0,8}[\w ()~$.-]{0,200}\.\w{1,9}\z"
 
+# What a task buffers for each portion that it is writing, and the least that a task of the stream has to read.
+_PORTION_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
+_PORTIONING = Lock()
+
 
 class UnpackedFolder(DropFolder):
     """A drop folder that is filled from a table of workbooks.
@@ -134,7 +140,10 @@ class Sandbox:
         bucket = F.width_bucket(place, rows.agg(F.min(place)).scalar(), rows.agg(F.max(place)).scalar(), portions)
         waiting, arrived = self.scratch.folder / "waiting", self.scratch.folder / "arrived"
         portioned = rows.withColumn("portion", F.least(F.coalesce(bucket, F.lit(1)), F.lit(portions)))
-        portioned.write.partitionBy("portion").parquet(waiting.uri)
+        writer = portioned.write.option("parquet.block.size", _PORTION_ROW_GROUP_BYTES).partitionBy("portion")
+        # Unless a task may open more files than there are portions, it holds all its rows to sort them by portion.
+        with _PORTIONING, overriding(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(portions + 1)}):
+            writer.parquet(waiting.uri)
 
         arrived.create()
         stream = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(arrived.uri)
