@@ -10,9 +10,10 @@ from lendfeed.functions.numbers import number_in_cents, or_zero, whole_number
 from lendfeed.operators.containment import contained_sheets
 from lendfeed.operators.transactions import cleaned_account
 from lendfeed.schemas import TXN_CELLS
+from lendfeed.sources.scratch import ROWS_PER_TASK, materialize_in_small_tasks
 
 
-def txn_cell_quality(cells: DataFrame) -> DataFrame:
+def txn_cell_quality(cells: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per sheet, how many rows have a cell that cleaning would silently zero or could never match."""
     # Copies are counted first, so each distinct line is parsed once.
     lines = cells.groupBy("sheet_id", *TXN_CELLS).agg(F.count("*").alias("copies"))
@@ -21,7 +22,7 @@ def txn_cell_quality(cells: DataFrame) -> DataFrame:
     def rows_where(condition: Column, name: str) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0)).alias(name)
 
-    return parsed.groupBy("sheet_id").agg(
+    sheets = parsed.groupBy("sheet_id").agg(
         F.sum("copies").alias("row_count"),
         rows_where(F.col("mt_acct").isNull() | (cleaned_account() == ""), "no_account"),
         rows_where(F.col("amount").isNull(), "bad_amount"),
@@ -30,6 +31,7 @@ def txn_cell_quality(cells: DataFrame) -> DataFrame:
         rows_where(~F.col("decile").between(1, 10), "odd_decile"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
     )
+    return materialize_in_small_tasks(sheets, cells.count(), rows_per_task)
 
 
 def resent_sheets(cells: DataFrame, min_percent: int = 90) -> DataFrame:

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendfeed.session import overriding
 from lendfeed.sources.folder import Folder
 
+ROWS_PER_TASK = 500_000
+
+_SIZING = Lock()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -56,3 +63,21 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Keep rows that a lazily returned result depends on; the checkpoint folder's retention ends their life."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def materialize_in_small_tasks(result: DataFrame, input_rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Like ``materialize``, with about ``rows_per_task`` input rows in each task of the scan and of the shuffles.
+
+    Spark sizes tasks by compressed bytes, which is far too generous where a task holds nearly every row that it reads,
+    as when grouping by keys that seldom repeat. A scan task still reads whole Parquet row groups.
+    """
+    spark = result.sparkSession
+    tasks = str(max(spark.sparkContext.defaultParallelism, math.ceil(input_rows / rows_per_task)))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+        # Otherwise the shuffle's partitions would be merged into large ones again.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    with _SIZING, overriding(spark, settings):
+        return materialize(result)
