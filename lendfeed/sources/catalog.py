@@ -4,9 +4,11 @@ import json
 from collections.abc import Collection
 from datetime import date
 from hashlib import sha256
+from itertools import dropwhile, takewhile
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendfeed.functions.dates import is_one_of
@@ -105,8 +107,12 @@ class CatalogTable:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet PARTITIONED BY (file_date)")
 
     def _is_partitioned(self) -> bool:
+        """DESCRIBE is answered by the catalog alone, while ``listColumns`` runs up to one Spark job per column."""
         self._create()
-        partitions = [column.name.lower() for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+        described = self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()
+        section = list(dropwhile(lambda row: row.col_name != "# Partition Information", described))
+        # Its columns follow a title and a header, and end at the first line without a type.
+        partitions = [row.col_name.lower() for row in takewhile(lambda row: row.data_type, section[2:])]
         if partitions not in ([], ["file_date"]):
             raise ValueError(f"{self.name} must be partitioned by file_date alone, or not at all")
         return bool(partitions)
@@ -121,12 +127,14 @@ class CatalogTable:
     def _overwrite(self, rows: DataFrame, dates: Collection[date] | None) -> None:
         """Replace some dates, or with None all. After a failure the stored rows stay, for the job that finishes it."""
         self._finish_overwrite()
-        scratch = Scratch(self.spark)
-        with_declared_types(rows, self.schema).write.parquet(scratch.folder.uri)
-        note = json.dumps({"rows": scratch.folder.uri, "dates": None if dates is None else list(map(str, dates))})
+        scratch, seen = Scratch(self.spark), Observation()
+        rows = with_declared_types(rows, self.schema)
+        rows.observe(seen, F.collect_set("file_date").alias("dates")).write.parquet(scratch.folder.uri)
+        days = None if dates is None else list(map(str, dates))
+        note = json.dumps({"rows": scratch.folder.uri, "dates": days})
         literal = note.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_UNFINISHED}' = '{literal}')")
-        self._finish_overwrite()
+        self._put_in_place(self.spark.read.schema(rows.schema).parquet(scratch.folder.uri), seen.get["dates"], days)
         scratch.remove()
 
     def _finish_overwrite(self) -> None:
@@ -136,12 +144,16 @@ class CatalogTable:
             return
         note = json.loads(properties[_UNFINISHED])
         rows = self.spark.read.parquet(note["rows"])
+        self._put_in_place(rows, distinct_dates(rows), note["dates"])
+
+    def _put_in_place(self, rows: DataFrame, their_dates: Collection[date], days: Collection[str] | None) -> None:
+        """Let the stored rows replace some days, or with None all. A day on which they have no row is emptied."""
         with _OVERWRITING, overriding(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             self._insert(rows, overwrite=True)
         if self._is_partitioned():
             stored = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-            replaced = stored if note["dates"] is None else stored.intersection(note["dates"])
-            for day in replaced.difference(map(str, distinct_dates(rows))):
+            replaced = stored if days is None else stored.intersection(days)
+            for day in replaced.difference(map(str, their_dates)):
                 self._empty_partition(day)
         self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_UNFINISHED}')")
 

@@ -86,6 +86,34 @@ def test_an_overwrite_that_broke_off_is_finished_by_the_next_read(spark, table,
     assert by_name(table) == [(1, 1), (3, 2)]
 
 
+def test_an_overwrite_that_is_finished_later_empties_the_dates_without_rows(spark, table, rows, monkeypatch):
+    table.append(rows((1, 1), (2, 2), (3, 3)))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(table, "_empty_partition", None)
+        table.replace_dates(rows((4, 2)), [day(2), day(3)])
+    table.read()
+    assert by_name(table) == [(1, 1), (4, 2)]
+
+
+def test_an_overwrite_runs_no_jobs_but_storing_shuffling_and_writing_its_rows(spark, table, rows):
+    table.append(rows((1, 1), (2, 2)))
+    context, new = spark.sparkContext, rows((3, 2))
+    context.setLocalProperty("spark.jobGroup.id", table.name)
+    try:
+        table.replace_dates(new, [day(2)])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert by_name(table) == [(1, 1), (3, 2)]
+    assert len(context.statusTracker().getJobIdsForGroup(table.name)) == 3
+
+
+@pytest.mark.parametrize("partitions", ["id", "file_date, id"])
+def test_a_table_with_other_partitions_is_not_overwritten(spark, table, rows, partitions):
+    spark.sql(f"CREATE TABLE {table.name} (note string, {SCHEMA}) USING parquet PARTITIONED BY ({partitions})")
+    with pytest.raises(ValueError, match="file_date alone"):
+        table.replace_dates(rows((1, 1)), [day(1)])
+
+
 def test_a_refused_spend_workbook_does_not_stop_the_loans(spark, named_warehouse, inbox, tmp_path_factory):
     loans = Inbox(spark, tmp_path_factory.mktemp("loans"))
     inbox.put("spend_5Mar.xlsx", b"")
@@ -115,6 +143,18 @@ def test_erasure_that_failed_is_completed_and_leaves_no_trace_in_any_file(spark,
     assert warehouse.snapshot_history.read().count() == warehouse.active_snapshot.read().count() == 3
 
 
+def test_erasure_counts_repeats_keeps_null_users_and_passes_over_empty_tables(spark, named_warehouse):
+    history, users = named_warehouse.snapshot_history, frame(spark, USERS, [(7,), (7,), (None,)])
+    held = [(7, 1), (7, 1), (None, 1), (8, 1), (8, 1), (7, 2), (None, 3)]
+    history.append(frame(spark, SNAPSHOT, [dict(user_id=user, file_date=day(offset)) for user, offset in held]))
+    counts = erase_users(named_warehouse, users).drop("table_name").collect()
+    assert sorted(counts) == [(day(1), 2, 3), (day(2), 1, 0), (day(3), 0, 1)]
+    assert sorted(history.read().groupBy("file_date").count().collect()) == [(day(1), 3), (day(3), 1)]
+    version = history.version()
+    erase_users(named_warehouse, users)
+    assert history.version() == version
+
+
 def test_erasure_refuses_tables_that_keep_old_versions(spark, warehouse):
     with pytest.raises(ValueError, match="older versions"):
         erase_users(warehouse, frame(spark, USERS, [(7,)]))
