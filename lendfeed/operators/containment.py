resent_sheets: shuffle each line once instead of three times

Symptom: For 0.06 GB of transactions, the report wrote 406 MB of shuffle and read 515 MB.
Evidence: Nearly every line crossed three shuffles: to drop its copies (110 MB), to find the sheets that hold it (110 MB), and to be joined back to that result (154 MB).
Fix: One grouping by line now collects the sheets that hold it, so the join is gone. Copies are still merged before the shuffle, and a line has at most one entry per sheet. That step sorts what a task reads, so it runs on 8 MB splits.
Effect: at 1 GB of input CPU 581 -> 491 s, shuffle 4.65 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.53 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 671 -> 114 MB; at 6 GB of input CPU 2753 -> 1786 s, shuffle 31.11 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.11 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 503 -> 206 MB; with hot keys, at 1 GB of input CPU 594 -> 400 s, shuffle 5.03 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.54 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 671 -> 76 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendfeed.operators.joins import join_lookup
-from lendfeed.sources.scratch import materialize
+from lendfeed.sources.scratch import materialize, materialize_in_small_splits
 
 # Lines and bundles are known by 128-bit fingerprints. As two plain columns each, they sort and join quickly.
 _LINE = ["line_high", "line_low"]
@@ -28,7 +28,7 @@ def contained_sheets(rows: DataFrame, cells: Sequence[str], min_percent: int) ->
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
-    holdings = materialize(_bundle_lines(_distinct_lines(rows, cells)))
+    holdings = materialize_in_small_splits(_bundle_lines(_distinct_lines(rows, cells)))
     limits = _probe_limits(holdings, min_percent)
     suspects = materialize(join_lookup(holdings.where("seen_before"), limits, ["sheet_id"], "inner"))
     earlier = holdings.select(*_BUNDLE, F.col("sheet_id").alias("earlier_sheet_id"))
@@ -55,11 +55,14 @@ def _candidate_pairs(suspects: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """Each sheet's lines as fingerprints, so that long cells are not shuffled."""
+    """Each line as a fingerprint, so that long cells are not shuffled, with the sheets that hold it in order.
+
+    Copies are merged before the shuffle, so even a line that fills the table has only one entry per sheet.
+    """
     # The hash skips nulls, so it is also told which cells they are.
     content = [*cells, *[F.isnull(cell) for cell in cells]]
     halves = [F.xxhash64(F.lit(seed), *content).alias(name) for seed, name in enumerate(_LINE)]
-    return rows.select("sheet_id", *halves).distinct()
+    return rows.select("sheet_id", *halves).groupBy(*_LINE).agg(F.sort_array(F.collect_set("sheet_id")).alias("sheets"))
 
 
 def _bundle_lines(lines: DataFrame) -> DataFrame:
@@ -68,17 +71,14 @@ def _bundle_lines(lines: DataFrame) -> DataFrame:
     Sheets share a bundle wholly or not at all, so it can stand for its lines. All the lines that are a sheet's own
     become one row, and so do those of a sheet that was sent many times.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "sheet_id")).alias(name) for seed, name in enumerate(_BUNDLE)]
-    shared = (
-        lines.groupBy(*_LINE)
-        .agg(*halves, F.count("*").alias("holders"), F.min("sheet_id").alias("first_sheet"))
-        .where(F.col("holders") > 1)
-    )
-    seen_before = F.coalesce(F.col("first_sheet") < F.col("sheet_id"), F.lit(False))
+    halves = {name: F.xxhash64(F.lit(seed), "sheets") for seed, name in enumerate(_BUNDLE)}
     return (
-        join_lookup(lines, shared, _LINE)
-        .groupBy("sheet_id", *_BUNDLE, "holders", seen_before.alias("seen_before"))
+        lines.groupBy("sheets")
         .agg(F.count("*").alias("lines"))
+        .withColumns({**halves, "holders": F.size("sheets"), "first_sheet": F.array_min("sheets")})
+        .withColumn("sheet_id", F.explode("sheets"))
+        .withColumn("seen_before", F.col("first_sheet") < F.col("sheet_id"))
+        .select("sheet_id", *_BUNDLE, "holders", "seen_before", "lines")
     )
 
 

@@ -81,3 +81,13 @@ def materialize_in_small_tasks(result: DataFrame, input_rows: int, rows_per_task
     }
     with _SIZING, overriding(spark, settings):
         return materialize(result)
+
+
+def materialize_in_small_splits(result: DataFrame) -> DataFrame:
+    """Like ``materialize_in_small_tasks``, but by bytes, so that the input need not be counted first.
+
+    To collect sets for many keys, a task sorts all the rows that it reads. Small splits keep that sort small.
+    """
+    settings = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+    with _SIZING, overriding(result.sparkSession, settings):
+        return materialize(result)

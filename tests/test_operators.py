@@ -1,6 +1,7 @@
 """The set-based operators against step-by-step versions, on many small random cases at once."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime
 from itertools import combinations, product
@@ -108,3 +109,22 @@ def test_sheets_that_only_share_common_lines_are_not_compared_in_full(spark, mon
     assert contained_sheets(frame(spark, "sheet_id int, line int", lines), ["line"], 90).isEmpty()
     # About 90,000 pairs share one of the later sheet's four rarest lines.
     assert compared[0].count() < 900
+
+
+def test_lines_are_bundled_with_one_shuffle_after_their_copies_are_merged(spark, capsys):
+    rows = spark.range(1000, numPartitions=4).selectExpr("id % 10 AS sheet_id", "if(id < 500, 0, id) AS line")
+    holdings = containment._bundle_lines(containment._distinct_lines(rows, ["line"]))
+    holdings.explain()
+    plan = capsys.readouterr().out
+    (before_shuffle,) = re.findall(r"Exchange .*line_high.*\n(.*)", plan)
+    assert "partial_collect_set" in before_shuffle
+    assert "Join" not in plan
+    assert sorted(holdings.select("holders", "lines").collect()) == [(1, 50)] * 10 + [(10, 1)] * 10
+
+
+def test_contained_sheets_with_nulls_repeats_and_no_rows(spark):
+    schema, lines = "sheet_id long, a string, b string", [(None, None), ("x", None), ("", "")]
+    sheets = {-1: lines, 2: lines * 3, 3: [(None, "x")], 4: [(None, None)] * 2, None: [*lines, (None, "x"), ("y", "y")]}
+    rows = frame(spark, schema, [(sheet_id, *line) for sheet_id, held in sheets.items() for line in held])
+    assert sorted(contained_sheets(rows, ["a", "b"], 90).collect()) == [(2, -1, 3, 3), (4, -1, 1, 1), (4, 2, 1, 1)]
+    assert contained_sheets(frame(spark, schema, []), ["a", "b"], 90).isEmpty()

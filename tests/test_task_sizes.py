@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendfeed.analytics.deliveries import txn_cell_quality
 from lendfeed.session import overriding
-from lendfeed.sources.scratch import Scratch
+from lendfeed.sources.scratch import Scratch, materialize_in_small_splits
 
 MOST_ROWS_IN_A_TASK = 500_000
 
@@ -42,3 +42,12 @@ def test_cell_quality_sizes_its_tasks_by_rows_however_well_they_compress(spark,
         assert spark.conf.getAll == settings
     assert list(map(tuple, sheets)) == [(1, rows, 0, rows // 2, 0, rows // 2, rows, rows - 100)]
     assert max(counts) >= tasks
+
+
+def test_small_splits_share_a_file_between_tasks_and_leave_the_settings_alone(spark, task_counts):
+    numbers = spark.range(2_500_000, numPartitions=1).select(F.xxhash64("id").alias("number"))
+    with Scratch(spark) as scratch, overriding(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        twenty_mb, settings = scratch.keep(numbers, row_group_bytes=1024 * 1024), spark.conf.getAll
+        kept, counts = task_counts(lambda: materialize_in_small_splits(twenty_mb))
+        assert spark.conf.getAll == settings
+    assert (kept.count(), counts) == (2_500_000, [3])
