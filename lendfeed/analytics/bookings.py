spend_at_application: sum only the snapshot days that loans need

Symptom: For 0.06 GB of input, the report wrote and read 242 MB of shuffle.
Evidence: Every history day of every applicant was summed and carried through four further shuffles (96 MB, from 1.8 million rows), although each loan uses one day.
Fix: Each loan's snapshot date is now picked first, from the history's user and date columns alone. The history is then narrowed to those days, which leaves 53,232 rows to sum. No broadcast is asked for. decile_booking_lift shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 452 -> 395 s, shuffle 2.58 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.78 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 407 -> 118 MB; at 6 GB of input CPU 1797 -> 1235 s, shuffle 15.82 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 4.72 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 776 -> 238 MB; with hot keys, at 1 GB of input CPU 478 -> 331 s, shuffle 2.34 -> 0.44 GB, spill 0.10 -> 0.00 GB, read 0.57 -> 0.72 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 1544 -> 168 MB.

@@ -12,7 +12,7 @@ from lendfeed.operators.gate import APPROVED, BOOKED, latest_report, status
 from lendfeed.operators.joins import join_lookup, narrow_to_keys
 from lendfeed.operators.profiles import user_profiles
 from lendfeed.schemas import MONEY
-from lendfeed.sources.scratch import materialize
+from lendfeed.sources.scratch import materialize, materialize_in_small_splits
 
 # The groups of a cube over source and week, in the order of their grouping ids.
 _LEVELS = ("source_week", "source", "week", "all")
@@ -73,26 +73,36 @@ def source_attribution(stage: DataFrame) -> DataFrame:
 def spend_at_application(stage: DataFrame, history: DataFrame) -> DataFrame:
     """Each loan with its customer's card metrics on the last snapshot date before the loan appeared.
 
+    A loan needs one day of its customer's history. So the day is picked first, and only the picked days are summed.
+    """
+    keys, is_known = ["user_id", "file_date"], F.col("file_date").isNotNull()
+    loans = materialize_in_small_splits(_last_snapshot_dates(stage, history))
+    known = materialize(loans.where(is_known))
+    user_day = F.struct(*keys).alias("user_day")
+    picked = narrow_to_keys(history.select("*", user_day).drop(*keys), known.select(user_day), "user_day")
+    profiles = user_profiles(picked.select("*", "user_day.*"), "file_date").withColumnRenamed("identity", "user_id")
+    return (
+        join_lookup(known, profiles, keys)
+        .unionByName(loans.where(~is_known), allowMissingColumns=True)
+        .withColumnsRenamed({"file_date": "snapshot_date", "eligible_spend": "total_spends", "prop_decile": "decile"})
+        .select("loan_id", "first_date", "booked", "snapshot_date", "total_spends", "decile")
+    )
+
+
+def _last_snapshot_dates(stage: DataFrame, history: DataFrame) -> DataFrame:
+    """Each loan with its customer's user_id and that user's last file_date before the loan, or null for none.
+
     The as-of join is an equi-join to each user's timeline, which has one entry per snapshot date.
     """
     loans = journeys(stage, F.min(strip("customer_id")).alias("customer"))
-    applicants = stage.select(strip("customer_id").try_cast("long").alias("user_id"))
-    entry = F.struct(
-        F.col("file_date").alias("snapshot_date"),
-        F.col("eligible_spend").alias("total_spends"),
-        F.col("prop_decile").alias("decile"),
-    )
     timelines = (
-        user_profiles(narrow_to_keys(history, applicants, "user_id"), "file_date")
-        .groupBy("identity")
-        .agg(F.collect_list(entry).alias("timeline"))
-        .select(F.col("identity").cast("string").alias("customer"), "timeline")
+        history.groupBy("user_id")
+        .agg(F.collect_set("file_date").alias("timeline"))
+        .withColumn("customer", F.col("user_id").cast("string"))
     )
-    known = F.array_max(F.filter("timeline", lambda day: day["snapshot_date"] < F.col("first_date")))
-    return (
-        join_lookup(loans, timelines, ["customer"])
-        .withColumn("known", known)
-        .select("loan_id", "first_date", F.col("bookings").isNotNull().alias("booked"), "known.*")
+    last_known = F.array_max(F.filter("timeline", lambda day: day < F.col("first_date")))
+    return join_lookup(loans, timelines, ["customer"]).select(
+        "loan_id", "first_date", F.col("bookings").isNotNull().alias("booked"), "user_id", last_known.alias("file_date")
     )
 
 
